@@ -1,0 +1,69 @@
+"""Starting centres for k-means, found inside one task on a bounded, weighted sample.
+
+This module is shipped to the executors by value and must import nothing else from the package.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+MAX_STEPS = 300
+
+
+def starting_centres(
+    sample: pa.Table, model_key: list[str], features: list[str], starts: int
+) -> pa.Table:
+    """One row of `centres` for each start with its own outcome; none if the points are too few.
+
+    `sample` holds distinct points with `draw` and `weight`, and the same `k` and `seed` throughout.
+    """
+    sample = sample.sort_by("draw")
+    k, seed = sample["k"][0].as_py(), sample["seed"][0].as_py()
+    points = np.stack([sample[name].to_numpy() for name in features])
+    weights = sample["weight"].to_numpy()
+    outcomes = []
+    for start in range(starts if sample.num_rows >= k else 0):
+        spread = _spread_centres(points, weights, k, np.random.default_rng([seed, start]))
+        centres = sorted(_settle(points, weights, spread).tolist())
+        if centres not in outcomes:
+            outcomes.append(centres)
+    return (
+        sample.select(model_key)
+        .take(np.zeros(len(outcomes), dtype=int))
+        .append_column("start", pa.array(range(len(outcomes)), pa.int32()))
+        .append_column("centres", pa.array(outcomes, pa.list_(pa.list_(pa.float64()))))
+    )
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From (features, points) and (centres, features) to (centres, points)."""
+    offsets = centres[:, :, None] - points
+    return np.einsum("cfp,cfp->cp", offsets, offsets)
+
+
+def _spread_centres(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-leaning draws."""
+    chosen = [random.choice(len(weights), p=weights / weights.sum())]
+    nearest = _squared_distances(points, points.T[chosen])[0]
+    while len(chosen) < k:
+        pull = weights * nearest
+        drawn = random.choice(len(weights), size=2 + int(np.log(k)), p=pull / pull.sum())
+        outcomes = np.minimum(nearest, _squared_distances(points, points.T[drawn]))
+        best = (outcomes * weights).sum(axis=1).argmin()
+        chosen.append(drawn[best])
+        nearest = outcomes[best]
+    return points.T[chosen]
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to their members' means until no point changes its cluster."""
+    k, weighted, previous = len(centres), points * weights, None
+    for _ in range(MAX_STEPS):
+        labels = _squared_distances(points, centres).argmin(axis=0)
+        if np.array_equal(labels, previous):
+            break
+        sizes = np.bincount(labels, weights, k)[:, None]
+        sums = np.stack([np.bincount(labels, feature, k) for feature in weighted], axis=1)
+        centres, previous = np.divide(sums, sizes, out=centres, where=sizes > 0), labels
+    return centres
