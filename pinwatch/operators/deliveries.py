@@ -7,7 +7,7 @@ content makes these transformations fail, and all but `file_checks` work on stre
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinwatch.functions.columns import computed_once, lookup, named
+from pinwatch.functions.columns import computed_once, holds, lookup, named
 from pinwatch.functions.csv_text import split_fields, split_lines, unquote
 from pinwatch.functions.dates import parse_day
 from pinwatch.functions.numbers import parse_count
@@ -73,7 +73,7 @@ def _column_places() -> dict[str, Column]:
 def _data_lines(files: DataFrame, carried: list[str], places: dict[str, Column]) -> DataFrame:
     """Read each header once, and hand what it says to every line of the file."""
     problem = (
-        F.when(~F.col("feed").isin(*FEEDS), "unknown_feed")
+        F.when(~holds(F.col("feed").isin(*FEEDS)), "unknown_feed")
         .when(F.col("header").isNull(), "empty")
         .when(F.least(*places.values()) == 0, "missing_column")
     )

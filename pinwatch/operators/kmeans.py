@@ -22,7 +22,7 @@ from pinwatch.workspace import cached
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(seeding)
 
-# Starting centres come from between one and two times this many points of each group.
+# Starting centres come from between one and three times this many points of each group.
 SEED_POINTS = 4096
 
 # A fit has converged when the squared moves of its centres add up to no more than this.
@@ -41,6 +41,11 @@ def mean_point(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'avg({name})' for name in features)})")
 
 
+def scatter(features: Sequence[str]) -> Column:
+    """The aggregate that sums the squared distances of a group's points to their mean."""
+    return F.expr(" + ".join(f"var_pop({name})" for name in features)) * F.count("*")
+
+
 def assign_nearest(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     """Add `cluster` and `sq_distance` to rows that carry up to `k` `centres`; lowest wins a tie."""
     distances = F.array(*[squared_distance(features, f"get(centres, {c})") for c in range(k)])
@@ -65,7 +70,7 @@ def fit_kmeans(
     Every start is first run to its end on a sample (Bradley and Fayyad, 1998). One pass over all
     points then picks the cheapest start, and further passes over all points bring it to
     convergence. A model for which its group has fewer than k distinct points is left out.
-    `points` should be standardized and cheap to reread; `seed` may differ by group.
+    `points` should be of unit scale and cheap to reread; `seed` may differ by group.
     """
     model = [*by, "k"]
     sample = _seed_sample(points, features, seed, by, key)
@@ -89,14 +94,20 @@ def _seed_sample(
     Remote and much repeated points are favoured, so small outlying clusters are not missed. Every
     distinct point also keeps an even chance, so the sample has k of them whenever the group has.
     """
-    remoteness = F.expr(" + ".join(f"pow({name}, 2)" for name in features))
-    distinct = (
-        points.groupBy(*by, *features)
-        .agg(F.count("*").alias("copies"), F.min(key).alias(key))
-        .withColumn("pull", F.col("copies") * (1 + remoteness))
+    distinct = points.groupBy(*by, *features).agg(*named(copies=F.count("*"), **{key: F.min(key)}))
+    totals = SideTable(
+        distinct.groupBy(*by).agg(
+            *named(
+                size=F.count("*"),
+                all_copies=F.sum("copies"),
+                middle=mean_point(features),
+                scatter=scatter(features),
+            )
+        )
     )
-    totals = SideTable(distinct.groupBy(*by).agg(*named(size=F.count("*"), all_pull=F.sum("pull"))))
-    chance = F.expr(f"least(1D, {SEED_POINTS} * greatest(1 / size, pull / all_pull))")
+    remoteness = F.try_divide(squared_distance(features, "middle"), F.col("scatter"))
+    share = F.greatest(F.expr("1 / size"), F.expr("copies / all_copies"), remoteness)
+    chance = F.least(F.lit(1.0), share * SEED_POINTS)
     return (
         totals.onto(distinct, by)
         .withColumns({"seed": F.lit(seed), "draw": uniform_draw([key], seed)})

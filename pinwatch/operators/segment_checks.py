@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinwatch.config import DEFAULTS, AuditConfig
-from pinwatch.functions.columns import add_up, named
+from pinwatch.functions.columns import named
 from pinwatch.functions.numbers import uniform_draw
 from pinwatch.operators.features import POINT
 from pinwatch.operators.kmeans import (
@@ -14,6 +14,7 @@ from pinwatch.operators.kmeans import (
     farthest_first_kmeans,
     fit_kmeans,
     mean_point,
+    scatter,
     squared_distance,
 )
 from pinwatch.operators.segments import CATEGORIES, fit_segments
@@ -21,16 +22,6 @@ from pinwatch.operators.side_table import SideTable
 from pinwatch.workspace import checkpoint
 
 
-def _variance() -> Column:
-    """The aggregate that averages the squared distances of a group's points to their mean."""
-    return add_up(map(F.var_pop, POINT))
-
-
-def _scatter() -> Column:
-    """The aggregate that sums those squared distances."""
-    return _variance() * F.count("*")
-
-
 def reproducible_segments(points: DataFrame, k: int = 4, passes: int = 20) -> DataFrame:
     """Add `cluster` and `distance` without any randomness. A distance below 1e-6 is given as 0."""
     distance = F.sqrt("sq_distance")
@@ -45,19 +36,23 @@ def segment_quality(clustered: DataFrame, k: int = 4) -> DataFrame:
     A point's mean squared distance to a cluster's members is that to their mean plus their
     variance. The silhouettes therefore take two scans, and no pairs of points.
     """
-    shape = F.struct(*named(size=F.count("*"), centre=mean_point(POINT), variance=_variance()))
+    shape = {
+        "sizes": F.count("*"),
+        "centres": mean_point(POINT),
+        "variances": scatter(POINT) / F.count("*"),
+    }
     by_number = (
         clustered.groupBy("cluster")
-        .agg(shape.alias("shape"))
+        .agg(F.struct(*named(**shape)).alias("shape"))
         .agg(F.expr("map_from_entries(collect_list(struct(cluster, shape))) as known"))
         .selectExpr(f"transform(sequence(0, {k - 1}), cluster -> known[cluster]) as shapes")
+        .select(*[f"shapes.{name}" for name in shape])
     )
 
     def mean_distance(cluster: int | str) -> Column:
-        to_centre = squared_distance(POINT, f"shapes[{cluster}].centre")
-        return to_centre + F.expr(f"shapes[{cluster}].variance")
+        return squared_distance(POINT, f"centres[{cluster}]") + F.expr(f"variances[{cluster}]")
 
-    size = F.expr("shapes[cluster].size")
+    size = F.expr("sizes[cluster]")
     own = F.try_divide(mean_distance("cluster") * size, size - 1)
     others = [F.when(F.col("cluster") != other, mean_distance(other)) for other in range(k)]
     silhouette = F.expr("coalesce(try_divide(other - own, greatest(own, other)), 0D)")
@@ -69,7 +64,7 @@ def segment_quality(clustered: DataFrame, k: int = 4) -> DataFrame:
         .agg(
             *named(
                 pincodes=F.count("*"),
-                within_ss=_scatter(),
+                within_ss=scatter(POINT),
                 mean_silhouette=F.avg(silhouette),
                 misplaced=F.count_if(silhouette < 0),
             )
@@ -85,12 +80,12 @@ def segment_count_sweep(
     clusters = (
         assign_nearest(fits.onto(points), POINT, max(ks))
         .groupBy("k", "cluster")
-        .agg(*named(size=F.count("*"), scatter=_scatter()))
+        .agg(*named(size=F.count("*"), scatter=scatter(POINT)))
     )
     totals = clusters.groupBy("k").agg(
         *named(pincodes=F.sum("size"), within_ss=F.sum("scatter"), smallest_cluster=F.min("size"))
     )
-    return totals.withColumn("total_ss", points.agg(_scatter()).scalar()).selectExpr(
+    return totals.withColumn("total_ss", points.agg(scatter(POINT)).scalar()).selectExpr(
         "k",
         "pincodes",
         "total_ss",

@@ -7,3 +7,33 @@ that publish something also take `out_dir`; without it, they publish into a scra
 Beside each module, `<module>_sql` states the same results in DuckDB SQL. It is written for
 clarity and not for scale, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pinwatch.queries import (
+    behaviour,
+    charts,
+    checks,
+    consolidation,
+    detection,
+    maintenance,
+    regions,
+    segmentation,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = (consolidation, checks, maintenance, detection, behaviour, charts, segmentation, regions)
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by its name."""
+    return {
+        name: function
+        for area in _AREAS
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -12,7 +12,8 @@ from pinwatch.filesystem import make_folder, require
 from pinwatch.schemas import FEEDS
 from pinwatch.sources.feeds import watch_options
 
-_WHOLE_FILES = "value string, feed string"
+# The feed is taken from each file's path, which also works while the folders are still empty.
+_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 
 
 def feed_folder(folder: str, feed: str) -> str:
@@ -24,15 +25,15 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered file: `file_path`, `feed`, `csv_text`. Every feed needs its folder."""
     for name in FEEDS:
         require(spark, feed_folder(folder, name), f"folder of the {name} feed")
-    return _as_files(spark.read.schema(_WHOLE_FILES).text(folder, wholetext=True))
+    return _as_files(spark.read.text(folder, **_WHOLE_FILES))
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of `read_deliveries` as a stream, one for each file that appears."""
-    reader = spark.readStream.schema(_WHOLE_FILES).options(**watch_options(files_per_batch))
-    return _as_files(reader.text(folder, wholetext=True))
+    reader = spark.readStream.options(**watch_options(files_per_batch))
+    return _as_files(reader.text(folder, **_WHOLE_FILES))
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
@@ -51,4 +52,8 @@ def unpack_deliveries(files: DataFrame, folder: str) -> None:
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select("_metadata.file_path", "feed", F.col("value").alias("csv_text"))
+    return texts.selectExpr(
+        "_metadata.file_path",
+        "regexp_extract(_metadata.file_path, '.*/feed=([^/]*)/', 1) as feed",
+        "value as csv_text",
+    )

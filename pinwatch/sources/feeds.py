@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinwatch.errors import DataQualityError
 from pinwatch.filesystem import require
 from pinwatch.functions.numbers import parse_count
 from pinwatch.schemas import FEEDS, Feed, ddl
@@ -83,7 +84,7 @@ def _is_csv(path: str) -> bool:
 def _require_columns(frame: DataFrame, needed: Iterable[str], path: str) -> None:
     missing = [name for name in needed if name not in frame.columns]
     if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
+        raise DataQualityError(f"{path} lacks the columns {missing}")
 
 
 def _strict_count(name: str) -> Column:
