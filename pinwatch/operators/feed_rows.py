@@ -20,9 +20,9 @@ def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     Columns: `feed`, `date_text`, `pincode`, `infant_count`, `child_count`, `adult_count`, `remark`,
     `received_at` and `activity_day`, which is null where the date is not valid.
     """
-    renamed = [_standard_names(raw, FEEDS[name]) for name, raw in feeds.items()]
-    stacked = reduce(DataFrame.unionByName, renamed)
-    return stacked.select("*", computed_once(activity_day=parse_day(F.col("date_text"))))
+    dated = computed_once(activity_day=parse_day(F.col("date_text")))
+    parts = [_standard_names(raw, FEEDS[name]).select("*", dated) for name, raw in feeds.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _standard_names(raw: DataFrame, feed: Feed) -> DataFrame:

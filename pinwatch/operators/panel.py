@@ -25,13 +25,22 @@ def per_month(rows: DataFrame, aggregates: Sequence[Column], by: Sequence[str] =
     return grouped.agg(*aggregates).withColumn("month", format_month("month"))
 
 
-def measure_sums() -> list[Column]:
-    """Aggregates for the seven measures; a feed's are null if the group has none of its rows."""
-    return [
-        F.expr(f"sum(if(feed = '{feed.name}', coalesce({count}, 0), null)) as {measure}")
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add the seven measures to feed rows: the row's counts in its own feed's, null in the others.
+
+    Kept out of the aggregation, this projection is folded into each feed's scan.
+    """
+    measures = [
+        f"if(feed = '{feed.name}', coalesce({count}, 0), null) as {measure}"
         for feed in FEEDS.values()
         for measure, count in feed.measures.items()
     ]
+    return rows.selectExpr("*", *measures)
+
+
+def measure_sums() -> list[Column]:
+    """Aggregates for the seven measures; a feed's are null if the group has none of its rows."""
+    return [F.expr(f"sum({measure}) as {measure}") for measure in MEASURES]
 
 
 def daily_sums(rows: DataFrame) -> DataFrame:
@@ -53,7 +62,7 @@ def monthly_sums(rows: DataFrame) -> DataFrame:
 def align_feeds(rows: DataFrame) -> DataFrame:
     """The monthly measures side by side: null where a feed sent nothing, 0 where it sent zeros."""
     present = " + ".join(f"int({feed.prefix}_adult is not null)" for feed in FEEDS.values())
-    aligned = per_month(rows.where(is_usable()), measure_sums())
+    aligned = per_month(with_measures(rows.where(is_usable())), measure_sums())
     return aligned.withColumn("feeds_present", F.expr(present))
 
 
@@ -73,13 +82,13 @@ def master_panel(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Repeated rows add up, nothing is null, and a month without any row stays absent.
     """
-    return complete_panel(per_month(rows.where(is_usable()), measure_sums(), by))
+    return complete_panel(per_month(with_measures(rows.where(is_usable())), measure_sums(), by))
 
 
 def consolidate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The checkpointed panel, and one row with each feed's unusable rows, from a single scan."""
-    tallies = [F.expr(f"count_if(feed = '{name}') as {name}") for name in FEEDS]
-    groups = checkpoint(per_month(rows, [*measure_sums(), *tallies]))
+    tallies = [F.count(f"{feed.prefix}_adult").alias(name) for name, feed in FEEDS.items()]
+    groups = checkpoint(per_month(with_measures(rows), [*measure_sums(), *tallies]))
     placed = F.expr("pincode is not null and month is not null")
     set_aside = groups.where(~placed).agg(*[sum_or_zero(name).alias(name) for name in FEEDS])
     return complete_panel(groups.where(placed).drop(*FEEDS)), set_aside

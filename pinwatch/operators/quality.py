@@ -11,7 +11,7 @@ from pinwatch.functions.aggregates import sum_if, sum_or_zero
 from pinwatch.functions.columns import add_up, as_rows, named
 from pinwatch.functions.dates import format_month, month_start, parse_month
 from pinwatch.operators.feed_rows import is_usable, stack_feeds
-from pinwatch.operators.panel import measure_sums
+from pinwatch.operators.panel import measure_sums, with_measures
 from pinwatch.schemas import COUNTS, FEEDS, MEASURES, PANEL_KEY
 
 MASTER = "master"
@@ -174,8 +174,8 @@ def reconcile_totals(rows: DataFrame, panel: DataFrame) -> DataFrame:
         .when(F.col("pincode").isNull(), "no_pincode")
         .otherwise("usable")
     )
-    raw = rows.groupBy(fate.alias("fate")).agg(*measure_sums())
-    stored = panel.agg(F.lit("panel").alias("fate"), *[F.sum(name).alias(name) for name in MEASURES])
+    raw = with_measures(rows).groupBy(fate.alias("fate")).agg(*measure_sums())
+    stored = panel.agg(F.lit("panel").alias("fate"), *measure_sums())
     sums = raw.unionByName(stored).unpivot("fate", list(MEASURES), "measure", "amount")
 
     def amount(*fates: str) -> Column:
