@@ -198,7 +198,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         figures = args.command(build_session(args.master), args)
-    except (DataQualityError, FileNotFoundError, TooFewPointsError) as error:
+    except (DataQualityError, FileExistsError, FileNotFoundError, TooFewPointsError) as error:
         log.error("%s", error)
         return 1
     if figures is not None:

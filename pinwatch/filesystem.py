@@ -3,7 +3,7 @@
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -31,6 +31,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in HDFS or an object store."""
+    system, location = _resolve(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, the name of a file, or nothing if the path does not exist."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)
@@ -67,12 +82,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def overwrite(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its output and marks it complete, whatever the cluster's default."""
-    marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    return marked.option("partitionOverwriteMode", "static").mode("overwrite")
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of a table ran to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")

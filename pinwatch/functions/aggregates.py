@@ -1,9 +1,16 @@
 """Aggregate expressions whose results do not depend on the order of the rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sums_of(columns: Iterable[str]) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.expr(f"sum({name}) as {name}") for name in columns]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.zeroifnull(F.sum(value))

@@ -5,28 +5,40 @@ from pyspark.sql import functions as F
 
 MONTH_FORMAT = "yyyy-MM"
 
-# The accepted spellings of a day: dd-MM-yyyy, its looser forms d-M-yyyy and d/M/yyyy, yyyy-MM-dd.
-_USUAL = r"^\d\d-\d\d-[1-9]\d\d\d\z"
-_DAY_FIRST = r"^\d{1,2}([-/])\d{1,2}\1[1-9]\d{3}\z"
-_YEAR_FIRST = r"^[1-9]\d{3}-\d\d-\d\d\z"
+# The accepted spellings of a day: d-M-yyyy and d/M/yyyy with one or two digits, and yyyy-MM-dd.
+_DAY_FIRST = r"^\d\d?([-/])\d\d?\1[1-9]\d\d\d\z"
+_YEAR_FIRST = r"^[1-9]\d\d\d-\d\d-\d\d\z"
 
 
 def parse_day(text: Column) -> Column:
     """Read a day-first or ISO date, ignoring surrounding spaces; anything else gives null.
 
     The text is rearranged into ISO order and cast, which is several times cheaper than a pattern
-    parser and throws nothing on bad input. Most rows use one fixed-width spelling, which is cut
-    by byte position.
+    parser and throws nothing on bad input.
     """
-    raw = text.cast("binary")
-    reordered = F.concat(F.substring(raw, 7, 4), F.substring(raw, 3, 4), F.substring(raw, 1, 2))
     trimmed = F.trim(text)
-    iso = (
-        F.when(text.rlike(_USUAL), reordered.cast("string"))
-        .when(trimmed.rlike(_DAY_FIRST), F.array_join(F.reverse(F.split(trimmed, "[-/]")), "-"))
-        .when(trimmed.rlike(_YEAR_FIRST), trimmed)
+    parts = F.split(F.replace(trimmed, F.lit("/"), F.lit("-")), "-")
+    iso = F.when(trimmed.rlike(_DAY_FIRST), F.array_join(F.reverse(parts), "-")).when(
+        trimmed.rlike(_YEAR_FIRST), trimmed
+    )
+    return F.coalesce(_parse_usual_day(text), iso.try_cast("date"))
+
+
+def _parse_usual_day(text: Column) -> Column:
+    """Read `dd-MM-yyyy`, the spelling of nine rows in ten, by byte position and without a regex.
+
+    The conditions rule out only what the cast would forgive, such as `1T` for a day.
+    """
+    raw = text.cast("binary")
+    day, dashed_month, year = (F.substring(raw, *span) for span in ((1, 2), (3, 4), (7, 4)))
+    is_usual = (
+        (F.length(raw) == 10)
+        & (F.substring(raw, 3, 1) == b"-")
+        & (F.substring(raw, 6, 1) == b"-")
+        & F.substring(raw, 2, 1).between(b"0", b"9")
+        & (year >= b"1000")
     )
-    return iso.try_cast("date")
+    return F.when(is_usual, F.concat(year, dashed_month, day)).cast("string").try_cast("date")
 
 
 def month_start(day: Column | str) -> Column:

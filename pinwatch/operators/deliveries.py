@@ -77,11 +77,15 @@ def _data_lines(files: DataFrame, carried: list[str], places: dict[str, Column])
         .when(F.col("header").isNull(), "empty")
         .when(F.least(*places.values()) == 0, "missing_column")
     )
-    layout = {f"{name}_at": place for name, place in places.items()}
+    layout = computed_once(
+        file_problem=problem,
+        width=F.size("header"),
+        **{f"{name}_at": place for name, place in places.items()},
+    )
     headed = (
         files.withColumn("lines", split_lines(F.col("csv_text")))
         .withColumn("header", F.transform(split_fields(F.get("lines", 0)), unquote))
-        .select(*carried, "lines", computed_once(file_problem=problem, width=F.size("header"), **layout))
+        .select(*carried, "lines", layout)
     )
     body = F.expr("if(file_problem is null, slice(lines, 2, size(lines)), null)")
     return headed.withColumn("line", F.explode_outer(body)).drop("lines")

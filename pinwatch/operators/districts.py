@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinwatch.config import DEFAULTS, AuditConfig
-from pinwatch.functions.aggregates import arg_max
+from pinwatch.functions.aggregates import arg_max, sums_of
 from pinwatch.functions.columns import add_up, as_rows, named
 from pinwatch.functions.tiers import is_critical, is_watchlist
 from pinwatch.operators.alerts import repeat_offenders
@@ -42,42 +42,48 @@ def key_results(
     months = checkpoint(
         in_districts(scored.select(*PANEL_KEY, "bio_child", "total_txn", *flags), directory)
     )
-    wanted = {"median_txn": Quantile("total_txn", 0.5), "p90_txn": Quantile("total_txn", 0.9)}
-    alerts = (
-        months.groupBy("district_id", "pincode")
-        .agg(
-            *named(
-                months=F.count("*"),
-                critical=F.count_if("critical"),
-                watchlist=F.count_if("watchlist"),
-            )
+    volumes = {"median_txn": Quantile("total_txn", 0.5), "p90_txn": Quantile("total_txn", 0.9)}
+    return (
+        _alert_counts(months, config)
+        .join(exact_quantiles(months, volumes, DISTRICT), DISTRICT)
+        .join(_peak_months(months), DISTRICT)
+        .join(districts, DISTRICT, "left")
+        .select(
+            *districts.columns,
+            "pincodes",
+            "panel_rows",
+            *volumes,
+            "critical_months",
+            "watchlist_months",
+            "audit_targets",
+            "peak_month",
+            "peak_child_bio",
         )
+    )
+
+
+def _alert_counts(months: DataFrame, config: AuditConfig) -> DataFrame:
+    counts = {
+        "panel_rows": F.count("*"),
+        "critical_months": F.count_if("critical"),
+        "watchlist_months": F.count_if("watchlist"),
+    }
+    is_target = F.col("critical_months") >= config.min_ghost_months
+    return (
+        months.groupBy("district_id", "pincode")
+        .agg(*named(**counts))
         .groupBy("district_id")
-        .agg(
-            *named(
-                pincodes=F.count("*"),
-                panel_rows=F.sum("months"),
-                critical_months=F.sum("critical"),
-                watchlist_months=F.sum("watchlist"),
-                audit_targets=F.count_if(F.col("critical") >= config.min_ghost_months),
-            )
-        )
+        .agg(*named(pincodes=F.count("*"), audit_targets=F.count_if(is_target)), *sums_of(counts))
     )
-    peaks = (
+
+
+def _peak_months(months: DataFrame) -> DataFrame:
+    return (
         months.groupBy("district_id", "month")
         .agg(F.sum("bio_child").alias("updates"))
         .groupBy("district_id")
         .agg(*named(peak_month=arg_max("month", "updates"), peak_child_bio=F.max("updates")))
     )
-    return (
-        alerts.join(exact_quantiles(months, wanted, DISTRICT), DISTRICT)
-        .join(peaks, DISTRICT)
-        .join(districts, DISTRICT, "left")
-        .select(
-            *["district_id", "district_name", "state_name", "pincodes", "panel_rows", *wanted],
-            *["critical_months", "watchlist_months", "audit_targets", "peak_month", "peak_child_bio"],
-        )
-    )
 
 
 def audit_worklist(
@@ -96,7 +102,9 @@ def audit_worklist(
         targets.withColumn("rank_no", F.row_number().over(urgency))
         .where(F.col("rank_no") <= n)
         .join(sizes, DISTRICT)
-        .select("district_id", "rank_no", "pincode", "ghost_months", "ghost_txn", "district_targets")
+        .select(
+            "district_id", "rank_no", "pincode", "ghost_months", "ghost_txn", "district_targets"
+        )
     )
 
 
@@ -138,12 +146,14 @@ def regional_trend(
         .join(districts, DISTRICT, "left")
         .select(levels, "month", *figures)
         .groupBy("area_level", "area", "month")
-        .agg(*[F.sum(name).alias(name) for name in figures])
+        .agg(*sums_of(figures))
     )
 
 
-def directory_mismatches(scored: DataFrame, directory: DataFrame, districts: DataFrame) -> DataFrame:
-    """Pincodes that report but cannot be placed in a district, and listed ones that never report."""
+def directory_mismatches(
+    scored: DataFrame, directory: DataFrame, districts: DataFrame
+) -> DataFrame:
+    """Pincodes that report but have no known district, and listed ones that never report."""
     activity = scored.groupBy("pincode").agg(
         *named(months_total=F.count("*"), total_txn=F.sum("total_txn"))
     )
@@ -171,16 +181,18 @@ def outage_screened_targets(
     An outage is a month in which two or more of a district's pincodes report, and one of the update
     feeds has nothing from any of them.
     """
-    totals = scored.select(*PANEL_KEY, "bio_total", "demo_total", is_critical(config).alias("critical"))
+    critical = is_critical(config).alias("critical")
+    totals = scored.select(*PANEL_KEY, "bio_total", "demo_total", critical)
     months = checkpoint(with_district(totals, directory))
     is_outage = F.expr("count(*) >= 2 and (sum(bio_total) = 0 or sum(demo_total) = 0) as outage")
     outages = SideTable(months.groupBy("district_id", "month").agg(is_outage).where("outage"))
+    own_months = F.col("ghost_months") - F.col("outage_months")
     return (
         outages.onto(months.where("critical"), ["district_id", "month"], "left")
         .groupBy("pincode", "district_id")
         .agg(*named(ghost_months=F.count("*"), outage_months=F.count("outage")))
         .where(F.col("ghost_months") >= config.min_ghost_months)
-        .withColumn("still_target", F.expr("ghost_months - outage_months") >= config.min_ghost_months)
+        .withColumn("still_target", own_months >= config.min_ghost_months)
     )
 
 
@@ -216,6 +228,10 @@ def audit_dossier(
     names = SideTable(districts.select("district_id", "district_name"))
     flags = ("persistent_churn", "high_bdr", "low_cbcr", "is_saturated")
     return names.onto(targets, DISTRICT, "left").select(
-        *["pincode", "locality", "district_name", *history.pin_values, *flags],
+        "pincode",
+        "locality",
+        "district_name",
+        *history.pin_values,
+        *flags,
         add_up(F.col(flag).cast("int") for flag in flags).alias("flags_raised"),
     )

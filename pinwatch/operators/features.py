@@ -56,7 +56,7 @@ def fit_scaling(features: DataFrame, by: Sequence[str] = ()) -> SideTable:
     The deviation of a constant feature is null, not the rounding noise that computing it leaves.
     """
     names = Z_SCORES.values()
-    deviations = [F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), null)") for name in names]
+    deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in names]
     return SideTable(
         features.groupBy(*by).agg(
             F.array(*map(F.avg, names)).alias("means"), F.array(*deviations).alias("deviations")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinwatch.functions import metrics
-from pinwatch.functions.aggregates import sum_or_zero
+from pinwatch.functions.aggregates import sum_or_zero, sums_of
 from pinwatch.functions.columns import named
 from pinwatch.functions.dates import format_month, month_start
 from pinwatch.operators.feed_rows import is_usable
@@ -25,22 +25,22 @@ def per_month(rows: DataFrame, aggregates: Sequence[Column], by: Sequence[str] =
     return grouped.agg(*aggregates).withColumn("month", format_month("month"))
 
 
-def with_measures(rows: DataFrame) -> DataFrame:
-    """Add the seven measures to feed rows: the row's counts in its own feed's, null in the others.
+def with_measures(rows: DataFrame, elsewhere: str = "0") -> DataFrame:
+    """Add the seven measures to feed rows: a row's counts in its feed's, `elsewhere` in the others.
 
     Kept out of the aggregation, this projection is folded into each feed's scan.
     """
     measures = [
-        f"if(feed = '{feed.name}', coalesce({count}, 0), null) as {measure}"
+        f"if(feed = '{feed.name}', coalesce({count}, 0), {elsewhere}) as {measure}"
         for feed in FEEDS.values()
         for measure, count in feed.measures.items()
     ]
     return rows.selectExpr("*", *measures)
 
 
-def measure_sums() -> list[Column]:
-    """Aggregates for the seven measures; a feed's are null if the group has none of its rows."""
-    return [F.expr(f"sum({measure}) as {measure}") for measure in MEASURES]
+def with_tallies(rows: DataFrame) -> DataFrame:
+    """Add a column named for each feed, which is 1 in that feed's rows and 0 in the others."""
+    return rows.selectExpr("*", *[f"if(feed = '{name}', 1L, 0L) as {name}" for name in FEEDS])
 
 
 def daily_sums(rows: DataFrame) -> DataFrame:
@@ -62,17 +62,15 @@ def monthly_sums(rows: DataFrame) -> DataFrame:
 def align_feeds(rows: DataFrame) -> DataFrame:
     """The monthly measures side by side: null where a feed sent nothing, 0 where it sent zeros."""
     present = " + ".join(f"int({feed.prefix}_adult is not null)" for feed in FEEDS.values())
-    aligned = per_month(with_measures(rows.where(is_usable())), measure_sums())
+    aligned = per_month(with_measures(rows.where(is_usable()), "null"), sums_of(MEASURES))
     return aligned.withColumn("feeds_present", F.expr(present))
 
 
 def complete_panel(sums: DataFrame) -> DataFrame:
-    """Fill absent feeds with 0 and add each feed's total. Other columns move to the end."""
+    """Put each feed's total after its measures. Other columns move to the end."""
     counts = []
     for feed in FEEDS.values():
-        filled = {measure: f"coalesce({measure}, 0)" for measure in feed.measures}
-        counts += [f"{value} as {measure}" for measure, value in filled.items()]
-        counts.append(f"{' + '.join(filled.values())} as {feed.total}")
+        counts += [*feed.measures, f"{' + '.join(feed.measures)} as {feed.total}"]
     others = [name for name in sums.columns if name not in (*PANEL_KEY, *MEASURES)]
     return sums.selectExpr(*PANEL_KEY, *counts, *others)
 
@@ -82,16 +80,26 @@ def master_panel(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Repeated rows add up, nothing is null, and a month without any row stays absent.
     """
-    return complete_panel(per_month(with_measures(rows.where(is_usable())), measure_sums(), by))
+    return complete_panel(per_month(with_measures(rows.where(is_usable())), sums_of(MEASURES), by))
 
 
-def consolidate(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The checkpointed panel, and one row with each feed's unusable rows, from a single scan."""
-    tallies = [F.count(f"{feed.prefix}_adult").alias(name) for name, feed in FEEDS.items()]
-    groups = checkpoint(per_month(with_measures(rows), [*measure_sums(), *tallies]))
-    placed = F.expr("pincode is not null and month is not null")
-    set_aside = groups.where(~placed).agg(*[sum_or_zero(name).alias(name) for name in FEEDS])
-    return complete_panel(groups.where(placed).drop(*FEEDS)), set_aside
+def consolidate(rows: DataFrame, reasons: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The panel, and the unusable rows counted by the columns `reasons`, from a single scan.
+
+    Both results are checkpointed. The count is named `set_aside`.
+    """
+    usable = is_usable()
+    # Usable rows keep only their place in the panel, and the others only their reasons.
+    keyed = with_measures(rows).withColumns(
+        {
+            **{name: F.when(usable, F.col(name)) for name in ("pincode", "activity_day")},
+            **{name: F.when(~usable, F.col(name)) for name in reasons},
+        }
+    )
+    groups = checkpoint(per_month(keyed, [*sums_of(MEASURES), F.count("*").alias("size")], reasons))
+    placed = F.col("pincode").isNotNull()
+    set_aside = groups.where(~placed).selectExpr(*reasons, "size as set_aside")
+    return complete_panel(groups.where(placed).drop(*reasons, "size")), set_aside
 
 
 def score_balance(totals: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinwatch.errors import DataQualityError
-from pinwatch.functions.aggregates import sum_if, sum_or_zero
+from pinwatch.functions.aggregates import sum_if, sum_or_zero, sums_of
 from pinwatch.functions.columns import add_up, as_rows, named
-from pinwatch.functions.dates import format_month, month_start, parse_month
+from pinwatch.functions.dates import format_month, month_start
 from pinwatch.operators.feed_rows import is_usable, stack_feeds
-from pinwatch.operators.panel import measure_sums, with_measures
-from pinwatch.schemas import COUNTS, FEEDS, MEASURES, PANEL_KEY
+from pinwatch.operators.panel import per_month, with_measures, with_tallies
+from pinwatch.schemas import COUNTS, FEEDS, MEASURES, PANEL, PANEL_KEY
 
 MASTER = "master"
 
@@ -51,50 +51,43 @@ def require_sound(frame: DataFrame, key: Sequence[str]) -> None:
 def duplicate_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: rows, distinct keys, rows beyond each key's first, and the largest group."""
     groups = frame.groupBy(*key).agg(F.count("*").alias("size"))
-    return groups.agg(*_repetition(F.col("size"), F.lit(1), F.col("size")))
+    figures = _repetition(sum_or_zero("size"), F.count("*"), F.zeroifnull(F.max("size")))
+    return groups.agg(*named(**figures))
 
 
 def feed_duplicates(rows: DataFrame) -> DataFrame:
     """`duplicate_keys` of each feed's usable rows at three grains.
 
-    Each grain is rolled up from the finer one before it, so the feeds are scanned once.
+    Each grain is rolled up from the finer one before it, so the feeds are scanned once. A group
+    has `size` rows, and carries the number and the largest size of the finer groups inside it.
     """
     day = ["feed", "pincode", "activity_day"]
-    grains = {
-        "pincode_day_counts": [*day, *COUNTS],
-        "pincode_day": day,
-        "pincode_month": ["feed", "pincode", month_start("activity_day")],
-    }
-    groups, carried = rows.where(is_usable()).withColumn("size", F.lit(1)), []
-    for grain, key in grains.items():
+    grains = ["pincode_day_counts", "pincode_day", "pincode_month"]
+    next_keys = [day, ["feed", "pincode", month_start("activity_day")], ["feed"]]
+
+    groups = rows.where(is_usable()).groupBy(*day, *COUNTS).agg(F.count("*").alias("size"))
+    carried = {"size": F.sum("size")}
+    for grain, next_key in zip(grains, next_keys, strict=True):
         keys, largest = f"{grain}_keys", f"{grain}_largest"
-        groups = groups.groupBy(*key).agg(
-            *named(size=F.sum("size"), **{keys: F.lit(1), largest: F.sum("size")}), *carried
-        )
-        carried += named(**{keys: F.sum(keys), largest: F.max(largest)})
+        measured = {keys: F.count("*"), largest: F.max("size")}
+        groups = groups.groupBy(*next_key).agg(*named(**carried, **measured))
+        carried |= {keys: F.sum(keys), largest: F.max(largest)}
 
-    every_feed = rows.sparkSession.range(1).select(F.explode(F.lit(list(FEEDS))).alias("feed"))
-    per_grain = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            *_repetition(F.col("size"), F.col(f"{grain}_keys"), F.col(f"{grain}_largest")),
-        )
-        for grain in grains
-    ]
-    return (
-        groups.unionByName(every_feed, allowMissingColumns=True)
-        .groupBy(F.col("feed").alias("dataset"))
-        .agg(F.inline(F.array(*per_grain)))
-    )
+    def describe(grain: str) -> dict[str, Column]:
+        figures = _repetition(F.col("size"), F.col(f"{grain}_keys"), F.col(f"{grain}_largest"))
+        return {"dataset": F.col("feed"), "grain": F.lit(grain), **figures}
 
+    every_feed = rows.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("feed")
+    return every_feed.join(groups, "feed", "left").fillna(0).select(as_rows(map(describe, grains)))
 
-def _repetition(size: Column, keys: Column, largest: Column) -> list[Column]:
-    return named(
-        row_count=sum_or_zero(size),
-        distinct_keys=sum_or_zero(keys),
-        extra_rows=sum_or_zero(size) - sum_or_zero(keys),
-        largest_group=F.zeroifnull(F.max(largest)),
-    )
+
+def _repetition(rows: Column, keys: Column, largest: Column) -> dict[str, Column]:
+    return {
+        "row_count": rows,
+        "distinct_keys": keys,
+        "extra_rows": rows - keys,
+        "largest_group": largest,
+    }
 
 
 def duplicate_key_counts(rows: DataFrame, panel: DataFrame) -> DataFrame:
@@ -126,37 +119,19 @@ def null_cell_counts(feeds: Mapping[str, DataFrame], panel: DataFrame) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
-def overview(frame: DataFrame, month: Column, column_count: int) -> DataFrame:
-    """One row with a table's shape, distinct pincodes and sorted months; `month` is a date."""
-    keyed = frame.select("pincode", month.alias("month"))
-    groups = keyed.groupingSets([["pincode"], ["month"]], "pincode", "month").agg(
-        (F.count("*") * F.grouping("pincode")).alias("rows_of_month")
-    )
-    return groups.agg(
-        *named(
-            row_count=sum_or_zero("rows_of_month"),
-            column_count=F.lit(column_count),
-            pincodes=F.count("pincode"),
-            months=F.sort_array(F.collect_list(format_month("month"))),
-        )
-    )
-
-
 def panel_overview(panel: DataFrame) -> DataFrame:
-    """The `overview` of a panel."""
-    return overview(panel, parse_month("month"), len(panel.columns))
+    """One row with a panel's `row_count`, `column_count`, `pincodes` and sorted `months`."""
+    tallies = panel.select(*PANEL_KEY, F.lit(1).alias(MASTER))
+    return _overviews(tallies, {MASTER: len(panel.columns)}).drop("dataset")
 
 
-def dataset_overview(feeds: Mapping[str, DataFrame], panel: DataFrame) -> DataFrame:
-    """The `overview` of each raw feed, unusable rows included, and of the panel."""
-    month = month_start("activity_day")
-    overviews = {
-        name: overview(stack_feeds({name: raw}), month, len(raw.columns))
-        for name, raw in feeds.items()
-    }
-    overviews[MASTER] = panel_overview(panel)
-    parts = [frame.withColumn("dataset", F.lit(name)) for name, frame in overviews.items()]
-    return reduce(DataFrame.unionByName, parts).selectExpr(
+def dataset_overview(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Shape, pincodes and period of each raw feed, unusable rows included, and of their panel."""
+    tallies = per_month(with_tallies(stack_feeds(feeds)), sums_of(feeds)).withColumn(
+        MASTER, F.expr("int(pincode is not null and month is not null)")
+    )
+    widths = {name: len(raw.columns) for name, raw in feeds.items()}
+    return _overviews(tallies, {**widths, MASTER: len(PANEL)}).selectExpr(
         "dataset",
         "row_count",
         "column_count",
@@ -167,6 +142,25 @@ def dataset_overview(feeds: Mapping[str, DataFrame], panel: DataFrame) -> DataFr
     )
 
 
+def _overviews(tallies: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Describe several datasets. `tallies` counts the rows of each by pincode and month."""
+    margins = tallies.groupingSets([["pincode"], ["month"]], *PANEL_KEY).agg(
+        (F.grouping("pincode") == 1).alias("is_month"), *sums_of(widths)
+    )
+
+    def describe(dataset: str) -> dict[str, Column]:
+        has_rows = F.col(dataset) > 0
+        return {
+            "dataset": F.lit(dataset),
+            "row_count": sum_if(F.col("is_month"), F.col(dataset)),
+            "column_count": F.lit(widths[dataset]),
+            "pincodes": F.count(F.when(has_rows, F.col("pincode"))),
+            "months": F.sort_array(F.collect_list(F.when(has_rows, F.col("month")))),
+        }
+
+    return margins.agg(as_rows(map(describe, widths)))
+
+
 def reconcile_totals(rows: DataFrame, panel: DataFrame) -> DataFrame:
     """Show for each measure that the raw sum equals the panel's plus what was set aside."""
     fate = (
@@ -174,8 +168,8 @@ def reconcile_totals(rows: DataFrame, panel: DataFrame) -> DataFrame:
         .when(F.col("pincode").isNull(), "no_pincode")
         .otherwise("usable")
     )
-    raw = with_measures(rows).groupBy(fate.alias("fate")).agg(*measure_sums())
-    stored = panel.agg(F.lit("panel").alias("fate"), *measure_sums())
+    raw = with_measures(rows).groupBy(fate.alias("fate")).agg(*sums_of(MEASURES))
+    stored = panel.agg(F.lit("panel").alias("fate"), *sums_of(MEASURES))
     sums = raw.unionByName(stored).unpivot("fate", list(MEASURES), "measure", "amount")
 
     def amount(*fates: str) -> Column:

@@ -140,9 +140,10 @@ def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: Column) -> Da
 
 def _keep_bucket_of_rank(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
     """The new brackets. `rank` counts from `low`; `above` is the first value beyond `high`."""
+    unchanged = ("series", "name", "weight", "size", "low", "high", "above")
     return buckets.where("before <= rank and rank < before + size").select(
         *by,
-        *["series", "name", "weight", "size", "low", "high", "above"],
+        *unchanged,
         F.expr("rank - before as rank"),
         F.expr(f"size > {BRACKET_VALUES} and low < high as too_wide"),
     )

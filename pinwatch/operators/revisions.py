@@ -1,8 +1,8 @@
-"""Other readings of the feeds, with corrections applied or repeats removed, and what they change."""
+"""How the panel changes when corrections are applied, repeats are removed or loads are added."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinwatch.config import DEFAULTS, AuditConfig
@@ -13,10 +13,22 @@ from pinwatch.functions.dates import format_month
 from pinwatch.functions.tiers import alert
 from pinwatch.operators.feed_rows import is_usable, row_total
 from pinwatch.operators.panel import daily_sums, per_month
-from pinwatch.schemas import BIOMETRIC, COUNTS, DEMOGRAPHIC, ENROLMENT, FEEDS, PANEL_KEY
+from pinwatch.schemas import (
+    BIOMETRIC,
+    COUNTS,
+    DEMOGRAPHIC,
+    ENROLMENT,
+    FEEDS,
+    PANEL_COUNTS,
+    PANEL_KEY,
+)
+from pinwatch.workspace import checkpoint
 
 DAY_KEY = ["feed", "pincode", "activity_day"]
 
+# The most corrected days whose keys are broadcast. That many take about 250 MB of memory.
+BROADCAST_DAYS = 2_000_000
+
 
 def _correction_problem() -> Column:
     return (
@@ -33,10 +45,13 @@ def ignored_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The newest applicable correction of each feed, pincode and day; the larger id wins a tie."""
+    """The newest applicable correction of each feed, pincode and day, checkpointed.
+
+    Among corrections issued at the same time, the one with the largest id wins.
+    """
     infants = F.when(F.col("feed") == ENROLMENT.name, F.col("infant_count"))
     newest = F.max_by(F.struct("change_kind", *COUNTS), F.struct("issued_at", "correction_id"))
-    return (
+    return checkpoint(
         corrections.where(_correction_problem().isNull())
         .withColumn("infant_count", infants)
         .groupBy(*DAY_KEY)
@@ -50,27 +65,32 @@ def affected_months(winners: DataFrame) -> DataFrame:
     return winners.select("pincode", format_month("activity_day").alias("month")).distinct()
 
 
-def corrected_days(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """Daily sums in which withdrawn days are gone and replaced days have their new counts.
+def revised_rows(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The usable rows and their replacements, marked by whether they count `before` and `after`.
 
-    The rows are summed per day before the join, so a hot pincode cannot skew it.
+    Few enough corrected days are broadcast, and the feeds are not shuffled at all. Otherwise the
+    rows are summed per day before they are joined, so that a hot pincode cannot skew the join.
     """
-    untouched = daily_sums(rows).join(winners, DAY_KEY, "left_anti")
-    replaced = winners.where("change_kind = 'replace'")
-    return untouched.select(*DAY_KEY, *COUNTS).unionByName(replaced.select(*DAY_KEY, *COUNTS))
+    corrected = winners.selectExpr(*DAY_KEY, "true as corrected")
+    if corrected.count() <= BROADCAST_DAYS:
+        paired = rows.where(is_usable()).join(F.broadcast(corrected), DAY_KEY, "left")
+    else:
+        paired = daily_sums(rows).join(corrected, DAY_KEY, "left")
+    reported = paired.selectExpr(*DAY_KEY, *COUNTS, "true as before", "corrected is null as after")
+    replacements = winners.where("change_kind = 'replace'").selectExpr(
+        *DAY_KEY, *COUNTS, "false as before", "true as after"
+    )
+    return reported.unionByName(replacements)
 
 
 def correction_alert_changes(
     rows: DataFrame, corrections: DataFrame, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
     """The pincode-months whose alert the corrections raise, clear or move to the other tier."""
-    reported = daily_sums(rows).select(*DAY_KEY, row_total().alias("reported"))
-    winners = winning_corrections(corrections)
-    kind = F.col("change_kind")
-    after = F.when(kind.isNull(), F.col("reported")).when(kind == "replace", row_total())
-    readings = {"before": F.col("reported"), "after": after}
+    revised = revised_rows(rows, winning_corrections(corrections))
+    readings = {name: F.when(F.col(name), row_total()) for name in ("before", "after")}
     return (
-        _alerts_by_reading(reported.join(winners, DAY_KEY, "full"), readings, config)
+        _alerts_by_reading(revised, readings, config)
         .where("alert_before != alert_after")
         .select(*PANEL_KEY, "alert_before", "alert_after", "txn_before", "txn_after")
     )
@@ -97,14 +117,14 @@ def _alerts_by_reading(
     totals = {
         name: F.struct(
             *named(
-                bio_total=sum_if(F.col("feed") == BIOMETRIC.name, services),
-                demo_total=sum_if(F.col("feed") == DEMOGRAPHIC.name, services),
-                total_txn=F.sum(services),
+                bio_total=sum_if(F.col("feed") == BIOMETRIC.name, F.col(name)),
+                demo_total=sum_if(F.col("feed") == DEMOGRAPHIC.name, F.col(name)),
+                total_txn=F.sum(name),
             )
         )
-        for name, services in readings.items()
+        for name in readings
     }
-    months = per_month(rows, named(**totals))
+    months = per_month(rows.select(*DAY_KEY, *named(**readings)), named(**totals))
     for name in readings:
         months = (
             months.select("*", F.col(f"{name}.*"))
@@ -116,6 +136,26 @@ def _alerts_by_reading(
     return months
 
 
+def rows_after_loads(stored: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each pincode-month as it stands after every `load` of `sums` that touches it.
+
+    The loads are added to `stored` in ascending order. `loads` counts them, and `last_load` names
+    the latest. A window holds one row per load.
+    """
+    added = sums.withColumns({"loads": F.lit(1), "last_load": F.col("load")})
+    so_far = (
+        Window.partitionBy(*PANEL_KEY)
+        .orderBy(F.asc_nulls_first("load"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = {name: F.sum(name).over(so_far) for name in (*PANEL_COUNTS, "loads")}
+    return (
+        stored.unionByName(added, allowMissingColumns=True)
+        .withColumns({**running, "last_load": F.max("last_load").over(so_far)})
+        .where("load is not null")
+    )
+
+
 def differences(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes that turn `stored` into `wanted`: new or altered rows, and `deleted` keys."""
     values = F.struct(*[name for name in wanted.columns if name not in key])

@@ -75,7 +75,7 @@ def segment_quality(clustered: DataFrame, k: int = 4) -> DataFrame:
 def segment_count_sweep(
     points: DataFrame, ks: Sequence[int] = range(2, 9), config: AuditConfig = DEFAULTS
 ) -> DataFrame:
-    """The share of the scatter that each number of segments explains. All fits share their scans."""
+    """The share of the scatter that each number of segments explains, from shared scans."""
     fits = fit_kmeans(points, POINT, ks, config.seed, config.starts)
     clusters = (
         assign_nearest(fits.onto(points), POINT, max(ks))
@@ -114,24 +114,23 @@ def segment_stability(
     models = fit_segments(resamples, config, ["refit"], seed=F.col("refit") + config.seed).model
 
     trials = members.select(*stored.columns, F.col("category").alias("usual"), numbers)
-    votes = models.assign(trials).groupBy("pincode", "usual").agg(
-        F.array(
-            *[
-                F.struct(*named(category=F.lit(name), count=F.count_if(F.col("category") == name)))
-                for name in CATEGORIES
-            ]
-        ).alias("votes"),
-        F.count("*").alias("refits"),
-        F.count_if(F.expr("category = usual")).alias("kept"),
-    )
-    rivals = "filter(votes, v -> v.category != usual and v.count > 0)"
-    return votes.selectExpr(
-        "pincode",
-        "usual as category",
-        "refits",
-        "kept",
-        "kept / refits as stability",
-        f"array_min(transform({rivals}, v -> struct(-v.count, v.category))).category as rival_category",
+    return _count_agreement(models.assign(trials))
+
+
+def _count_agreement(outcomes: DataFrame) -> DataFrame:
+    """Compare each pincode's `usual` category with the `category` that every refit gave it."""
+    agrees = F.col("category") == F.col("usual")
+    rivals = []
+    for name in CATEGORIES:
+        votes = F.count_if(~agrees & (F.col("category") == name))
+        rivals.append(F.when(votes > 0, F.struct(*named(order=-votes, name=F.lit(name)))))
+    return outcomes.groupBy("pincode", F.col("usual").alias("category")).agg(
+        *named(
+            refits=F.count("*"),
+            kept=F.count_if(agrees),
+            stability=F.count_if(agrees) / F.count("*"),
+            rival_category=F.least(*rivals)["name"],
+        )
     )
 
 

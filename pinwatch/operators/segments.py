@@ -157,10 +157,12 @@ def segment_points(panel: DataFrame, members: DataFrame) -> DataFrame:
     return volumes.join(members.select("pincode", "category"), "pincode")
 
 
-def audit_targets(scored: DataFrame, members: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
+def audit_targets(
+    scored: DataFrame, members: DataFrame, config: AuditConfig = DEFAULTS
+) -> DataFrame:
     """The repeat offenders with their category, which is null for one that was not segmented."""
-    categories = members.select("pincode", "category")
-    return repeat_offenders(scored, config).join(categories, "pincode", "left").select(*AUDIT_TARGETS)
+    targets, categories = repeat_offenders(scored, config), members.select("pincode", "category")
+    return targets.join(categories, "pincode", "left").select(*AUDIT_TARGETS)
 
 
 def audit_breakdown(targets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pinwatch import filesystem
 from pinwatch.config import DEFAULTS, AuditConfig
 from pinwatch.operators.quality import panel_overview
 from pinwatch.operators.zones import flag_counts
-from pinwatch.plans.charts import OPERATIONAL_CHARTS, build_charts
+from pinwatch.plans.charts import DENSITY_CURVES, OPERATIONAL_CHARTS, build_charts
 from pinwatch.plans.common import Figures, report
 from pinwatch.plans.consolidate import build_panel
 from pinwatch.plans.detect import DETECTION_CHARTS, detect_ghosts
@@ -123,7 +123,7 @@ def _stages(
             "chart",
             lambda: build_charts(spark, out.panel, out.summary, out.charts, config),
             asdict(config),
-            [f"{out.charts}/{name}" for name in OPERATIONAL_CHARTS],
+            [f"{out.charts}/{name}" for name in (*OPERATIONAL_CHARTS, *DENSITY_CURVES)],
         ),
     ]
 

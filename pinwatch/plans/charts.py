@@ -1,20 +1,19 @@
-"""The data behind the five operational charts, as Parquet tables for any plotting tool.
-
-Every table has `point`, `x` and `y`, followed by what else its chart shows, such as cut-offs.
-"""
+"""From the published panel and summary to the Parquet tables of the five operational charts."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwatch.config import DEFAULTS, AuditConfig
-from pinwatch.filesystem import is_complete, overwrite
-from pinwatch.operators import distributions, trends, zones
+from pinwatch.filesystem import is_complete
+from pinwatch.operators import charts, trends, zones
 from pinwatch.operators.panel import score_balance
 from pinwatch.operators.profiles import restore_cutoffs
 from pinwatch.plans.common import Figures, few_rows, only_row, report, together
 from pinwatch.sources.reports import PANEL, PIN_SUMMARY
+from pinwatch.sources.tables import write_table
 from pinwatch.workspace import checkpoint
 
 OPERATIONAL_CHARTS = (
@@ -30,6 +29,7 @@ _HISTOGRAMS = {
     "child_compliance": ("mean_cbcr", "cbcr_cutoff"),
     "enrol_saturation": ("median_enrol_sat", "saturation_cutoff"),
 }
+DENSITY_CURVES = tuple(f"{name}_density" for name in _HISTOGRAMS)
 
 
 def build_charts(
@@ -41,51 +41,40 @@ def build_charts(
 ) -> Figures:
     """Publish one table per chart, and `<chart>_density` beside each of the two histograms."""
     panel, summary = PANEL.read(spark, panel_path), PIN_SUMMARY.read(spark, summary_path)
-    profiles, trend = together(
+    inputs = together(
         spark,
         profiles=lambda: restore_cutoffs(summary, config),
         trend=lambda: checkpoint(trends.monthly_trend(score_balance(panel), config)),
-    ).values()
+    )
+    profiles, trend = inputs["profiles"], inputs["trend"]
     census = only_row(zones.profile_census(profiles, config))
 
-    def save(name: str, frame: DataFrame, point: str, x: str, y: str) -> None:
-        axes = (f"bigint({point}) as point", f"double({x}) as x", f"double({y}) as y")
-        details = [column for column in frame.columns if column not in ("x", "y")]
-        overwrite(frame.selectExpr(*axes, *details)).parquet(f"{charts_dir}/{name}")
-
-    def save_histogram(name: str, column: str, cutoff: str) -> None:
-        bins = distributions.histograms(profiles, [column], config.histogram_bins)
-        marked = bins.withColumn("cutoff", F.lit(census[cutoff]).cast("double"))
-        save(name, marked, "bin_no", "bin_low", "num_pins")
-
-    def save_density(name: str, column: str) -> None:
-        curve = distributions.densities(
-            profiles, [column], config.density_points, config.histogram_bins
-        )
-        save(f"{name}_density", curve, "point_no", "x", "scaled_count")
-
-    churn = distributions.churn_distribution(profiles)
-    distress = zones.distress_points(profiles, config)
-    plain = {
-        "identity_churn": (churn, "hundredths", "frac_round", "num_pins"),
-        "biometric_distress": (distress, "pincode", "biometric_only_frac", "median_bdr"),
-        "child_bio_trend": (trend, "replace(month, '-')", "place", "child_bio_updates"),
+    builders = {
+        "identity_churn": partial(charts.churn_bars, profiles),
+        "biometric_distress": partial(charts.distress_scatter, profiles, config),
+        "child_bio_trend": partial(charts.trend_line, trend),
     }
-    steps = {name: partial(save, name, *chart) for name, chart in plain.items()}
     for name, (column, cutoff) in _HISTOGRAMS.items():
-        steps[name] = partial(save_histogram, name, column, cutoff)
-        steps[f"{name}_density"] = partial(save_density, name, column)
-    figures = together(spark, extremes=lambda: few_rows(trends.trend_extremes(trend)), **steps)
+        builders[name] = partial(charts.histogram, profiles, column, census[cutoff], config)
+        builders[f"{name}_density"] = partial(charts.density_curve, profiles, column, config)
+
+    def publish(name: str, build: Callable[[], DataFrame]) -> None:
+        write_table(build(), f"{charts_dir}/{name}")
 
+    results = together(
+        spark,
+        extremes=lambda: few_rows(trends.trend_extremes(trend)),
+        **{name: partial(publish, name, build) for name, build in builders.items()},
+    )
     written = {name: is_complete(spark, f"{charts_dir}/{name}") for name in OPERATIONAL_CHARTS}
-    return report("build_charts", census=census, **figures, written=written)
+    return report("build_charts", census=census, extremes=results["extremes"], written=written)
 
 
 def read_chart_points(spark: SparkSession, charts_dir: str) -> DataFrame:
     """The points of all five published charts: `chart`, `point`, `x`, `y`."""
     reader = spark.read.schema("point bigint, x double, y double")
-    charts = [
+    tables = [
         reader.parquet(f"{charts_dir}/{name}").select(F.lit(name).alias("chart"), "*")
         for name in OPERATIONAL_CHARTS
     ]
-    return reduce(DataFrame.unionByName, charts)
+    return reduce(DataFrame.unionByName, tables)

@@ -30,15 +30,14 @@ def few_rows(frame: DataFrame) -> list[Figures]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
-def together(spark: SparkSession, **steps: Callable[[], Any]) -> Figures:
+def together(spark: SparkSession, **steps: Callable[[], Any]) -> dict[str, Any]:
     """Run independent Spark actions at once, so that none leaves the cluster idle at its tail.
 
-    Returns the results that are not None, by step. A failure is raised once all steps have ended.
+    Returns the result of each step under its name. A failure is raised once all steps have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
-    results = {name: future.result() for name, future in running.items()}
-    return {name: result for name, result in results.items() if result is not None}
+    return {name: future.result() for name, future in running.items()}

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from pinwatch.operators import deliveries, quality
 from pinwatch.operators.feed_rows import stack_feeds
-from pinwatch.operators.panel import consolidate, master_panel
+from pinwatch.operators.panel import consolidate
 from pinwatch.operators.ranking import preview
-from pinwatch.operators.side_table import SideTable
 from pinwatch.plans.common import Figures, few_rows, only_row, report, together
-from pinwatch.schemas import PANEL_KEY
-from pinwatch.sources.deliveries import read_deliveries
+from pinwatch.schemas import FEEDS, PANEL_KEY
+from pinwatch.session import unless_set
+from pinwatch.sources.deliveries import SMALL_FILE_SETTINGS, read_deliveries
 from pinwatch.sources.feeds import FeedLocations, check_feeds, read_feeds
 from pinwatch.sources.reports import PANEL
-from pinwatch.workspace import checkpoint
 
 
 def read_checked_rows(spark: SparkSession, feeds: FeedLocations) -> DataFrame:
@@ -33,32 +32,31 @@ def build_panel(
     rows = read_checked_rows(spark, feeds)
     if strict:
         quality.require_valid_dates(rows)
-    panel, set_aside = consolidate(rows)
-    return report("build_panel", rows_set_aside=only_row(set_aside), **_publish(panel, panel_path))
+    panel, set_aside = consolidate(rows, ["feed"])
+    by_feed = dict.fromkeys(FEEDS, 0) | dict(set_aside.collect())
+    return report("build_panel", rows_set_aside=by_feed, **_publish(panel, panel_path))
 
 
 def gate_panel(spark: SparkSession, feeds: FeedLocations, panel_path: str) -> DataFrame:
     """Publish the panel only if every date is valid, and return each feed's verdict either way."""
-    counts = quality.date_failures(read_checked_rows(spark, feeds))
-    verdicts = SideTable(counts.withColumn("failed", ~F.col("passed")))
-    all_passed = not verdicts.any("failed")
+    verdicts = quality.date_failures(read_checked_rows(spark, feeds)).toArrow()
+    all_passed = all(verdicts["passed"].to_pylist())
     if all_passed:
         build_panel(spark, feeds, panel_path)
-    outcome = verdicts.frame.drop("failed").withColumn("panel_written", F.lit(all_passed))
-    report("gate_panel", feeds=few_rows(outcome))
-    return outcome
+    report("gate_panel", feeds=verdicts.to_pylist(), panel_written=all_passed)
+    return spark.createDataFrame(verdicts).withColumn("panel_written", F.lit(all_passed))
 
 
 def build_panel_from_deliveries(spark: SparkSession, folder: str, panel_path: str) -> Figures:
     """Publish the panel of a delivery folder, setting aside unreadable files and unusable lines."""
     parsed = deliveries.parse_files(read_deliveries(spark, folder).select("feed", "csv_text"))
-    lines = checkpoint(parsed.drop("line"))
-    reasons = lines.groupBy("file_problem", "status").count().collect()
-    panel = checkpoint(master_panel(lines))
+    with unless_set(spark, SMALL_FILE_SETTINGS):
+        panel, set_aside = consolidate(parsed, ["file_problem", "status"])
+    reasons = set_aside.collect()
     return report(
         "build_panel_from_deliveries",
-        files_set_aside={problem: count for problem, _, count in reasons if problem},
-        lines_set_aside={status: count for _, status, count in reasons if status not in (None, "ok")},
+        files_set_aside={row.file_problem: row.set_aside for row in reasons if row.file_problem},
+        lines_set_aside={row.status: row.set_aside for row in reasons if row.status},
         **_publish(panel, panel_path),
     )
 
@@ -70,11 +68,12 @@ def reconcile_panel(spark: SparkSession, feeds: FeedLocations, panel_path: str)
 
 
 def _publish(panel: DataFrame, path: str) -> Figures:
-    figures = together(
+    """Check a checkpointed panel, write it if it is sound, and describe it."""
+    results = together(
         panel.sparkSession,
         check=lambda: quality.require_sound(panel, PANEL_KEY),
-        panel=lambda: only_row(quality.panel_overview(panel)),
+        overview=lambda: only_row(quality.panel_overview(panel)),
         first_rows=lambda: few_rows(preview(panel, PANEL_KEY)),
     )
     PANEL.write(panel, path)
-    return figures
+    return {"panel": results["overview"], "first_rows": results["first_rows"]}

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinwatch.config import DEFAULTS, AuditConfig
-from pinwatch.filesystem import overwrite
 from pinwatch.operators import alerts, distributions, segments
 from pinwatch.operators.panel import score_panel
 from pinwatch.plans.common import Figures, few_rows, only_row, report, together
 from pinwatch.sources.reports import AUDIT_TARGETS, CRITICAL_MONTHS, PANEL
+from pinwatch.sources.tables import write_table
 from pinwatch.workspace import checkpoint
 
 DETECTION_CHARTS = ("volume_curve", "alert_points", "segment_points")
@@ -36,16 +36,16 @@ def detect_ghosts(
     members = figures.pop("members")
     targets = segments.audit_targets(scored, members, config)
 
-    def save_chart(name: str, frame: DataFrame) -> None:
-        overwrite(frame).parquet(f"{charts_dir}/{name}")
+    def write_chart(name: str, frame: DataFrame) -> None:
+        write_table(frame, f"{charts_dir}/{name}")
 
-    figures |= together(
+    published = together(
         spark,
         segments=lambda: few_rows(segments.cluster_summary(members)),
         critical=lambda: CRITICAL_MONTHS.write(critical, CRITICAL_MONTHS.path_in(reports_dir)),
         targets=lambda: AUDIT_TARGETS.write(targets, AUDIT_TARGETS.path_in(reports_dir)),
-        curve=lambda: save_chart("volume_curve", distributions.volume_curve(scored, config)),
-        alerts=lambda: save_chart("alert_points", alerts.alert_points(scored, config)),
-        points=lambda: save_chart("segment_points", segments.segment_points(scored, members)),
+        curve=lambda: write_chart("volume_curve", distributions.volume_curve(scored, config)),
+        alerts=lambda: write_chart("alert_points", alerts.alert_points(scored, config)),
+        points=lambda: write_chart("segment_points", segments.segment_points(scored, members)),
     )
-    return report("detect_ghosts", **figures)
+    return report("detect_ghosts", **figures, segments=published["segments"])

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwatch.config import DEFAULTS, AuditConfig
-from pinwatch.filesystem import overwrite
 from pinwatch.operators.features import SCORES, pin_features
 from pinwatch.operators.segment_checks import compare_periods
 from pinwatch.operators.segments import SegmentModel, segment_pincodes
 from pinwatch.operators.side_table import SideTable
+from pinwatch.sources.tables import write_table
 from pinwatch.workspace import checkpoint
 
 _MODEL_COLUMNS = ("means", "deviations", "centres", "categories")
@@ -16,7 +16,7 @@ _MODEL_COLUMNS = ("means", "deviations", "centres", "categories")
 
 def save_model(model: SegmentModel, path: str) -> None:
     """Store scaling, centres and names together as one Parquet table."""
-    overwrite(model.table.frame.select(*model.by, *_MODEL_COLUMNS)).parquet(path)
+    write_table(model.table.frame.select(*model.by, *_MODEL_COLUMNS), path)
 
 
 def load_model(spark: SparkSession, path: str) -> SegmentModel:

@@ -12,7 +12,7 @@ from pinwatch.workspace import checkpoint
 
 def store_standardized(rows: DataFrame, path: str) -> DataFrame:
     """Write the usable feed rows in a folder per month, and return the stored table."""
-    return save_table(standardized_rows(rows), path, partition_by="month")
+    return save_table(standardized_rows(rows), path, partition_by=["month"])
 
 
 def store_quarantine(rows: DataFrame, path: str) -> DataFrame:

@@ -3,21 +3,22 @@
 Each change is one commit of a `KeyedTable`, so a job can be stopped at any point and run again.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwatch.functions.dates import arrival_day, format_month, month_start
 from pinwatch.operators import revisions
 from pinwatch.operators.panel import master_panel
 from pinwatch.plans.common import Figures, report, together
-from pinwatch.schemas import PANEL, PANEL_COUNTS, PANEL_KEY
+from pinwatch.schemas import PANEL, PANEL_KEY
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.sources.tables import save_table
 from pinwatch.workspace import checkpoint, scratch_folder
 
+_LOAD = "load-"
+
 
 def panel_store(spark: SparkSession, path: str) -> KeyedTable:
     """A stored panel with the twelve panel columns."""
@@ -55,58 +56,50 @@ def apply_corrections(store: KeyedTable, rows: DataFrame, corrections: DataFrame
     They are recomputed from `rows` and all `corrections` issued so far, so a second run finds
     nothing to change. Reports the ignored corrections by reason.
     """
+    winners = revisions.winning_corrections(corrections)
+    affected, key = revisions.affected_months(winners), list(PANEL_KEY)
+    corrected = master_panel(revisions.revised_rows(rows, winners).where("after"))
+    changes = revisions.differences(
+        store.read().join(affected, key, "left_semi"),
+        corrected.join(affected, key, "left_semi"),
+        key,
+    )
     ignored = revisions.ignored_corrections(corrections).groupBy("reason")
-    winners, reasons = together(
+    results = together(
         store.spark,
-        winners=lambda: checkpoint(revisions.winning_corrections(corrections)),
-        reasons=lambda: dict(ignored.agg(F.count_distinct("correction_id")).collect()),
-    ).values()
-    affected = revisions.affected_months(winners)
-    stored, corrected = (
-        panel.join(affected, list(PANEL_KEY), "left_semi")
-        for panel in (store.read(), master_panel(revisions.corrected_days(rows, winners)))
+        commit=lambda: store.commit("corrections", changes),
+        ignored=lambda: dict(ignored.agg(F.count_distinct("correction_id")).collect()),
     )
-    store.commit("corrections", revisions.differences(stored, corrected, PANEL_KEY))
-    return report("apply_corrections", ignored=reasons)
+    return report("apply_corrections", ignored=results["ignored"])
 
 
 def apply_load(store: KeyedTable, name: str, rows: DataFrame) -> bool:
-    """Add a load of feed rows to a `load_store`. Returns False if that name was applied before."""
-    if _label(name) in store.labels():
-        return False
-    sums = checkpoint(master_panel(rows))
-    _add_sums(store, name, sums, sums.agg(F.collect_set("month")).first()[0])
-    return True
+    """Add one named load of feed rows to a `load_store`, and say whether that changed the store."""
+    return bool(apply_loads(store, rows, F.lit(name))["applied"])
 
 
 def apply_monthly_loads(store: KeyedTable, rows: DataFrame) -> Figures:
-    """Take the rows received in each calendar month as a load, and apply the new ones in order.
+    """Take the rows received in each calendar month as a load, named `yyyy-MM`.
+
+    A load is applied once, so offer a month only when it is over.
+    """
+    return apply_loads(store, rows, format_month(arrival_day()))
+
+
+def apply_loads(store: KeyedTable, rows: DataFrame, load: Column) -> Figures:
+    """Upsert feed rows into a `load_store`, in one commit for each value of `load`, ascending.
 
-    A load is applied once, so offer a month only when it is over. All loads are summed in one scan.
+    Loads that the store has recorded are skipped. However many are new, the rows are scanned once,
+    and of the store only the months that those loads touch are read.
     """
-    with_load = rows.withColumn("load", month_start(arrival_day()))
-    by_load = master_panel(with_load, by=["load"]).withColumn("load", format_month("load"))
-    sums = save_table(by_load, f"{scratch_folder(store.spark)}/loads", partition_by="load")
-    months_of = dict(sums.groupBy("load").agg(F.collect_set("month")).collect())
-    applied = set(store.labels())
-    new = sorted(name for name in months_of if _label(name) not in applied)
-    for name in new:
-        _add_sums(store, name, sums.where(F.col("load") == name).drop("load"), months_of[name])
-    return report("apply_monthly_loads", applied=new, skipped=sorted(set(months_of) - set(new)))
-
-
-def _label(load: str) -> str:
-    return f"load-{load}"
-
-
-def _add_sums(store: KeyedTable, name: str, sums: DataFrame, months: Sequence[str]) -> None:
-    """Commit the load's pincode-months, reading only the stored months that it touches."""
-    stored = store.read().where(F.col("month").isin(list(months)))
-    before = stored.select(*PANEL_KEY, F.struct(*PANEL_COUNTS, "loads", "last_load").alias("old"))
-    merged = sums.join(before, list(PANEL_KEY), "left").select(
-        *PANEL_KEY,
-        *[F.expr(f"{count} + coalesce(old.{count}, 0) as {count}") for count in PANEL_COUNTS],
-        F.expr("coalesce(old.loads, 0) + 1 as loads"),
-        F.greatest("old.last_load", F.lit(name)).alias("last_load"),
+    known = [label.removeprefix(_LOAD) for label in store.labels() if label.startswith(_LOAD)]
+    new_rows = rows.withColumn("load", load).where(~F.col("load").isin(known))
+    sums = checkpoint(master_panel(new_rows, by=["load"]))
+    names, months = sums.agg(F.sort_array(F.collect_set("load")), F.collect_set("month")).first()
+    stored = store.read().where(F.col("month").isin(months))
+    upserts = save_table(
+        revisions.rows_after_loads(stored, sums), f"{scratch_folder(store.spark)}/loads", ["load"]
     )
-    store.commit(_label(name), merged)
+    for name in names:
+        store.commit(_LOAD + name, upserts.where(F.col("load") == name))
+    return report("apply_loads", applied=names, skipped=known)

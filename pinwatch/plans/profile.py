@@ -33,5 +33,6 @@ def summarize_districts(
     unplaced = located.where("district_id is null").agg(F.count_distinct("pincode")).first()[0]
     report("summarize_districts", pincodes_without_district=unplaced)
     summary = pin_summary(located.where("district_id is not null"), config, DISTRICT)
-    # Rebalancing gives a small district one file and still splits a large one across tasks.
-    return save_table(summary.hint("rebalance", *DISTRICT), path, partition_by="district_id")
+    # Ranges give a small district one file and still split a large one across tasks.
+    tasks = panel.sparkSession.sparkContext.defaultParallelism
+    return save_table(summary.repartitionByRange(tasks, *DISTRICT, "pincode"), path, DISTRICT)

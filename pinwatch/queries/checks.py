@@ -47,7 +47,7 @@ def null_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, pincode coverage and period of each feed and of the panel."""
-    return quality.dataset_overview(read_feeds(spark, data_dir), load_panel(spark, data_dir))
+    return quality.dataset_overview(read_feeds(spark, data_dir))
 
 
 def reconcile_feed_totals(

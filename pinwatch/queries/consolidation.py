@@ -42,7 +42,7 @@ def standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def ingest_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store or quarantine every line of the archived deliveries, and return each with its status."""
+    """Store or quarantine each line of the archived deliveries, and return it with its status."""
     files = read_table(spark, data_dir, "feed_files").select("file_id", "feed", "csv_text")
     lines = intake.ingest_files(files, f"{output_folder(spark, out_dir).root}/deliveries")
     return lines.select("file_id", "feed", "status", *deliveries.LINE_VALUES)

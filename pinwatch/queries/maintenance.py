@@ -13,7 +13,7 @@ from pinwatch.sources.tables import read_table
 def incremental_master_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge each month's arrivals into the stored panel in turn, late rows into their old months."""
+    """Merge each month's arrivals into the stored panel in turn, late rows into old months."""
     store = maintain.load_store(spark, f"{output_folder(spark, out_dir).root}/loaded_panel")
     maintain.apply_monthly_loads(store, load_rows(spark, data_dir))
     return store.read()

@@ -39,7 +39,7 @@ def regional_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pincodes that report but cannot be placed in a district, and listed ones that never report."""
+    """Pincodes that report but have no known district, and listed ones that never report."""
     return districts.directory_mismatches(load_scored(spark, data_dir), *_places(spark, data_dir))
 
 

@@ -32,7 +32,8 @@ SELECT district_id,
        row_number() OVER (
            PARTITION BY district_id ORDER BY ghost_months DESC, ghost_txn DESC, pincode
        )::INT AS rank_no,
-       pincode, ghost_months, ghost_txn, count(*) OVER (PARTITION BY district_id) AS district_targets
+       pincode, ghost_months, ghost_txn,
+       count(*) OVER (PARTITION BY district_id) AS district_targets
 FROM targets JOIN pincode_directory USING (pincode)
 WHERE district_id IS NOT NULL QUALIFY rank_no <= 10"""
 

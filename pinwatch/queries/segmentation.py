@@ -44,7 +44,7 @@ def labelled_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Biometric against demographic volume of every segmented pincode's months, with the segment."""
+    """Biometric against demographic volume, and the segment, of all segmented pincodes' months."""
     needed = (*PANEL_KEY, "bio_total", "demo_total", *features.SCORES)
     months = checkpoint(load_scored(spark, data_dir).select(*needed))
     return segments.segment_points(months, segments.segment_pincodes(months).members)

@@ -1,19 +1,31 @@
 """Folders of hand-delivered CSV files: many small files, each with a layout of its own.
 
 The files of a feed lie in the sub-folder `feed=<name>`. They are read whole, one row per file,
-because a line means nothing without its file's header. For large exports that share one header,
-see `pinwatch.sources.feeds.read_csv_feed`, which splits files across tasks.
+because a line means nothing without its file's header. Spark passes over files of zero bytes. For
+large exports that share one header, see `pinwatch.sources.feeds.read_csv_feed`, which splits files
+across tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from pathlib import Path
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pinwatch.filesystem import make_folder, require
+from pinwatch.filesystem import make_folder, mounted_path, require
 from pinwatch.schemas import FEEDS
 from pinwatch.sources.feeds import watch_options
 
+# Lets a task take up to 512 deliveries. Spark's default, made for large files, stops at 32.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+
 # The feed is taken from each file's path, which also works while the folders are still empty.
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 
 
 def feed_folder(folder: str, feed: str) -> str:
@@ -25,35 +37,61 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered file: `file_path`, `feed`, `csv_text`. Every feed needs its folder."""
     for name in FEEDS:
         require(spark, feed_folder(folder, name), f"folder of the {name} feed")
-    return _as_files(spark.read.text(folder, **_WHOLE_FILES))
+    return _as_deliveries(spark.read.load(folder, **_WHOLE_FILES))
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of `read_deliveries` as a stream, one for each file that appears."""
-    reader = spark.readStream.options(**watch_options(files_per_batch))
-    return _as_files(reader.text(folder, **_WHOLE_FILES))
+    files = spark.readStream.load(folder, **_WHOLE_FILES, **watch_options(files_per_batch))
+    return _as_deliveries(files)
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "path as file_path",
+        "regexp_extract(path, '.*/feed=([^/]*)/', 1) as feed",
+        "string(content) as csv_text",
+    )
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
-    """Add archived deliveries (`feed`, `csv_text`) to a delivery folder, one file for each row.
+    """Lay archived deliveries (`file_id`, `feed`, `csv_text`) out in a new delivery folder.
 
-    Creating files is slow for the bytes involved, so the rows are spread over all cores first.
+    Creating files is slow for the bytes involved, so the rows are spread over all cores first. A
+    delivery without text becomes a blank line, so that readers see it and can report it.
     """
     spark = files.sparkSession
-    # The writer ends every file with a line feed, which must not absorb a final carriage return.
-    text = F.coalesce("csv_text", F.lit(""))
-    content = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
-    spread = files.select("feed", content).repartition(spark.sparkContext.defaultParallelism)
-    spread.write.partitionBy("feed").option("maxRecordsPerFile", 1).mode("append").text(folder)
+    text = F.when(F.col("csv_text") != "", F.col("csv_text")).otherwise("\n")
+    tasks = spark.sparkContext.defaultParallelism
+    spread = files.select("file_id", "feed", text.alias("text")).repartition(tasks, "file_id")
     for name in FEEDS:
         make_folder(spark, feed_folder(folder, name))
+    if mount := mounted_path(spark, folder):
+        _write_to_mount(spread, mount)
+    else:
+        _write_through_hadoop(spread, folder)
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.selectExpr(
-        "_metadata.file_path",
-        "regexp_extract(_metadata.file_path, '.*/feed=([^/]*)/', 1) as feed",
-        "value as csv_text",
-    )
+def _write_to_mount(files: DataFrame, folder: str) -> None:
+    """Write the files directly, as Hadoop would start two processes for each one on a mount.
+
+    A file appears under its final name only when it is whole, so a task can safely run again.
+    """
+
+    def write(file: Row) -> None:
+        parent = Path(folder, f"feed={quote(file.feed, safe='')}")
+        parent.mkdir(exist_ok=True)
+        draft = parent / f".{uuid.uuid4().hex}"
+        draft.write_bytes(file.text.encode())
+        draft.replace(parent / f"{file.file_id}.csv")
+
+    files.foreach(write)
+
+
+def _write_through_hadoop(files: DataFrame, folder: str) -> None:
+    # The writer ends every file with a line feed, which must not absorb a final carriage return.
+    text = F.regexp_replace("text", r"\r\z", "\r\r")
+    writer = files.select("feed", text).write.partitionBy("feed").option("maxRecordsPerFile", 1)
+    writer.mode("append").text(folder)

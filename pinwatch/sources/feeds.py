@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pinwatch.errors import DataQualityError
 from pinwatch.filesystem import require
-from pinwatch.functions.numbers import parse_count
 from pinwatch.schemas import FEEDS, Feed, ddl
 from pinwatch.sources.tables import table_path
 
@@ -50,14 +49,16 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Read one feed from CSV exports of any size that share a header.
 
     Columns bind by name, so their order and any extra columns do not matter. An unreadable number
-    fails the job. Rows count as received when their file was last modified.
+    fails the job. Rows count as received when their file was last modified. Files are split across
+    tasks, unless a first look at the text finds line breaks inside quoted fields.
     """
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
+    multi_line = _has_open_quotes(spark, path)
+    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line)
     numbers = ("pincode", *feed.bands.values())
     _require_columns(text, ("date", *numbers), path)
     return text.select(
         F.col("date").alias("date_text"),
-        *[_strict_count(name).alias(name) for name in numbers],
+        *[_whole_number(name).alias(name) for name in numbers],
         "remark" if "remark" in text.columns else F.lit(None).cast("string").alias("remark"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
     )
@@ -81,13 +82,20 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    quoted = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _require_columns(frame: DataFrame, needed: Iterable[str], path: str) -> None:
     missing = [name for name in needed if name not in frame.columns]
     if missing:
         raise DataQualityError(f"{path} lacks the columns {missing}")
 
 
-def _strict_count(name: str) -> Column:
+def _whole_number(name: str) -> Column:
+    """Read `12` or `12.0` as 12 and a blank as null. Anything else raises an error."""
     text = F.trim(name)
+    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
     failure = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
-    return F.when(text != "", F.coalesce(parse_count(text), failure))
+    return F.when(text != "", F.coalesce(digits.try_cast("bigint"), failure))

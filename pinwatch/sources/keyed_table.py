@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinwatch.filesystem import SUCCESS_MARKER, matching, overwrite
+from pinwatch.filesystem import SUCCESS_MARKER, matching
 from pinwatch.schemas import Layout, ddl
+from pinwatch.sources.tables import write_table
 
 _SNAPSHOT = "snapshot"
 _LABEL = r"[\w.-]+"
@@ -70,8 +71,7 @@ class KeyedTable:
 
     def _write(self, commit: _Commit, rows: DataFrame) -> None:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
-        writer = overwrite(rows.select(*self.layout, deleted))
-        writer.partitionBy(*self.partition_by).parquet(self._folder(commit))
+        write_table(rows.select(*self.layout, deleted), self._folder(commit), self.partition_by)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = ddl({**self.layout, "deleted": "boolean", "commit": "int", "label": "string"})
@@ -84,8 +84,8 @@ class KeyedTable:
         live = _since_snapshot(commits)
         rows = self._scan(live)
         if len(live) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+            successor = F.lead("commit").over(Window.partitionBy(*self.key).orderBy("commit"))
+            rows = rows.withColumn("successor", successor).where("successor is null")
         return rows.where("not deleted").select(*self.layout)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwatch import schemas
-from pinwatch.filesystem import is_complete, is_folder, overwrite, require
+from pinwatch.filesystem import is_complete, is_folder, require
 from pinwatch.schemas import PANEL_KEY, Layout, ddl
+from pinwatch.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class CsvTable:
         """Replace the table at `path`."""
         leading = [F.desc(self.largest_first)] if self.largest_first else []
         ordered = frame.select(*self.layout).orderBy(*leading, *self.key)
-        overwrite(ordered).csv(path, header=True, escape='"')
+        write_table(ordered, path, file_format="csv", header=True, escape='"')
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table back with its types, from its folder or from a single CSV file.

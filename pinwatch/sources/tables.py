@@ -1,9 +1,19 @@
-"""Parquet tables: the inputs of a data folder, and the outputs that jobs publish."""
+"""Tables as folders of files: the inputs of a data folder, and the outputs that jobs publish."""
+
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinwatch.filesystem import overwrite
+from pinwatch.filesystem import entries
 from pinwatch.schemas import INPUT_TABLES, ddl
+from pinwatch.session import listing_settings, unless_set
+
+# A write replaces the whole table and marks it complete, whatever the cluster's defaults are.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -16,7 +26,29 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(table_path(data_dir, table))
 
 
-def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at `path`, and return a frame that reads it back."""
-    overwrite(frame).parquet(path, partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+def write_table(
+    frame: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+    **options: str | bool,
+) -> None:
+    """Write a table, replacing an earlier version of it.
+
+    A path that holds anything else raises `FileExistsError`, so a mistyped location does no harm.
+    """
+    own = [f"part-*.{file_format}*", "_*", ".*.crc", *(f"{name}=*" for name in partition_by)]
+    for entry in entries(frame.sparkSession, path):
+        if not any(fnmatchcase(entry, pattern) for pattern in own):
+            raise FileExistsError(f"{path} is not a table that can be replaced: found {entry}")
+    frame.write.save(
+        path, file_format, "overwrite", list(partition_by), **_WRITE_OPTIONS, **options
+    )
+
+
+def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a Parquet table, and return a frame that reads it back."""
+    spark = frame.sparkSession
+    write_table(frame, path, partition_by)
+    with unless_set(spark, listing_settings(spark)):
+        return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)

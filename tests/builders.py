@@ -78,6 +78,7 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+# Deliberately damaged dates, made up for the tests.
 BAD_DATES = [
     None,
     "",
@@ -137,7 +138,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     pairs = [(-5, 2**62), *((number, number + 1000) for number in range(30))]
     days = [date(2025, 3, 1) + timedelta(days=offset) for offset in range(0, 340, 9)]
-    tables = {feed.table: _awkward_feed(chance, len(feed.bands), pairs, days) for feed in FEEDS.values()}
+    tables = {
+        feed.table: _awkward_feed(chance, len(feed.bands), pairs, days) for feed in FEEDS.values()
+    }
     corrections = [
         (
             number,
@@ -151,6 +154,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for number in range(400)
     ]
     listed = [pincode for pair in pairs[:-3] for pincode in pair] + [4040]
+    district_ids = [1, 1, 1, 1, 2, 2, 3, 99, None]
     return {
         **tables,
         "feed_files": [
@@ -159,10 +163,15 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "feed_corrections": corrections + corrections[:50],
         "pincode_directory": [
-            (pincode, chance.choice([1, 1, 1, 1, 2, 2, 3, 99, None]), chance.choice([None, " Été "]))
+            (pincode, chance.choice(district_ids), chance.choice([None, " Été "]))
             for pincode in listed
         ],
-        "districts": [(1, "North", "unknown"), (2, "North", None), (3, None, "East"), (4, "X", "Y")],
+        "districts": [
+            (1, "North", "unknown"),
+            (2, "North", None),
+            (3, None, "East"),
+            (4, "X", "Y"),
+        ],
     }
 
 
@@ -175,7 +184,9 @@ def _awkward_feed(chance: random.Random, bands: int, pairs, days) -> list[tuple]
     for pair in pairs:
         scale = chance.choice([0, 3, 200, 200, 900])
         for day in chance.choices(days, k=chance.choice([0, 4, 25])):
-            counts = [chance.choice([None, 0, *chance.choices(range(scale + 1), k=4)]) for _ in ones]
+            counts = [
+                chance.choice([None, 0, *chance.choices(range(scale + 1), k=4)]) for _ in ones
+            ]
             delay = timedelta(days=chance.choice([-2, 0, 1, 45, 61]))
             received = datetime.combine(day, datetime.min.time()) + delay
             for pincode in pair * chance.choice([1, 1, 1, 2]):

@@ -7,12 +7,17 @@ import pytest
 from pinwatch.session import build_session
 from tests.builders import awkward_tables, write_tables
 
+JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, on which deep compilation and big pages are wasted.
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -45,7 +45,9 @@ def test_gaps_start_after_a_pincodes_first_month_and_zeros_are_no_gap(spark):
 def test_only_an_outage_shared_by_the_district_excuses_a_month(spark):
     places = [(1, 10), (2, 10), (3, 20), (4, None), (5, None)]
     directory = frame(spark, "pincode bigint, district_id bigint", places)
-    months = [month(n, name, bio_adult=600) for n in (1, 3, 4, 5) for name in ("2025-03", "2025-04")]
+    months = [
+        month(n, name, bio_adult=600) for n in (1, 3, 4, 5) for name in ("2025-03", "2025-04")
+    ]
     months += [month(2, "2025-03", bio_adult=5), month(2, "2025-04", demo_adult=1)]
     assert tuples(districts.outage_screened_targets(scored(spark, months), directory)) == [
         (1, 10, 2, 1, False),

@@ -5,6 +5,7 @@ import io
 import random
 import re
 from datetime import date
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -55,6 +56,15 @@ def test_randomly_damaged_dates_follow_the_rule(spark):
     assert apply(spark, dates.parse_day, "string", texts) == list(map(day_by_rule, texts))
 
 
+def test_every_double_slip_in_the_usual_spelling_follows_the_rule(spark):
+    texts = []
+    for places in combinations(range(10), 2):
+        for slips in product("019-/ T+:\t\x7f", repeat=2):
+            changed = dict(zip(places, slips, strict=True))
+            texts.append("".join(changed.get(*letter) for letter in enumerate("21-11-2025")))
+    assert apply(spark, dates.parse_day, "string", texts) == list(map(day_by_rule, texts))
+
+
 def test_months_round_trip_and_count_across_year_ends(spark):
     months = ["1000-01", "1582-10", "2025-12", "2026-01", "9999-12"]
     numbered = apply(spark, dates.month_number, "string", months)
@@ -66,7 +76,8 @@ def test_months_round_trip_and_count_across_year_ends(spark):
 
 def test_counts_are_plain_digits_with_an_optional_zero_fraction(spark):
     good = {"12": 12, "12.0": 12, "007": 7, "9" * 15: 10**15 - 1}
-    bad = ["", "-1", "+1", "1.5", "1.00", "1.", ".0", "1e3", "1,000", "9" * 16, "１２", "1\n", None]
+    bad = ["", "-1", "+1", "1.5", "1.00", "1.", ".0", "1e3", "1,000", "9" * 16]
+    bad += ["１２", "1\n", None]
     assert apply(spark, numbers.parse_count, "string", good) == list(good.values())
     assert set(apply(spark, numbers.parse_count, "string", bad)) == {None}
 
@@ -89,7 +100,8 @@ def test_a_cap_leaves_null_alone(spark):
 
 
 def test_lookup_gives_null_for_unknown_keys(spark):
-    assert apply(spark, lambda x: lookup(x, {"a": 1}), "string", ["a", "b", None]) == [1, None, None]
+    found = apply(spark, lambda x: lookup(x, {"a": 1}), "string", ["a", "b", None])
+    assert found == [1, None, None]
 
 
 def test_fields_are_read_as_the_csv_module_writes_them(spark):
@@ -110,7 +122,12 @@ def test_fields_are_read_as_the_csv_module_writes_them(spark):
 
 @pytest.mark.parametrize(
     ("values", "median", "mean"),
-    [([None], None, None), ([3.0, None], 3, 3), ([4.0, 1.0, 2.0, 9.0], 3, 4), ([1.0, 7.0, 1.0], 1, 3)],
+    [
+        ([None], None, None),
+        ([3.0, None], 3, 3),
+        ([4.0, 1.0, 2.0, 9.0], 3, 4),
+        ([1.0, 7.0, 1.0], 1, 3),
+    ],
 )
 def test_monthly_statistics_skip_nulls(spark, values, median, mean):
     rows = frame(spark, "x double", [(value,) for value in values])

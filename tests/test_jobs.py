@@ -27,7 +27,11 @@ DELIVERY = "date,pincode,bio_age_5_17,bio_age_17_\n1/3/2025,7,1,2\n1/3/2025,7,fe
 
 @pytest.fixture
 def clean_dir(tmp_path):
-    rows = [raw("01-03-2025", 2, 1, 1), raw("01-04-2025", 1, 2, None), raw("01-04-2025", None, 9, 9)]
+    rows = [
+        raw("01-03-2025", 2, 1, 1),
+        raw("01-04-2025", 1, 2, None),
+        raw("01-04-2025", None, 9, 9),
+    ]
     return write_tables(tmp_path / "data", biometric_feed=rows)
 
 
@@ -45,7 +49,8 @@ def test_one_bad_date_keeps_the_earlier_panel_in_place(spark, clean_dir, tmp_pat
     assert tuples(consolidate.gate_panel(spark, clean_dir, path), "panel_written") == [(True,)] * 3
     published = tuples(PANEL.read(spark, path))
 
-    add_file(clean_dir, "demographic_feed", [raw("31-02-2025", None, 1, 1), raw("1/3/2025", 5, 1, 1)])
+    arrivals = [raw("31-02-2025", None, 1, 1), raw("1/3/2025", 5, 1, 1)]
+    add_file(clean_dir, "demographic_feed", arrivals)
     assert tuples(consolidate.gate_panel(spark, clean_dir, path)) == [
         ("biometric", 3, 0, True, False),
         ("demographic", 2, 1, False, False),
@@ -74,7 +79,8 @@ def test_a_delivery_folder_needs_every_feed_and_reports_its_rejects(spark, tmp_p
 
 def test_rejected_lines_are_kept_with_their_text(spark, tmp_path):
     rows = [(1, "biometric", DELIVERY), (2, "biometric", None)]
-    intake.ingest_files(frame(spark, "file_id bigint, feed string, csv_text string", rows), str(tmp_path))
+    files = frame(spark, "file_id bigint, feed string, csv_text string", rows)
+    intake.ingest_files(files, str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert tuples(quarantine, "file_id", "line", "reason") == [
         (1, "1/3/2025,7,few,2", "bad_number"),
@@ -124,7 +130,7 @@ def test_the_audit_resumes_at_the_first_unfinished_stage(spark, awkward_dir, tmp
     }
 
 
-def test_new_thresholds_or_new_input_outdate_finished_stages(spark, clean_dir, tmp_path, monkeypatch):
+def test_new_thresholds_or_input_outdate_finished_stages(spark, clean_dir, tmp_path, monkeypatch):
     jobs = Mock(return_value={})
     for name in ("build_panel", "detect_ghosts", "summarize_pincodes", "build_charts"):
         monkeypatch.setattr(audit, name, jobs)

@@ -4,8 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from pinwatch.operators import revisions
 from pinwatch.plans import maintain
 from pinwatch.schemas import INPUT_TABLES
+from pinwatch.sources.keyed_table import KeyedTable
 from tests.builders import arrow_table, feed_rows, raw, tuples
 
 APRIL, JUNE = datetime(2025, 4, 30, 23, 59), datetime(2025, 6, 1)
@@ -39,6 +41,24 @@ def test_loads_add_to_old_months_once_and_leave_the_others_alone(spark, rows, tm
     assert tuples(rewritten, "month") == [("2025-03",), ("2025-05",)]
 
 
+def test_a_stop_between_two_loads_loses_and_doubles_nothing(spark, rows, tmp_path, monkeypatch):
+    store, commit = maintain.load_store(spark, str(tmp_path / "stopped")), KeyedTable.commit
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(KeyedTable, "commit", commit_and_stop)
+        maintain.apply_monthly_loads(store, rows)
+    assert tuples(store.read(), *SHOWN) == [(1, "2025-03", 1), (1, "2025-04", 10)]
+
+    assert maintain.apply_monthly_loads(store, rows)["applied"] == ["2025-06"]
+    unbroken = maintain.load_store(spark, str(tmp_path / "unbroken"))
+    maintain.apply_monthly_loads(unbroken, rows)
+    assert tuples(store.read()) == tuples(unbroken.read())
+
+
 def test_a_backfill_replaces_exactly_its_range(spark, rows, tmp_path):
     store = maintain.panel_store(spark, str(tmp_path))
     maintain.store_panel(store, rows, received_before=JUNE.date())
@@ -53,7 +73,12 @@ def test_a_backfill_replaces_exactly_its_range(spark, rows, tmp_path):
         maintain.backfill_months(store, rows, "2025-04", "2025-03")
 
 
-def test_corrections_update_insert_and_delete_and_the_newest_wins(spark, rows, tmp_path):
+@pytest.mark.parametrize("broadcast_days", [0, 1000])
+def test_corrections_update_insert_and_delete_and_the_newest_wins(
+    spark, rows, tmp_path, monkeypatch, broadcast_days
+):
+    monkeypatch.setattr(revisions, "BROADCAST_DAYS", broadcast_days)
+
     def correction(number, pincode, day, kind, children=None, issued=JUNE, feed="biometric"):
         return (number, feed, pincode, day, kind, 99, children, None, issued)
 

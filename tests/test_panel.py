@@ -40,9 +40,9 @@ def test_a_feed_that_sent_nothing_differs_from_one_that_sent_no_counts(rows):
 
 
 def test_consolidating_counts_the_rows_set_aside(rows):
-    built, set_aside = panel.consolidate(rows)
+    built, set_aside = panel.consolidate(rows, ["feed"])
     assert tuples(built) == tuples(panel.master_panel(rows))
-    assert set_aside.first().asDict() == {"biometric": 2, "demographic": 1, "enrolment": 0}
+    assert tuples(set_aside) == [("biometric", 2), ("demographic", 1)]
 
 
 def test_every_row_is_either_standardized_or_quarantined(rows):

@@ -19,14 +19,15 @@ def many_tasks(spark):
 
 
 def test_ties_go_to_the_smallest_pincodes(spark):
-    tied = frame(spark, "pincode bigint, x double", [(pincode, 0.5) for pincode in range(12, 0, -1)])
+    tied = frame(spark, "pincode bigint, x double", [(n, 0.5) for n in range(12, 0, -1)])
     assert tuples(top_n(tied, "x"), "rank_no", "pincode") == [(n, n) for n in range(1, 11)]
 
 
 @pytest.mark.parametrize(("lowest", "order"), [(False, [3, 2, 1]), (True, [2, 3, 1])])
 def test_null_scores_come_last(spark, lowest, order):
     rows = frame(spark, "pincode bigint, x double", [(1, None), (2, 0.0), (3, 4.0)])
-    assert tuples(top_n(rows, "x", lowest=lowest), "rank_no", "pincode") == list(enumerate(order, 1))
+    ranked = top_n(rows, "x", lowest=lowest)
+    assert tuples(ranked, "rank_no", "pincode") == list(enumerate(order, 1))
 
 
 @pytest.mark.parametrize("size", [0, 3, 3000])
@@ -39,7 +40,8 @@ def test_ranks_run_on_across_partitions(many_tasks, size):
 
 def test_running_totals_carry_weights_across_partitions(many_tasks):
     totals = running_total(many_tasks.range(1000), ["id"], F.col("id") * 2**32, "total")
-    assert [total for _, total in tuples(totals)] == list(accumulate(n * 2**32 for n in range(1000)))
+    expected = accumulate(n * 2**32 for n in range(1000))
+    assert [total for _, total in tuples(totals)] == list(expected)
 
 
 def test_a_sample_is_uniform_weighted_and_independent_of_row_order(spark):

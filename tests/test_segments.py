@@ -53,7 +53,8 @@ def members(spark, sample_dir, in_scope):
 
 @pytest.fixture(scope="module")
 def labelled(months, members):
-    return months.assign(category=months.pincode.map(members.category).fillna(segments.LOW_ACTIVITY))
+    categories = months.pincode.map(members.category)
+    return months.assign(category=categories.fillna(segments.LOW_ACTIVITY))
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_three_kinds_of_pincode_cannot_make_four_segments(spark):
     panel = scored(spark, [month(n, bio_adult=300 + n % 3) for n in range(9)])
     with pytest.raises(TooFewPointsError):
         segments.segment_pincodes(panel)
-    sweep = segment_checks.segment_count_sweep(features.scaled_features(features.pin_features(panel)))
+    points = features.scaled_features(features.pin_features(panel))
+    sweep = segment_checks.segment_count_sweep(points)
     assert tuples(sweep, "k", "smallest_cluster") == [(2, 3), (3, 3)]
 
 

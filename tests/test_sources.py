@@ -8,11 +8,14 @@ from pyspark.errors import PySparkException
 
 from pinwatch import workspace
 from pinwatch.errors import DataQualityError
+from pinwatch.operators.deliveries import parse_files
 from pinwatch.schemas import BIOMETRIC
+from pinwatch.sources import deliveries
 from pinwatch.sources.feeds import check_feeds, feed_paths, read_csv_feed
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.sources.reports import CsvTable
-from tests.builders import frame, tuples
+from pinwatch.sources.tables import save_table
+from tests.builders import AWKWARD_FILES, frame, tuples
 
 LAYOUT = {"pincode": "bigint", "months": "bigint", "median_bdr": "double", "high": "boolean"}
 REPORT = CsvTable("report", {**LAYOUT, "category": "string"}, ["pincode"], largest_first="months")
@@ -31,9 +34,21 @@ def test_a_csv_feed_binds_columns_by_name(spark, tmp_path):
     assert tuples(feed.drop("received_at")) == [("1/3/2025", 400001, None, 12, None)]
 
 
-def test_an_unreadable_count_in_a_csv_feed_is_not_taken_for_zero(spark, tmp_path):
-    path = csv_file(tmp_path, "date,pincode,bio_age_5_17,bio_age_17_\n1/3/2025,1,few,2\n")
-    with pytest.raises(PySparkException, match="bio_age_5_17 is not a whole number: few"):
+def test_a_line_break_inside_quotes_does_not_end_a_csv_record(spark, tmp_path):
+    text = 'date,pincode,remark,bio_age_5_17,bio_age_17_\n1/3/2025,1,"late\nsorry",2,3\n'
+    feed = read_csv_feed(spark, csv_file(tmp_path, text), BIOMETRIC)
+    assert tuples(feed.drop("received_at")) == [("1/3/2025", 1, 2, 3, "late\nsorry")]
+
+
+def test_a_csv_feed_takes_any_pincode_that_a_table_can_hold(spark, tmp_path):
+    path = csv_file(tmp_path, f"date,pincode,bio_age_5_17,bio_age_17_\n,-5,,\n,{2**63 - 1}.0,,\n")
+    assert tuples(read_csv_feed(spark, path, BIOMETRIC), "pincode") == [(-5,), (2**63 - 1,)]
+
+
+@pytest.mark.parametrize("count", ["few", "1.5", "1.0.0"])
+def test_an_unreadable_count_in_a_csv_feed_is_not_taken_for_zero(spark, tmp_path, count):
+    path = csv_file(tmp_path, f"date,pincode,bio_age_5_17,bio_age_17_\n1/3/2025,1,{count},2\n")
+    with pytest.raises(PySparkException, match=f"bio_age_5_17 is not a whole number: {count}"):
         read_csv_feed(spark, path, BIOMETRIC).collect()
 
 
@@ -51,7 +66,11 @@ def test_missing_and_mixed_up_feeds_are_noticed(spark, empty_dir):
 
 
 def test_a_report_is_sorted_and_survives_a_round_trip_exactly(spark, tmp_path):
-    rows = [(1, 2, 1 / 3, True, 'a, "b"'), (2, 2**62 + 1, 1e-7, False, None), (3, 2, None, True, "c")]
+    rows = [
+        (1, 2, 1 / 3, True, 'a, "b"'),
+        (2, 2**62 + 1, 1e-7, False, None),
+        (3, 2, None, True, "c"),
+    ]
     schema = ", ".join(map(" ".join, REPORT.layout.items()))
     for _ in range(2):
         REPORT.write(frame(spark, schema, rows), str(tmp_path / "report"))
@@ -77,6 +96,29 @@ def test_a_half_written_report_is_not_read(spark, tmp_path):
         REPORT.read(spark, str(tmp_path))
 
 
+def test_only_an_earlier_version_of_a_table_is_replaced(spark, tmp_path):
+    notes, path = csv_file(tmp_path, "not an output"), str(tmp_path / "table")
+    for size in (3, 1):
+        saved = save_table(spark.range(size).selectExpr("id", "id as part"), path, ["part"])
+    for taken in (notes, str(tmp_path), path):
+        with pytest.raises(FileExistsError, match="not a table that can be replaced"):
+            save_table(spark.range(1), taken)
+    assert tuples(saved) == [(0, 0)] and Path(notes).read_text() == "not an output"
+
+
+@pytest.mark.parametrize("mounted", [True, False], ids=["mount", "hadoop"])
+def test_unpacked_deliveries_read_like_the_archive(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(deliveries, "mounted_path", Mock(return_value=None))
+    rows = [(number, *file) for number, file in enumerate(AWKWARD_FILES)]
+    archive = frame(spark, "file_id bigint, feed string, csv_text string", rows)
+    folder = str(tmp_path / "new deliveries")
+    deliveries.unpack_deliveries(archive, folder)
+    shown = ("file_problem", "status", "line", "pincode", "activity_day", "adult_count")
+    unpacked = deliveries.read_deliveries(spark, folder)
+    assert tuples(parse_files(unpacked), *shown) == tuples(parse_files(archive), *shown)
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     layout = {"month": "string", "value": "bigint"}

@@ -54,7 +54,9 @@ def test_the_panel_takes_late_rows_and_quarantines_bad_ones(session, out, delive
 
 
 @pytest.mark.parametrize("written", [False, True], ids=["before_the_write", "after_the_write"])
-def test_a_crash_inside_a_batch_loses_and_doubles_nothing(session, out, deliver, monkeypatch, written):
+def test_a_crash_inside_a_batch_loses_and_doubles_nothing(
+    session, out, deliver, monkeypatch, written
+):
     job, commit = streaming.AlertStream(session, out), KeyedTable.commit
 
     def crash(*arguments):
@@ -105,7 +107,8 @@ def test_resent_reports_stay_known_after_a_restart(session, out, deliver):
     job = streaming.DistinctReportStream(session, out)
     deliver(job, biometric=[raw("01-03-2025", 1, 5, None)] * 3)
     again = [raw("1/3/2025", 1, 5, None, remark="again"), raw("01-03-2025", 1, 5, 0)]
-    assert tuples(deliver(job, biometric=again), "child_count", "adult_count") == [(5, None), (5, 0)]
+    reports = deliver(job, biometric=again)
+    assert tuples(reports, "child_count", "adult_count") == [(5, None), (5, 0)]
 
 
 def test_a_day_counts_in_four_windows_and_balance_withdraws_their_warnings(session, out, deliver):
@@ -120,12 +123,17 @@ def test_silences_exceed_four_weeks_and_late_rows_remove_them(session, out, deli
     job = streaming.SilenceStream(session, out)
     silences = deliver(
         job,
-        biometric=[raw("1/3/2025", 1, 1, 0), raw("15/3/2025", 1, 0, None), raw("31/3/2025", 1, 0, 1)],
+        biometric=[
+            raw("1/3/2025", 1, 1, 0),
+            raw("15/3/2025", 1, 0, None),
+            raw("31/3/2025", 1, 0, 1),
+        ],
         demographic=[raw("2/3/2025", 1, 1, 0), raw("3/3/2025", 2, 1, 0)],
         enrolment=[raw("1/12/2025", 1, 1, 1, 1)],
     )
     still_open = ("demographic", 1, date(2025, 3, 2), None, 29)
-    assert tuples(silences) == [("biometric", 1, date(2025, 3, 1), date(2025, 3, 31), 29), still_open]
+    ended = ("biometric", 1, date(2025, 3, 1), date(2025, 3, 31), 29)
+    assert tuples(silences) == [ended, still_open]
     assert tuples(deliver(job, biometric=[raw("2/3/2025", 1, 1, 0)])) == [still_open]
 
 
@@ -156,4 +164,5 @@ def test_each_delivered_file_is_loaded_once_and_bad_ones_stop_nothing(session, o
     assert deliver_files() == []
     assert deliver_files(a=text, junk=b"\xff\xfe\x00") == [("biometric", 7, "2025-03", 1, 3)]
     assert deliver_files(b=text) == [("biometric", 7, "2025-03", 2, 6)]
-    assert tuples(job.quarantine(), "reason") == [("malformed",), ("malformed",), ("missing_column",)]
+    reasons = tuples(job.quarantine(), "reason")
+    assert reasons == [("malformed",), ("malformed",), ("missing_column",)]
