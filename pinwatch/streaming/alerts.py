@@ -1,11 +1,13 @@
 """Alerts that follow the streaming feeds, and are withdrawn when late rows restore the balance."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pinwatch.functions.aggregates import sum_if
-from pinwatch.functions.columns import named
+from pinwatch.functions.columns import as_rows, named
 from pinwatch.functions.tiers import alert, is_critical
 from pinwatch.operators.feed_rows import is_usable, row_total
 from pinwatch.operators.panel import master_panel, score_balance
@@ -15,6 +17,9 @@ from pinwatch.streaming.job import StreamJob, upsert_into
 
 WINDOW_WEEKS = 4
 
+# Weeks are numbered from this day.
+_A_MONDAY = date(2001, 1, 1)
+
 _BALANCE = {
     "bio_total": "bigint",
     "demo_total": "bigint",
@@ -88,7 +93,8 @@ class OffenderStream(StreamJob):
 
     def result(self) -> DataFrame:
         needed = self.config.min_ghost_months
-        return self.table.read().where(F.size("months") >= needed).selectExpr(
+        targets = self.table.read().where(F.size("months") >= needed)
+        return targets.selectExpr(
             "pincode",
             "bigint(size(months)) as ghost_months",
             "element_at(months, 1) as first_month",
@@ -100,19 +106,31 @@ class OffenderStream(StreamJob):
 def sliding_totals(rows: DataFrame) -> DataFrame:
     """Scored feed totals of each pincode in four-week windows that start every Monday.
 
-    The windows are made of dates, not timestamps, so no time zone can shift them.
+    The windows are made of dates, not timestamps, so no time zone can shift them. Four consecutive
+    windows are summed as one block, which takes a quarter of the state entries, and each row falls
+    into at most two blocks. A block's windows without rows have totals of 0.
     """
-    monday = F.trunc("activity_day", "week")
-    starts = F.array(*[F.date_sub(monday, 7 * weeks) for weeks in range(WINDOW_WEEKS)])
-    windows = (
-        rows.where(is_usable())
-        .withColumn("services", row_total())
-        .withColumn("window_start", F.explode(starts))
-    )
+    week, block = F.col("week"), F.col("block")
     totals = {
-        feed.total: sum_if(F.col("feed") == name, F.col("services")) for name, feed in FEEDS.items()
+        feed.total: F.when(F.col("feed") == name, row_total()).otherwise(0)
+        for name, feed in FEEDS.items()
     }
-    return score_balance(windows.groupBy("pincode", "window_start").agg(*named(**totals)))
+    weeks = rows.where(is_usable()).select(
+        "pincode", *named(week=F.floor(F.datediff("activity_day", F.lit(_A_MONDAY)) / 7), **totals)
+    )
+    earliest_start = week - WINDOW_WEEKS + 1
+    blocks = F.sequence(F.floor(earliest_start / WINDOW_WEEKS), F.floor(week / WINDOW_WEEKS))
+
+    def window(offset: int) -> dict[str, Column]:
+        start = block * WINDOW_WEEKS + offset
+        covers_row = start.between(earliest_start, week)
+        return {
+            "window_start": F.date_add(F.lit(_A_MONDAY), (7 * start).cast("int")),
+            **{name: sum_if(covers_row, F.col(name)) for name in totals},
+        }
+
+    grouped = weeks.withColumn("block", F.explode(blocks)).groupBy("pincode", "block")
+    return score_balance(grouped.agg(as_rows(map(window, range(WINDOW_WEEKS)))).drop("block"))
 
 
 class SlidingGapStream(StreamJob):

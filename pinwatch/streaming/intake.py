@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pinwatch.operators import deliveries
 from pinwatch.operators.feed_rows import is_usable
 from pinwatch.schemas import COUNTS, ddl
+from pinwatch.sources.deliveries import SMALL_FILE_SETTINGS
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.streaming.job import StreamJob, upsert_into
 
@@ -52,6 +53,8 @@ class DeliveryStream(StreamJob):
     are committed together.
     """
 
+    settings = SMALL_FILE_SETTINGS
+
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         shelf = F.expr("if(status = 'ok', 'accepted', 'quarantine')")
         parsed = deliveries.parse_files(stream).withColumn("shelf", shelf)

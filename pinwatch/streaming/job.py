@@ -1,9 +1,9 @@
 """What the streaming jobs share: their source, their checkpoints and exactly-once sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pinwatch.config import DEFAULTS, AuditConfig
 from pinwatch.operators.feed_rows import stack_feeds
 from pinwatch.schemas import FEEDS, Layout
+from pinwatch.session import listing_settings, unless_set
 from pinwatch.sources.feeds import stream_feed
 from pinwatch.sources.keyed_table import KeyedTable
 
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs an extra lookup for every write, a quarter of a large batch's time.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,6 +46,8 @@ class StreamJob(ABC):
     folder: str
     config: AuditConfig = DEFAULTS
 
+    settings: ClassVar[Mapping[str, str]] = STATE_SETTINGS
+
     @abstractmethod
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, by the names of their checkpoints."""
@@ -54,27 +59,22 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start the queries: at an interval like `5 minutes`, or just for what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(self.spark, STATE_SETTINGS):
+        checkpoints = f"{self.folder}/checkpoints"
+        # A query copies the session's settings when it starts.
+        with unless_set(self.spark, self.settings):
             return [
-                sink.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, sink in self.sinks(stream).items()
             ]
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start the queries, wait for their end and return the result. One failure stops all."""
-        queries = self.start(stream, every)
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-        finally:
-            for query in queries:
-                query.stop()
-        return self.result()
-
-    def _table(
-        self, name: str, layout: Layout, key: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, key, partition_by)
+        with unless_set(self.spark, listing_settings(self.spark)):
+            _await_all(self.start(stream, every))
+            return self.result()
+
+    def _table(self, name: str, layout: Layout, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, key)
 
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append stateless rows with Spark's file sink, whose own log makes that exactly-once."""
@@ -102,14 +102,12 @@ def upsert_into(
     return aggregates.writeStream.outputMode("update").foreachBatch(commit)
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, just long enough for queries to copy them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait on the queries in turn, so that the failure of any is raised within seconds."""
+    running = list(queries)
     try:
-        yield
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for query in queries:
+            query.stop()

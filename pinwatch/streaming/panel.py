@@ -22,7 +22,7 @@ class PanelStream(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """The stored panel."""
-        return self._table("panel", PANEL, PANEL_KEY, partition_by=["month"])
+        return self._table("panel", PANEL, PANEL_KEY)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -48,7 +48,8 @@ def closed_totals(rows: DataFrame) -> DataFrame:
     late, services = F.col("late"), F.col("services")
     marked = rows.where(is_usable()).withColumns({"late": is_late(), "services": row_total()})
     totals = {
-        feed.total: sum_if((F.col("feed") == name) & ~late, services) for name, feed in FEEDS.items()
+        feed.total: sum_if((F.col("feed") == name) & ~late, services)
+        for name, feed in FEEDS.items()
     }
     return per_month(
         marked, named(**totals, late_rows=F.count_if(late), late_txn=sum_if(late, services))
@@ -67,7 +68,7 @@ class MonthCloseStream(StreamJob):
         """The stored totals."""
         counts = (*(feed.total for feed in FEEDS.values()), "late_rows", "late_txn")
         layout = {"pincode": "bigint", "month": "string", **dict.fromkeys(counts, "bigint")}
-        return self._table("totals", layout, PANEL_KEY, partition_by=["month"])
+        return self._table("totals", layout, PANEL_KEY)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {

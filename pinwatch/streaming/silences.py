@@ -9,6 +9,7 @@ from pinwatch.operators.feed_rows import is_usable, row_total
 from pinwatch.schemas import UPDATE_FEEDS
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.streaming.job import StreamJob, upsert_into
+from pinwatch.workspace import checkpoint
 
 # A feed is silent after more inactive days than this.
 QUIET_DAYS = 28
@@ -33,10 +34,11 @@ def silences(spans: DataFrame) -> DataFrame:
         "feed",
         "pincode",
         *named(last_active_day=F.col("last_day"), resumed_day=F.lead("first_day").over(timeline)),
-    )
-    last_silent = F.coalesce(F.date_sub("resumed_day", 1), spans.agg(F.max("last_day")).scalar())
-    measured = gaps.withColumn("silent_days", F.datediff(last_silent, "last_active_day"))
-    return measured.where(F.col("silent_days") > QUIET_DAYS)
+    ).withColumn("silent_days", F.datediff("resumed_day", "last_active_day") - 1)
+    is_long = F.col("silent_days") > QUIET_DAYS
+    candidates = checkpoint(gaps.where(is_long | F.col("resumed_day").isNull()))
+    so_far = F.datediff(candidates.agg(F.max("last_active_day")).scalar(), "last_active_day")
+    return candidates.withColumn("silent_days", F.coalesce("silent_days", so_far)).where(is_long)
 
 
 class SilenceStream(StreamJob):
