@@ -69,7 +69,8 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start the queries, wait for their end and return the result. One failure stops all."""
-        with unless_set(self.spark, listing_settings(self.spark)):
+        # File sources plan every batch with the settings of this session, not the query's copy.
+        with unless_set(self.spark, {**self.settings, **listing_settings(self.spark)}):
             _await_all(self.start(stream, every))
             return self.result()
 
