@@ -31,6 +31,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it, or None if it lies in HDFS or an object store."""
     system, location = _resolve(spark, path)
@@ -72,16 +78,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of a table ran to its end."""
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
