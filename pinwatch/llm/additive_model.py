@@ -14,11 +14,13 @@ import numpy as np
 FEATURE_BINS = 64
 PAIR_BINS = 16
 RATE = 0.05
-MIN_LEAF_ROWS = 5
+MIN_LEAF_ROWS = 2
 # Added to a leaf's curvature, which holds back leaves with little evidence.
-RIDGE = 1.0
-# A split must lower the loss by more than noise in the labels is likely to.
-MIN_GAIN = 6.0
+RIDGE = 0.3
+# A new cut must lower the loss by more than noise in the labels is likely to. One that a table
+# has already may be used again for much less, so that its two sides are fitted to the end.
+MIN_GAIN = 7.0
+MIN_REPEAT_GAIN = 0.5
 
 
 @dataclass
@@ -93,7 +95,11 @@ def _boost(
         grown = False
         for term, own in zip(terms, cells):
             sums = _sums(term, own, labels, odds)
-            tree = _intervals(sums, depth=2) if len(term.features) == 1 else _quadrants(sums)[1]
+            if len(term.features) == 1:
+                is_cut = np.diff(term.table, append=term.table[-1]) != 0
+                tree = _intervals(sums, np.where(is_cut, MIN_REPEAT_GAIN, MIN_GAIN), depth=2)
+            else:
+                tree = _quadrants(sums)[1]
             if np.ptp(tree) > 0:
                 term.table += RATE * tree
                 odds += RATE * tree.take(own)
@@ -121,14 +127,15 @@ def _gain(leaves: Sequence[np.ndarray]) -> np.ndarray:
     return gain * np.all([leaf[2] >= MIN_LEAF_ROWS for leaf in leaves], axis=0)
 
 
-def _intervals(sums: np.ndarray, depth: int) -> np.ndarray:
-    """The value for each bin of a tree on one feature."""
+def _intervals(sums: np.ndarray, bars: np.ndarray, depth: int) -> np.ndarray:
+    """The value by bin of a tree on one feature. A cut after a bin must gain more than its bar."""
     left = sums.cumsum(axis=1)
     if depth:
-        gains = _gain([left, left[:, -1:] - left])
-        if gains.max() > MIN_GAIN:
-            sides = np.split(sums, [gains.argmax() + 1], axis=1)
-            return np.concatenate([_intervals(side, depth - 1) for side in sides])
+        margins = _gain([left, left[:, -1:] - left]) - bars
+        if margins.max() > 0:
+            cut = margins.argmax() + 1
+            sides = (slice(cut), slice(cut, None))
+            return np.concatenate([_intervals(sums[:, s], bars[s], depth - 1) for s in sides])
     return np.full(sums.shape[1], _step(left[:, -1]))
 
 
