@@ -16,6 +16,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A reference to the column of exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
     return reduce(operator.add, terms)

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pinwatch.functions.columns import quoted
+
 # A count as senders write it: up to 15 digits, with the ".0" that spreadsheets like to append.
 _COUNT = r"^\d{1,15}(\.0)?\z"
+_DECIMAL = "'^[+-]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]{1,3}))?$'"
 
 
 def parse_count(text: Column) -> Column:
@@ -14,6 +17,22 @@ def parse_count(text: Column) -> Column:
     return F.when(text.rlike(_COUNT), F.substring_index(text, ".", 1).cast("bigint"))
 
 
+def parse_whole_number(column: str) -> Column:
+    """Read any decimal or exponent spelling of a 64-bit integer exactly; anything else gives null.
+
+    `2012.0` and `2.012E3` are 2012, while `12.9` and `3.junk` are null.
+    """
+    text = quoted(column)
+    usual = f"try_cast(if({text} like '%.0', left({text}, length({text}) - 2), {text}) as bigint)"
+    whole, fraction, exponent = (f"regexp_extract(s, {_DECIMAL}, {part})" for part in (1, 2, 3))
+    significant = f"length(trim(trailing '0' from {whole} || {fraction}))"
+    before_point = f"greatest(length({whole}) + nvl(try_cast({exponent} as int), 0), 0)"
+    exact = f"""if(s rlike {_DECIMAL} and {significant} <= {before_point},
+        try_cast(try_cast(s as decimal(38, 0)) as bigint), null)"""
+    # Inside a lambda, the rare spellings add nothing to the code that is generated for every row.
+    return F.expr(f"coalesce({usual}, transform(array(trim({text})), s -> {exact})[0])")
+
+
 def smoothed_ratio(numerator: Column, denominator: Column) -> Column:
     """Divide by one more than the denominator, so that an idle month scores 0."""
     return numerator / (denominator + 1)
@@ -45,6 +64,6 @@ def grouped_digits(count: Column | str) -> Column:
     return F.format_number(count, 0)
 
 
-def uniform_draw(key: Sequence[str], seed: Column | int) -> Column:
+def uniform_draw(key: Sequence[Column | str], seed: Column | int) -> Column:
     """A number in [0, 1) that looks random but depends only on the row's key and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *key), 11) / float(2**53)

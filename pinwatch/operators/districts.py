@@ -185,7 +185,8 @@ def outage_screened_targets(
     totals = scored.select(*PANEL_KEY, "bio_total", "demo_total", critical)
     months = checkpoint(with_district(totals, directory))
     is_outage = F.expr("count(*) >= 2 and (sum(bio_total) = 0 or sum(demo_total) = 0) as outage")
-    outages = SideTable(months.groupBy("district_id", "month").agg(is_outage).where("outage"))
+    by_month = months.groupBy("district_id", "month").agg(is_outage)
+    outages = SideTable(by_month.where("outage"), may_be_large=True)
     own_months = F.col("ghost_months") - F.col("outage_months")
     return (
         outages.onto(months.where("critical"), ["district_id", "month"], "left")

@@ -57,11 +57,10 @@ def fit_scaling(features: DataFrame, by: Sequence[str] = ()) -> SideTable:
     """
     names = Z_SCORES.values()
     deviations = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in names]
-    return SideTable(
-        features.groupBy(*by).agg(
-            F.array(*map(F.avg, names)).alias("means"), F.array(*deviations).alias("deviations")
-        )
+    scaling = features.groupBy(*by).agg(
+        F.array(*map(F.avg, names)).alias("means"), F.array(*deviations).alias("deviations")
     )
+    return SideTable(scaling, may_be_large=bool(by))
 
 
 def apply_scaling(frame: DataFrame) -> DataFrame:

@@ -6,24 +6,20 @@ centres of all those models form a side table, and one scan with a map-side aggr
 all. No group of points is ever gathered, whatever its size.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinwatch.errors import TooFewPointsError
-from pinwatch.functions.columns import constant, named
+from pinwatch.functions.columns import constant
 from pinwatch.functions.numbers import uniform_draw
-from pinwatch.operators import seeding
 from pinwatch.operators.side_table import SideTable
 from pinwatch.workspace import cached
 
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(seeding)
-
-# Starting centres come from between one and three times this many points of each group.
-SEED_POINTS = 4096
+log = logging.getLogger(__name__)
 
 # A fit has converged when the squared moves of its centres add up to no more than this.
 TOLERANCE = 1e-4
@@ -67,92 +63,91 @@ def fit_kmeans(
 ) -> SideTable:
     """Fit one model for each group and each k. The result has `by`, `k` and `centres`.
 
-    Every start is first run to its end on a sample (Bradley and Fayyad, 1998). One pass over all
-    points then picks the cheapest start, and further passes over all points bring it to
-    convergence. A model for which its group has fewer than k distinct points is left out.
-    `points` should be of unit scale and cheap to reread; `seed` may differ by group.
+    Every start is seeded from all points and run to convergence on all points, and the cheapest is
+    kept. All starts and models share their passes. A model for which its group has fewer than k
+    distinct points is left out. `points` should be of unit scale; `seed` may differ by group.
     """
-    model = [*by, "k"]
-    sample = _seed_sample(points, features, seed, by, key)
-    candidates = SideTable(_starting_centres(sample, features, ks, starts, model))
-    tried = _lloyd_pass(points, candidates, features, max(ks), by)
-    cheapest = F.min_by(F.struct("start", "centres", "moving"), F.struct("cost", "start"))
-    fits = SideTable(tried.groupBy(*model).agg(cheapest.alias("best")).select(*model, "best.*"))
-    for _ in range(MAX_PASSES):
-        if not fits.any("moving"):
-            break
-        moved = _lloyd_pass(points, fits, features, max(ks), by).drop("cost")
-        fits = SideTable(moved.unionByName(fits.frame.where("not moving")))
-    return fits
-
-
-def _seed_sample(
-    points: DataFrame, features: Sequence[str], seed: Column | int, by: Sequence[str], key: str
-) -> DataFrame:
-    """A weighted sample of each group's distinct points, after Bachem, Lucic and Krause (2018).
+    with cached(points.select(*by, key, *features)) as working:
+        seeds = _spread_centres(working, features, max(ks), seed, starts, by, key)
+        # The first k centres of a seeding are a seeding for k, so all models can share one.
+        first = seeds.frame.withColumn("k", F.explode(F.lit(list(ks)))).where("size(centres) >= k")
+        fit = [*by, "k", "start"]
+        fits = SideTable(first.selectExpr(*fit, "slice(centres, 1, k) centres", "true moving"))
+        settled = []
+        for _ in range(MAX_PASSES):
+            moved = _lloyd_pass(fits.onto(working, by).where("moving"), fit, features, max(ks))
+            fits = SideTable(moved, may_be_large=not fits.is_small)
+            if not fits.any("moving"):
+                break
+            if not fits.all("moving"):
+                settled.append(fits.frame.where("not moving"))
+        else:
+            log.warning("k-means stopped after %d passes with centres still moving", MAX_PASSES)
+    outcomes = reduce(DataFrame.union, settled, fits.frame).groupBy(*by, "k")
+    cheapest = F.min_by("centres", F.struct("cost", "start")).alias("centres")
+    return SideTable(outcomes.agg(cheapest), may_be_large=bool(by))
 
-    Remote and much repeated points are favoured, so small outlying clusters are not missed. Every
-    distinct point also keeps an even chance, so the sample has k of them whenever the group has.
-    """
-    distinct = points.groupBy(*by, *features).agg(*named(copies=F.count("*"), **{key: F.min(key)}))
-    totals = SideTable(
-        distinct.groupBy(*by).agg(
-            *named(
-                size=F.count("*"),
-                all_copies=F.sum("copies"),
-                middle=mean_point(features),
-                scatter=scatter(features),
-            )
-        )
-    )
-    remoteness = F.try_divide(squared_distance(features, "middle"), F.col("scatter"))
-    share = F.greatest(F.expr("1 / size"), F.expr("copies / all_copies"), remoteness)
-    chance = F.least(F.lit(1.0), share * SEED_POINTS)
-    return (
-        totals.onto(distinct, by)
-        .withColumns({"seed": F.lit(seed), "draw": uniform_draw([key], seed)})
-        .where(F.col("draw") < chance)
-        .select(*by, *features, "seed", "draw", (F.col("copies") / chance).alias("weight"))
-    )
 
+def _spread_centres(
+    points: DataFrame,
+    features: Sequence[str],
+    k: int,
+    seed: Column | int,
+    starts: int,
+    by: Sequence[str],
+    key: str,
+) -> SideTable:
+    """Up to `k` distinct `centres` for each group and `start`, by k-means++, one pass for each.
 
-def _starting_centres(
-    sample: DataFrame, features: Sequence[str], ks: Sequence[int], starts: int, model: list[str]
-) -> DataFrame:
-    """Run the starts of each model in a task of its own."""
-    problems = sample.withColumn("k", F.explode(F.lit(list(ks))))
-    schema = f"{problems.select(*model).schema.toDDL()}, start int, centres array<array<double>>"
-    # A fixed task count: the samples are small but slow, and would otherwise be coalesced.
-    tasks = sample.sparkSession.sparkContext.defaultParallelism
-    names = list(features)
-    return (
-        problems.repartition(tasks, *model)
-        .groupBy(*model)
-        .applyInArrow(lambda table: seeding.starting_centres(table, model, names, starts), schema)
-        .withColumn("moving", F.lit(True))
-    )
+    A point is drawn with a chance in proportion to its squared distance from the centres so far
+    (Arthur and Vassilvitskii, 2007). That is a race in which each point waits an exponential time
+    divided by its weight, so the draw is an aggregation and the same in any row order.
+    """
+    entrants = points.withColumn("start", F.explode(F.lit(list(range(starts)))))
+    weighted = entrants.withColumn("sq_distance", F.lit(1.0))
+    winner = _array(f"min_by({name}, wait)" for name in features)
+    for known in range(k):
+        draw = uniform_draw([key, "start", F.lit(known)], seed)
+        racing = weighted.withColumn("wait", F.try_divide(-F.log1p(-draw), "sq_distance"))
+        so_far = (_array(_carried(centre, features)) for centre in range(known))
+        centres = f"filter({_array([*so_far, winner])}, c -> c[0] is not null) as centres"
+        seeds = SideTable(racing.groupBy(*by, "start").agg(F.expr(centres)), bool(by))
+        weighted = assign_nearest(seeds.onto(points, by), features, known + 1)
+    return seeds
 
 
 def _lloyd_pass(
-    points: DataFrame, fits: SideTable, features: Sequence[str], k: int, by: Sequence[str]
+    paired: DataFrame, fit: Sequence[str], features: Sequence[str], k: int
 ) -> DataFrame:
-    """Move the centres of every unsettled fit to their members' means; an empty one stays."""
-    fit = [*by, "k", "start"]
-    means = (
-        assign_nearest(fits.onto(points, by).where("moving"), features, k)
-        .groupBy(*fit, "cluster")
-        .agg(*named(mean=mean_point(features), cost=F.sum("sq_distance")))
+    """Move each fit's `centres` to their members' means; an empty one stays where it is."""
+
+    def mean(cluster: int) -> str:
+        own, stay = f"filter (where cluster = {cluster})", _carried(cluster, features)
+        return _array(f"nvl(sum({x}) {own} / count(*) {own}, {c})" for x, c in zip(features, stay))
+
+    before = _array(_array(_carried(cluster, features)) for cluster in range(k))
+    moves = "zip_with(flatten(before), flatten(centres), (a, b) -> pow(a - b, 2))"
+    return (
+        assign_nearest(paired, features, k)
         .groupBy(*fit)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(cluster, mean))) as means"),
-            F.sum("cost").alias("cost"),
+            F.expr(f"slice({before}, 1, k) as before"),
+            F.expr(f"slice({_array(map(mean, range(k)))}, 1, k) as centres"),
+            F.expr("sum(sq_distance) as cost"),
+        )
+        .selectExpr(
+            *fit, "centres", "cost", f"aggregate({moves}, 0D, (a, b) -> a + b) > {TOLERANCE} moving"
         )
     )
-    moved = F.expr("transform(centres, (centre, cluster) -> coalesce(means[cluster], centre))")
-    moves = "zip_with(flatten(centres), flatten(moved), (a, b) -> pow(a - b, 2))"
-    moving = f"aggregate({moves}, 0D, (a, b) -> a + b) > {TOLERANCE} as moving"
-    paired = fits.onto(means, fit).withColumn("moved", moved)
-    return paired.selectExpr(*fit, "moved as centres", moving, "cost")
+
+
+def _carried(cluster: int, features: Sequence[str]) -> list[str]:
+    """Aggregates that take a centre through a grouping as numbers; an array would force a sort."""
+    return [f"max(get(centres, {cluster})[{place}])" for place in range(len(features))]
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def farthest_first_kmeans(

@@ -54,9 +54,10 @@ def exact_quantiles(frame: DataFrame, wanted: Quantiles, by: Sequence[str] = ())
     values = F.array(*[F.col(column).cast("double") for column in columns])
     series = frame.select(*by, values.alias("values"))
 
-    brackets = SideTable(_first_brackets(series, targets, by))
+    brackets = SideTable(_first_brackets(series, targets, by), may_be_large=bool(by))
     while brackets.any("too_wide"):
-        brackets = SideTable(_narrower_brackets(_bracketed(series, brackets, by), by))
+        narrower = _narrower_brackets(_bracketed(series, brackets, by), by)
+        brackets = SideTable(narrower, may_be_large=not brackets.is_small)
 
     answers = _read_off(_bracketed(series, brackets, by), by)
     return answers.groupBy(*by).agg(
@@ -92,7 +93,7 @@ def with_quantiles(
     if not wanted:
         return frame
     stored = checkpoint(frame)
-    return SideTable(method(stored, wanted, by)).onto(stored, by, "left")
+    return SideTable(method(stored, wanted, by), may_be_large=bool(by)).onto(stored, by, "left")
 
 
 def _first_brackets(series: DataFrame, targets: list[dict], by: Sequence[str]) -> DataFrame:

@@ -87,7 +87,7 @@ def fit_segments(
         F.col("clusters.centre").alias("centres"),
         F.lit(categories).alias("categories"),
     )
-    table = SideTable(scaling.onto(named_centres, by))
+    table = SideTable(scaling.onto(named_centres, by), may_be_large=not scaling.is_small)
     members = (
         table.onto(assigned, by, "left")
         .withColumn("cluster", F.expr("int(array_position(fitted_as, cluster)) - 1"))

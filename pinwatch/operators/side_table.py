@@ -19,13 +19,15 @@ class SideTable:
 
     Up to `BROADCAST_ROWS` rows are broadcast, so the big side is not shuffled and a hot group does
     no harm. A larger table stays on the cluster and is joined by shuffle, where adaptive execution
-    splits the hot groups.
+    splits the hot groups. One that `may_be_large` is stored before it is measured, so that it is
+    not computed again if it turns out to be.
     """
 
-    def __init__(self, statistics: DataFrame) -> None:
-        head = statistics.limit(BROADCAST_ROWS + 1).toArrow()
+    def __init__(self, statistics: DataFrame, may_be_large: bool = False) -> None:
+        source = checkpoint(statistics) if may_be_large else statistics
+        head = source.limit(BROADCAST_ROWS + 1).toArrow()
         self._local = head if head.num_rows <= BROADCAST_ROWS else None
-        self._source = statistics if self.is_small else checkpoint(statistics)
+        self._source = source if self.is_small or may_be_large else checkpoint(source)
 
     @property
     def is_small(self) -> bool:
@@ -45,6 +47,12 @@ class SideTable:
             return any(self._local[flag].to_pylist())
         return not self.frame.where(flag).isEmpty()
 
+    def all(self, flag: str) -> bool:
+        """Whether a boolean column is false in no row."""
+        if self.is_small:
+            return False not in self._local[flag].to_pylist()
+        return self.frame.where(~F.col(flag)).isEmpty()
+
     def is_empty(self) -> bool:
         """Whether there are no rows."""
         return self.is_small and self._local.num_rows == 0

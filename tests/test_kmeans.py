@@ -26,12 +26,7 @@ def fitted(points, k=4, by=()):
     return assigned.select(*points.columns, "cluster").orderBy("pincode").toPandas()
 
 
-@pytest.fixture
-def small_samples(monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_POINTS", 100)
-
-
-def test_planted_groups_are_recovered_in_any_row_order(spark, small_samples):
+def test_planted_groups_are_recovered_in_any_row_order(spark):
     planted = np.repeat(range(4), [2000, 300, 300, 15])
     noise = np.random.default_rng(5).normal(0, 0.1, (len(planted), 2))
     points = points_frame(spark, all=CORNERS[planted] + noise)
@@ -40,24 +35,30 @@ def test_planted_groups_are_recovered_in_any_row_order(spark, small_samples):
     assert fitted(points.repartition(3)).cluster.equals(clusters)
 
 
-def test_a_fit_seeded_from_a_sample_converges_and_is_as_good_as_mllib(spark, small_samples):
-    points = points_frame(spark, all=np.random.default_rng(6).exponential(size=(5000, 2)) - 1)
+def test_a_large_fit_converges_repeats_and_is_as_good_as_mllib(spark):
+    points = points_frame(spark, all=np.random.default_rng(6).exponential(size=(25_000, 2)) - 1)
     result = fitted(points)
     vectors = VectorAssembler(inputCols=XY, outputCol="features").transform(points)
     rival = KMeans(k=4, seed=1).fit(vectors).summary.trainingCost
     assert scatter(result[XY], result.cluster) <= 1.05 * rival
     assert (nearest_mean(result[XY], result[XY], result.cluster) == result.cluster).mean() >= 0.99
+    again = fitted(points.repartition(5))
+    assert len(set(zip(result.cluster, again.cluster))) == 4
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    result = fitted(points_frame(spark, all=np.random.default_rng(6).normal(size=(200, 2))))
+    assert result.cluster.nunique() == 4 and "still moving" in caplog.text
 
 
-def test_rare_points_are_found_among_masses_of_equal_ones(spark, small_samples):
+def test_rare_points_are_found_among_masses_of_equal_ones(spark):
     points = points_frame(spark, all=[(1, 1)] * 5000 + [(0, 0), (0, 0.1), (0.1, 0)])
     assert sorted(fitted(points).cluster.value_counts()) == [1, 1, 1, 5000]
 
 
 @pytest.mark.parametrize("broadcast_rows", [1, 1000])
-def test_groups_are_fitted_apart_and_small_ones_left_out(
-    spark, small_samples, monkeypatch, broadcast_rows
-):
+def test_groups_are_fitted_apart_and_small_ones_left_out(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(side_table, "BROADCAST_ROWS", broadcast_rows)
     large = np.repeat(CORNERS, 200, axis=0) + np.random.default_rng(7).normal(0, 0.3, (800, 2))
     points = points_frame(spark, large=large, just_enough=CORNERS, too_alike=[*CORNERS[:3]] * 5)
