@@ -13,12 +13,15 @@ from pinwatch.functions.columns import add_up, computed_once
 from pinwatch.functions.dates import arrival_day, format_month, parse_day
 from pinwatch.schemas import BANDS, COUNTS, FEEDS, Feed
 
+MISSING_PINCODE = "missing_pincode"
+
 
 def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Put raw feeds, given by name, below one another. Every row is kept, usable or not.
 
     Columns: `feed`, `date_text`, `pincode`, `infant_count`, `child_count`, `adult_count`, `remark`,
-    `received_at` and `activity_day`, which is null where the date is not valid.
+    `received_at`, `line_problem`, which marks the unreadable lines of a CSV export, and
+    `activity_day`, which is null where the date is not valid.
     """
     dated = computed_once(activity_day=parse_day(F.col("date_text")))
     parts = [_standard_names(raw, FEEDS[name]).select("*", dated) for name, raw in feeds.items()]
@@ -27,8 +30,9 @@ def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def _standard_names(raw: DataFrame, feed: Feed) -> DataFrame:
     counts = [f"bigint({feed.bands.get(band, 'null')}) as {band}_count" for band in BANDS]
+    problem = "line_problem" if "line_problem" in raw.columns else "string(null) as line_problem"
     return raw.selectExpr(
-        f"'{feed.name}' as feed", "date_text", "pincode", *counts, "remark", "received_at"
+        f"'{feed.name}' as feed", "date_text", "pincode", *counts, "remark", "received_at", problem
     )
 
 
@@ -54,12 +58,17 @@ def standardized_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_rows(rows: DataFrame) -> DataFrame:
-    """The unusable rows with all their raw values, their `total_count` and the first `reason`."""
-    reason = (
-        F.when(F.trim(F.coalesce("date_text", F.lit(""))) == "", "missing_date")
+def unusable_reason() -> Column:
+    """The first reason why an unusable row cannot be placed in the panel."""
+    return (
+        F.when(F.col("line_problem").isNotNull(), F.col("line_problem"))
+        .when(F.trim(F.coalesce("date_text", F.lit(""))) == "", "missing_date")
         .when(F.col("activity_day").isNull(), "invalid_date")
-        .otherwise("missing_pincode")
+        .otherwise(MISSING_PINCODE)
     )
-    unusable = rows.where(~is_usable())
-    return unusable.withColumns({"total_count": row_total(), "reason": reason}).drop("activity_day")
+
+
+def quarantined_rows(rows: DataFrame) -> DataFrame:
+    """The unusable rows with all their raw values, their `total_count` and the first `reason`."""
+    described = {"total_count": row_total(), "reason": unusable_reason()}
+    return rows.where(~is_usable()).withColumns(described).drop("activity_day", "line_problem")

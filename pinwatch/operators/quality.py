@@ -1,7 +1,6 @@
 """Checks and profiles of the raw feeds and of the panel."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pinwatch.functions.aggregates import sum_if, sum_or_zero, sums_of
 from pinwatch.functions.columns import add_up, as_rows, named
 from pinwatch.functions.dates import format_month, month_start
 from pinwatch.operators.feed_rows import is_usable, stack_feeds
-from pinwatch.operators.panel import per_month, with_measures, with_tallies
+from pinwatch.operators.panel import complete_panel, per_month, with_measures, with_tallies
 from pinwatch.schemas import COUNTS, FEEDS, MEASURES, PANEL, PANEL_KEY
+from pinwatch.workspace import checkpoint
 
 MASTER = "master"
 
@@ -32,13 +32,6 @@ def date_failures(rows: DataFrame) -> DataFrame:
     return rows.agg(as_rows(records)).withColumn("passed", F.col("date_failures") == 0)
 
 
-def require_valid_dates(rows: DataFrame) -> None:
-    """Raise `DataQualityError`, naming the feeds, if any date is missing or unreadable."""
-    failed = date_failures(rows).where("not passed").select("feed", "date_failures").collect()
-    if failed:
-        raise DataQualityError(f"rows without a valid date: {dict(failed)}")
-
-
 def require_sound(frame: DataFrame, key: Sequence[str]) -> None:
     """Raise `DataQualityError` if a key is repeated or any cell is null."""
     nulls = F.expr(" + ".join(f"int(`{name}` is null)" for name in frame.columns))
@@ -48,37 +41,43 @@ def require_sound(frame: DataFrame, key: Sequence[str]) -> None:
         raise DataQualityError(f"{repeated} rows repeat a key and {null_cells} cells are null")
 
 
-def duplicate_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: rows, distinct keys, rows beyond each key's first, and the largest group."""
-    groups = frame.groupBy(*key).agg(F.count("*").alias("size"))
-    figures = _repetition(sum_or_zero("size"), F.count("*"), F.zeroifnull(F.max("size")))
-    return groups.agg(*named(**figures))
-
-
-def feed_duplicates(rows: DataFrame) -> DataFrame:
-    """`duplicate_keys` of each feed's usable rows at three grains.
+def duplicate_key_counts(rows: DataFrame) -> DataFrame:
+    """`duplicate_keys` of each feed's usable rows at three grains, and of their panel.
 
     Each grain is rolled up from the finer one before it, so the feeds are scanned once. A group
     has `size` rows, and carries the number and the largest size of the finer groups inside it.
     """
-    day = ["feed", "pincode", "activity_day"]
     grains = ["pincode_day_counts", "pincode_day", "pincode_month"]
-    next_keys = [day, ["feed", "pincode", month_start("activity_day")], ["feed"]]
 
-    groups = rows.where(is_usable()).groupBy(*day, *COUNTS).agg(F.count("*").alias("size"))
-    carried = {"size": F.sum("size")}
-    for grain, next_key in zip(grains, next_keys, strict=True):
-        keys, largest = f"{grain}_keys", f"{grain}_largest"
-        measured = {keys: F.count("*"), largest: F.max("size")}
-        groups = groups.groupBy(*next_key).agg(*named(**carried, **measured))
-        carried |= {keys: F.sum(keys), largest: F.max(largest)}
+    def roll_up(groups: DataFrame, level: int, *key: Column | str) -> DataFrame:
+        figures = {"size": F.sum("size")}
+        for grain in grains[:level]:
+            figures[f"{grain}_keys"] = F.sum(f"{grain}_keys")
+            figures[f"{grain}_largest"] = F.max(f"{grain}_largest")
+        figures[f"{grains[level]}_keys"] = F.count("*")
+        figures[f"{grains[level]}_largest"] = F.max("size")
+        return groups.groupBy(*key).agg(*named(**figures))
 
     def describe(grain: str) -> dict[str, Column]:
         figures = _repetition(F.col("size"), F.col(f"{grain}_keys"), F.col(f"{grain}_largest"))
         return {"dataset": F.col("feed"), "grain": F.lit(grain), **figures}
 
+    day = ["feed", "pincode", "activity_day"]
+    reports = rows.where(is_usable()).groupBy(*day, *COUNTS).agg(F.count("*").alias("size"))
+    month = ["feed", "pincode", month_start("activity_day").alias("month")]
+    months = checkpoint(roll_up(roll_up(reports, 0, *day), 1, *month))
     every_feed = rows.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("feed")
-    return every_feed.join(groups, "feed", "left").fillna(0).select(as_rows(map(describe, grains)))
+    feeds = every_feed.join(roll_up(months, 2, "feed"), "feed", "left").fillna(0)
+    panel = duplicate_keys(months.select(*PANEL_KEY).distinct(), PANEL_KEY)
+    labels = named(dataset=F.lit(MASTER), grain=F.lit(grains[-1]))
+    return feeds.select(as_rows(map(describe, grains))).unionByName(panel.select(*labels, "*"))
+
+
+def duplicate_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: rows, distinct keys, rows beyond each key's first, and the largest group."""
+    groups = frame.groupBy(*key).agg(F.count("*").alias("size"))
+    figures = _repetition(sum_or_zero("size"), F.count("*"), F.zeroifnull(F.max("size")))
+    return groups.agg(*named(**figures))
 
 
 def _repetition(rows: Column, keys: Column, largest: Column) -> dict[str, Column]:
@@ -90,33 +89,39 @@ def _repetition(rows: Column, keys: Column, largest: Column) -> dict[str, Column
     }
 
 
-def duplicate_key_counts(rows: DataFrame, panel: DataFrame) -> DataFrame:
-    """The repeated keys of each feed, and those of the panel, which should have none."""
-    labels = named(dataset=F.lit(MASTER), grain=F.lit("pincode_month"))
-    return feed_duplicates(rows).unionByName(duplicate_keys(panel, PANEL_KEY).select(*labels, "*"))
+def null_cell_counts(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Cells and null cells in each column of each raw feed and of their panel.
 
-
-def null_cells(frame: DataFrame) -> DataFrame:
-    """Cells and null cells of each column, and of all columns together under the name `*`."""
-    rows = F.count("*")
-    nulls = {name: rows - F.count(name) for name in frame.columns}
+    A dataset's columns together go by the name `*`. The feeds' nulls are tallied in the
+    aggregation that makes the panel, so the feeds are scanned once.
+    """
+    marks = {}
+    for name in feeds:
+        renamed = {column: f"{band}_count" for band, column in FEEDS[name].bands.items()}
+        for column in FEEDS[name].layout:
+            stacked = renamed.get(column, column)
+            marks[f"{name}_{column}"] = F.expr(f"if({stacked} is null, {name}, 0)")
+    rows = with_tallies(with_measures(stack_feeds(feeds))).withColumns(marks)
+    groups = complete_panel(per_month(rows, sums_of([*MEASURES, *feeds, *marks])))
+
+    placed = F.expr("pincode is not null and month is not null")
+    in_panel = {column: F.count_if(placed & F.col(column).isNull()) for column in PANEL}
+    records = _null_records(MASTER, F.count_if(placed), in_panel)
+    for name in feeds:
+        in_feed = {column: sum_or_zero(f"{name}_{column}") for column in FEEDS[name].layout}
+        records += _null_records(name, sum_or_zero(name), in_feed)
+    return groups.agg(as_rows(records))
+
+
+def _null_records(
+    dataset: str, rows: Column, nulls: Mapping[str, Column]
+) -> list[dict[str, Column]]:
     figures = {name: (rows, count) for name, count in nulls.items()}
     figures["*"] = (rows * len(nulls), add_up(nulls.values()))
-    return frame.agg(
-        as_rows(
-            {"column_name": F.lit(name), "cells": cells, "null_cells": count}
-            for name, (cells, count) in figures.items()
-        )
-    )
-
-
-def null_cell_counts(feeds: Mapping[str, DataFrame], panel: DataFrame) -> DataFrame:
-    """`null_cells` of each raw feed and of the panel."""
-    parts = [
-        null_cells(frame).select(F.lit(name).alias("dataset"), "*")
-        for name, frame in {**feeds, MASTER: panel}.items()
+    return [
+        {"dataset": F.lit(dataset), "column_name": F.lit(name), "cells": cells, "null_cells": count}
+        for name, (cells, count) in figures.items()
     ]
-    return reduce(DataFrame.unionByName, parts)
 
 
 def panel_overview(panel: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ def dataset_overview(feeds: Mapping[str, DataFrame]) -> DataFrame:
     tallies = per_month(with_tallies(stack_feeds(feeds)), sums_of(feeds)).withColumn(
         MASTER, F.expr("int(pincode is not null and month is not null)")
     )
-    widths = {name: len(raw.columns) for name, raw in feeds.items()}
+    widths = {name: len(FEEDS[name].layout) for name in feeds}
     return _overviews(tallies, {**widths, MASTER: len(PANEL)}).selectExpr(
         "dataset",
         "row_count",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinwatch.errors import DataQualityError
 from pinwatch.operators import deliveries, quality
-from pinwatch.operators.feed_rows import stack_feeds
+from pinwatch.operators.feed_rows import MISSING_PINCODE, stack_feeds, unusable_reason
 from pinwatch.operators.panel import consolidate
 from pinwatch.operators.ranking import preview
 from pinwatch.plans.common import Figures, few_rows, only_row, report, together
@@ -26,15 +27,21 @@ def build_panel(
 ) -> Figures:
     """Consolidate the three raw feeds into the checked, sorted CSV panel.
 
-    Rows without a pincode or a valid date are set aside and counted. In `strict` mode, a single
-    invalid date raises `DataQualityError` before anything is written.
+    Unreadable CSV lines and rows without a pincode or a valid date are set aside and counted. In
+    `strict` mode, a single unreadable line or invalid date raises `DataQualityError` before
+    anything is written. Either way, the feeds are scanned once.
     """
-    rows = read_checked_rows(spark, feeds)
-    if strict:
-        quality.require_valid_dates(rows)
-    panel, set_aside = consolidate(rows, ["feed"])
-    by_feed = dict.fromkeys(FEEDS, 0) | dict(set_aside.collect())
-    return report("build_panel", rows_set_aside=by_feed, **_publish(panel, panel_path))
+    rows = read_checked_rows(spark, feeds).withColumn("reason", unusable_reason())
+    panel, set_aside = consolidate(rows, ["feed", "reason"])
+    reasons: dict[str, dict[str, int]] = {name: {} for name in FEEDS}
+    for feed, reason, count in set_aside.collect():
+        reasons[feed][reason] = count
+    failed = {feed: counts for feed, counts in reasons.items() if set(counts) - {MISSING_PINCODE}}
+    if strict and failed:
+        raise DataQualityError(f"unreadable lines or rows without a valid date: {failed}")
+    by_feed = {feed: sum(counts.values()) for feed, counts in reasons.items()}
+    published = _publish(panel, panel_path)
+    return report("build_panel", rows_set_aside=by_feed, reasons=reasons, **published)
 
 
 def gate_panel(spark: SparkSession, feeds: FeedLocations, panel_path: str) -> DataFrame:

@@ -77,6 +77,14 @@ ALERT_MONTHS: Layout = {
 
 AUDIT_TARGETS: Layout = {"pincode": "bigint", "ghost_months": "bigint", "category": "string"}
 
+TARGET_REGISTER: Layout = {
+    "pincode": "bigint",
+    "valid_from": "string",
+    "valid_to": "string",
+    "ghost_months": "bigint",
+    "outcome": "string",
+}
+
 PIN_SUMMARY: Layout = {
     "pincode": "bigint",
     "months_total": "bigint",
@@ -107,6 +115,7 @@ INPUT_TABLES: Mapping[str, Layout] = {
         "received_at": "timestamp_ntz",
         "csv_text": "string",
     },
+    "export_lines": {"line_id": "bigint", "feed": "string", "line_text": "string"},
     "feed_corrections": {
         "correction_id": "bigint",
         "feed": "string",

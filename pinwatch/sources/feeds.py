@@ -1,43 +1,75 @@
 """The three raw feeds, from Parquet or CSV, as tables or as streams."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pinwatch.errors import DataQualityError
 from pinwatch.filesystem import require
+from pinwatch.functions.columns import computed_once, quoted
+from pinwatch.functions.numbers import parse_whole_number
 from pinwatch.schemas import FEEDS, Feed, ddl
 from pinwatch.sources.tables import table_path
 
-# A data folder, or a path for each feed by name.
-FeedLocations = str | Mapping[str, str]
+_BROKEN = "_broken_line"
 
 
-def feed_paths(locations: FeedLocations) -> dict[str, str]:
-    """The path of each of the three feeds."""
+@dataclass(frozen=True)
+class CsvExport:
+    """A feed as a CSV file, or a folder of them that share a header.
+
+    With `multi_line`, quoted fields may hold line breaks, but a file is then read by one task.
+    """
+
+    path: str
+    multi_line: bool = False
+
+
+# A data folder, or the place of each feed by name.
+FeedLocations = str | Mapping[str, str | CsvExport]
+
+
+def feed_sources(locations: FeedLocations, multi_line: bool = False) -> dict[str, str | CsvExport]:
+    """Each feed's Parquet path or CSV export. A path that ends in `.csv` or `.csv.gz` is CSV."""
     if not isinstance(locations, Mapping):
         return {name: table_path(locations, feed.table) for name, feed in FEEDS.items()}
     if set(locations) != set(FEEDS):
         raise ValueError(f"expected a path for each of {list(FEEDS)}, got {list(locations)}")
-    return {name: locations[name] for name in FEEDS}
+    return {
+        name: CsvExport(source, multi_line) if _is_csv(source) else source
+        for name, source in locations.items()
+    }
+
+
+def feed_paths(locations: FeedLocations) -> dict[str, str]:
+    """The path of each of the three feeds."""
+    return {
+        name: source.path if isinstance(source, CsvExport) else source
+        for name, source in feed_sources(locations).items()
+    }
 
 
 def read_feeds(spark: SparkSession, locations: FeedLocations) -> dict[str, DataFrame]:
-    """Read all feeds. A path that ends in `.csv` or `.csv.gz` is CSV; any other is Parquet."""
+    """Read all feeds."""
     return {
-        name: (read_csv_feed if _is_csv(path) else read_parquet_feed)(spark, path, FEEDS[name])
-        for name, path in feed_paths(locations).items()
+        name: read_csv_feed(spark, source.path, FEEDS[name], source.multi_line)
+        if isinstance(source, CsvExport)
+        else read_parquet_feed(spark, source, FEEDS[name])
+        for name, source in feed_sources(locations).items()
     }
 
 
 def check_feeds(spark: SparkSession, locations: FeedLocations) -> None:
     """Fail if a feed is missing or lacks a column, which would otherwise pass for silence."""
+    sources = feed_sources(locations)
     for name, path in feed_paths(locations).items():
         require(spark, path, f"{name} feed")
-        if not _is_csv(path):
+        if not isinstance(sources[name], CsvExport):
             needed = ("date_text", "pincode", *FEEDS[name].bands.values())
-            _require_columns(spark.read.parquet(path), needed, path)
+            _require_columns(spark.read.parquet(path).columns, needed, path)
 
 
 def read_parquet_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -45,22 +77,52 @@ def read_parquet_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return spark.read.schema(ddl(feed.layout)).parquet(path)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read one feed from CSV exports of any size that share a header.
+def read_csv_feed(
+    spark: SparkSession, path: str, feed: Feed, multi_line: bool = False
+) -> DataFrame:
+    """Read one feed from CSV exports of any size. Every line but headers and blank ones is a row.
 
-    Columns bind by name, so their order and any extra columns do not matter. An unreadable number
-    fails the job. Rows count as received when their file was last modified. Files are split across
-    tasks, unless a first look at the text finds line breaks inside quoted fields.
+    Columns bind by name, so their order and any extra columns do not matter. A quote that is not
+    closed ends with its line. A line that cannot be read has its text in `remark`, no values, and
+    a `line_problem`: `malformed` if it has too few or too many fields, or `bad_number`. Rows count
+    as received when their file was last modified.
+
+    With `multi_line`, an open quote could swallow the lines after it, so a field that holds what
+    looks like a record fails the job.
     """
-    multi_line = _has_open_quotes(spark, path)
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line)
-    numbers = ("pincode", *feed.bands.values())
-    _require_columns(text, ("date", *numbers), path)
-    return text.select(
-        F.col("date").alias("date_text"),
-        *[_whole_number(name).alias(name) for name in numbers],
-        "remark" if "remark" in text.columns else F.lit(None).cast("string").alias("remark"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+    # A line's width is checked only if all its fields are parsed.
+    options = {"header": True, "enforceSchema": False, "escape": '"', "columnPruning": False}
+    reader = spark.read.options(**options, multiLine=multi_line)
+    header = reader.csv(path).columns
+    texts = {name: F.trim(name) for name in ("pincode", *feed.bands.values())}
+    _require_columns(header, ("date", *texts), path)
+    schema = StructType([StructField(name, StringType()) for name in (*header, _BROKEN)])
+    lines = reader.csv(path, schema, columnNameOfCorruptRecord=_BROKEN)
+
+    fields = F.array(*map(quoted, header))
+    numbers = {name: parse_whole_number(name) for name in texts}
+    unreadable = [(text != "") & numbers[name].isNull() for name, text in texts.items()]
+    negative = [numbers[name] < 0 for name in feed.bands.values()]
+    problem = F.when(F.col(_BROKEN).isNotNull(), "malformed").when(
+        F.greatest(*unreadable, *negative), "bad_number"
+    )
+    if multi_line:
+        problem = F.coalesce(_refuse_swallowed_records(fields, len(header)), problem)
+    parsed = lines.select(
+        computed_once(
+            line_problem=problem,
+            date_text=F.col("date"),
+            **numbers,
+            remark=F.col("remark") if "remark" in header else F.lit(None).cast("string"),
+            line=F.coalesce(_BROKEN, F.array_join(fields, ",", "")),
+            received_at=F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        )
+    )
+    return parsed.selectExpr(
+        *[f"if(line_problem is null, {name}, null) as {name}" for name in ("date_text", *numbers)],
+        "if(line_problem is null, remark, line) as remark",
+        "received_at",
+        "line_problem",
     )
 
 
@@ -78,24 +140,18 @@ def watch_options(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFileAge": "36500d", **pace}
 
 
-def _is_csv(path: str) -> bool:
-    return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _is_csv(source: str | CsvExport) -> bool:
+    return isinstance(source, str) and source.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def _require_columns(frame: DataFrame, needed: Iterable[str], path: str) -> None:
-    missing = [name for name in needed if name not in frame.columns]
+def _require_columns(present: Sequence[str], needed: Iterable[str], path: str) -> None:
+    missing = [name for name in needed if name not in present]
     if missing:
         raise DataQualityError(f"{path} lacks the columns {missing}")
 
 
-def _whole_number(name: str) -> Column:
-    """Read `12` or `12.0` as 12 and a blank as null. Anything else raises an error."""
-    text = F.trim(name)
-    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-    failure = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
-    return F.when(text != "", F.coalesce(digits.try_cast("bigint"), failure))
+def _refuse_swallowed_records(fields: Column, width: int) -> Column:
+    """Null, or an error if a field goes on with a line of as many fields as the header has."""
+    holds_record = F.exists(fields, lambda field: field.rlike(rf"\n(?:[^,\n]*+,){{{width - 1}}}"))
+    start = F.left(F.array_join(fields, ","), F.lit(200))
+    return F.when(holds_record, F.raise_error(F.concat(F.lit("a quote is not closed in: "), start)))

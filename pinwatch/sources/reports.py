@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinwatch import schemas
+from pinwatch.errors import DataQualityError
 from pinwatch.filesystem import is_complete, is_folder, require
-from pinwatch.schemas import PANEL_KEY, Layout, ddl
+from pinwatch.functions.columns import quoted
+from pinwatch.functions.numbers import parse_whole_number
+from pinwatch.schemas import PANEL_KEY, Layout
 from pinwatch.sources.tables import write_table
 
 
@@ -37,24 +40,24 @@ class CsvTable:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the table back with its types, from its folder or from a single CSV file.
 
-        Copies saved by other tools are accepted too: with counts like `2012.0`, booleans like
-        `True`, and headers in any letter case. Other headers and half-written folders are errors.
+        Copies saved by other tools are accepted too. Columns bind by name in any letter case and
+        order, and extra ones are ignored. A count may be spelled `2012.0` or `2.012E3`, and a flag
+        `True`. A missing column, an unreadable value and a half-written folder are errors.
         """
         require(spark, path, self.name)
         if is_folder(spark, path) and not is_complete(spark, path):
             raise FileNotFoundError(f"{self.name} was not written to its end: {path}")
-        counts = [name for name, data_type in self.layout.items() if data_type == "bigint"]
-        stored = spark.read.csv(
-            path,
-            schema=ddl({**self.layout, **dict.fromkeys(counts, "string")}),
-            header=True,
-            enforceSchema=False,
-            escape='"',
-            mode="FAILFAST",
-        )
-        return stored.withColumns(
-            {name: F.substring_index(name, ".", 1).cast("bigint") for name in counts}
-        )
+        stored = spark.read.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+        titles = {title.lower(): title for title in stored.columns}
+        if missing := [name for name in self.layout if name not in titles]:
+            raise DataQualityError(f"{path} lacks the columns {missing}")
+        return stored.select([self._typed(name, titles[name]) for name in self.layout])
+
+    def _typed(self, name: str, title: str) -> Column:
+        kind, text = self.layout[name], quoted(title)
+        value = parse_whole_number(title) if kind == "bigint" else F.col(text).try_cast(kind)
+        failure = f"raise_error('{self.name} has an unreadable {name}: ' || {text})"
+        return F.coalesce(value, F.expr(f"nvl2({text}, {failure}, null)")).alias(name)
 
 
 PANEL = CsvTable("panel", schemas.PANEL, PANEL_KEY)

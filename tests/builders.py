@@ -78,6 +78,17 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_months(folder: Path, months, **tables) -> str:
+    """Write a data folder whose feeds add up to these `month` rows."""
+    for feed in FEEDS.values():
+        places = [MEASURES.index(measure) for measure in feed.measures]
+        tables[feed.table] = [
+            raw(f"{name}-01", pincode, *(measures[place] for place in places))
+            for pincode, name, *measures in months
+        ]
+    return write_tables(folder, **tables)
+
+
 # Deliberately damaged dates, made up for the tests.
 BAD_DATES = [
     None,
@@ -132,6 +143,24 @@ AWKWARD_FILES = [
     ("biometric", None),
 ]
 
+# Lines of a biometric export, made up for the tests, each with what is wrong with it.
+EXPORT_HEADER = "date,office,pincode,bio_age_5_17,bio_age_17_,remark"
+EXPORT_LINES = {
+    '01-03-2025,A,1,1,0,"never closed, sorry': None,
+    '01-03-2025,5" scanner,1, 10 ,0.0,': None,
+    '"1/3/2025","A, ""B""","1","100","",': None,
+    '01-03-2025,"never closed,1,7,7,': "malformed",
+    "01-03-2025,A,1,7": "malformed",
+    "01-03-2025,A,1,1,200,300,": "malformed",
+    "01-03-2025,A,1,few,7,": "bad_number",
+    "01-03-2025,A,1,1.5,7,": "bad_number",
+    "01-03-2025,A,1,1.0.0,7,": "bad_number",
+    "01-03-2025,A,1,-7,7,": "bad_number",
+    "01-03-2025,A,PIN 1,7,7,": "bad_number",
+    "31-02-2025,A,1,7,7,": "invalid_date",
+    "01-03-2025,A,,7,7,": "missing_pincode",
+}
+
 
 def awkward_tables() -> dict[str, list[tuple]]:
     """Rows for every input table. Pincodes come in identical pairs, so that cut-offs meet ties."""
@@ -161,6 +190,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (100 - number, feed, "export.csv", RECEIVED, text)
             for number, (feed, text) in enumerate(AWKWARD_FILES)
         ],
+        "export_lines": [
+            (number, "biometric", line)
+            for number, line in enumerate([*EXPORT_LINES, None, "", EXPORT_HEADER])
+        ],
         "feed_corrections": corrections + corrections[:50],
         "pincode_directory": [
             (pincode, chance.choice(district_ids), chance.choice([None, " Été "]))

@@ -52,8 +52,8 @@ def test_every_row_is_either_standardized_or_quarantined(rows):
 
 
 def test_the_date_check_names_the_failing_feeds(rows):
-    with pytest.raises(DataQualityError, match="{'biometric': 1, 'demographic': 1}"):
-        quality.require_valid_dates(rows)
+    failed = quality.date_failures(rows).where("not passed")
+    assert tuples(failed, "feed", "date_failures") == [("biometric", 1), ("demographic", 1)]
 
 
 @pytest.mark.parametrize(
