@@ -1,6 +1,7 @@
 """The few file operations that DataFrames do not offer, through the session's Hadoop client."""
 
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,13 +38,6 @@ def address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The path as the operating system knows it, or None if it lies in HDFS or an object store."""
-    system, location = _resolve(spark, path)
-    address = system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
-
-
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, the name of a file, or nothing if the path does not exist."""
     system, location = _resolve(spark, path)
@@ -58,12 +52,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def signature(spark: SparkSession, path: str) -> list[int]:
-    """File count, size and modification time: cheap evidence that an input has not changed."""
-    system, location = _resolve(spark, path)
-    content = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
-    return [content.getFileCount(), content.getLength(), modified]
+def signature(spark: SparkSession, paths: Sequence[str]) -> list[int]:
+    """The number of files under some paths, and a digest of each one's path, length and time."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return list(files.selectExpr("count(*)", digest).first())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -104,6 +97,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its content. It must be one that this run has made."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder, which is removed again when the Spark application exits."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -2,24 +2,22 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pinwatch import filesystem
 from pinwatch.config import DEFAULTS, AuditConfig
-from pinwatch.operators.quality import panel_overview
-from pinwatch.operators.zones import flag_counts
+from pinwatch.functions.columns import constant
 from pinwatch.plans.charts import DENSITY_CURVES, OPERATIONAL_CHARTS, build_charts
 from pinwatch.plans.common import Figures, report
 from pinwatch.plans.consolidate import build_panel
 from pinwatch.plans.detect import DETECTION_CHARTS, detect_ghosts
 from pinwatch.plans.profile import summarize_pincodes
-from pinwatch.sources.feeds import FeedLocations, feed_paths
+from pinwatch.schemas import ddl
+from pinwatch.sources.feeds import FeedLocations, feed_paths, feed_sources
 from pinwatch.sources.reports import AUDIT_TARGETS, CRITICAL_MONTHS, PANEL, PIN_SUMMARY
 
 
@@ -73,7 +71,7 @@ def run_audit(
     inputs and thresholds are unchanged, and no earlier stage has run since.
     """
     out = AuditFolder(out_dir)
-    previous = None
+    previous, figures = None, {}
     for stage in _stages(spark, feeds, out, config, strict):
         path = f"{out.root}/receipts/{stage.name}.json"
         basis = {"settings": stage.settings, "after": previous}
@@ -88,23 +86,26 @@ def run_audit(
             filesystem.write_text(spark, path, "{}")
             receipt = {"run": uuid.uuid4().hex, "basis": basis, "figures": stage.run()}
             filesystem.write_text(spark, path, json.dumps(receipt, indent=2, default=str))
-        previous = receipt["run"]
-    return key_results(spark, out)
+        previous, figures[stage.name] = receipt["run"], receipt["figures"]
+    return key_results(spark, figures)
 
 
 def _stages(
     spark: SparkSession, feeds: FeedLocations, out: AuditFolder, config: AuditConfig, strict: bool
 ) -> list[_Stage]:
-    inputs = {}
-    for name, path in feed_paths(feeds).items():
+    paths = feed_paths(feeds)
+    for name, path in paths.items():
         filesystem.require(spark, path, f"{name} feed")
-        inputs[name] = [path, *filesystem.signature(spark, path)]
+    inputs = {
+        "feeds": {name: str(source) for name, source in feed_sources(feeds).items()},
+        "files": filesystem.signature(spark, list(paths.values())),
+    }
     reports = [table.path_in(out.reports) for table in (CRITICAL_MONTHS, AUDIT_TARGETS)]
     return [
         _Stage(
             "consolidate",
             lambda: build_panel(spark, feeds, out.panel, strict),
-            {"feeds": inputs, "strict": strict},
+            {**inputs, "strict": strict},
             [out.panel],
         ),
         _Stage(
@@ -136,33 +137,23 @@ def _read_receipt(spark: SparkSession, path: str) -> dict[str, Any]:
         return {}
 
 
-def key_results(spark: SparkSession, out: AuditFolder) -> DataFrame:
-    """The headline figures of a finished audit, taken from its published outputs."""
-    parts = [
-        panel_overview(PANEL.read(spark, out.panel)).selectExpr(
-            "row_count as panel_rows",
-            "pincodes",
-            "array_min(months) as first_month",
-            "array_max(months) as last_month",
-        ),
-        CRITICAL_MONTHS.read(spark, CRITICAL_MONTHS.path_in(out.reports)).selectExpr(
-            "count(*) as critical_months"
-        ),
-        spark.read.schema("tier string")
-        .parquet(f"{out.charts}/alert_points")
-        .selectExpr("count_if(tier = 'watchlist') as watchlist_months"),
-        AUDIT_TARGETS.read(spark, AUDIT_TARGETS.path_in(out.reports)).selectExpr(
-            "count(*) as audit_targets", "max(ghost_months) as max_ghost_months"
-        ),
-        flag_counts(PIN_SUMMARY.read(spark, out.summary)).selectExpr(
-            "relative_danger as danger_pincodes",
-            "low_cbcr as low_compliance",
-            "is_saturated as saturated",
-        ),
-        spark.read.schema("month string, child_bio_updates bigint, is_peak boolean")
-        .parquet(f"{out.charts}/child_bio_trend")
-        .where("is_peak")
-        .selectExpr("month as peak_month", "child_bio_updates as peak_child_bio"),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+def key_results(spark: SparkSession, figures: Mapping[str, Figures]) -> DataFrame:
+    """The headline figures of a finished audit, from the receipts of its stages."""
+    panel, alerts = figures["consolidate"]["panel"], figures["detect"]["summary"]
+    flags = figures["profile"]
+    [peak] = [row for row in figures["chart"]["extremes"] if row["extreme"] == "peak"]
+    counted = ("critical_months", "watchlist_months", "audit_targets", "max_ghost_months")
+    results = {
+        "panel_rows": panel["row_count"],
+        "pincodes": panel["pincodes"],
+        "first_month": panel["months"][0],
+        "last_month": panel["months"][-1],
+        **{name: alerts[name] for name in counted},
+        "danger_pincodes": flags["relative_danger"],
+        "low_compliance": flags["low_cbcr"],
+        "saturated": flags["is_saturated"],
+        "peak_month": peak["month"],
+        "peak_child_bio": peak["child_bio_updates"],
+    }
+    layout = {name: "string" if name.endswith("_month") else "bigint" for name in results}
+    return spark.tvf.inline(constant([results], f"array<struct<{ddl(layout)}>>"))

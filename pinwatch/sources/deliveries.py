@@ -1,20 +1,17 @@
 """Folders of hand-delivered CSV files: many small files, each with a layout of its own.
 
 The files of a feed lie in the sub-folder `feed=<name>`. They are read whole, one row per file,
-because a line means nothing without its file's header. Spark passes over files of zero bytes. For
-large exports that share one header, see `pinwatch.sources.feeds.read_csv_feed`, which splits files
-across tasks.
+because a line means nothing without its file's header. For large exports that share one header, see
+`pinwatch.sources.feeds.read_csv_feed`, which splits files across tasks.
 """
 
-import uuid
-from pathlib import Path
-from urllib.parse import quote
-
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinwatch.filesystem import make_folder, mounted_path, require
+from pinwatch.filesystem import make_folder, require
 from pinwatch.schemas import FEEDS
+from pinwatch.session import listing_settings, unless_set
 from pinwatch.sources.feeds import watch_options
 
 # Lets a task take up to 512 deliveries. Spark's default, made for large files, stops at 32.
@@ -34,64 +31,66 @@ def feed_folder(folder: str, feed: str) -> str:
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per delivered file: `file_path`, `feed`, `csv_text`. Every feed needs its folder."""
+    """One row per delivered file: `file_path`, `file_id`, `feed`, `csv_text`.
+
+    Every feed needs its folder. `file_id` is null unless the file lies in a folder `file_id=<n>`.
+    """
     for name in FEEDS:
         require(spark, feed_folder(folder, name), f"folder of the {name} feed")
-    return _as_deliveries(spark.read.load(folder, **_WHOLE_FILES))
+    files = _list_files(spark, folder)
+    return _as_deliveries(files).union(_as_deliveries(_without_bytes(files)))
+
+
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_deliveries` for the files of zero bytes."""
+    return _as_deliveries(_without_bytes(_list_files(spark, folder)))
 
 
 def stream_deliveries(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of `read_deliveries` as a stream, one for each file that appears."""
+    """The rows of `read_deliveries` as a stream, one for each file that appears and has bytes."""
     files = spark.readStream.load(folder, **_WHOLE_FILES, **watch_options(files_per_batch))
     return _as_deliveries(files)
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "path as file_path",
-        "regexp_extract(path, '.*/feed=([^/]*)/', 1) as feed",
-        "string(content) as csv_text",
-    )
-
-
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
-    """Lay archived deliveries (`file_id`, `feed`, `csv_text`) out in a new delivery folder.
+    """Lay archived deliveries (`file_id`, `feed`, `csv_text`) out as `feed=<name>/file_id=<n>/`.
 
-    Creating files is slow for the bytes involved, so the rows are spread over all cores first. A
-    delivery without text becomes a blank line, so that readers see it and can report it.
+    Deliveries that the folder holds already are left as they are, so unpacking again doubles
+    nothing, not even for a stream that watches the folder. One without text becomes a blank line.
     """
     spark = files.sparkSession
-    text = F.when(F.col("csv_text") != "", F.col("csv_text")).otherwise("\n")
-    tasks = spark.sparkContext.defaultParallelism
-    spread = files.select("file_id", "feed", text.alias("text")).repartition(tasks, "file_id")
     for name in FEEDS:
         make_folder(spark, feed_folder(folder, name))
-    if mount := mounted_path(spark, folder):
-        _write_to_mount(spread, mount)
-    else:
-        _write_through_hadoop(spread, folder)
-
+    present = _as_deliveries(_list_files(spark, folder)).select("file_id")
+    # The writer ends every file with a line feed, which must not absorb a final carriage return.
+    text = F.regexp_replace("csv_text", r"\r\z", "\r\r")
+    new = files.join(present, "file_id", "anti").select("feed", "file_id", text)
+    # Creating files is slow for the bytes involved, so the rows are spread over all cores first.
+    spread = new.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    spread.write.partitionBy("feed", "file_id").mode("append").text(folder)
 
-def _write_to_mount(files: DataFrame, folder: str) -> None:
-    """Write the files directly, as Hadoop would start two processes for each one on a mount.
 
-    A file appears under its final name only when it is whole, so a task can safely run again.
-    """
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    with unless_set(spark, listing_settings(spark)):
+        return spark.read.load(folder, **_WHOLE_FILES)
 
-    def write(file: Row) -> None:
-        parent = Path(folder, f"feed={quote(file.feed, safe='')}")
-        parent.mkdir(exist_ok=True)
-        draft = parent / f".{uuid.uuid4().hex}"
-        draft.write_bytes(file.text.encode())
-        draft.replace(parent / f"{file.file_id}.csv")
 
-    files.foreach(write)
+def _without_bytes(files: DataFrame) -> DataFrame:
+    """Spark lists a file of zero bytes, but makes no row of it."""
+    addresses = pa.table({"address": pa.array(files.inputFiles(), pa.string())})
+    path = F.url_decode(F.replace(F.col("address"), F.lit("+"), F.lit("%2B")))
+    listed = files.sparkSession.createDataFrame(addresses).select(
+        F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path"), F.lit(b"").alias("content")
+    )
+    return listed.join(files.select("path"), "path", "anti")
 
 
-def _write_through_hadoop(files: DataFrame, folder: str) -> None:
-    # The writer ends every file with a line feed, which must not absorb a final carriage return.
-    text = F.regexp_replace("text", r"\r\z", "\r\r")
-    writer = files.select("feed", text).write.partitionBy("feed").option("maxRecordsPerFile", 1)
-    writer.mode("append").text(folder)
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "path as file_path",
+        "try_cast(regexp_extract(path, '.*/file_id=([^/]*)/', 1) as bigint) as file_id",
+        "regexp_extract(path, '.*/feed=([^/]*)/', 1) as feed",
+        "string(content) as csv_text",
+    )

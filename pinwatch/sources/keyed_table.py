@@ -2,13 +2,13 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pinwatch.filesystem import SUCCESS_MARKER, matching
+from pinwatch.filesystem import SUCCESS_MARKER, matching, read_text, remove_own_folder, write_text
 from pinwatch.schemas import Layout, ddl
 from pinwatch.sources.tables import write_table
 
@@ -27,8 +27,12 @@ class KeyedTable:
 
     A commit is an ordinary Spark write of the changed rows into a new sub-folder, and counts only
     once Spark has marked it complete. Its cost follows the size of the change, a stopped job leaves
-    the table as it was, and the labels tell a restarted job what is already in. Readers take the
-    newest version of each key; a snapshot after every `snapshot_every` commits keeps that cheap.
+    the table as it was, and the labels tell a restarted job what is already in.
+
+    Readers take the newest version of each key; a snapshot after every `snapshot_every` commits
+    keeps that cheap. A table that is only appended to needs none. Of the snapshots that it wrote
+    itself, a writer keeps the last two, so that a reader of the older one can finish. The columns
+    of `partition_by` must be part of the key, and have few values.
     """
 
     spark: SparkSession
@@ -36,42 +40,102 @@ class KeyedTable:
     layout: Layout
     key: Sequence[str]
     partition_by: Sequence[str] = ()
-    snapshot_every: int = 24
+    snapshot_every: int | None = 24
+    _own_snapshots: list[_Commit] = field(default_factory=list, init=False, compare=False)
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label != _SNAPSHOT]
+        return [commit.label for commit in self._changes()]
+
+    def last_label(self) -> str | None:
+        """The label of the latest finished commit."""
+        following = self._next_number()
+        return self._find(following - 1)[0].label if following else None
+
+    def notes(self) -> dict[str, str | None]:
+        """For each label, the note of its latest commit."""
+        latest = {commit.label: self._note(commit) for commit in self._changes()}
+        return {label: read_text(self.spark, path) for label, path in latest.items()}
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        return self._current(self._commits())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Filters on key columns reach the files.
+
+        With `keys`, a frame that is cheap to reread, only the rows with those keys are merged, and
+        only their partitions are scanned.
+        """
+        live = self._live(self._next_number())
+        rows = self._scan(live)
+        if keys is not None and live:
+            for name in self.partition_by:
+                rows = rows.where(F.col(name).isin(keys.agg(F.collect_set(name)).first()[0]))
+            rows = rows.join(keys.select(*self.key), list(self.key), "semi")
+        if len(live) > 1:
+            successor = F.lead("commit").over(Window.partitionBy(*self.key).orderBy("commit"))
+            rows = rows.withColumn("successor", successor).where("successor is null")
+        return rows.where("not deleted").select(*self.layout)
 
     def history(self) -> DataFrame:
         """Every change ever committed, with `deleted`, `commit` and `label`."""
-        return self._scan([commit for commit in self._commits() if commit.label != _SNAPSHOT])
+        return self._scan(self._changes())
 
-    def commit(self, label: str, changes: DataFrame) -> None:
+    def commit(self, label: str, changes: DataFrame, note: str | None = None) -> None:
         """Insert or replace rows, at most one per key; rows whose `deleted` is true are removed."""
         if label == _SNAPSHOT or not re.fullmatch(_LABEL, label):
             raise ValueError(f"not a usable commit label: {label!r}")
-        commits = self._commits()
-        number = commits[-1].number + 1 if commits else 0
-        if len(_since_snapshot(commits)) > self.snapshot_every:
-            self._write(_Commit(number, _SNAPSHOT), self._current(commits))
+        number = self._next_number()
+        if self.snapshot_every and len(self._live(number)) > self.snapshot_every:
+            self._take_snapshot(_Commit(number, _SNAPSHOT))
             number += 1
+        if note is not None:
+            write_text(self.spark, self._note(_Commit(number, label)), note)
         self._write(_Commit(number, label), changes)
+        write_text(self.spark, f"{self.path}/_latest", str(number))
+
+    def _take_snapshot(self, snapshot: _Commit) -> None:
+        self._write(snapshot, self.read())
+        self._own_snapshots.append(snapshot)
+        if len(self._own_snapshots) > 2:
+            remove_own_folder(self.spark, self._folder(self._own_snapshots.pop(0)))
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit.number}/label={commit.label}"
 
-    def _commits(self) -> list[_Commit]:
-        markers = matching(self.spark, f"{self.path}/commit=*/label=*/{SUCCESS_MARKER}")
+    def _note(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit.number}/_{commit.label}.note"
+
+    def _find(self, number: int | str) -> list[_Commit]:
+        """The finished commits whose number matches a pattern."""
+        markers = matching(self.spark, f"{self.path}/commit={number}/label=*/{SUCCESS_MARKER}")
         found = [re.search(rf"/commit=(\d+)/label=({_LABEL})/[^/]+$", path) for path in markers]
         return sorted(_Commit(int(match[1]), match[2]) for match in found)
 
+    def _changes(self) -> list[_Commit]:
+        return [commit for commit in self._find("*") if commit.label != _SNAPSHOT]
+
+    def _next_number(self) -> int:
+        """Found from the hint `_latest`, which may lag, so that no batch lists the whole table."""
+        hint = read_text(self.spark, f"{self.path}/_latest")
+        number = int(hint) if hint else max((c.number for c in self._find("*")), default=0)
+        while self._find(number):
+            number += 1
+        return number
+
+    def _live(self, following: int) -> list[_Commit]:
+        """The commits from the latest snapshot on."""
+        live: list[_Commit] = []
+        for number in reversed(range(following)):
+            live[:0] = self._find(number)
+            if live[0].label == _SNAPSHOT:
+                break
+        return live
+
     def _write(self, commit: _Commit, rows: DataFrame) -> None:
         deleted = "deleted" if "deleted" in rows.columns else F.lit(False).alias("deleted")
-        write_table(rows.select(*self.layout, deleted), self._folder(commit), self.partition_by)
+        stored = rows.select(*self.layout, deleted)
+        if self.partition_by:
+            # Gives a small partition one file, and still splits a large one across tasks.
+            stored = stored.hint("rebalance", *self.partition_by)
+        write_table(stored, self._folder(commit), self.partition_by)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = ddl({**self.layout, "deleted": "boolean", "commit": "int", "label": "string"})
@@ -79,16 +143,3 @@ class KeyedTable:
         if commits:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
-
-    def _current(self, commits: Sequence[_Commit]) -> DataFrame:
-        live = _since_snapshot(commits)
-        rows = self._scan(live)
-        if len(live) > 1:
-            successor = F.lead("commit").over(Window.partitionBy(*self.key).orderBy("commit"))
-            rows = rows.withColumn("successor", successor).where("successor is null")
-        return rows.where("not deleted").select(*self.layout)
-
-
-def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]

@@ -1,6 +1,10 @@
-"""Alerts that follow the streaming feeds, and are withdrawn when late rows restore the balance."""
+"""Alerts that follow the streaming feeds, and are withdrawn when late rows restore the balance.
+
+The stored tables are partitioned, and a batch looks up only its own keys in its own partitions.
+"""
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pinwatch.functions.aggregates import sum_if
 from pinwatch.functions.columns import as_rows, named
+from pinwatch.functions.dates import format_month
 from pinwatch.functions.tiers import alert, is_critical
 from pinwatch.operators.feed_rows import is_usable, row_total
 from pinwatch.operators.panel import master_panel, score_balance
@@ -16,6 +21,7 @@ from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.streaming.job import StreamJob, upsert_into
 
 WINDOW_WEEKS = 4
+PINCODE_BUCKETS = 32
 
 # Weeks are numbered from this day.
 _A_MONDAY = date(2001, 1, 1)
@@ -31,19 +37,19 @@ _BALANCE = {
 class AlertStream(StreamJob):
     """Keeps the standing watchlist and critical alerts, and a log of how they came and went."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored alerts. A change carries its own event, so one commit serves both uses."""
         texts = ("month", "tier", "previous_tier", "event")
         layout = {"pincode": "bigint", **dict.fromkeys(texts, "string"), **_BALANCE}
-        return self._table("alerts", layout, PANEL_KEY)
+        return self._table("alerts", layout, PANEL_KEY, partition_by=["month"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         months = score_balance(master_panel(stream)).withColumn("tier", alert(self.config))
         return {"alerts": upsert_into(self.table, months, self._changes)}
 
     def _changes(self, months: DataFrame) -> DataFrame:
-        standing = self.table.read().selectExpr(*PANEL_KEY, "tier as previous_tier")
+        standing = self.table.read(months).selectExpr(*PANEL_KEY, "tier as previous_tier")
         event = F.expr(
             """case when previous_tier is null then 'raised'
                     when tier is null then 'cleared'
@@ -67,24 +73,27 @@ class AlertStream(StreamJob):
 class OffenderStream(StreamJob):
     """Keeps the list of audit targets, which pincodes can join and leave."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The sorted critical months of every pincode that has any; the calendar bounds them."""
-        layout = {"pincode": "bigint", "months": "array<string>"}
-        return self._table("critical_months", layout, ["pincode"])
+        key = {"bucket": "int", "pincode": "bigint"}
+        layout = {**key, "months": "array<string>"}
+        return self._table("critical_months", layout, list(key), partition_by=["bucket"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         months = score_balance(master_panel(stream))
-        verdicts = months.select(*PANEL_KEY, is_critical(self.config).alias("critical"))
+        bucket = F.pmod(F.hash("pincode"), F.lit(PINCODE_BUCKETS)).alias("bucket")
+        verdicts = months.select(bucket, *PANEL_KEY, is_critical(self.config).alias("critical"))
         return {"targets": upsert_into(self.table, verdicts, self._changes)}
 
     def _changes(self, verdicts: DataFrame) -> DataFrame:
-        updates = verdicts.groupBy("pincode").agg(
+        key = list(self.table.key)
+        updates = verdicts.groupBy(*key).agg(
             F.expr("collect_list(month) as judged"),
             F.expr("collect_list(if(critical, month, null)) as critical"),
         )
         return (
-            updates.join(self.table.read(), "pincode", "left")
+            updates.join(self.table.read(verdicts), key, "left")
             .withColumn("before", F.expr("coalesce(months, array())"))
             .withColumn("months", F.expr("sort_array(array_except(before, judged) || critical)"))
             .where("months != before")
@@ -136,20 +145,22 @@ def sliding_totals(rows: DataFrame) -> DataFrame:
 class SlidingGapStream(StreamJob):
     """Keeps warnings of critical imbalance over sliding windows, ahead of the month's end."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
-        """The stored warnings."""
-        key = {"pincode": "bigint", "window_start": "date"}
-        return self._table("warnings", {**key, **_BALANCE}, list(key))
+        """The stored warnings, by the `month` in which their window starts."""
+        key = {"month": "string", "pincode": "bigint", "window_start": "date"}
+        return self._table("warnings", {**key, **_BALANCE}, list(key), partition_by=["month"])
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = sliding_totals(stream).withColumn("deleted", ~is_critical(self.config))
+        windows = sliding_totals(stream).withColumns(
+            {"month": format_month("window_start"), "deleted": ~is_critical(self.config)}
+        )
         return {"warnings": upsert_into(self.table, windows, self._changes)}
 
     def _changes(self, windows: DataFrame) -> DataFrame:
         key = list(self.table.key)
-        standing = self.table.read().selectExpr(*key, "true as standing")
+        standing = self.table.read(windows).selectExpr(*key, "true as standing")
         return windows.join(standing, key, "left").where("not deleted or standing")
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("month")

@@ -1,5 +1,7 @@
 """Streams that store each incoming report or file once."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pinwatch.operators import deliveries
 from pinwatch.operators.feed_rows import is_usable
 from pinwatch.schemas import COUNTS, ddl
-from pinwatch.sources.deliveries import SMALL_FILE_SETTINGS
+from pinwatch.sources.deliveries import SMALL_FILE_SETTINGS, empty_deliveries
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.streaming.job import StreamJob, upsert_into
 
@@ -33,10 +35,10 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 class DistinctReportStream(StreamJob):
     """Stores each distinct report once, however far apart its copies arrive."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
-        """The stored reports."""
-        return self._table("reports", _REPORT, list(_REPORT))
+        """The stored reports, which are only ever appended to."""
+        return self._table("reports", _REPORT, list(_REPORT), snapshot_every=None)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"reports": upsert_into(self.table, first_sightings(stream))}
@@ -62,7 +64,8 @@ class DeliveryStream(StreamJob):
 
     def _shelf(self, name: str) -> DataFrame:
         texts = dict.fromkeys(("file_path", "file_problem", "line", "status", "shelf"), "string")
-        stored = self.spark.read.schema(ddl({**_REPORT, **texts})).parquet(f"{self.folder}/lines")
+        layout = {**_REPORT, **texts, "file_id": "bigint"}
+        stored = self.spark.read.schema(ddl(layout)).parquet(f"{self.folder}/lines")
         return stored.where(F.col("shelf") == name).drop("shelf")
 
     def result(self) -> DataFrame:
@@ -72,6 +75,13 @@ class DeliveryStream(StreamJob):
         """The ok lines, which can stand in for usable feed rows."""
         return deliveries.accepted_lines(self._shelf("accepted"))
 
-    def quarantine(self) -> DataFrame:
-        """The unreadable files and unusable lines, with the reason."""
-        return deliveries.rejects(self._shelf("quarantine"))
+    def quarantine(self, watched: str | None = None) -> DataFrame:
+        """The unreadable files and unusable lines, with their file and the reason.
+
+        A stream never sees files of zero bytes. Given the `watched` folder, they are listed too.
+        """
+        parsed = self._shelf("quarantine")
+        if watched:
+            empty = empty_deliveries(self.spark, watched)
+            parsed = parsed.unionByName(deliveries.parse_files(empty))
+        return deliveries.rejects(parsed)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +14,7 @@ from pinwatch.schemas import FEEDS, Layout
 from pinwatch.session import listing_settings, unless_set
 from pinwatch.sources.feeds import stream_feed
 from pinwatch.sources.keyed_table import KeyedTable
+from pinwatch.workspace import cached
 
 # State grows with the data, so it belongs on disk. Settings made by the cluster take precedence.
 STATE_SETTINGS = {
@@ -74,8 +75,8 @@ class StreamJob(ABC):
             _await_all(self.start(stream, every))
             return self.result()
 
-    def _table(self, name: str, layout: Layout, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, key)
+    def _table(self, name: str, layout: Layout, key: Sequence[str], **options: Any) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, key, **options)
 
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append stateless rows with Spark's file sink, whose own log makes that exactly-once."""
@@ -88,17 +89,23 @@ class StreamJob(ABC):
 def upsert_into(
     table: KeyedTable,
     aggregates: DataFrame,
-    to_changes: Callable[[DataFrame], DataFrame] = lambda updated: updated,
+    to_changes: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """Commit to `table`, once per batch, the changes that follow from the updated aggregates."""
+    """Commit to `table`, once per batch, the updated aggregates or what `to_changes` makes of them.
+
+    `to_changes` may read its batch more than once.
+    """
 
     def commit(updated: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in table.labels():
+        if label == table.last_label():
             # A batch replayed after a stop is stored already, but must run to rebuild its state.
             updated.write.format("noop").mode("overwrite").save()
+        elif to_changes is None:
+            table.commit(label, updated)
         else:
-            table.commit(label, to_changes(updated))
+            with cached(updated):
+                table.commit(label, to_changes(updated))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(commit)
 

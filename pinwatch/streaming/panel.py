@@ -1,5 +1,7 @@
 """Monthly sums of streaming feed rows."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,7 +21,7 @@ GRACE_MONTHS = 1
 class PanelStream(StreamJob):
     """Keeps the panel current, and the rows that it cannot use in a quarantine."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored panel."""
         return self._table("panel", PANEL, PANEL_KEY)
@@ -63,7 +65,7 @@ class MonthCloseStream(StreamJob):
     of the batches cannot change it.
     """
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored totals."""
         counts = (*(feed.total for feed in FEEDS.values()), "late_rows", "late_txn")

@@ -1,5 +1,7 @@
 """Update feeds that go quiet at a pincode."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -44,7 +46,7 @@ def silences(spans: DataFrame) -> DataFrame:
 class SilenceStream(StreamJob):
     """Tracks silences of over four weeks, which late rows can shorten, split or remove."""
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored activity spans."""
         key = {"feed": "string", "pincode": "bigint", "block": "bigint"}

@@ -9,14 +9,15 @@ import pytest
 
 from pinwatch import AuditConfig
 from pinwatch.errors import DataQualityError
-from pinwatch.plans import audit, consolidate, intake
+from pinwatch.plans import audit, consolidate, intake, profile, takeover
 from pinwatch.plans.charts import OPERATIONAL_CHARTS
 from pinwatch.plans.detect import DETECTION_CHARTS
 from pinwatch.queries import detection_sql
 from pinwatch.queries.inputs import load_rows
 from pinwatch.schemas import FEEDS
-from pinwatch.sources.reports import PANEL
-from tests.builders import add_file, frame, raw, tuples, write_tables
+from pinwatch.sources.feeds import feed_paths
+from pinwatch.sources.reports import PANEL, PIN_SUMMARY
+from tests.builders import EXPORT_HEADER, add_file, frame, raw, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
 STAGES = ["consolidate", "detect", "profile", "chart"]
@@ -61,18 +62,62 @@ def test_one_bad_date_keeps_the_earlier_panel_in_place(spark, clean_dir, tmp_pat
     assert tuples(PANEL.read(spark, path)) == published
 
 
+def test_a_malformed_csv_line_is_reported_and_stops_a_strict_run(spark, empty_dir, tmp_path):
+    export, path = tmp_path / "export.csv", str(tmp_path / "panel")
+    export.write_text(f"{EXPORT_HEADER}\n1/3/2025,A,7,1,2,\n1/3/2025,A,7,1,200,300,\n")
+    feeds = {**feed_paths(empty_dir), "biometric": str(export)}
+    with pytest.raises(DataQualityError, match="'biometric': {'malformed': 1}"):
+        consolidate.build_panel(spark, feeds, path, strict=True)
+    assert not Path(path).exists()
+    figures = consolidate.build_panel(spark, feeds, path)
+    assert figures["reasons"]["biometric"] == {"malformed": 1}
+    assert [row["bio_total"] for row in figures["first_rows"]] == [3]
+
+
+def test_a_strict_run_reads_each_row_once(spark, clean_dir, tmp_path, monkeypatch):
+    reads, rows = spark.sparkContext.accumulator(0), load_rows(spark, clean_dir)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = rows.mapInArrow(counted, rows.schema)
+    monkeypatch.setattr(consolidate, "read_checked_rows", Mock(return_value=watched))
+    consolidate.build_panel(spark, clean_dir, str(tmp_path / "panel"), strict=True)
+    assert reads.value == 3
+
+
+def test_tables_saved_by_pandas_are_taken_over_unless_a_key_repeats(spark, clean_dir, tmp_path):
+    ours, theirs = (audit.AuditFolder(str(tmp_path / name)) for name in ("ours", "new"))
+    consolidate.build_panel(spark, clean_dir, ours.panel)
+    profile.summarize_pincodes(spark, ours.panel, ours.summary)
+    panel, summary = PANEL.read(spark, ours.panel), PIN_SUMMARY.read(spark, ours.summary)
+    paths = [str(tmp_path / "panel.csv"), str(tmp_path / "summary.csv")]
+    panel.toPandas().astype({"bio_total": float}).iloc[:, ::-1].to_csv(paths[0])
+    summary.toPandas().rename(columns=str.upper).to_csv(paths[1])
+    assert takeover.import_tables(spark, *paths, theirs.root).count() == 2
+    assert tuples(PANEL.read(spark, theirs.panel)) == tuples(panel)
+    assert tuples(PIN_SUMMARY.read(spark, theirs.summary)) == tuples(summary)
+
+    summary.union(summary).toPandas().to_csv(paths[1])
+    with pytest.raises(DataQualityError, match="2 rows repeat a key"):
+        takeover.import_tables(spark, *paths)
+
+
 def test_a_delivery_folder_needs_every_feed_and_reports_its_rejects(spark, tmp_path):
     folder, path = tmp_path / "deliveries", str(tmp_path / "panel")
     (folder / "feed=biometric").mkdir(parents=True)
     (folder / "feed=biometric" / "office 7.csv").write_text(DELIVERY)
     (folder / "feed=biometric" / "misfiled.csv").write_text("date,pincode,age_0_5\n1/3/2025,7,1")
+    (folder / "feed=biometric" / "no bytes.csv").touch()
     with pytest.raises(FileNotFoundError, match="demographic"):
         consolidate.build_panel_from_deliveries(spark, str(folder), path)
 
     for name in FEEDS:
         (folder / f"feed={name}").mkdir(exist_ok=True)
     figures = consolidate.build_panel_from_deliveries(spark, str(folder), path)
-    assert figures["files_set_aside"] == {"missing_column": 1}
+    assert figures["files_set_aside"] == {"missing_column": 1, "empty": 1}
     assert figures["lines_set_aside"] == {"bad_number": 1}
     assert tuples(PANEL.read(spark, path), "pincode", "month", "bio_total") == [(7, "2025-03", 3)]
 
@@ -146,3 +191,13 @@ def test_new_thresholds_or_input_outdate_finished_stages(spark, clean_dir, tmp_p
     assert stages_run(config=AuditConfig(sync_gap=0.9)) == 3
     add_file(clean_dir, "enrolment_feed", [raw("1/3/2025", 5, 1, 1, 1)])
     assert stages_run(config=AuditConfig(sync_gap=0.9)) == 4
+
+
+def test_an_edit_of_equal_size_inside_a_folder_changes_its_signature(spark, tmp_path):
+    export = tmp_path / "2025" / "march.csv"
+    export.parent.mkdir()
+    export.write_text("1/3/2025,7,100,0")
+    before = audit.filesystem.signature(spark, [str(tmp_path)])
+    assert audit.filesystem.signature(spark, [str(tmp_path)]) == before
+    export.write_text("1/3/2025,7,900,0")
+    assert audit.filesystem.signature(spark, [str(tmp_path)]) != before

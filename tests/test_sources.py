@@ -1,5 +1,6 @@
 """Reading and writing. All file contents are made up for these tests."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,13 +10,14 @@ from pyspark.errors import PySparkException
 from pinwatch import workspace
 from pinwatch.errors import DataQualityError
 from pinwatch.operators.deliveries import parse_files
+from pinwatch.operators.feed_rows import quarantined_rows, stack_feeds, standardized_rows
 from pinwatch.schemas import BIOMETRIC
 from pinwatch.sources import deliveries
 from pinwatch.sources.feeds import check_feeds, feed_paths, read_csv_feed
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.sources.reports import CsvTable
 from pinwatch.sources.tables import save_table
-from tests.builders import AWKWARD_FILES, frame, tuples
+from tests.builders import AWKWARD_FILES, EXPORT_HEADER, EXPORT_LINES, frame, tuples
 
 LAYOUT = {"pincode": "bigint", "months": "bigint", "median_bdr": "double", "high": "boolean"}
 REPORT = CsvTable("report", {**LAYOUT, "category": "string"}, ["pincode"], largest_first="months")
@@ -30,14 +32,41 @@ def csv_file(tmp_path, text):
 def test_a_csv_feed_binds_columns_by_name(spark, tmp_path):
     text = 'state,bio_age_17_,pincode,date,bio_age_5_17\n"A, ""B""",12.0,400001,1/3/2025, \n'
     feed = read_csv_feed(spark, csv_file(tmp_path, text), BIOMETRIC)
-    assert feed.dtypes == list(BIOMETRIC.layout.items())
-    assert tuples(feed.drop("received_at")) == [("1/3/2025", 400001, None, 12, None)]
+    assert feed.dtypes == [*BIOMETRIC.layout.items(), ("line_problem", "string")]
+    assert tuples(feed.drop("received_at")) == [("1/3/2025", 400001, None, 12, None, None)]
 
 
-def test_a_line_break_inside_quotes_does_not_end_a_csv_record(spark, tmp_path):
+def test_a_line_break_inside_quotes_ends_a_csv_record_unless_it_is_allowed(spark, tmp_path):
     text = 'date,pincode,remark,bio_age_5_17,bio_age_17_\n1/3/2025,1,"late\nsorry",2,3\n'
-    feed = read_csv_feed(spark, csv_file(tmp_path, text), BIOMETRIC)
-    assert tuples(feed.drop("received_at")) == [("1/3/2025", 1, 2, 3, "late\nsorry")]
+    feed = read_csv_feed(spark, csv_file(tmp_path, text), BIOMETRIC, multi_line=True)
+    assert tuples(feed.drop("received_at")) == [("1/3/2025", 1, 2, 3, "late\nsorry", None)]
+    by_line = read_csv_feed(spark, csv_file(tmp_path, text), BIOMETRIC)
+    assert tuples(by_line, "line_problem") == [("malformed",)] * 2
+
+
+def test_an_open_quote_cannot_swallow_records_unnoticed(spark, tmp_path):
+    path = csv_file(tmp_path, f'{EXPORT_HEADER}\n1/3/2025,A,1,2,3,"open\n1/3/2025,A,1,2,3,\n')
+    with pytest.raises(PySparkException, match="a quote is not closed"):
+        read_csv_feed(spark, path, BIOMETRIC, multi_line=True).collect()
+
+
+def test_every_line_of_an_export_is_used_or_reported(spark, tmp_path):
+    path = csv_file(tmp_path, "\n".join([EXPORT_HEADER, *EXPORT_LINES]))
+    rows = stack_feeds({"biometric": read_csv_feed(spark, path, BIOMETRIC)})
+    assert tuples(standardized_rows(rows), "child_count") == [(1,), (10,), (100,)]
+    reported = tuples(quarantined_rows(rows), "reason", "remark")
+    assert [reason for reason, _ in reported] == sorted(filter(None, EXPORT_LINES.values()))
+    assert all(EXPORT_LINES[line] == reason for reason, line in reported if line)
+    assert rows.count() == len(EXPORT_LINES)
+
+
+def test_a_large_export_with_stray_quotes_is_still_split_and_whole(spark, tmp_path):
+    lines = [EXPORT_HEADER, *list(EXPORT_LINES)[:2], *["01-03-2025,A,1,1,0,"] * 20_000]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    feed = read_csv_feed(session, csv_file(tmp_path, "\n".join(lines)), BIOMETRIC)
+    by_task = feed.selectExpr("spark_partition_id() as task", "bio_age_5_17")
+    assert by_task.selectExpr("count(distinct task)", "sum(bio_age_5_17)").first() == (4, 20_011)
 
 
 def test_a_csv_feed_takes_any_pincode_that_a_table_can_hold(spark, tmp_path):
@@ -45,13 +74,6 @@ def test_a_csv_feed_takes_any_pincode_that_a_table_can_hold(spark, tmp_path):
     assert tuples(read_csv_feed(spark, path, BIOMETRIC), "pincode") == [(-5,), (2**63 - 1,)]
 
 
-@pytest.mark.parametrize("count", ["few", "1.5", "1.0.0"])
-def test_an_unreadable_count_in_a_csv_feed_is_not_taken_for_zero(spark, tmp_path, count):
-    path = csv_file(tmp_path, f"date,pincode,bio_age_5_17,bio_age_17_\n1/3/2025,1,{count},2\n")
-    with pytest.raises(PySparkException, match=f"bio_age_5_17 is not a whole number: {count}"):
-        read_csv_feed(spark, path, BIOMETRIC).collect()
-
-
 def test_a_csv_feed_needs_all_its_columns(spark, tmp_path):
     with pytest.raises(DataQualityError, match="bio_age_17_"):
         read_csv_feed(spark, csv_file(tmp_path, "date,pincode,bio_age_5_17\n"), BIOMETRIC)
@@ -84,9 +106,30 @@ def test_a_report_saved_by_pandas_can_be_read(spark, tmp_path):
     assert tuples(REPORT.read(spark, path)) == [(7, 2012, None, True, "x")]
 
 
-def test_a_report_with_other_columns_is_not_read_by_position(spark, tmp_path):
-    path = csv_file(tmp_path, "months,pincode,median_bdr,high,category\n7,1,,true,x\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+def test_a_report_binds_reordered_columns_by_name_and_ignores_others(spark, tmp_path):
+    text = "note.1,category,months,high,pincode,median_bdr\nx,y,1.2E7,False,9007199254740993.0,.5\n"
+    rows = tuples(REPORT.read(spark, csv_file(tmp_path, text)))
+    assert rows == [(2**53 + 1, 12_000_000, 0.5, False, "y")]
+
+
+def test_a_report_that_lacks_a_column_is_refused(spark, tmp_path):
+    with pytest.raises(DataQualityError, match="months"):
+        REPORT.read(spark, csv_file(tmp_path, "pincode,median_bdr,high,category\n7,,true,x\n"))
+
+
+@pytest.mark.parametrize(
+    ("column", "text"),
+    [
+        *[("months", text) for text in ("12.9", "3.junk", "1.25E1", "1E-50", "1E19", ".", "E3")],
+        ("months", f"1.{'0' * 45}1"),
+        ("median_bdr", "high"),
+        ("high", "maybe"),
+    ],
+)
+def test_an_unreadable_value_in_a_report_is_not_cut_short(spark, tmp_path, column, text):
+    cells = {**dict.fromkeys(REPORT.layout, "1"), column: text}
+    path = csv_file(tmp_path, f"{','.join(cells)}\n{','.join(cells.values())}\n")
+    with pytest.raises(PySparkException, match=f"unreadable {column}: {text}"):
         REPORT.read(spark, path).collect()
 
 
@@ -106,17 +149,17 @@ def test_only_an_earlier_version_of_a_table_is_replaced(spark, tmp_path):
     assert tuples(saved) == [(0, 0)] and Path(notes).read_text() == "not an output"
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["mount", "hadoop"])
-def test_unpacked_deliveries_read_like_the_archive(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(deliveries, "mounted_path", Mock(return_value=None))
+def test_deliveries_unpacked_twice_read_like_the_archive(spark, tmp_path):
     rows = [(number, *file) for number, file in enumerate(AWKWARD_FILES)]
     archive = frame(spark, "file_id bigint, feed string, csv_text string", rows)
-    folder = str(tmp_path / "new deliveries")
+    folder = str(tmp_path / "new deliveries, 100% é+")
+    deliveries.unpack_deliveries(archive.where("file_id < 5"), folder)
+    first_files = set(Path(folder).rglob("part-*"))
     deliveries.unpack_deliveries(archive, folder)
-    shown = ("file_problem", "status", "line", "pincode", "activity_day", "adult_count")
+    shown = ("file_id", "file_problem", "status", "line", "pincode", "activity_day", "adult_count")
     unpacked = deliveries.read_deliveries(spark, folder)
     assert tuples(parse_files(unpacked), *shown) == tuples(parse_files(archive), *shown)
+    assert first_files < set(Path(folder).rglob("part-*"))
 
 
 @pytest.fixture
@@ -145,6 +188,18 @@ def test_commits_insert_replace_and_delete_across_snapshots(table):
     assert not any("step-0" in path for path in table.read().inputFiles())
 
 
+def test_a_writer_removes_only_its_own_superseded_snapshots(table):
+    for number in range(4):
+        commit(replace(table), f"earlier-{number}", m01=number)
+    for number in range(8):
+        commit(table, f"step-{number}", m02=number)
+    snapshots = {path.parent.name for path in Path(table.path).glob("*/label=snapshot")}
+    assert snapshots == {"commit=3", "commit=12", "commit=15"}
+    Path(table.path, "_latest").unlink()
+    assert tuples(table.read()) == [("2025-01", 3), ("2025-02", 7)]
+    assert table.history().count() == 12 and table.last_label() == "step-7"
+
+
 def test_an_unfinished_commit_does_not_count(table):
     commit(table, "first", m01=1)
     commit(table, "second", m01=2, m02=2)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pinwatch import streaming
-from pinwatch.sources.deliveries import stream_deliveries
+from pinwatch.sources.deliveries import stream_deliveries, unpack_deliveries
 from pinwatch.sources.feeds import feed_paths
 from pinwatch.sources.keyed_table import KeyedTable
-from tests.builders import add_file, raw, tuples, write_tables
+from tests.builders import add_file, frame, raw, tuples, write_tables
 
 
 @pytest.fixture
@@ -94,6 +94,34 @@ def test_targets_join_and_leave_the_list(session, out, deliver):
     assert deliver(job, demographic=balancing).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "kind", [streaming.AlertStream, streaming.OffenderStream, streaming.SlidingGapStream]
+)
+def test_a_batch_reads_no_partition_but_its_own(session, out, landing, deliver, kind):
+    job = kind(session, out)
+    deliver(job, biometric=[raw(day, 1, 600, 0) for day in ("1/3/2025", "1/4/2025")])
+    stored = {path: path.read_bytes() for path in Path(job.table.path).rglob("*.parquet")}
+    for path, content in stored.items():
+        # Damaged on purpose, so that reading the file would fail the batch.
+        path.write_bytes(bytes(len(content)))
+    add_file(landing, "biometric_feed", [raw(day, 2, 600, 0) for day in ("1/9/2025", "1/10/2025")])
+    [query] = job.start(streaming.stream_rows(session, feed_paths(landing)))
+    query.awaitTermination()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and set(tuples(job.result(), "pincode")) == {(1,), (2,)}
+
+
+def test_thirty_batches_store_each_report_once(session, out, landing):
+    for number in range(30):
+        add_file(landing, "biometric_feed", [raw("1/3/2025", n, 1, 1) for n in (0, number)])
+    job = streaming.DistinctReportStream(session, out)
+    folders = {"biometric": feed_paths(landing)["biometric"]}
+    reports = job.run(streaming.stream_rows(session, folders, files_per_batch=1))
+    assert len(job.table.labels()) >= 30
+    assert reports.count() == session.read.parquet(job.table.path).count() == 30
+
+
 def test_a_month_closes_at_midnight_after_its_month_of_grace(session, out, deliver):
     job = streaming.MonthCloseStream(session, out)
     deliver(job, biometric=[raw("31-03-2025", 1, 10, None, received=datetime(2025, 5, 1))])
@@ -163,6 +191,18 @@ def test_each_delivered_file_is_loaded_once_and_bad_ones_stop_nothing(session, o
     text = b"pincode,date,bio_age_5_17,bio_age_17_\r\n7,1/3/2025,1,2\r\n7,1/3/2025"
     assert deliver_files() == []
     assert deliver_files(a=text, junk=b"\xff\xfe\x00") == [("biometric", 7, "2025-03", 1, 3)]
-    assert deliver_files(b=text) == [("biometric", 7, "2025-03", 2, 6)]
-    reasons = tuples(job.quarantine(), "reason")
-    assert reasons == [("malformed",), ("malformed",), ("missing_column",)]
+    assert deliver_files(b=text, nothing=b"") == [("biometric", 7, "2025-03", 2, 6)]
+    reasons = tuples(job.quarantine(str(watched)), "reason")
+    assert reasons == [("empty",), ("malformed",), ("malformed",), ("missing_column",)]
+
+
+def test_an_archived_delivery_counts_once_and_its_rejects_name_it(session, out, tmp_path):
+    watched, job = str(tmp_path / "watched"), streaming.DeliveryStream(session, out)
+    # A made-up delivery whose second line is cut short on purpose.
+    text = "pincode,date,bio_age_5_17,bio_age_17_\n7,1/3/2025,1,2\n7,1/3/2025"
+    layout = "file_id bigint, feed string, csv_text string"
+    archive = frame(session, layout, [(41, "biometric", text)])
+    for _ in range(2):
+        unpack_deliveries(archive, watched)
+        assert tuples(job.run(stream_deliveries(session, watched)), "ok_lines") == [(1,)]
+    assert tuples(job.quarantine(), "file_id", "line") == [(41, "7,1/3/2025")]
