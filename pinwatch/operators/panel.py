@@ -43,9 +43,9 @@ def with_tallies(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *[f"if(feed = '{name}', 1L, 0L) as {name}" for name in FEEDS])
 
 
-def daily_sums(rows: DataFrame) -> DataFrame:
-    """Shrink the usable rows to one per feed, pincode and day, noting their `source_rows`."""
-    days = rows.where(is_usable()).groupBy("feed", "pincode", "activity_day")
+def daily_sums(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Shrink the usable rows to one per feed, pincode, day and `by`, noting their `source_rows`."""
+    days = rows.where(is_usable()).groupBy("feed", "pincode", "activity_day", *by)
     sums = [sum_or_zero(name).alias(name) for name in COUNTS]
     return days.agg(*sums, F.count("*").alias("source_rows"))
 
@@ -83,6 +83,11 @@ def master_panel(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return complete_panel(per_month(with_measures(rows.where(is_usable())), sums_of(MEASURES), by))
 
 
+def month_totals(rows: DataFrame) -> DataFrame:
+    """The panel's counts summed over all pincodes. Each task shuffles one row per month."""
+    return master_panel(rows.where(is_usable()).withColumn("pincode", F.lit(0))).drop("pincode")
+
+
 def consolidate(rows: DataFrame, reasons: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The panel, and the unusable rows counted by the columns `reasons`, from a single scan.
 

@@ -26,8 +26,8 @@ from pinwatch.workspace import checkpoint
 
 DAY_KEY = ["feed", "pincode", "activity_day"]
 
-# The most corrected days whose keys are broadcast. That many take about 250 MB of memory.
-BROADCAST_DAYS = 2_000_000
+# The most corrected days whose keys are broadcast. That many take about 50 MB of memory.
+BROADCAST_DAYS = 400_000
 
 
 def _correction_problem() -> Column:
@@ -44,8 +44,8 @@ def ignored_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.withColumn("reason", _correction_problem()).where("reason is not null")
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The newest applicable correction of each feed, pincode and day, checkpointed.
+def winning_corrections(corrections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The newest applicable correction of each feed, pincode, day and `by`, checkpointed.
 
     Among corrections issued at the same time, the one with the largest id wins.
     """
@@ -54,9 +54,9 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return checkpoint(
         corrections.where(_correction_problem().isNull())
         .withColumn("infant_count", infants)
-        .groupBy(*DAY_KEY)
+        .groupBy(*DAY_KEY, *by)
         .agg(newest.alias("winner"))
-        .select(*DAY_KEY, "winner.*")
+        .select(*DAY_KEY, *by, "winner.*")
     )
 
 
@@ -65,17 +65,20 @@ def affected_months(winners: DataFrame) -> DataFrame:
     return winners.select("pincode", format_month("activity_day").alias("month")).distinct()
 
 
-def revised_rows(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """The usable rows and their replacements, marked by whether they count `before` and `after`.
+def with_corrected_days(rows: DataFrame, days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give usable rows the columns of `days`, which has one row for each corrected day.
 
-    Few enough corrected days are broadcast, and the feeds are not shuffled at all. Otherwise the
-    rows are summed per day before they are joined, so that a hot pincode cannot skew the join.
+    Few enough days are broadcast, and the feeds are not shuffled at all. Otherwise the rows are
+    summed per day and `by` before they are joined, so that a hot pincode cannot skew the join.
     """
-    corrected = winners.selectExpr(*DAY_KEY, "true as corrected")
-    if corrected.count() <= BROADCAST_DAYS:
-        paired = rows.where(is_usable()).join(F.broadcast(corrected), DAY_KEY, "left")
-    else:
-        paired = daily_sums(rows).join(corrected, DAY_KEY, "left")
+    if days.count() <= BROADCAST_DAYS:
+        return rows.where(is_usable()).join(F.broadcast(days), DAY_KEY, "left")
+    return daily_sums(rows, by).join(days, DAY_KEY, "left")
+
+
+def revised_rows(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The usable rows and their replacements, marked by whether they count `before` and `after`."""
+    paired = with_corrected_days(rows, winners.selectExpr(*DAY_KEY, "true as corrected"))
     reported = paired.selectExpr(*DAY_KEY, *COUNTS, "true as before", "corrected is null as after")
     replacements = winners.where("change_kind = 'replace'").selectExpr(
         *DAY_KEY, *COUNTS, "false as before", "true as after"
@@ -139,19 +142,21 @@ def _alerts_by_reading(
 def rows_after_loads(stored: DataFrame, sums: DataFrame) -> DataFrame:
     """Each pincode-month as it stands after every `load` of `sums` that touches it.
 
-    The loads are added to `stored` in ascending order. `loads` counts them, and `last_load` names
-    the latest. A window holds one row per load.
+    The loads are added to `stored` in ascending order. `load_names` lists them, `loads` counts
+    them, and `last_load` names the latest. A window holds one row per load.
     """
-    added = sums.withColumns({"loads": F.lit(1), "last_load": F.col("load")})
     so_far = (
         Window.partitionBy(*PANEL_KEY)
         .orderBy(F.asc_nulls_first("load"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {name: F.sum(name).over(so_far) for name in (*PANEL_COUNTS, "loads")}
+    running = {name: F.sum(name).over(so_far) for name in PANEL_COUNTS}
+    names = F.sort_array(F.array_distinct(F.flatten(F.collect_list("load_names").over(so_far))))
     return (
-        stored.unionByName(added, allowMissingColumns=True)
-        .withColumns({**running, "last_load": F.max("last_load").over(so_far)})
+        stored.unionByName(sums.withColumn("load_names", F.array("load")), allowMissingColumns=True)
+        .withColumns({**running, "load_names": names})
+        .withColumn("loads", F.size("load_names").cast("bigint"))
+        .withColumn("last_load", F.array_max("load_names"))
         .where("load is not null")
     )
 

@@ -3,21 +3,31 @@
 Each change is one commit of a `KeyedTable`, so a job can be stopped at any point and run again.
 """
 
+import json
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinwatch.config import DEFAULTS, AuditConfig
+from pinwatch.errors import DataQualityError
+from pinwatch.functions.aggregates import sums_of
+from pinwatch.functions.columns import add_up, constant, holds, named
 from pinwatch.functions.dates import arrival_day, format_month, month_start
-from pinwatch.operators import revisions
-from pinwatch.operators.panel import master_panel
-from pinwatch.plans.common import Figures, report, together
-from pinwatch.schemas import PANEL, PANEL_KEY
+from pinwatch.operators import revisions, target_history
+from pinwatch.operators.feed_rows import is_usable
+from pinwatch.operators.panel import complete_panel, master_panel, per_month, with_measures
+from pinwatch.plans.common import Figures, few_rows, report, together
+from pinwatch.schemas import MEASURES, PANEL, PANEL_KEY, TARGET_REGISTER
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.sources.tables import save_table
 from pinwatch.workspace import checkpoint, scratch_folder
 
 _LOAD = "load-"
+_RUN = "run-"
+_FULL = "full"
+_CORRECTIONS = "corrections"
+_TALLIES = ("rows", "services")
 
 
 def panel_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -26,24 +36,49 @@ def panel_store(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def load_store(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored panel that also notes how many `loads` went into each row, and the `last_load`."""
-    layout = {**PANEL, "loads": "bigint", "last_load": "string"}
+    """A stored panel that also notes the loads behind each row: number, latest and names."""
+    layout = {**PANEL, "loads": "bigint", "last_load": "string", "load_names": "array<string>"}
     return KeyedTable(spark, path, layout, PANEL_KEY, partition_by=["month"])
 
 
+def target_register(spark: SparkSession, path: str) -> KeyedTable:
+    """The dated register of who was an audit target when."""
+    return KeyedTable(spark, path, TARGET_REGISTER, ("pincode", "valid_from"))
+
+
 def store_panel(store: KeyedTable, rows: DataFrame, received_before: date | None = None) -> None:
-    """Make the store equal to the panel of all rows, or of those received before a day."""
+    """Make the store equal to the uncorrected panel of all rows, or of those known before a day."""
     known = rows.where(arrival_day() < received_before) if received_before else rows
     panel = master_panel(known)
     changes = revisions.differences(store.read(), panel, PANEL_KEY) if store.labels() else panel
-    store.commit("full", changes)
+    store.commit(_FULL, changes)
+
+
+def is_corrected(store: KeyedTable) -> bool:
+    """Whether corrections have been merged in since the whole panel was last stored."""
+    relevant = [label for label in store.labels() if label in (_FULL, _CORRECTIONS)]
+    return relevant[-1:] == [_CORRECTIONS]
 
 
-def backfill_months(store: KeyedTable, rows: DataFrame, first_month: str, last_month: str) -> None:
-    """Rebuild an inclusive range of `yyyy-MM` months from the rows, and leave all others alone."""
+def backfill_months(
+    store: KeyedTable,
+    rows: DataFrame,
+    first_month: str,
+    last_month: str,
+    corrections: DataFrame | None = None,
+) -> None:
+    """Rebuild an inclusive range of `yyyy-MM` months from the rows, and leave all others alone.
+
+    The `corrections` are applied within the range. A corrected store refuses to do without them.
+    """
     first, last = (date.fromisoformat(f"{month}-01") for month in (first_month, last_month))
     if first > last:
         raise ValueError(f"the range from {first_month} to {last_month} is empty")
+    if corrections is not None:
+        winners = revisions.winning_corrections(corrections)
+        rows = revisions.revised_rows(rows, winners).where("after")
+    elif is_corrected(store):
+        raise DataQualityError("a backfill without the corrections would undo those in the store")
     rebuilt = master_panel(rows.where(month_start("activity_day").between(first, last)))
     stored = store.read().where(F.col("month").between(first_month, last_month))
     changes = revisions.differences(stored, rebuilt, PANEL_KEY)
@@ -67,7 +102,7 @@ def apply_corrections(store: KeyedTable, rows: DataFrame, corrections: DataFrame
     ignored = revisions.ignored_corrections(corrections).groupBy("reason")
     results = together(
         store.spark,
-        commit=lambda: store.commit("corrections", changes),
+        commit=lambda: store.commit(_CORRECTIONS, changes),
         ignored=lambda: dict(ignored.agg(F.count_distinct("correction_id")).collect()),
     )
     return report("apply_corrections", ignored=results["ignored"])
@@ -79,27 +114,80 @@ def apply_load(store: KeyedTable, name: str, rows: DataFrame) -> bool:
 
 
 def apply_monthly_loads(store: KeyedTable, rows: DataFrame) -> Figures:
-    """Take the rows received in each calendar month as a load, named `yyyy-MM`.
-
-    A load is applied once, so offer a month only when it is over.
-    """
+    """Take the rows received in each calendar month as a load, named `yyyy-MM`."""
     return apply_loads(store, rows, format_month(arrival_day()))
 
 
 def apply_loads(store: KeyedTable, rows: DataFrame, load: Column) -> Figures:
     """Upsert feed rows into a `load_store`, in one commit for each value of `load`, ascending.
 
-    Loads that the store has recorded are skipped. However many are new, the rows are scanned once,
-    and of the store only the months that those loads touch are read.
+    The store records each load's rows, services and latest arrival. If a load is offered again,
+    such as that of a month which is not over, only its later arrivals are added. Should the earlier
+    ones be offered and not match the record, `DataQualityError` is raised and nothing changes.
+
+    The rows are scanned once, and of the store only the months that new rows touch are read.
     """
-    known = [label.removeprefix(_LOAD) for label in store.labels() if label.startswith(_LOAD)]
-    new_rows = rows.withColumn("load", load).where(~F.col("load").isin(known))
-    sums = checkpoint(master_panel(new_rows, by=["load"]))
-    names, months = sums.agg(F.sort_array(F.collect_set("load")), F.collect_set("month")).first()
-    stored = store.read().where(F.col("month").isin(months))
-    upserts = save_table(
-        revisions.rows_after_loads(stored, sums), f"{scratch_folder(store.spark)}/loads", ["load"]
-    )
+    records = {
+        label.removeprefix(_LOAD): json.loads(note)
+        for label, note in store.notes().items()
+        if label.startswith(_LOAD)
+    }
+    sums = _load_sums(rows.withColumn("load", load), records)
+    offered = _load_records(sums)
+    for (name, is_known), record in offered.items():
+        if is_known and record != records[name]:
+            raise DataQualityError(f"load {name} was applied as {records[name]}, not as {record}")
+
+    new = complete_panel(sums.where("not is_known").select("load", *PANEL_KEY, *MEASURES))
+    after = revisions.rows_after_loads(store.read(new), new)
+    upserts = save_table(after, f"{scratch_folder(store.spark)}/loads", ["load"])
+    names = sorted(name for name, is_known in offered if not is_known)
     for name in names:
-        store.commit(_LOAD + name, upserts.where(F.col("load") == name))
-    return report("apply_loads", applied=names, skipped=known)
+        added, earlier = offered[name, False], records.get(name, {})
+        record = added | {tally: added[tally] + earlier.get(tally, 0) for tally in _TALLIES}
+        store.commit(_LOAD + name, upserts.where(F.col("load") == name), json.dumps(record))
+    return report("apply_loads", applied=names, skipped=sorted(set(records) - set(names)))
+
+
+def extend_register(
+    register: KeyedTable,
+    rows: DataFrame,
+    corrections: DataFrame,
+    through: str | None = None,
+    config: AuditConfig = DEFAULTS,
+) -> Figures:
+    """Add to a `target_register` the monthly runs that it lacks, up to the month `through`.
+
+    A run closes each month in which a row arrived or a correction was issued. It is made once, and
+    closed entries never change: whatever becomes known after a run takes effect in the next one.
+    """
+    done = max((label.removeprefix(_RUN) for label in register.labels()), default="")
+    runs = [run for run in target_history.run_names(rows, corrections) if run > done]
+    runs = [run for run in runs if through is None or run <= through]
+    if runs:
+        counts = target_history.ghost_months_by_run(rows, corrections, runs[0], runs[-1], config)
+        standing = register.read().where("valid_to is null")
+        entries = target_history.register_entries(counts, standing, runs[0], config)
+        register.commit(_RUN + runs[-1], entries)
+    return report("extend_register", runs=runs)
+
+
+def _load_sums(rows: DataFrame, records: dict[str, Figures]) -> DataFrame:
+    """Each load's measures by pincode and month, apart for the rows that the store knows."""
+    marks = {name: record["latest"] for name, record in records.items()}
+    mark = F.try_element_at(constant(marks, "map<string, string>"), "load").cast("timestamp_ntz")
+    marked = rows.where(is_usable() & F.col("load").isNotNull()).withColumn(
+        "is_known", holds(F.col("received_at") <= mark)
+    )
+    figures = [*sums_of(MEASURES), *named(rows=F.count("*"), latest=F.max("received_at"))]
+    return checkpoint(per_month(with_measures(marked), figures, by=["load", "is_known"]))
+
+
+def _load_records(sums: DataFrame) -> dict[tuple[str, bool], Figures]:
+    record = named(
+        rows=F.sum("rows"),
+        services=F.sum(add_up(map(F.col, MEASURES))),
+        latest=F.max("latest").cast("string"),
+    )
+    parts = few_rows(sums.groupBy("load", "is_known").agg(F.struct(*record).alias("record")))
+    return {(part["load"], part["is_known"]): part["record"] for part in parts}

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from pinwatch.errors import DataQualityError
 from pinwatch.operators import revisions
+from pinwatch.operators.panel import master_panel
 from pinwatch.plans import maintain
-from pinwatch.schemas import INPUT_TABLES
+from pinwatch.schemas import INPUT_TABLES, PANEL
 from pinwatch.sources.keyed_table import KeyedTable
 from tests.builders import arrow_table, feed_rows, raw, tuples
 
@@ -14,6 +16,14 @@ APRIL, JUNE = datetime(2025, 4, 30, 23, 59), datetime(2025, 6, 1)
 SHOWN = ("pincode", "month", "bio_total")
 
 
+def correction(number, pincode, day, kind, children=None, issued=JUNE, feed="biometric"):
+    return (number, feed, pincode, day, kind, 99, children, None, issued)
+
+
+def corrections_of(spark, issued):
+    return spark.createDataFrame(arrow_table(INPUT_TABLES["feed_corrections"], issued))
+
+
 @pytest.fixture(scope="module")
 def rows(spark):
     reported = [
@@ -27,8 +37,9 @@ def rows(spark):
 
 def test_loads_add_to_old_months_once_and_leave_the_others_alone(spark, rows, tmp_path):
     store = maintain.load_store(spark, str(tmp_path))
-    assert maintain.apply_load(store, "2025-04", rows.where("month(received_at) = 4"))
-    assert not maintain.apply_load(store, "2025-04", rows)
+    april = rows.where("month(received_at) = 4")
+    assert maintain.apply_load(store, "2025-04", april)
+    assert not maintain.apply_load(store, "2025-04", april)
     figures = maintain.apply_monthly_loads(store, rows)
     assert figures == {"applied": ["2025-06"], "skipped": ["2025-04"]}
     assert maintain.apply_monthly_loads(store, rows)["applied"] == []
@@ -41,6 +52,21 @@ def test_loads_add_to_old_months_once_and_leave_the_others_alone(spark, rows, tm
     assert tuples(rewritten, "month") == [("2025-03",), ("2025-05",)]
 
 
+def test_a_month_can_be_loaded_again_while_rows_still_arrive(spark, tmp_path):
+    store, arrived = maintain.load_store(spark, str(tmp_path)), []
+    for day, services in [(2, 10), (21, 500), (30, 7)]:
+        arrived.append(raw("01-04-2025", 1, services, 0, received=datetime(2025, 4, day)))
+        rows = feed_rows(spark, biometric=arrived)
+        assert maintain.apply_monthly_loads(store, rows)["applied"] == ["2025-04"]
+    assert tuples(store.read(), *PANEL) == tuples(master_panel(rows))
+    assert tuples(store.read(), "bio_total", "loads") == [(517, 1)]
+
+    backdated = raw("01-04-2025", 1, 3, 0, received=datetime(2025, 4, 3))
+    with pytest.raises(DataQualityError, match="load 2025-04 was applied as"):
+        maintain.apply_monthly_loads(store, feed_rows(spark, biometric=[*arrived, backdated]))
+    assert tuples(store.read(), "bio_total") == [(517,)]
+
+
 def test_a_stop_between_two_loads_loses_and_doubles_nothing(spark, rows, tmp_path, monkeypatch):
     store, commit = maintain.load_store(spark, str(tmp_path / "stopped")), KeyedTable.commit
 
@@ -78,10 +104,6 @@ def test_corrections_update_insert_and_delete_and_the_newest_wins(
     spark, rows, tmp_path, monkeypatch, broadcast_days
 ):
     monkeypatch.setattr(revisions, "BROADCAST_DAYS", broadcast_days)
-
-    def correction(number, pincode, day, kind, children=None, issued=JUNE, feed="biometric"):
-        return (number, feed, pincode, day, kind, 99, children, None, issued)
-
     issued = [
         correction(9, 1, date(2025, 3, 1), "withdraw", issued=APRIL),
         correction(1, 1, date(2025, 3, 1), "replace", 4),
@@ -92,7 +114,7 @@ def test_corrections_update_insert_and_delete_and_the_newest_wins(
         correction(6, 4, date(2025, 7, 1), "withdraw"),
         correction(7, 2, date(2025, 5, 1), "withdraw", feed="Biometric"),
     ]
-    corrections = spark.createDataFrame(arrow_table(INPUT_TABLES["feed_corrections"], issued))
+    corrections = corrections_of(spark, issued)
     store = maintain.panel_store(spark, str(tmp_path))
     maintain.store_panel(store, rows)
     for _ in range(2):
@@ -101,3 +123,50 @@ def test_corrections_update_insert_and_delete_and_the_newest_wins(
         expected = [(1, "2025-03", 105), (2, "2025-05", 1000), (3, "2025-07", 0)]
         assert tuples(store.read(), *SHOWN) == expected
         assert store.history().where("label = 'corrections'").count() == 3
+
+
+def test_a_backfill_keeps_the_corrections_or_refuses(spark, rows, tmp_path):
+    store = maintain.panel_store(spark, str(tmp_path))
+    corrections = corrections_of(spark, [correction(1, 2, date(2025, 5, 1), "replace", 9)])
+    maintain.store_panel(store, rows)
+    maintain.apply_corrections(store, rows, corrections)
+    with pytest.raises(DataQualityError, match="would undo"):
+        maintain.backfill_months(store, rows, "2025-05", "2025-05")
+    maintain.backfill_months(store, rows, "2025-05", "2025-05", corrections)
+    assert tuples(store.read().where("pincode = 2"), "bio_total") == [(9,)]
+
+
+@pytest.mark.parametrize("broadcast_days", [0, 1000])
+def test_the_register_grows_run_by_run_and_closed_entries_stay(
+    spark, tmp_path, monkeypatch, broadcast_days
+):
+    monkeypatch.setattr(revisions, "BROADCAST_DAYS", broadcast_days)
+
+    def ghost(month, received):
+        return raw(f"1/{month}/2025", 1, 600, 0, received=datetime(2025, received, 2))
+
+    reported = [ghost(3, 3), ghost(4, 4), ghost(6, 6), ghost(6, 9)]
+    corrections = corrections_of(
+        spark,
+        [
+            correction(1, 1, date(2025, 3, 1), "withdraw", issued=datetime(2025, 8, 1)),
+            correction(2, 1, date(2025, 6, 1), "replace", 500, issued=datetime(2025, 8, 9)),
+            correction(3, 1, date(2025, 3, 1), "replace", 501, issued=datetime(2025, 11, 1)),
+        ],
+    )
+    register = maintain.target_register(spark, str(tmp_path))
+
+    def extend(arrived, through=None):
+        rows = feed_rows(spark, biometric=arrived)
+        return maintain.extend_register(register, rows, corrections, through)["runs"]
+
+    assert extend(reported, through="2025-05") == ["2025-03", "2025-04"]
+    assert tuples(register.read()) == [(1, "2025-04", None, 2, "current")]
+    assert extend(reported) == ["2025-06", "2025-08", "2025-09", "2025-11"]
+    assert extend(reported) == []
+    closed = [(1, "2025-04", "2025-06", 2, "recounted"), (1, "2025-06", "2025-08", 3, "cleared")]
+    assert tuples(register.read()) == [*closed, (1, "2025-11", None, 2, "current")]
+
+    unusable = raw(None, None, 1, 1, received=datetime(2025, 12, 1))
+    assert extend([ghost(3, 3), unusable]) == ["2025-12"]
+    assert tuples(register.read()) == [*closed, (1, "2025-11", "2025-12", 2, "cleared")]
