@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pinwatch import streaming
 from pinwatch.config import AuditConfig
 from pinwatch.errors import DataQualityError, TooFewPointsError
-from pinwatch.plans import audit, charts, consolidate, detect, maintain, profile
+from pinwatch.plans import audit, charts, consolidate, detect, maintain, profile, takeover
 from pinwatch.plans.common import Figures, log, only_row
-from pinwatch.queries import catalogue
+from pinwatch.plans.profile_report import publish_profile_report
+from pinwatch.queries import Inputs, catalogue
 from pinwatch.schemas import FEEDS
 from pinwatch.session import build_session
 from pinwatch.sources.deliveries import stream_deliveries
-from pinwatch.sources.feeds import feed_paths
+from pinwatch.sources.feeds import CsvExport, feed_paths, feed_sources
 from pinwatch.sources.tables import read_table
 
 Arguments = argparse.Namespace
@@ -65,6 +66,16 @@ def _profile(spark: SparkSession, args: Arguments) -> Figures:
     return profile.summarize_pincodes(spark, args.panel, args.summary, args.config)
 
 
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Publish cut-offs, distributions, class counts and top-ten lists from a saved panel."""
+    publish_profile_report(spark, args.panel, args.out, args.config, _feeds(args))
+
+
+def _import(spark: SparkSession, args: Arguments) -> Figures:
+    """Check a panel and a summary saved by another tool, and publish them as this one's own."""
+    return {"panel_rows": takeover.import_tables(spark, args.panel, args.summary, args.out).count()}
+
+
 def _charts(spark: SparkSession, args: Arguments) -> Figures:
     """Publish the tables behind the five operational charts."""
     folder = audit.AuditFolder(args.out).charts
@@ -72,7 +83,7 @@ def _charts(spark: SparkSession, args: Arguments) -> Figures:
 
 
 def _load(spark: SparkSession, args: Arguments) -> Figures:
-    """Merge the arrivals of each month not yet applied into a stored panel."""
+    """Merge the rows that have arrived since the last load into a stored panel."""
     return maintain.apply_monthly_loads(maintain.load_store(spark, args.store), _rows(spark, args))
 
 
@@ -82,16 +93,23 @@ def _store(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild a range of months in a stored panel."""
+    """Rebuild a range of months in a stored panel; a corrected one stays corrected."""
     store = maintain.panel_store(spark, args.store)
-    maintain.backfill_months(store, _rows(spark, args), args.first, args.last)
+    corrections = _corrections(spark, args) if maintain.is_corrected(store) else None
+    maintain.backfill_months(store, _rows(spark, args), args.first, args.last, corrections)
 
 
 def _correct(spark: SparkSession, args: Arguments) -> Figures:
     """Merge the feed corrections into a stored panel."""
     store = maintain.panel_store(spark, args.store)
-    corrections = read_table(spark, args.data, "feed_corrections")
-    return maintain.apply_corrections(store, _rows(spark, args), corrections)
+    return maintain.apply_corrections(store, _rows(spark, args), _corrections(spark, args))
+
+
+def _register(spark: SparkSession, args: Arguments) -> Figures:
+    """Extend the dated register of audit targets by the monthly runs that it lacks."""
+    register = maintain.target_register(spark, args.register)
+    rows, corrections = _rows(spark, args), _corrections(spark, args)
+    return maintain.extend_register(register, rows, corrections, args.through, args.config)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -99,21 +117,31 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     if args.job == "deliveries":
         arriving = stream_deliveries(spark, args.data, args.files_per_batch)
     else:
-        arriving = streaming.stream_rows(spark, _feeds(args), args.files_per_batch)
+        arriving = streaming.stream_rows(spark, feed_paths(_feeds(args)), args.files_per_batch)
     STREAM_JOBS[args.job](spark, args.out, args.config).run(arriving, args.every)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Show the first rows of a ready-made query, or save all of them."""
-    result = catalogue()[args.name](spark, args.data)
+    result = catalogue()[args.name](spark, Inputs(args.data, _feeds(args), args.panel, args.config))
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(truncate=False)
 
 
-def _feeds(args: Arguments) -> dict[str, str]:
-    return {name: getattr(args, name) or path for name, path in feed_paths(args.data).items()}
+def _feeds(args: Arguments) -> dict[str, str | CsvExport] | None:
+    """The feeds of the data folder, but for those that are named; None if there are none."""
+    paths = (feed_paths(args.data) if args.data else {}) | _named_feeds(args)
+    return feed_sources(paths, args.multi_line) if paths else None
+
+
+def _named_feeds(args: Arguments) -> dict[str, str]:
+    return {name: path for name in FEEDS if (path := getattr(args, name, None))}
+
+
+def _corrections(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_table(spark, args.data, "feed_corrections")
 
 
 def _rows(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -128,27 +156,33 @@ def _threshold(text: str) -> tuple[str, Any]:
     return name, types[name](value)
 
 
-_FEED_OPTIONS = [f"--{name}" for name in FEEDS]
+_FEED_PATHS = [f"--{name}" for name in FEEDS]
+_FEED_OPTIONS = [*_FEED_PATHS, "--multi-line"]
 
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "data": {"help": "folder of the input tables"},
+    "[data]": {"nargs": "?", "help": "folder of the input tables, if the query needs any"},
     "folder": {"help": "delivery folder, with a sub-folder feed=<name> for each feed"},
     "out": {"help": "output folder"},
     "panel": {"help": "location of the CSV panel"},
     "summary": {"help": "location of the CSV summary"},
     "store": {"help": "location of the stored panel"},
+    "register": {"help": "location of the register"},
     "first": {"help": "first month to rebuild, as yyyy-MM"},
     "last": {"help": "last month to rebuild, as yyyy-MM"},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": sorted(catalogue()), "metavar": "name", "help": "one of %(choices)s"},
-    **dict.fromkeys(_FEED_OPTIONS, {"metavar": "PATH", "help": "read this feed from elsewhere"}),
+    **dict.fromkeys(_FEED_PATHS, {"metavar": "PATH", "help": "read this feed from elsewhere"}),
     "--set": {
         "type": _threshold,
         "action": "append",
         "metavar": "NAME=VALUE",
         "help": "change a threshold, such as critical_volume=1000",
     },
-    "--strict": {"action": "store_true", "help": "stop if any date is missing or unreadable"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted CSV fields"},
+    "--panel": {"metavar": "PATH", "help": "start from this saved panel instead of the feeds"},
+    "--through": {"metavar": "MONTH", "help": "last month to close, as yyyy-MM"},
+    "--strict": {"action": "store_true", "help": "stop at any bad date or unreadable CSV line"},
     "--restart": {"action": "store_true", "help": "run finished stages again"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files of one source in a batch"},
@@ -161,16 +195,19 @@ _COMMANDS: dict[str, tuple[Command, list[str]]] = {
     "deliveries": (_deliveries, ["folder", "panel"]),
     "detect": (_detect, ["panel", "out", "--set"]),
     "profile": (_profile, ["panel", "summary", "--set"]),
+    "report": (_report, ["panel", "out", *_FEED_OPTIONS, "--set"]),
+    "import": (_import, ["panel", "summary", "out"]),
     "charts": (_charts, ["panel", "summary", "out", "--set"]),
     "load": (_load, ["data", "store", *_FEED_OPTIONS]),
     "store": (_store, ["data", "store", *_FEED_OPTIONS]),
     "backfill": (_backfill, ["data", "store", "first", "last", *_FEED_OPTIONS]),
     "correct": (_correct, ["data", "store", *_FEED_OPTIONS]),
+    "register": (_register, ["data", "register", *_FEED_OPTIONS, "--set", "--through"]),
     "stream": (
         _stream,
-        ["job", "data", "out", *_FEED_OPTIONS, "--set", "--every", "--files-per-batch"],
+        ["job", "data", "out", *_FEED_PATHS, "--set", "--every", "--files-per-batch"],
     ),
-    "query": (_query, ["name", "data", "--save"]),
+    "query": (_query, ["name", "[data]", "--panel", *_FEED_OPTIONS, "--set", "--save"]),
 }
 
 
@@ -180,10 +217,12 @@ def _parse(argv: Sequence[str] | None) -> Arguments:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, arguments) in _COMMANDS.items():
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command, set=None)
+        sub.set_defaults(command=command, set=None, data=None, multi_line=False)
         for argument in arguments:
-            sub.add_argument(argument, **_ARGUMENTS[argument])
+            sub.add_argument(argument.strip("[]"), **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    if not args.data and 0 < len(_named_feeds(args)) < len(FEEDS):
+        parser.error("without a data folder, name all three feeds or none")
     try:
         args.config = AuditConfig(**dict(args.set or []))
     except ValueError as error:

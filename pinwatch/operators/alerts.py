@@ -13,6 +13,8 @@ from pinwatch.functions.tiers import is_critical, is_imbalanced, is_watchlist, t
 from pinwatch.operators.ranking import top_n, with_rank
 from pinwatch.schemas import ALERT_MONTHS, FEEDS, PANEL_KEY
 
+_RANKED = ("month", "pincode", "bio_total", "demo_total", "sgi_score", "total_txn")
+
 
 def critical_months(scored: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The imbalanced months that are busy enough for a physical audit."""
@@ -31,8 +33,13 @@ def healthy_months(scored: DataFrame, config: AuditConfig = DEFAULTS) -> DataFra
 
 def largest_alerts(alerts: DataFrame, n: int = 10) -> DataFrame:
     """The critical or watchlist months with the largest volume."""
-    shown = alerts.select("month", "pincode", "bio_total", "demo_total", "sgi_score", "total_txn")
-    return top_n(shown, "total_txn", n, ties=PANEL_KEY)
+    return top_n(alerts.select(*_RANKED), "total_txn", n, ties=PANEL_KEY)
+
+
+def rank_alerts(alerts: DataFrame) -> DataFrame:
+    """Number all critical or watchlist months, largest volume first."""
+    ranked = with_rank(alerts.select(*_RANKED), [F.desc("total_txn"), *PANEL_KEY])
+    return ranked.select("rank_no", *_RANKED)
 
 
 def alert_points(scored: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:

@@ -79,6 +79,12 @@ def describe(
     return with_quantiles(frame.select(*columns), wanted).agg(as_rows(map(record, columns)))
 
 
+def describe_ratios(scored: DataFrame) -> DataFrame:
+    """`describe` the monthly child compliance, `cbcr`, and enrolment share, `enrol_sat`."""
+    months = scored.withColumnRenamed("enrol_saturation", "enrol_sat")
+    return describe(months, ["cbcr", "enrol_sat"])
+
+
 def volume_curve(scored: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """Every month's volume at its 0-based place in ascending order, with the two alert levels.
 

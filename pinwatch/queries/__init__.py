@@ -1,6 +1,7 @@
-"""Ready-made questions about a data folder. Each is a function of `(spark, data_dir)`.
+"""Ready-made questions about the feeds. Each is a function of `(spark, source)`.
 
-A data folder holds `<table>.parquet` for the tables in `pinwatch.schemas.INPUT_TABLES`. Queries
+The source is a data folder, which holds `<table>.parquet` for the tables in
+`pinwatch.schemas.INPUT_TABLES`, or `Inputs` with a saved panel, other feeds or thresholds. Queries
 that publish something also take `out_dir`; without it, they publish into a scratch folder under
 `spark.checkpoint.dir` that lasts as long as the application.
 
@@ -23,8 +24,11 @@ from pinwatch.queries import (
     regions,
     segmentation,
 )
+from pinwatch.queries.inputs import Inputs, Source
 
-Query = Callable[[SparkSession, str], DataFrame]
+__all__ = ["Inputs", "Query", "Source", "catalogue"]
+
+Query = Callable[[SparkSession, Source], DataFrame]
 
 _AREAS = (consolidation, checks, maintenance, detection, behaviour, charts, segmentation, regions)
 

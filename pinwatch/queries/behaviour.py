@@ -4,110 +4,128 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinwatch.functions.metrics import distress_ratio
 from pinwatch.operators import distributions, profiles, zones
+from pinwatch.operators.leaders import LEADERS, Leaders
 from pinwatch.operators.quantiles import approx_quantiles
-from pinwatch.operators.ranking import top_n
 from pinwatch.plans.profile import summarize_pincodes
-from pinwatch.queries.inputs import folder_with_panel, load_panel, load_profiles, load_scored
+from pinwatch.plans.profile_report import publish_profile_report
+from pinwatch.queries.inputs import (
+    Source,
+    load_panel,
+    load_profiles,
+    load_scored,
+    output_folder,
+    saved_panel,
+    thresholds,
+)
 from pinwatch.sources.reports import PIN_SUMMARY
 
 
-def build_pin_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the panel, profile every pincode from it, and return the summary as saved."""
-    out = folder_with_panel(spark, data_dir, out_dir)
-    summarize_pincodes(spark, out.panel, out.summary)
+def build_pin_summary(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Profile every pincode from the published panel, and return the summary as saved."""
+    out = output_folder(spark, out_dir)
+    summarize_pincodes(spark, saved_panel(spark, source, out), out.summary, thresholds(source))
     return PIN_SUMMARY.read(spark, out.summary)
 
 
-def churn_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_profile_report(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Publish cut-offs, distributions, class counts and top-ten lists from the published panel."""
+    out = output_folder(spark, out_dir)
+    panel = saved_panel(spark, source, out)
+    return publish_profile_report(spark, panel, f"{out.root}/profile_report", thresholds(source))
+
+
+def churn_months(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's identity churn, flagged if it is in the top tenth or quarter of all months."""
-    return profiles.month_report(load_panel(spark, data_dir), profiles.churn())
+    return profiles.month_report(load_panel(spark, source), profiles.churn(thresholds(source)))
 
 
-def capped_distress(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_distress(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's distress ratio, with outliers capped and undefined months marked."""
-    return profiles.month_report(load_panel(spark, data_dir), profiles.distress())
+    return profiles.month_report(load_panel(spark, source), profiles.distress(thresholds(source)))
 
 
-def churn_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How persistently each pincode is among the months of highest identity churn."""
-    return profiles.pin_report(load_panel(spark, data_dir), profiles.churn())
+    return profiles.pin_report(load_panel(spark, source), profiles.churn(thresholds(source)))
 
 
-def distress_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def distress_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each pincode's biometric distress, flagging the top quarter by intensity and by frequency."""
-    return profiles.pin_report(load_panel(spark, data_dir), profiles.distress())
+    return profiles.pin_report(load_panel(spark, source), profiles.distress(thresholds(source)))
 
 
-def compliance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each pincode's child biometric compliance, flagging the lowest quarter."""
-    return profiles.pin_report(load_panel(spark, data_dir), profiles.compliance())
+    return profiles.pin_report(load_panel(spark, source), profiles.compliance(thresholds(source)))
 
 
-def saturation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def saturation_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each pincode's share of new enrolments, flagging the quarter where it has run dry."""
-    return profiles.pin_report(load_panel(spark, data_dir), profiles.saturation())
+    return profiles.pin_report(load_panel(spark, source), profiles.saturation(thresholds(source)))
 
 
-def profile_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """The month-level churn cut-offs and the distress cap that the profiles rest on."""
-    return profiles.profile_baselines(load_panel(spark, data_dir))
+    return profiles.profile_baselines(load_panel(spark, source), thresholds(source))
 
 
-def metric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_describe(spark: SparkSession, source: Source) -> DataFrame:
     """The distributions of monthly child compliance and enrolment share."""
-    months = load_scored(spark, data_dir).withColumnRenamed("enrol_saturation", "enrol_sat")
-    return distributions.describe(months, ["cbcr", "enrol_sat"])
+    return distributions.describe_ratios(load_scored(spark, source))
 
 
-def danger_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def danger_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The pincodes in biometric danger under the relative rule, the absolute rule or both."""
-    return zones.danger_zones(distress_profile(spark, data_dir))
+    return zones.danger_zones(distress_profile(spark, source), thresholds(source))
 
 
-def churn_distress_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_distress_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Every pincode's cell in the matrix that tells migration from biometric trouble."""
-    both = load_profiles(spark, data_dir, profiles.churn(), profiles.distress())
+    config = thresholds(source)
+    both = load_profiles(spark, source, profiles.churn(config), profiles.distress(config))
     return zones.churn_distress_zones(both)
 
 
-def profile_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_census(spark: SparkSession, source: Source) -> DataFrame:
     """The number of pincodes in each behavioural class, with the cut-offs used."""
-    return zones.profile_census(load_profiles(spark, data_dir, profiles.all_facets()))
+    config = thresholds(source)
+    return zones.profile_census(load_profiles(spark, source, profiles.all_facets(config)), config)
 
 
-def top_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_churn(spark: SparkSession, source: Source) -> DataFrame:
     """The ten pincodes that most persistently reach the top tenth of identity churn."""
-    shown = ("pincode", "months_total", "top10_count", "top10_frac")
-    return top_n(churn_profile(spark, data_dir).select(*shown), "top10_frac")
+    return _top_ten(spark, source, LEADERS["top_churn"])
 
 
-def top_distress(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_distress(spark: SparkSession, source: Source) -> DataFrame:
     """The ten pincodes with the highest median biometric distress."""
-    shown = ("pincode", "biometric_only_frac", "median_bdr", "high_bdr", "high_bio_only")
-    return top_n(distress_profile(spark, data_dir).select(*shown), "median_bdr")
+    return _top_ten(spark, source, LEADERS["top_distress"])
 
 
-def lowest_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_compliance(spark: SparkSession, source: Source) -> DataFrame:
     """The ten pincodes with the lowest child biometric compliance."""
-    return top_n(compliance_profile(spark, data_dir), "mean_cbcr", lowest=True)
+    return _top_ten(spark, source, LEADERS["lowest_compliance"])
 
 
-def top_enrolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_enrolling(spark: SparkSession, source: Source) -> DataFrame:
     """The ten pincodes where new enrolment is the largest share of activity."""
-    return top_n(saturation_profile(spark, data_dir).drop("mean_enrol_sat"), "median_enrol_sat")
+    return _top_ten(spark, source, LEADERS["top_enrolling"])
 
 
-def approx_metric_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
     """One-pass estimates of the month-level percentiles of volume, churn and distress."""
-    months = load_scored(spark, data_dir).withColumn("bdr", distress_ratio())
+    months = load_scored(spark, source).withColumn("bdr", distress_ratio())
     percents = {"total_txn": distributions.VOLUME_PERCENTS, "identity_churn": [75, 90], "bdr": [95]}
     return distributions.estimate_percentiles(months, percents)
 
 
-def approx_profile_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_profile_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Churn counts and compliance and saturation flags against estimated cut-offs, with those."""
-    facets = profiles.combine(profiles.churn(), profiles.compliance(), profiles.saturation())
-    judged = profiles.profile_pincodes(load_panel(spark, data_dir), facets, method=approx_quantiles)
+    aspects = (profiles.churn, profiles.compliance, profiles.saturation)
+    facets = profiles.combine(*(facet(thresholds(source)) for facet in aspects))
+    judged = profiles.profile_pincodes(load_panel(spark, source), facets, method=approx_quantiles)
     return judged.selectExpr(
         "pincode",
         "months_total",
@@ -120,3 +138,7 @@ def approx_profile_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "low_cbcr",
         "is_saturated",
     )
+
+
+def _top_ten(spark: SparkSession, source: Source, leaders: Leaders) -> DataFrame:
+    return leaders.of(load_profiles(spark, source, leaders.facet(thresholds(source))))

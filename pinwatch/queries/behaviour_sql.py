@@ -91,3 +91,23 @@ LOWEST_COMPLIANCE = _top_ten("mean_cbcr", "months_total, mean_cbcr, median_cbcr,
 TOP_ENROLLING = _top_ten(
     "median_enrol_sat DESC", "months_total, median_enrol_sat, mean_new_enrol, is_saturated"
 )
+
+
+def _items_of(section: str, statement: str) -> str:
+    return f"""
+SELECT section, item, NULL::BIGINT AS pincode, figure
+FROM (SELECT {section} AS section, COLUMNS(lambda name: name <> 'metric')::DOUBLE FROM ({statement}))
+UNPIVOT INCLUDE NULLS (figure FOR item IN (COLUMNS(* EXCLUDE (section))))"""
+
+
+PROFILE_REPORT = " UNION ALL ".join(
+    [
+        _items_of("'baselines'", PROFILE_BASELINES),
+        _items_of("'census'", PROFILE_CENSUS),
+        _items_of("metric", METRIC_DESCRIBE),
+        f"SELECT 'top_churn', rank_no::TEXT, pincode, top10_frac FROM ({TOP_CHURN})",
+        f"SELECT 'top_distress', rank_no::TEXT, pincode, median_bdr FROM ({TOP_DISTRESS})",
+        f"SELECT 'lowest_compliance', rank_no::TEXT, pincode, mean_cbcr FROM ({LOWEST_COMPLIANCE})",
+        f"SELECT 'top_enrolling', rank_no::TEXT, pincode, median_enrol_sat FROM ({TOP_ENROLLING})",
+    ]
+)

@@ -2,62 +2,74 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinwatch.config import DEFAULTS
 from pinwatch.operators import distributions, profiles, trends, zones
 from pinwatch.plans.charts import build_charts, read_chart_points
 from pinwatch.plans.profile import summarize_pincodes
-from pinwatch.queries.inputs import folder_with_panel, load_panel, load_profiles, load_scored
+from pinwatch.queries.inputs import (
+    Source,
+    load_panel,
+    load_profiles,
+    load_volumes,
+    output_folder,
+    saved_panel,
+    thresholds,
+)
 from pinwatch.workspace import checkpoint
 
 _PLOTTED = ("mean_cbcr", "median_enrol_sat")
 
 
-def build_chart_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_chart_tables(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Publish the panel, the summary and the five operational charts, and return their points."""
-    out = folder_with_panel(spark, data_dir, out_dir)
-    summarize_pincodes(spark, out.panel, out.summary)
-    build_charts(spark, out.panel, out.summary, out.charts)
+    out, config = output_folder(spark, out_dir), thresholds(source)
+    panel = saved_panel(spark, source, out)
+    summarize_pincodes(spark, panel, out.summary, config)
+    build_charts(spark, panel, out.summary, out.charts, config)
     return read_chart_points(spark, out.charts)
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Child biometric updates and total volume by month, marking the peak and the school season."""
-    return trends.monthly_trend(load_scored(spark, data_dir)).drop("place")
+    return trends.monthly_trend(load_volumes(spark, source), thresholds(source)).drop("place")
 
 
-def trend_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_extremes(spark: SparkSession, source: Source) -> DataFrame:
     """The peak and the low month of child biometric updates, formatted for a report."""
-    return trends.trend_extremes(monthly_trend(spark, data_dir))
+    return trends.trend_extremes(monthly_trend(spark, source))
 
 
-def school_season_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_season_load(spark: SparkSession, source: Source) -> DataFrame:
     """How much more child biometric work each pincode has in the school season."""
-    return trends.school_season_load(load_panel(spark, data_dir))
+    return trends.school_season_load(load_panel(spark, source), thresholds(source))
 
 
-def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Pincodes by the share of their months spent in the top tenth of identity churn."""
-    return distributions.churn_distribution(load_profiles(spark, data_dir, profiles.churn()))
+    churn = load_profiles(spark, source, profiles.churn(thresholds(source)))
+    return distributions.churn_distribution(churn)
 
 
-def distress_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def distress_points(spark: SparkSession, source: Source) -> DataFrame:
     """The points and boundary lines of the biometric distress plot."""
-    return zones.distress_points(load_profiles(spark, data_dir, profiles.distress()))
+    config = thresholds(source)
+    return zones.distress_points(load_profiles(spark, source, profiles.distress(config)), config)
 
 
-def metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Histograms of the pincodes' child compliance and enrolment share."""
-    values = _plotted_values(spark, data_dir)
-    return distributions.histograms(values, _PLOTTED, DEFAULTS.histogram_bins)
+    values = _plotted_values(spark, source)
+    return distributions.histograms(values, _PLOTTED, thresholds(source).histogram_bins)
 
 
-def metric_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_densities(spark: SparkSession, source: Source) -> DataFrame:
     """The smooth curves that are laid over the compliance and enrolment histograms."""
-    points, bins = DEFAULTS.density_points, DEFAULTS.histogram_bins
-    return distributions.densities(_plotted_values(spark, data_dir), _PLOTTED, points, bins)
+    points, bins = thresholds(source).density_points, thresholds(source).histogram_bins
+    return distributions.densities(_plotted_values(spark, source), _PLOTTED, points, bins)
 
 
-def _plotted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _plotted_values(spark: SparkSession, source: Source) -> DataFrame:
     facets = profiles.combine(profiles.compliance(), profiles.saturation())
-    pincodes = profiles.measure_pincodes(load_panel(spark, data_dir), facets)
+    pincodes = profiles.measure_pincodes(load_panel(spark, source), facets)
     return checkpoint(pincodes.select(*_PLOTTED))

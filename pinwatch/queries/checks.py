@@ -6,67 +6,70 @@ from pinwatch.operators import deliveries, quality, revisions, timelines
 from pinwatch.plans.consolidate import gate_panel, reconcile_panel
 from pinwatch.plans.intake import store_quarantine
 from pinwatch.queries.inputs import (
-    folder_with_panel,
-    load_panel,
+    Source,
+    feed_locations,
+    load_feeds,
     load_rows,
     load_scored,
+    load_table,
     output_folder,
+    saved_panel,
+    thresholds,
 )
-from pinwatch.sources.feeds import read_feeds
-from pinwatch.sources.tables import read_table
 
 
 def quarantine_feed_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Store every raw row that the panel cannot use, and return it with the reason."""
     path = f"{output_folder(spark, out_dir).root}/quarantine"
-    stored = store_quarantine(load_rows(spark, data_dir), path)
+    stored = store_quarantine(load_rows(spark, source), path)
     return stored.select("feed", "date_text", "pincode", "total_count", "remark", "reason")
 
 
-def strict_date_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def strict_date_gate(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish the panel only if no feed has a bad date, and say which feeds passed."""
-    return gate_panel(spark, data_dir, output_folder(spark, out_dir).panel)
+    return gate_panel(spark, feed_locations(source), output_folder(spark, out_dir).panel)
 
 
-def csv_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_file_checks(spark: SparkSession, source: Source) -> DataFrame:
     """A verdict on each archived delivery: its layout, its bad lines, and whether it is a copy."""
-    return deliveries.file_checks(read_table(spark, data_dir, "feed_files"))
+    return deliveries.file_checks(load_table(spark, source, "feed_files"))
 
 
-def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_key_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated keys in each feed at three grains, and in the panel."""
-    return quality.duplicate_key_counts(load_rows(spark, data_dir), load_panel(spark, data_dir))
+    return quality.duplicate_key_counts(load_rows(spark, source))
 
 
-def null_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_cell_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Null cells in every column of the raw feeds and of the panel."""
-    return quality.null_cell_counts(read_feeds(spark, data_dir), load_panel(spark, data_dir))
+    return quality.null_cell_counts(load_feeds(spark, source))
 
 
-def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Size, pincode coverage and period of each feed and of the panel."""
-    return quality.dataset_overview(read_feeds(spark, data_dir))
+    return quality.dataset_overview(load_feeds(spark, source))
 
 
 def reconcile_feed_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the panel, and prove that every raw count is either in it or was set aside."""
-    return reconcile_panel(spark, data_dir, folder_with_panel(spark, data_dir, out_dir).panel)
+    panel = saved_panel(spark, source, output_folder(spark, out_dir))
+    return reconcile_panel(spark, feed_locations(source), panel)
 
 
-def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_months(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a pincode vanished from all feeds, which no imbalance score sees."""
-    return timelines.missing_months(load_scored(spark, data_dir))
+    return timelines.missing_months(load_scored(spark, source))
 
 
-def repeat_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_row_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Where repeated raw rows inflate monthly volume, and the alert with and without them."""
-    return revisions.repeat_row_impact(load_rows(spark, data_dir))
+    return revisions.repeat_row_impact(load_rows(spark, source), thresholds(source))
 
 
-def approx_active_pincodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_pincodes(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated reporting pincodes per feed and month: a coverage monitor that needs no panel."""
-    return quality.approx_active_pincodes(load_rows(spark, data_dir))
+    return quality.approx_active_pincodes(load_rows(spark, source))

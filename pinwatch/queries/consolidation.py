@@ -7,62 +7,65 @@ from pinwatch.operators.ranking import preview
 from pinwatch.plans import intake
 from pinwatch.plans.consolidate import build_panel_from_deliveries
 from pinwatch.queries.inputs import (
-    folder_with_panel,
+    Source,
     load_panel,
     load_rows,
     load_scored,
+    load_table,
     output_folder,
+    saved_panel,
 )
 from pinwatch.schemas import PANEL_COUNTS, PANEL_KEY
 from pinwatch.sources.deliveries import unpack_deliveries
 from pinwatch.sources.reports import PANEL
-from pinwatch.sources.tables import read_table
 from pinwatch.workspace import scratch_folder
 
 
-def build_master_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_master_panel(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
     """Publish the checked panel of the three feeds, and return it as saved."""
-    return PANEL.read(spark, folder_with_panel(spark, data_dir, out_dir).panel)
+    return PANEL.read(spark, saved_panel(spark, source, output_folder(spark, out_dir)))
 
 
 def build_master_from_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Unpack the archived deliveries into a folder per feed, and publish the panel of those."""
     folder, out = f"{scratch_folder(spark)}/deliveries", output_folder(spark, out_dir)
-    unpack_deliveries(read_table(spark, data_dir, "feed_files"), folder)
+    unpack_deliveries(load_table(spark, source, "feed_files"), folder)
     build_panel_from_deliveries(spark, folder, out.panel)
     return PANEL.read(spark, out.panel)
 
 
-def standardize_feeds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def standardize_feeds(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Store the usable rows of all feeds as one typed table, with each row's delivery delay."""
     path = f"{output_folder(spark, out_dir).root}/feed_rows"
-    return intake.store_standardized(load_rows(spark, data_dir), path)
+    return intake.store_standardized(load_rows(spark, source), path)
 
 
-def ingest_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_csv_lines(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Store or quarantine each line of the archived deliveries, and return it with its status."""
-    files = read_table(spark, data_dir, "feed_files").select("file_id", "feed", "csv_text")
+    files = load_table(spark, source, "feed_files").select("file_id", "feed", "csv_text")
     lines = intake.ingest_files(files, f"{output_folder(spark, out_dir).root}/deliveries")
     return lines.select("file_id", "feed", "status", *deliveries.LINE_VALUES)
 
 
-def monthly_feed_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_feed_sums(spark: SparkSession, source: Source) -> DataFrame:
     """Each feed summed to pincode and month, with the rows and days behind each sum."""
-    return panel.monthly_sums(load_rows(spark, data_dir))
+    return panel.monthly_sums(load_rows(spark, source))
 
 
-def aligned_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_feeds(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly feeds side by side, telling a feed that sent nothing from one that sent zeros."""
-    return panel.align_feeds(load_rows(spark, data_dir))
+    return panel.align_feeds(load_rows(spark, source))
 
 
-def panel_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_preview(spark: SparkSession, source: Source) -> DataFrame:
     """The first five rows of the panel, for a look at it without publishing anything."""
-    return preview(load_panel(spark, data_dir), PANEL_KEY)
+    return preview(load_panel(spark, source), PANEL_KEY)
 
 
-def scored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_panel(spark: SparkSession, source: Source) -> DataFrame:
     """Every pincode-month's volume, feed imbalance and four behavioural ratios."""
-    return load_scored(spark, data_dir).drop(*PANEL_COUNTS)
+    return load_scored(spark, source).drop(*PANEL_COUNTS)

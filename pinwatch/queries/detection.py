@@ -2,95 +2,109 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinwatch.config import DEFAULTS
 from pinwatch.operators import alerts, distributions, timelines
 from pinwatch.operators.ranking import sample_per_group
 from pinwatch.plans.audit import run_audit
 from pinwatch.plans.detect import detect_ghosts
-from pinwatch.queries.inputs import folder_with_panel, load_scored, output_folder
+from pinwatch.queries.inputs import (
+    Source,
+    feed_locations,
+    load_scored,
+    output_folder,
+    saved_panel,
+    thresholds,
+)
 from pinwatch.schemas import PANEL_KEY
 from pinwatch.sources.reports import AUDIT_TARGETS, CRITICAL_MONTHS
 
 
-def run_full_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_full_audit(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish the panel, the reports and the charts, and return the audit's key results."""
-    return run_audit(spark, data_dir, output_folder(spark, out_dir).root)
+    out = output_folder(spark, out_dir)
+    return run_audit(spark, feed_locations(source), out.root, thresholds(source))
 
 
 def detect_ghost_centers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the panel, run the detection on it, and return the audit targets as saved."""
-    out = folder_with_panel(spark, data_dir, out_dir)
-    detect_ghosts(spark, out.panel, out.reports, out.charts)
+    out, config = output_folder(spark, out_dir), thresholds(source)
+    detect_ghosts(spark, saved_panel(spark, source, out), out.reports, out.charts, config)
     return AUDIT_TARGETS.read(spark, AUDIT_TARGETS.path_in(out.reports))
 
 
-def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Imbalance statistics, coverage of the volume tiers, and counts of alerts and targets."""
-    return alerts.detection_summary(load_scored(spark, data_dir))
+    return alerts.detection_summary(load_scored(spark, source), thresholds(source))
 
 
-def volume_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_baselines(spark: SparkSession, source: Source) -> DataFrame:
     """The exact percentiles of monthly volume against which the alert tiers are set."""
-    return distributions.volume_baselines(load_scored(spark, data_dir))
+    return distributions.volume_baselines(load_scored(spark, source))
 
 
-def volume_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_curve(spark: SparkSession, source: Source) -> DataFrame:
     """All monthly volumes in ascending order: the curve on which the alert levels are drawn."""
-    return distributions.volume_curve(load_scored(spark, data_dir))
+    return distributions.volume_curve(load_scored(spark, source), thresholds(source))
 
 
-def critical_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def critical_months(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish the busy, imbalanced months that call for a physical audit, and return them."""
     path = CRITICAL_MONTHS.path_in(output_folder(spark, out_dir).reports)
-    CRITICAL_MONTHS.write(alerts.critical_months(load_scored(spark, data_dir)), path)
+    critical = alerts.critical_months(load_scored(spark, source), thresholds(source))
+    CRITICAL_MONTHS.write(critical, path)
     return CRITICAL_MONTHS.read(spark, path)
 
 
-def watchlist_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def watchlist_months(spark: SparkSession, source: Source) -> DataFrame:
     """The imbalanced months of middling volume, which get an automatic alert."""
-    return alerts.watchlist_months(load_scored(spark, data_dir))
+    return alerts.watchlist_months(load_scored(spark, source), thresholds(source))
 
 
-def healthy_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def healthy_months(spark: SparkSession, source: Source) -> DataFrame:
     """The months whose update feeds are in step: the control group for the two alert lists."""
-    return alerts.healthy_months(load_scored(spark, data_dir))
+    return alerts.healthy_months(load_scored(spark, source), thresholds(source))
 
 
-def top_critical_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_critical_months(spark: SparkSession, source: Source) -> DataFrame:
     """The ten critical months with the largest volume."""
-    return alerts.largest_alerts(alerts.critical_months(load_scored(spark, data_dir)))
+    critical = alerts.critical_months(load_scored(spark, source), thresholds(source))
+    return alerts.largest_alerts(critical)
 
 
-def alert_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_watchlist(spark: SparkSession, source: Source) -> DataFrame:
+    """The whole watchlist in order of volume, so that the largest alerts are taken up first."""
+    return alerts.rank_alerts(watchlist_months(spark, source))
+
+
+def alert_points(spark: SparkSession, source: Source) -> DataFrame:
     """Biometric against demographic volume of each month, tagged with its tier."""
-    return alerts.alert_points(load_scored(spark, data_dir))
+    return alerts.alert_points(load_scored(spark, source), thresholds(source))
 
 
-def alert_points_sample(spark: SparkSession, data_dir: str, per_tier: int = 1000) -> DataFrame:
+def alert_points_sample(spark: SparkSession, source: Source, per_tier: int = 1000) -> DataFrame:
     """A weighted, repeatable sample of each tier's alert points, small enough to plot."""
-    points = alert_points(spark, data_dir)
-    sample = sample_per_group(points, "tier", PANEL_KEY, per_tier, DEFAULTS.seed)
+    points = alert_points(spark, source)
+    sample = sample_per_group(points, "tier", PANEL_KEY, per_tier, thresholds(source).seed)
     return sample.select("tier", "draw_no", *PANEL_KEY, "bio_total", "demo_total", "weight")
 
 
-def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_offenders(spark: SparkSession, source: Source) -> DataFrame:
     """The pincodes with at least two critical months, ranked by how many they have."""
-    targets = alerts.repeat_offenders(load_scored(spark, data_dir))
+    targets = alerts.repeat_offenders(load_scored(spark, source), thresholds(source))
     return alerts.rank_targets(targets.select("pincode", "ghost_months"))
 
 
-def silent_feed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_feed_months(spark: SparkSession, source: Source) -> DataFrame:
     """Active months with a wholly silent feed, including those that raise no alert."""
-    return alerts.silent_feed_months(load_scored(spark, data_dir))
+    return alerts.silent_feed_months(load_scored(spark, source), thresholds(source))
 
 
-def ghost_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ghost_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each pincode's unbroken streaks of critical months, and how each one ended."""
-    return timelines.ghost_streaks(load_scored(spark, data_dir))
+    return timelines.ghost_streaks(load_scored(spark, source), thresholds(source))
 
 
-def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """How alerts and targets change as the imbalance, volume and repeat thresholds move."""
-    return alerts.threshold_sensitivity(load_scored(spark, data_dir))
+    return alerts.threshold_sensitivity(load_scored(spark, source), config=thresholds(source))

@@ -58,6 +58,11 @@ SELECT row_number() OVER (ORDER BY total_txn DESC, pincode, month)::INT AS rank_
        month, pincode, bio_total, demo_total, sgi_score, total_txn
 FROM scored WHERE tier = 'critical' QUALIFY rank_no <= 10"""
 
+RANKED_WATCHLIST = f"""{WITH_PANEL}
+SELECT row_number() OVER (ORDER BY total_txn DESC, pincode, month) AS rank_no,
+       month, pincode, bio_total, demo_total, sgi_score, total_txn
+FROM scored WHERE tier = 'watchlist'"""
+
 ALERT_POINTS = f"""{WITH_PANEL}
 SELECT pincode, month, bio_total, demo_total, tier FROM scored WHERE tier <> 'low_volume'"""
 

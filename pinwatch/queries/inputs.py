@@ -1,34 +1,95 @@
 """The common starting points of the queries."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pinwatch.config import DEFAULTS, AuditConfig
 from pinwatch.operators.feed_rows import stack_feeds
-from pinwatch.operators.panel import master_panel, score_panel
+from pinwatch.operators.panel import master_panel, month_totals, score_balance, score_panel
 from pinwatch.operators.profiles import Facet, combine, profile_pincodes
 from pinwatch.plans.audit import AuditFolder
 from pinwatch.plans.consolidate import build_panel
-from pinwatch.sources.feeds import read_feeds
+from pinwatch.sources.feeds import FeedLocations, read_feeds
+from pinwatch.sources.reports import PANEL
+from pinwatch.sources.tables import read_table
 from pinwatch.workspace import scratch_folder
 
 
-def load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class Inputs:
+    """What a query reads, and the thresholds by which it judges.
+
+    `feeds` take the place of the data folder's feeds, for instance as CSV exports. With a saved
+    `panel`, a query that needs only monthly sums starts from there and reads no feed.
+    """
+
+    data_dir: str | None = None
+    feeds: FeedLocations | None = None
+    panel: str | None = None
+    config: AuditConfig = DEFAULTS
+
+
+# A plain data folder stands for its own feeds and the standard thresholds.
+Source = str | Inputs
+
+
+def _inputs(source: Source) -> Inputs:
+    return source if isinstance(source, Inputs) else Inputs(source)
+
+
+def _data_dir(source: Source, wanted: str) -> str:
+    if (folder := _inputs(source).data_dir) is None:
+        raise FileNotFoundError(f"this query needs a data folder with {wanted}")
+    return folder
+
+
+def thresholds(source: Source) -> AuditConfig:
+    """The thresholds to judge by."""
+    return _inputs(source).config
+
+
+def feed_locations(source: Source) -> FeedLocations:
+    """Where the three raw feeds lie."""
+    return _inputs(source).feeds or _data_dir(source, "the raw feeds")
+
+
+def load_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table of the data folder other than the feeds."""
+    return read_table(spark, _data_dir(source, table), table)
+
+
+def load_feeds(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The three raw feeds by name."""
+    return read_feeds(spark, feed_locations(source))
+
+
+def load_rows(spark: SparkSession, source: Source) -> DataFrame:
     """All raw rows of the three feeds, in one layout."""
-    return stack_feeds(read_feeds(spark, data_dir))
+    return stack_feeds(load_feeds(spark, source))
+
+
+def load_panel(spark: SparkSession, source: Source) -> DataFrame:
+    """The saved panel, or else that of the feeds."""
+    saved = _inputs(source).panel
+    return PANEL.read(spark, saved) if saved else master_panel(load_rows(spark, source))
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel, computed from the feeds."""
-    return master_panel(load_rows(spark, data_dir))
+def load_scored(spark: SparkSession, source: Source) -> DataFrame:
+    """The panel with its scores."""
+    return score_panel(load_panel(spark, source))
 
 
-def load_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored panel, computed from the feeds."""
-    return score_panel(load_panel(spark, data_dir))
+def load_volumes(spark: SparkSession, source: Source) -> DataFrame:
+    """Rows that add up to each month's counts and `total_txn`, made without regard to pincodes."""
+    saved = _inputs(source).panel
+    sums = PANEL.read(spark, saved) if saved else month_totals(load_rows(spark, source))
+    return score_balance(sums)
 
 
-def load_profiles(spark: SparkSession, data_dir: str, *facets: Facet) -> DataFrame:
+def load_profiles(spark: SparkSession, source: Source, *facets: Facet) -> DataFrame:
     """Every pincode's profile in the given facets, with the cut-offs."""
-    return profile_pincodes(load_panel(spark, data_dir), combine(*facets))
+    return profile_pincodes(load_panel(spark, source), combine(*facets))
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> AuditFolder:
@@ -36,8 +97,9 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> AuditFolder:
     return AuditFolder(out_dir or scratch_folder(spark))
 
 
-def folder_with_panel(spark: SparkSession, data_dir: str, out_dir: str | None) -> AuditFolder:
-    """The output folder, after the panel has been published into it."""
-    out = output_folder(spark, out_dir)
-    build_panel(spark, data_dir, out.panel)
-    return out
+def saved_panel(spark: SparkSession, source: Source, out: AuditFolder) -> str:
+    """The path of the source's saved panel. If it has none, one is published in `out` first."""
+    if saved := _inputs(source).panel:
+        return saved
+    build_panel(spark, feed_locations(source), out.panel)
+    return out.panel

@@ -1,4 +1,4 @@
-"""The stored panel after loads, backfills and corrections."""
+"""The stored panel after loads, backfills and corrections, and the history of the targets."""
 
 from datetime import date
 
@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinwatch.operators import revisions
 from pinwatch.plans import maintain
-from pinwatch.queries.inputs import load_rows, output_folder
-from pinwatch.sources.tables import read_table
+from pinwatch.queries.inputs import Source, load_rows, load_table, output_folder, thresholds
 
 
 def incremental_master_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Merge each month's arrivals into the stored panel in turn, late rows into old months."""
     store = maintain.load_store(spark, f"{output_folder(spark, out_dir).root}/loaded_panel")
-    maintain.apply_monthly_loads(store, load_rows(spark, data_dir))
-    return store.read()
+    maintain.apply_monthly_loads(store, load_rows(spark, source))
+    return store.read().drop("load_names")
 
 
 def backfill_master_months(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     published_on: date = date(2025, 12, 1),
     first_month: str = "2025-09",
     last_month: str = "2025-11",
 ) -> DataFrame:
     """Store the panel as it stood on a day, then rebuild a range of months from all rows."""
-    rows = load_rows(spark, data_dir)
+    rows = load_rows(spark, source)
     store = maintain.panel_store(spark, f"{output_folder(spark, out_dir).root}/stored_panel")
     maintain.store_panel(store, rows, received_before=published_on)
     maintain.backfill_months(store, rows, first_month, last_month)
@@ -36,17 +35,27 @@ def backfill_master_months(
 
 
 def apply_feed_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Store the panel, then merge the restated and withdrawn days into it."""
-    rows = load_rows(spark, data_dir)
+    rows = load_rows(spark, source)
     store = maintain.panel_store(spark, f"{output_folder(spark, out_dir).root}/stored_panel")
     maintain.store_panel(store, rows)
-    maintain.apply_corrections(store, rows, read_table(spark, data_dir, "feed_corrections"))
+    maintain.apply_corrections(store, rows, load_table(spark, source, "feed_corrections"))
     return store.read()
 
 
-def correction_alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_alert_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The alerts that the corrections raise, clear or move between tiers."""
-    corrections = read_table(spark, data_dir, "feed_corrections")
-    return revisions.correction_alert_changes(load_rows(spark, data_dir), corrections)
+    rows, corrections = load_rows(spark, source), load_table(spark, source, "feed_corrections")
+    return revisions.correction_alert_changes(rows, corrections, thresholds(source))
+
+
+def audit_target_history(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Keep a dated register of the audit targets, as the audit saw them at each month's end."""
+    rows, corrections = load_rows(spark, source), load_table(spark, source, "feed_corrections")
+    register = maintain.target_register(spark, f"{output_folder(spark, out_dir).root}/register")
+    maintain.extend_register(register, rows, corrections, config=thresholds(source))
+    return register.read()

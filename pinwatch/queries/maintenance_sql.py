@@ -41,3 +41,55 @@ SELECT pincode, month,
        b.total_txn AS txn_before, a.total_txn AS txn_after
 FROM scored b FULL JOIN corrected_scored a USING (pincode, month)
 WHERE alert_before <> alert_after"""
+
+TARGET_HISTORY = f"""{WITH_ROWS},
+runs AS (
+    SELECT run, lead(run) OVER (ORDER BY run) AS next_run, row_number() OVER (ORDER BY run) AS place
+    FROM (
+        SELECT strftime(received_at, '%Y-%m') AS run FROM feed_rows
+        UNION SELECT strftime(issued_at, '%Y-%m') FROM feed_corrections
+    )
+),
+winners AS (
+    SELECT * FROM runs JOIN feed_corrections ON strftime(issued_at, '%Y-%m') <= run
+    WHERE pincode IS NOT NULL AND activity_day IS NOT NULL
+      AND feed IN (SELECT feed FROM feeds) AND change_kind IN ('replace', 'withdraw')
+    QUALIFY row_number() OVER (
+        PARTITION BY run, feed, pincode, activity_day ORDER BY issued_at DESC, correction_id DESC
+    ) = 1
+),
+known AS (
+    SELECT run, feed, pincode, month, total_count
+    FROM (SELECT * FROM runs JOIN usable ON strftime(received_at, '%Y-%m') <= run)
+    ANTI JOIN winners USING (run, feed, pincode, activity_day)
+    UNION ALL
+    SELECT run, feed, pincode, strftime(activity_day, '%Y-%m'),
+           if(feed = 'enrolment', coalesce(infant_count, 0), 0)
+               + coalesce(child_count, 0) + coalesce(adult_count, 0)
+    FROM winners WHERE change_kind = 'replace'
+),
+months AS (
+    SELECT run, pincode, month, sum(total_count) AS volume,
+           sum(if(feed = 'biometric', total_count, 0)) AS bio,
+           sum(if(feed = 'demographic', total_count, 0)) AS demo
+    FROM known GROUP BY ALL
+),
+targets AS (
+    SELECT run, pincode, count(*) AS ghost_months FROM months
+    WHERE abs(bio - demo) / (bio + demo + 1) > 0.8 AND volume > 500
+    GROUP BY ALL HAVING count(*) >= 2
+),
+stretches AS (
+    SELECT pincode, ghost_months, min(run) AS valid_from, max(run) AS run
+    FROM (
+        SELECT *, place - rank() OVER (PARTITION BY pincode, ghost_months ORDER BY run) AS stretch
+        FROM targets JOIN runs USING (run)
+    )
+    GROUP BY pincode, ghost_months, stretch
+)
+SELECT s.pincode, valid_from, next_run AS valid_to, s.ghost_months,
+       CASE WHEN next_run IS NULL THEN 'current'
+            WHEN t.pincode IS NULL THEN 'cleared'
+            ELSE 'recounted' END AS outcome
+FROM stretches s JOIN runs USING (run)
+LEFT JOIN targets t ON t.pincode = s.pincode AND t.run = next_run"""

@@ -5,58 +5,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pinwatch.operators import districts
 from pinwatch.operators.features import pin_features
 from pinwatch.plans.profile import summarize_districts
-from pinwatch.queries.inputs import load_panel, load_scored, output_folder
-from pinwatch.sources.tables import read_table
+from pinwatch.queries.inputs import (
+    Source,
+    load_panel,
+    load_scored,
+    load_table,
+    output_folder,
+    thresholds,
+)
 
 
 def district_pin_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Store the pincode summary by district, judging each pincode against its own district."""
     path = f"{output_folder(spark, out_dir).root}/district_summary"
-    return summarize_districts(load_panel(spark, data_dir), _directory(spark, data_dir), path)
+    panel, directory = load_panel(spark, source), _directory(spark, source)
+    return summarize_districts(panel, directory, path, thresholds(source))
 
 
-def district_key_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_key_results(spark: SparkSession, source: Source) -> DataFrame:
     """Districts compared on volume baselines, alerts, audit targets and peak month."""
-    return districts.key_results(load_scored(spark, data_dir), *_places(spark, data_dir))
+    scored = load_scored(spark, source)
+    return districts.key_results(scored, *_places(spark, source), thresholds(source))
 
 
-def district_audit_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_audit_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most pressing targets for each district's auditors."""
-    return districts.audit_worklist(load_scored(spark, data_dir), _directory(spark, data_dir))
+    scored = load_scored(spark, source)
+    return districts.audit_worklist(scored, _directory(spark, source), config=thresholds(source))
 
 
-def district_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_segments(spark: SparkSession, source: Source) -> DataFrame:
     """The four archetypes fitted and named separately in every district."""
-    features = pin_features(load_scored(spark, data_dir))
-    return districts.district_segments(features, _directory(spark, data_dir))
+    features = pin_features(load_scored(spark, source), thresholds(source))
+    return districts.district_segments(features, _directory(spark, source), thresholds(source))
 
 
-def regional_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly volume and critical alerts rolled up to districts, states and the country."""
-    return districts.regional_trend(load_scored(spark, data_dir), *_places(spark, data_dir))
+    scored = load_scored(spark, source)
+    return districts.regional_trend(scored, *_places(spark, source), thresholds(source))
 
 
-def directory_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def directory_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Pincodes that report but have no known district, and listed ones that never report."""
-    return districts.directory_mismatches(load_scored(spark, data_dir), *_places(spark, data_dir))
+    return districts.directory_mismatches(load_scored(spark, source), *_places(spark, source))
 
 
-def outage_screened_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_screened_targets(spark: SparkSession, source: Source) -> DataFrame:
     """Targets whose alerts merely reflect a district-wide outage, told from the others."""
-    scored = load_scored(spark, data_dir)
-    return districts.outage_screened_targets(scored, _directory(spark, data_dir))
+    scored = load_scored(spark, source)
+    return districts.outage_screened_targets(scored, _directory(spark, source), thresholds(source))
 
 
-def audit_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_dossier(spark: SparkSession, source: Source) -> DataFrame:
     """One record per audit target, with its alert history, behavioural flags and place."""
-    return districts.audit_dossier(load_scored(spark, data_dir), *_places(spark, data_dir))
+    scored = load_scored(spark, source)
+    return districts.audit_dossier(scored, *_places(spark, source), thresholds(source))
 
 
-def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pincode_directory")
+def _directory(spark: SparkSession, source: Source) -> DataFrame:
+    return load_table(spark, source, "pincode_directory")
 
 
-def _places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _directory(spark, data_dir), read_table(spark, data_dir, "districts")
+def _places(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    return _directory(spark, source), load_table(spark, source, "districts")

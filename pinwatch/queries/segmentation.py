@@ -4,84 +4,90 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinwatch.operators import features, segment_checks, segments
 from pinwatch.plans.drift import track_drift
-from pinwatch.queries.inputs import load_scored, output_folder
+from pinwatch.queries.inputs import Source, load_scored, output_folder, thresholds
 from pinwatch.schemas import PANEL_KEY
 from pinwatch.workspace import checkpoint
 
 
-def pin_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def pin_features(spark: SparkSession, source: Source) -> DataFrame:
     """The mean monthly scores of the pincodes that are busy enough to be segmented."""
-    return features.pin_features(load_scored(spark, data_dir))
+    return features.pin_features(load_scored(spark, source), thresholds(source))
 
 
-def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_features(spark: SparkSession, source: Source) -> DataFrame:
     """The five segmentation features as z-scores over the pincodes in scope."""
-    return features.scaled_features(pin_features(spark, data_dir))
+    return features.scaled_features(pin_features(spark, source))
 
 
-def pin_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def pin_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Each busy pincode's archetype, and its distance from that archetype's mean."""
-    members = segments.segment_pincodes(load_scored(spark, data_dir)).members
+    members = _members(load_scored(spark, source), source)
     return members.select("pincode", "cluster", "category", "distance")
 
 
-def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each archetype's size and its members' mean scores."""
-    return segments.cluster_summary(segments.segment_pincodes(load_scored(spark, data_dir)).members)
+    return segments.cluster_summary(_members(load_scored(spark, source), source))
 
 
-def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The pincode-months of each archetype and of the low-activity tier, largest first."""
-    means = checkpoint(features.pin_means(load_scored(spark, data_dir)))
-    members = segments.fit_segments(features.features_in_scope(means)).members
+    means = checkpoint(features.pin_means(load_scored(spark, source)))
+    config = thresholds(source)
+    members = segments.fit_segments(features.features_in_scope(means, config), config).members
     return segments.category_counts(means, members)
 
 
-def labelled_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_months(spark: SparkSession, source: Source) -> DataFrame:
     """Every month's scores with its pincode's cluster and category, low activity included."""
-    months = checkpoint(load_scored(spark, data_dir).select(*PANEL_KEY, *features.SCORES))
-    return segments.attach_segments(months, segments.segment_pincodes(months).members)
+    months = checkpoint(load_scored(spark, source).select(*PANEL_KEY, *features.SCORES))
+    return segments.attach_segments(months, _members(months, source))
 
 
-def segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_points(spark: SparkSession, source: Source) -> DataFrame:
     """Biometric against demographic volume, and the segment, of all segmented pincodes' months."""
     needed = (*PANEL_KEY, "bio_total", "demo_total", *features.SCORES)
-    months = checkpoint(load_scored(spark, data_dir).select(*needed))
-    return segments.segment_points(months, segments.segment_pincodes(months).members)
+    months = checkpoint(load_scored(spark, source).select(*needed))
+    return segments.segment_points(months, _members(months, source))
 
 
-def audit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """The audit targets by number of ghost months, with the leading archetype of each group."""
-    months = checkpoint(load_scored(spark, data_dir).select("pincode", *features.SCORES))
-    members = segments.segment_pincodes(months).members
-    return segments.audit_breakdown(segments.audit_targets(months, members))
+    months = checkpoint(load_scored(spark, source).select("pincode", *features.SCORES))
+    members = _members(months, source)
+    return segments.audit_breakdown(segments.audit_targets(months, members, thresholds(source)))
 
 
-def reproducible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def reproducible_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Four clusters found without randomness, so that an auditor can repeat every assignment."""
-    clustered = segment_checks.reproducible_segments(scaled_features(spark, data_dir))
+    clustered = segment_checks.reproducible_segments(scaled_features(spark, source))
     return clustered.select("pincode", "cluster", "distance")
 
 
-def segment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_quality(spark: SparkSession, source: Source) -> DataFrame:
     """How tight and how well separated the reproducible segments are."""
-    clustered = segment_checks.reproducible_segments(scaled_features(spark, data_dir))
+    clustered = segment_checks.reproducible_segments(scaled_features(spark, source))
     return segment_checks.segment_quality(clustered)
 
 
-def segment_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_count_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """The costs of two to eight segments, to see whether four suits the data."""
-    return segment_checks.segment_count_sweep(scaled_features(spark, data_dir))
+    points = scaled_features(spark, source)
+    return segment_checks.segment_count_sweep(points, config=thresholds(source))
 
 
 def segment_drift(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_month: str = "2025-09"
+    spark: SparkSession, source: Source, out_dir: str | None = None, split_month: str = "2025-09"
 ) -> DataFrame:
     """Which pincodes changed archetype from `split_month` on, by a model saved before it."""
     model_path = f"{output_folder(spark, out_dir).root}/segment_model"
-    return track_drift(load_scored(spark, data_dir), split_month, model_path)
+    return track_drift(load_scored(spark, source), split_month, model_path, thresholds(source))
 
 
-def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_stability(spark: SparkSession, source: Source) -> DataFrame:
     """How often each pincode keeps its archetype over refits with other seeds and resamples."""
-    return segment_checks.segment_stability(pin_features(spark, data_dir))
+    return segment_checks.segment_stability(pin_features(spark, source), config=thresholds(source))
+
+
+def _members(scored: DataFrame, source: Source) -> DataFrame:
+    return segments.segment_pincodes(scored, thresholds(source)).members

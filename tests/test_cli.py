@@ -7,8 +7,10 @@ import pytest
 from pinwatch.cli import main
 from pinwatch.plans.maintain import load_store, panel_store
 from pinwatch.queries import consolidation_sql, maintenance_sql
+from pinwatch.schemas import FEEDS
+from pinwatch.sources.reports import PANEL
 from pinwatch.streaming import AlertStream
-from tests.builders import raw, tuples, write_tables
+from tests.builders import month, raw, scored, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
 
@@ -48,6 +50,7 @@ def test_a_stored_panel_is_backfilled_and_corrected(spark, run, awkward_dir, tmp
     run("store", awkward_dir, tmp_path)
     run("backfill", awkward_dir, tmp_path, "2025-03", "2025-05")
     run("correct", awkward_dir, tmp_path)
+    run("backfill", awkward_dir, tmp_path, "2025-03", "2025-05")
     expected = run_sql(maintenance_sql.CORRECTED_PANEL, awkward_dir)
     assert_same_table(panel_store(spark, str(tmp_path)).read(), expected)
 
@@ -69,6 +72,35 @@ def test_a_query_is_shown_or_saved(spark, run, awkward_dir, tmp_path):
     assert_same_table(spark.read.parquet(str(tmp_path / "scores")), expected)
 
 
+def test_a_query_starts_from_a_saved_panel_alone_with_other_thresholds(spark, run, tmp_path):
+    panel, top = tmp_path / "panel", tmp_path / "top"
+    months = [month(pincode, bio_adult=pincode, bio_child=5) for pincode in (1, 2, 3)]
+    PANEL.write(scored(spark, months), str(panel))
+    run("query", "top_churn", "--panel", panel, "--set", "churn_top10=0.5", "--save", top)
+    ranked = tuples(spark.read.parquet(str(top)), "rank_no", "pincode", "top10_count")
+    assert ranked == [(1, 2, 1), (2, 3, 1), (3, 1, 0)]
+    assert main(["query", "monthly_feed_sums", "--panel", str(panel)]) == 1
+
+
+def test_a_query_and_the_report_start_from_csv_feeds_alone(spark, run, tmp_path):
+    options = []
+    for name, feed in FEEDS.items():
+        counts = ["300" if name == "biometric" else "0"] + ["0"] * (len(feed.bands) - 1)
+        text = f"date,pincode,{','.join(feed.bands.values())}\n1/3/2025,7,{','.join(counts)}\n"
+        (tmp_path / f"{name}.csv").write_text(text)
+        options += [f"--{name}", tmp_path / f"{name}.csv"]
+    assert "|2025-03|7 " in run("query", "ranked_watchlist", *options)
+    run("report", tmp_path / "panel", tmp_path / "report", *options)
+    lowest = spark.read.parquet(str(tmp_path / "report" / "lowest_compliance"))
+    assert tuples(lowest) == [(1, 7, 1, 300 / 301, 300 / 301, True)]
+
+
+def test_the_register_closes_the_months_that_it_is_told_to(run, one_row_dir, tmp_path):
+    register = ("register", one_row_dir, tmp_path / "register")
+    assert json.loads(run(*register, "--through", "2025-03"))["runs"] == []
+    assert json.loads(run(*register))["runs"] == ["2025-04"]
+
+
 def test_a_failed_check_gives_a_message_and_an_exit_status(spark, awkward_dir, tmp_path, caplog):
     assert main(["audit", awkward_dir, str(tmp_path), "--strict"]) == 1
     assert "rows without a valid date" in caplog.text

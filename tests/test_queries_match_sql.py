@@ -47,6 +47,7 @@ STATEMENTS = {
     maintenance.backfill_master_months: maintenance_sql.BACKFILLED_PANEL,
     maintenance.apply_feed_corrections: maintenance_sql.CORRECTED_PANEL,
     maintenance.correction_alert_changes: maintenance_sql.CORRECTION_ALERT_CHANGES,
+    maintenance.audit_target_history: maintenance_sql.TARGET_HISTORY,
     detection.run_full_audit: detection_sql.KEY_RESULTS,
     detection.detection_summary: detection_sql.DETECTION_SUMMARY,
     detection.volume_baselines: detection_sql.VOLUME_BASELINES,
@@ -55,12 +56,14 @@ STATEMENTS = {
     detection.watchlist_months: detection_sql.WATCHLIST_MONTHS,
     detection.healthy_months: detection_sql.HEALTHY_MONTHS,
     detection.top_critical_months: detection_sql.TOP_CRITICAL_MONTHS,
+    detection.ranked_watchlist: detection_sql.RANKED_WATCHLIST,
     detection.alert_points: detection_sql.ALERT_POINTS,
     detection.repeat_offenders: detection_sql.REPEAT_OFFENDERS,
     detection.silent_feed_months: detection_sql.SILENT_FEED_MONTHS,
     detection.ghost_streaks: detection_sql.GHOST_STREAKS,
     detection.threshold_sensitivity: detection_sql.THRESHOLD_SENSITIVITY,
     behaviour.build_pin_summary: behaviour_sql.PIN_SUMMARY,
+    behaviour.build_profile_report: behaviour_sql.PROFILE_REPORT,
     behaviour.churn_months: behaviour_sql.CHURN_MONTHS,
     behaviour.capped_distress: behaviour_sql.CAPPED_DISTRESS,
     behaviour.churn_profile: behaviour_sql.CHURN_PROFILE,

@@ -29,6 +29,11 @@ def test_the_panel_takes_one_shuffle_and_reads_only_its_columns(plan_of):
     assert plan.count("PushedFilters: [IsNotNull(pincode)]") == 3
 
 
+def test_the_monthly_trend_shuffles_no_pincodes(plan_of):
+    keys = re.findall(r"hashpartitioning\(.*", plan_of(charts.monthly_trend))
+    assert keys and not any("pincode" in key for key in keys)
+
+
 def test_no_filter_parses_the_dates_a_second_time(plan_of):
     conditions = re.findall("^Condition.*", plan_of(consolidation.scored_panel), re.MULTILINE)
     assert conditions and not any("date_text" in condition for condition in conditions)
@@ -40,6 +45,7 @@ def test_no_filter_parses_the_dates_a_second_time(plan_of):
         consolidation.monthly_feed_sums,
         checks.repeat_row_impact,
         checks.approx_active_pincodes,
+        checks.null_cell_counts,
         detection.detection_summary,
         detection.threshold_sensitivity,
         behaviour.approx_metric_cutoffs,
