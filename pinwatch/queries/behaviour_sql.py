@@ -96,7 +96,8 @@ TOP_ENROLLING = _top_ten(
 def _items_of(section: str, statement: str) -> str:
     return f"""
 SELECT section, item, NULL::BIGINT AS pincode, figure
-FROM (SELECT {section} AS section, COLUMNS(lambda name: name <> 'metric')::DOUBLE FROM ({statement}))
+FROM (SELECT {section} AS section, COLUMNS(lambda name: name <> 'metric')::DOUBLE
+      FROM ({statement}))
 UNPIVOT INCLUDE NULLS (figure FOR item IN (COLUMNS(* EXCLUDE (section))))"""
 
 
