@@ -3,24 +3,26 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pinwatch.llm.ragged import Ragged, bounds_of
-from pinwatch.llm.words import between
+from pinwatch.llm.ragged import Ragged, bounds_of, spans
+from pinwatch.llm.words import between, span_hashes
 
-# Each Python worker remembers this many words, in about 100 MB.
-REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 48
-_ENCODED_TOGETHER = 2048
-_PROBE = "It's  a Test,\n\n of 1,024 words.\nÉté\t— «ΟΔΟΣ»  x.'s 語 ... \n end. "
+# Each Python worker remembers up to 2.6 million words, in about 130 MB.
+SLOT_BITS = 22
+_ENCODED_TOGETHER = 512
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PROBE = "It's  a Test,\n\n of 1,024 words.\nÉté\t— «ΟΔΟΣ»  x.'s WOW!! (a-b_c) 語 ... \n end. "
 
 
 def tokenizer_path(name: str) -> str:
@@ -60,48 +62,109 @@ class WordEncoder:
     byte-level BPE does. One that encodes a probe differently in pieces is given whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, slot_bits: int = SLOT_BITS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        by_word = self._encode_by_word(pa.array([_PROBE]))
-        self.splits_words = np.array_equal(by_word.values, self._encode_whole([_PROBE]).values)
+        self._known = _WordTable(slot_bits)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(rf"\Q{token.content}\E" for token in added) or "^$"
+        self._spelling = _spelling(self._tokenizer)
+        probe = pa.array([_PROBE])
+        by_word, whole = self._encode_by_word(probe), self._encode_whole(probe)
+        self.splits_words = np.array_equal(by_word.values, whole.values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids, without added special tokens."""
-        if self.splits_words:
-            return self._encode_by_word(texts)
-        return self._encode_whole(texts.fill_null("").to_pylist())
+        return self._encode_by_word(texts) if self.splits_words else self._encode_whole(texts)
 
-    def _encode_whole(self, texts: list[str]) -> Ragged:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
+        encoded = self._tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
         ids = [encoding.ids for encoding in encoded]
         sizes = np.fromiter(map(len, ids), np.int64)
         return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(sizes))
 
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """Words of letters alone need no splitting, which is most of what encoding them costs."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        tokens = [tokenize(word.translate(spelling)) for word in _strings(words)]
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.uint32)
+        return Ragged(ids, bounds_of(np.fromiter(map(len, tokens), np.int64)))
+
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         text = Ragged.from_binary(texts)
-        cuts = _word_cuts(text)
-        pieces = Ragged(text.values, cuts).to_binary().view(pa.string()).dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_binary(distinct.take(pieces.indices), np.uint32)
-        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, text.bounds)])
-
-    def _look_up(self, pieces: list[str]) -> pa.Array:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        for start in range(0, len(missing), _ENCODED_TOGETHER):
-            places = missing[start : start + _ENCODED_TOGETHER]
-            encoded = self._encode_whole([pieces[place] for place in places]).to_binary()
-            for place, ids in zip(places, encoded.to_numpy(zero_copy_only=False)):
-                found[place] = ids
-                if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[place]] = ids
-        return pa.array(found, pa.large_binary())
+        # An added token, such as an end marker, changes how the text around it is split.
+        cuts = _word_cuts(text, whole=_matches(texts, self._added))
+        step = self._known.batch
+        stretches = (cuts[start : start + step + 1] for start in range(0, len(cuts), step))
+        parts = [self._look_up(text.values, stretch) for stretch in stretches]
+        ids, sizes = map(np.concatenate, zip(*parts))
+        return Ragged(ids, bounds_of(sizes)[np.searchsorted(cuts, text.bounds)])
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between these cuts, and how many each word has."""
+        slots = self._known.slots(span_hashes(data, cuts[:-1], cuts[1:]))
+        missing = self._known.unfilled(slots)
+        sizes = cuts[missing + 1] - cuts[missing]
+        new = Ragged(data[spans(cuts[missing], sizes)], bounds_of(sizes)).to_binary().view("string")
+        is_plain = _matches(new, f"^ ?[{_LETTERS}]+$") & ~_matches(new, self._added)
+        is_plain &= self._spelling is not None
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_whole)):
+            places = np.flatnonzero(chosen)
+            for start in range(0, len(places), _ENCODED_TOGETHER):
+                some = places[start : start + _ENCODED_TOGETHER]
+                self._known.fill(slots[missing[some]], encode(new.take(some)))
+        return self._known.ids(slots)
+
+
+class _WordTable:
+    """The ids of words by their 64-bit hash: a table with linear probing, used by whole arrays.
+
+    It is asked for at most `batch` words at a time, and starts afresh when it gets crowded.
+    """
+
+    def __init__(self, bits: int) -> None:
+        self._bits, self.batch = bits, 1 << bits - 3
+        self._clear()
+
+    def _clear(self) -> None:
+        self._keys = np.zeros(1 << self._bits, np.uint64)
+        self._places = np.zeros((1 << self._bits, 2), np.uint32)
+        self._pool = np.empty(4 << self._bits, np.uint32)
+        # The pool's first place stays unused, so that a start of 0 marks a slot without ids.
+        self._words, self._used = 0, 1
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each word. New words claim one."""
+        if self._words > 5 * self.batch or self._used > 4 << self._bits:
+            self._clear()
+        keys, slots = hashes | 1, (hashes >> 64 - self._bits).view(np.int64)
+        pending = np.flatnonzero(self._keys[slots] != keys)
+        while len(pending):
+            free = pending[self._keys[slots[pending]] == 0]
+            self._keys[slots[free]] = keys[free]
+            pending = pending[self._keys[slots[pending]] != keys[pending]]
+            slots[pending] = (slots[pending] + 1) % len(self._keys)
+        return slots
+
+    def unfilled(self, slots: np.ndarray) -> np.ndarray:
+        """One position for each of these slots that has no ids yet."""
+        missing = np.flatnonzero(self._places[slots, 0] == 0)
+        return missing[np.unique(slots[missing], return_index=True)[1]]
+
+    def fill(self, slots: np.ndarray, ids: Ragged) -> None:
+        """Remember a row of ids in each slot."""
+        end = self._used + len(ids.values)
+        if end > len(self._pool):
+            self._pool = np.resize(self._pool, 2 * end)
+        self._pool[self._used : end] = ids.values
+        self._places[slots] = np.column_stack([self._used + ids.bounds[:-1], ids.sizes])
+        self._words, self._used = self._words + len(slots), end
+
+    def ids(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids in these slots one after another, and how many each has."""
+        starts, sizes = self._places.take(slots, axis=0).T.astype(np.int64, order="C")
+        return self._pool[spans(starts, sizes)], sizes
 
 
 @lru_cache(maxsize=1)
@@ -111,14 +174,41 @@ def _worker_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _word_cuts(text: Ragged) -> np.ndarray:
-    """Byte offsets that no token spans: before a word's leading space, and before a full stop."""
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.fill_null("").to_numpy(zero_copy_only=False).tolist()
+
+
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How a leading space and each letter reach the model, if a word does so in one piece."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    if tokenizer.pre_tokenizer is None:
+        return None
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    spelling[ord(" ")] = "".join(pieces(" a")).removesuffix(spelling[ord("a")])
+    trials = (_LETTERS, f" {_LETTERS[::-1]}")
+    return spelling if all(pieces(word) == [word.translate(spelling)] for word in trials) else None
+
+
+def _word_cuts(text: Ragged, whole: np.ndarray) -> np.ndarray:
+    """Byte offsets that no token spans: at a word's leading space, and before its punctuation."""
     data = text.values
     # Bytes C2 and E1 to E3 may open a Unicode space, which tokenizers join to the one before.
     visible = between(data, "!", "~") | between(data, "\xc3", "\xe0") | (data >= 0xE4)
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & visible[1:]
     cut[1:-1] |= (data[:-1] == ord("\n")) & visible[1:]
-    cut[1:-1] |= between(data[:-1], "a", "z") & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    letter = between(data | 0x20, "a", "z")
+    # The second byte of a Latin-1 letter; 97 and B7 end the signs of multiplication and division.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    cut[1:-1] |= letter[:-1] & (between(data, "!", "~") & ~letter & ~between(data, "0", "9"))[1:]
+    cut[spans(text.bounds[:-1][whole], text.sizes[whole])] = False
     cut[text.bounds] = True
     return np.flatnonzero(cut)
