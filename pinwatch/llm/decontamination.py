@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pinwatch.llm.ragged import run_starts, spans
+from pinwatch.llm.ragged import among, run_starts, spans
 from pinwatch.llm.tasks import ship_package, small_batches, spare_name, store
 from pinwatch.llm.words import GOLDEN, bare_words, ngrams
 from pinwatch.operators.ranking import running_total
@@ -153,7 +153,7 @@ def _longest_match(ours: _Marked, theirs: _Marked, shortest: int, longest: int)
     best, length = 0, longest
     while shortest <= longest:
         wanted, offered = np.sort(ours.windows(length)[1]), theirs.windows(length)[1]
-        if len(wanted) and (wanted.take(wanted.searchsorted(offered), mode="clip") == offered).any():
+        if among(offered, wanted).any():
             best, shortest = length, length + 1
         else:
             longest = length - 1
@@ -183,8 +183,7 @@ class _SeedIndex:
         texts = bare_words(batch["text"])
         seeds = ngrams(texts, self._min_match)
         seeds = seeds.where(self._occupied[(seeds.values >> self._shift).view(np.int64)])
-        nearest = self._seeds.take(self._seeds.searchsorted(seeds.values), mode="clip")
-        seeds = seeds.where(nearest == seeds.values)
+        seeds = seeds.where(among(seeds.values, self._seeds))
         for row in np.flatnonzero(seeds.sizes).tolist():
             for item in self._candidates(np.unique(seeds[row])).tolist():
                 tiles = greedy_tiles(self._words[item], texts[row], self._min_match)

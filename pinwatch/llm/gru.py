@@ -78,7 +78,9 @@ class ByteGru:
                 trace.append((*gates, carried[2]))
         return states
 
-    def _classify(self, forward: np.ndarray, backward: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    def _classify(
+        self, forward: np.ndarray, backward: np.ndarray, windows: np.ndarray
+    ) -> np.ndarray:
         scores = self.outputs[0].T @ forward.transpose(0, 2, 1)
         scores += self.outputs[1].T @ backward.transpose(0, 2, 1)
         scores += self.bias[:, None]

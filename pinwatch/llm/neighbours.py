@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,15 +76,8 @@ def top_k_join(
     block_rows = max(block_values // space.width, 1)
     plan = spark.sparkContext.broadcast(_Plan(space, pivots, queries, data, k, block_rows))
 
-    tile = ["query_block", "data_block"]
-    schema = "vec_id long, vector array<long>, cell long, query_block long, data_block long"
-    asking = queries.mapInArrow(lambda batches: plan.value.route_queries(batches), schema)
-    offered = data.mapInArrow(lambda batches: plan.value.route_data(batches), schema)
-    hits = (
-        asking.groupBy(*tile)
-        .cogroup(offered.groupBy(*tile))
-        .applyInArrow(lambda left, right: plan.value.solve(left, right), _HITS)
-    )
+    asking, offered = (s.groupBy("query_block", "data_block") for s in _tiles(queries, data, plan))
+    hits = asking.cogroup(offered).applyInArrow(lambda a, b: plan.value.solve(a, b), _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
@@ -204,6 +198,15 @@ class _Plan:
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
+def _tiles(queries: DataFrame, data: DataFrame, plan: Broadcast) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with a copy of each row for every pair of blocks in which it is needed."""
+    schema = "vec_id long, vector array<long>, cell long, query_block long, data_block long"
+    return (
+        queries.mapInArrow(lambda batches: plan.value.route_queries(batches), schema),
+        data.mapInArrow(lambda batches: plan.value.route_data(batches), schema),
+    )
+
+
 def _extent(vectors: DataFrame) -> tuple[int, int, float]:
     """The number of vectors, their greatest width and their greatest length."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)

@@ -109,4 +109,5 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: 4-word shingles, similarity of 0.85 or more."""
-    return similarity_components(read(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    docs = read(spark, data_dir, "documents")
+    return similarity_components(docs, shingle_words=4, threshold=0.85)

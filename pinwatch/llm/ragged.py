@@ -28,6 +28,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(ascending.searchsorted(values), mode="clip") == values
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row `i` is `values[bounds[i]:bounds[i + 1]]`. The rows cover all values."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinwatch.llm.ragged import Ragged
+from pinwatch.llm.ragged import Ragged, among
 from pinwatch.llm.tasks import store
 
 SET_BITS = 1 << 13
@@ -178,8 +178,7 @@ def _open(
 
 
 def _similar(first: _Tree, a: int, second: _Tree, b: int, threshold: Fraction) -> bool:
-    ours, theirs = first.tokens[a], second.tokens[b]
-    overlap = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
+    overlap = np.count_nonzero(among(first.tokens[a], second.tokens[b]))
     union = first.sizes[a] + second.sizes[b] - overlap
     return threshold.denominator * overlap >= threshold.numerator * union
 

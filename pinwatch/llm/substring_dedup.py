@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pinwatch.functions.columns import quoted
 from pinwatch.llm.blocks import Blocks
 from pinwatch.llm.ragged import Ragged, bounds_of, spans
 from pinwatch.llm.words import is_space, mix, span_hashes
@@ -36,7 +37,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 30, min_bytes: int = 600) -
     the same id are not earlier than each other, so both keep what only they share.
     """
     others = [name for name in docs.columns if name != "text"]
-    row = F.struct(*map(_quoted, others)).alias("row")
+    row = F.struct(*map(quoted, others)).alias("row")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("rank")
     ranked = docs.select(row, rank, "text")
 
@@ -140,7 +141,3 @@ def _without(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> dict[str,
         "removed_bytes": pa.array(removed),
         "removed_spans": Ragged(places, cuts.bounds).to_lists(),
     }
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -1,6 +1,7 @@
 """What the operators need from Spark: shipped code, bounded batches, stored results, samples."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -35,7 +36,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{scratch_folder(spark)}/{package.name}-workers.zip"
+    path = f"{scratch_folder(spark)}/{package.name}-{uuid.uuid4().hex}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(address(spark, path))
     _shipped_to.add(spark.sparkContext)

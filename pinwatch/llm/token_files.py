@@ -32,17 +32,25 @@ from pinwatch.llm.tokenization import Vocabulary
 from pinwatch.operators.ranking import running_total
 from pinwatch.sources.tables import save_table
 
-BLOCKS_PER_FILE = 256
 _MAGIC = b"PWTOKEN1"
 _TRAILER = struct.Struct("<3q8s")
 
 
-def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> DataFrame:
+def write_token_files(
+    docs: DataFrame,
+    folder: str,
+    vocabulary: Vocabulary,
+    tasks: int | None = None,
+    blocks_per_file: int = 256,
+) -> DataFrame:
     """Write every document's ids into a new or empty folder, and return the manifest.
 
     The folder may be on any file system that both Hadoop and Arrow reach from all executors. A null
     or empty text is stored as the end id alone. Null ids come first, and rows with the same id
     follow each other in the order of their texts.
+
+    Each of `tasks`, by default as many as Spark chooses, writes a range of ids. A block holds about
+    2 MB of text.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -58,13 +66,14 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary) -> D
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:05d}.bin"
             unfinished = f"{root}/.{uuid.uuid4().hex}"
             with system.open_output_stream(unfinished) as sink:
-                own = chain([first], islice(blocks, BLOCKS_PER_FILE - 1))
+                own = chain([first], islice(blocks, blocks_per_file - 1))
                 counts = _write_file(sink, own, vocabulary.bits)
             system.move(unfinished, f"{root}/{name}")
             yield pa.RecordBatch.from_pylist([{"file": name, **counts}])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = rows.repartitionByRange(*([tasks] if tasks else []), "doc_id")
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     files = store(ordered.mapInArrow(write, "file string, n_docs long, n_tokens long"))
     totalled = running_total(files, ["file"], F.col("n_tokens"), "end")
     manifest = totalled.selectExpr("file", "end - n_tokens as start", "n_docs", "n_tokens")
