@@ -15,13 +15,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pinwatch.llm.blocks import Blocks
 from pinwatch.llm.components import connected_components
 from pinwatch.llm.ragged import Ragged, bounds_of, run_starts, spans
-from pinwatch.llm.signature_tree import link_sets, page_pairs
+from pinwatch.llm.signature_tree import link_sets, page_pairs, pair_sets
 from pinwatch.llm.tasks import spare_name, store
 from pinwatch.llm.words import mix, ngrams, words
 from pinwatch.operators.ranking import running_total
@@ -30,6 +30,7 @@ from pinwatch.operators.ranking import running_total
 PAGE_TOKENS = 1 << 19
 _SET_TOKENS = 256
 _LINKS = "a long, b long"
+_PAIRS = f"{_LINKS}, similarity double"
 
 
 def similarity_components(
@@ -41,19 +42,9 @@ def similarity_components(
     A text with fewer words than a shingle is one shingle, and one without words links to nothing.
     A row with a null id links like any other; `component_id` is null only if all its ids are.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    ratio = _as_ratio(threshold)
     described = _describe(docs, shingle_words, ratio)
-    sets = store(
-        described.where(F.size("rarest") > 0)
-        .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            *(F.first(name).alias(name) for name in ("size", "tokens", "rarest")),
-        )
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
+    sets = _distinct_sets(described)
     members = _candidate_groups(sets)
     tokens = sets.select("set_id", "tokens")
     labelled = sets.selectExpr("digest", "doc_id", "set_id as component")
@@ -69,6 +60,33 @@ def similarity_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, page_tokens: int = PAGE_TOKENS
+) -> DataFrame:
+    """The links behind `similarity_components`: `doc_a` < `doc_b`, with their `similarity`.
+
+    Documents with equal sets are paired with the least id among them, which stands for them in all
+    other pairs. A family of near copies has as many pairs as the square of its size. Null ids, and
+    rows with the same id, make no pair.
+    """
+    ratio = _as_ratio(threshold)
+    described = _describe(docs, shingle_words, ratio)
+    sets = _distinct_sets(described)
+    tiles = _tiles(_candidate_groups(sets), sets.select("set_id", "tokens"), ratio, page_tokens)
+    found = tiles.applyInArrow(lambda tile: pair_sets(*_pages(tile), ratio), _PAIRS)
+    for side in ("a", "b"):
+        found = found.join(sets.selectExpr(f"set_id as {side}", f"doc_id as id_{side}"), side)
+    copies = described.selectExpr("digest", "doc_id as id_a", "1D as similarity").join(
+        sets.selectExpr("digest", "doc_id as id_b"), "digest"
+    )
+    return (
+        found.unionByName(copies, allowMissingColumns=True)
+        .where("id_a != id_b")
+        .selectExpr("least(id_a, id_b) as doc_a", "greatest(id_a, id_b) as doc_b", "similarity")
+        .distinct()
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -90,6 +108,13 @@ def drop_near_duplicates(
     )
 
 
+def _as_ratio(threshold: float) -> Fraction:
+    """The threshold as the fraction that it stands for, so that a tie with it is exact."""
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, Ragged]:
     """The distinct shingles of a batch in ascending order, and each text's places among them."""
     tokens = words(texts)
@@ -102,8 +127,13 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, Ragged]:
 
 
 def _describe(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
-    """Each document's set: its `size` and `digest`, and if it can have a partner, its `tokens`
-    that occur elsewhere too, with the `rarest` of them, of which any partner must hold one."""
+    """The `size` and `digest` of each document's set.
+
+    One that can have a partner also gets its `tokens` that occur elsewhere, and the `rarest` of
+    them, of which any partner must hold one.
+    """
+    if width < 1:
+        raise ValueError("shingle_words must be at least 1")
 
     def holders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         distinct, sets = _shingle_sets(batch["text"], width)
@@ -136,6 +166,19 @@ def _describe(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     return store(blocks.apply([blocks.combine(holders)], describe, schema))
 
 
+def _distinct_sets(described: DataFrame) -> DataFrame:
+    """Each set that can have a partner once, with a `set_id` and its least `doc_id`."""
+    return store(
+        described.where(F.size("rarest") > 0)
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            *(F.first(name).alias(name) for name in ("size", "tokens", "rarest")),
+        )
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+
+
 def _candidate_groups(sets: DataFrame) -> DataFrame:
     """The groups of each set. Any two similar sets meet in one.
 
@@ -180,14 +223,13 @@ def _link_neighbours(
 def _link_remaining(
     members: DataFrame, tokens: DataFrame, ratio: Fraction, page_tokens: int
 ) -> DataFrame:
-    """Every link that is still missing, from the groups that hold more than one component."""
+    """Every link that is still missing."""
+    tiles = _tiles(store(members), tokens, ratio, page_tokens)
+    return tiles.applyInArrow(lambda tile: link_sets(*_pages(tile), ratio), _LINKS)
 
-    def link(tile: pa.Table) -> pa.Table:
-        in_first = pc.equal(tile["page"], tile["a"])
-        first, second = tile.filter(in_first), tile.filter(pc.invert(in_first))
-        return link_sets(first, second if len(second) else None, ratio)
 
-    members = store(members)
+def _tiles(members: DataFrame, tokens: DataFrame, ratio: Fraction, page_tokens: int) -> GroupedData:
+    """The sets of each pair of pages to be opened, from the groups with several components."""
     is_mixed = F.min("component") < F.max("component")
     mixed = store(members.groupBy("group").agg(is_mixed.alias("mixed")).where("mixed"))
     paged = store(
@@ -198,4 +240,10 @@ def _link_remaining(
     sides = F.explode(F.array_distinct(F.array("a", "b")))
     wanted = store(page_pairs(paged, ratio).withColumn("page", sides))
     tiles = paged.join(wanted, "page").where("a = b or group = common_group")
-    return tiles.groupBy("a", "b").applyInArrow(link, _LINKS)
+    return tiles.groupBy("a", "b")
+
+
+def _pages(tile: pa.Table) -> tuple[pa.Table, pa.Table | None]:
+    in_first = pc.equal(tile["page"], tile["a"])
+    second = tile.filter(pc.invert(in_first))
+    return tile.filter(in_first), second if len(second) else None

@@ -6,8 +6,9 @@ the threshold. The lower levels of a tree, a page of sets, are arrays in one tas
 the pages are DataFrames, which are traversed by joins. Both use the same rule, `may_link`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
+from itertools import chain
 from typing import TypeVar
 
 import numpy as np
@@ -59,25 +60,13 @@ def link_sets(left: pa.Table, right: pa.Table | None, threshold: Fraction) -> pa
     A page has a row for each set: `group`, `component`, `size`, and its sorted `tokens`. Tokens
     that no other set has may be left out of them.
     """
-    pages = [left] if right is None else [left, right]
-    height = 1
-    while TASK_FANOUT**height < max(map(len, pages)):
-        height += 1
-    trees = [_Tree(page, height) for page in pages]
+    trees = _trees(left, right)
     first, second = trees[0], trees[-1]
-    pending = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
-    while pending:
-        level, *parents = pending.pop()
-        rows_a, rows_b = _open(first, second, level - 1, *parents, threshold)
-        if level > 1:
-            for start in reversed(range(0, len(rows_a), _PAIRS_AT_ONCE)):
-                some = slice(start, start + _PAIRS_AT_ONCE)
-                pending.append((level - 1, rows_a[some], rows_b[some]))
-            continue
+    for candidates in _traverse(first, second, threshold):
         merged = False
-        for a, b in zip(rows_a.tolist(), rows_b.tolist()):
+        for a, b in candidates:
             low, high = sorted((first.components[a], second.components[b]))
-            if low != high and _similar(first, a, second, b, threshold):
+            if low != high and _similarity(first, a, second, b) >= threshold:
                 merged = True
                 for tree in trees:
                     tree.components[tree.components == high] = low
@@ -88,6 +77,18 @@ def link_sets(left: pa.Table, right: pa.Table | None, threshold: Fraction) -> pa
     return pa.table(list(np.unique(moves[:, moves[0] != moves[1]], axis=1)), ["a", "b"])
 
 
+def pair_sets(left: pa.Table, right: pa.Table | None, threshold: Fraction) -> pa.Table:
+    """Like `link_sets`, but every similar pair, with its `similarity`, and not just enough."""
+    trees = _trees(left, right)
+    first, second = trees[0], trees[-1]
+    pairs = [
+        {"a": first.components[a], "b": second.components[b], "similarity": float(similarity)}
+        for a, b in chain.from_iterable(_traverse(first, second, threshold))
+        if (similarity := _similarity(first, a, second, b)) >= threshold
+    ]
+    return pa.Table.from_pylist(pairs, pa.schema({"a": "i8", "b": "i8", "similarity": "f8"}))
+
+
 def page_pairs(paged: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of pages `a` <= `b` that need `link_sets`, for sets paged in order of `group`.
 
@@ -137,6 +138,15 @@ class _Tree:
             above.update({name: _MERGES[name].reduceat(below[name], starts) for name in fields})
 
 
+def _trees(left: pa.Table, right: pa.Table | None) -> list[_Tree]:
+    """A tree for each page, of the same height."""
+    pages = [left] if right is None else [left, right]
+    height = 1
+    while TASK_FANOUT**height < max(map(len, pages)):
+        height += 1
+    return [_Tree(page, height) for page in pages]
+
+
 def _leaves(page: pa.Table, bits: int) -> Nodes:
     tokens = Ragged.from_binary(page["tokens"], np.uint64)
     places = tokens.owners * bits + (tokens.values % bits).view(np.int64)
@@ -159,6 +169,25 @@ def _bit_counts(bitmaps: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
 
+def _traverse(
+    first: _Tree, second: _Tree, threshold: Fraction
+) -> Iterator[Iterable[tuple[int, int]]]:
+    """The pairs of sets that no node rules out, a few at a time.
+
+    The traversal is depth first, so that components merged in between prune what is left of it.
+    """
+    pending = [(len(first.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while pending:
+        level, *parents = pending.pop()
+        a, b = _open(first, second, level - 1, *parents, threshold)
+        if level == 1:
+            yield zip(a.tolist(), b.tolist())
+        else:
+            for start in reversed(range(0, len(a), _PAIRS_AT_ONCE)):
+                some = slice(start, start + _PAIRS_AT_ONCE)
+                pending.append((level - 1, a[some], b[some]))
+
+
 def _open(
     first: _Tree, second: _Tree, level: int, a: np.ndarray, b: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -177,10 +206,9 @@ def _open(
     return a[possible], b[possible]
 
 
-def _similar(first: _Tree, a: int, second: _Tree, b: int, threshold: Fraction) -> bool:
-    overlap = np.count_nonzero(among(first.tokens[a], second.tokens[b]))
-    union = first.sizes[a] + second.sizes[b] - overlap
-    return threshold.denominator * overlap >= threshold.numerator * union
+def _similarity(first: _Tree, a: int, second: _Tree, b: int) -> Fraction:
+    overlap = int(np.count_nonzero(among(first.tokens[a], second.tokens[b])))
+    return Fraction(overlap, int(first.sizes[a] + second.sizes[b]) - overlap)
 
 
 def _page_node(page: pa.Table) -> pa.Table:

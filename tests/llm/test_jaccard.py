@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from pinwatch.llm import jaccard, queries, signature_tree
 from pinwatch.llm.components import connected_components
-from pinwatch.llm.jaccard import drop_near_duplicates, similarity_components
+from pinwatch.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from pinwatch.llm.signature_tree import SET_BITS, link_sets, page_pairs
 from pinwatch.llm.words import mix
 from tests.builders import frame, tuples
@@ -44,11 +45,14 @@ def similar_roots(sets, percent):
     return roots(len(sets), [(a, b) for a, b in pairs if similar(sets[a], sets[b])])
 
 
+def shingles(text, width):
+    words = plain_words(text)
+    starts = range(max(len(words) - width + 1, 1) if words else 0)
+    return {b" ".join(words[start : start + width]) for start in starts}
+
+
 def brute_force(texts, width, percent):
-    sets = []
-    for words in map(plain_words, texts):
-        starts = range(max(len(words) - width + 1, 1) if words else 0)
-        sets.append({b" ".join(words[start : start + width]) for start in starts})
+    sets = [shingles(text, width) for text in texts]
     return list(zip(range(len(sets)), map(len, sets), similar_roots(sets, percent)))
 
 
@@ -77,11 +81,11 @@ def test_the_traversal_loses_no_link_even_where_tokens_share_bits(left, right, p
 
 
 def test_neither_strangers_nor_near_copies_are_compared_in_pairs(monkeypatch):
-    compared, similar = [], signature_tree._similar
-    monkeypatch.setattr(signature_tree, "_similar", lambda *a: compared.append(a) or similar(*a))
+    compare = Mock(wraps=signature_tree._similarity)
+    monkeypatch.setattr(signature_tree, "_similarity", compare)
     tokens = mix(np.arange(30_000)).reshape(-1, 100).tolist()
     sets = [*map(set, tokens[1:]), *({*tokens[0], number} for number in range(300))]
-    assert len(link_sets(page(sets), None, Fraction(4, 5))) == len(compared) == 299
+    assert len(link_sets(page(sets), None, Fraction(4, 5))) == compare.call_count == 299
 
 
 def test_pages_are_paired_only_if_they_may_hold_a_new_link(spark):
@@ -129,6 +133,17 @@ def test_the_tree_alone_finds_every_link(spark, families, monkeypatch):
     assert tuples(found) == brute_force(families, 3, 90)
 
 
+def test_every_pair_of_different_sets_is_listed_once_and_copies_by_their_first(spark, families):
+    sets = [shingles(text, 5) for text in families]
+    firsts = [sets.index(own) for own in sets]
+    expected = [(first, copy, 1.0) for copy, first in enumerate(firsts) if first != copy]
+    for a, b in combinations(sorted(set(firsts)), 2):
+        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8:
+            expected.append((a, b, similarity))
+    found = similar_pairs(corpus(spark, enumerate(families)), page_tokens=4000)
+    assert tuples(found) == sorted(expected)
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     words = prose(23, 1).split()
     texts = [" ".join(words[:count]) for count in (23, 20, 16)] + ["a b", "A\tB", "a b c", "É", "é"]
