@@ -202,6 +202,7 @@ def _word_cuts(text: Ragged, whole: np.ndarray) -> np.ndarray:
     data = text.values
     # Bytes C2 and E1 to E3 may open a Unicode space, which tokenizers join to the one before.
     visible = between(data, "!", "~") | between(data, "\xc3", "\xe0") | (data >= 0xE4)
+    visible[text.bounds[:-1][text.sizes > 0]] = False
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & visible[1:]
     cut[1:-1] |= (data[:-1] == ord("\n")) & visible[1:]

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -45,6 +45,7 @@ def assert_encodes_alike(tokenizer, encoder, texts):
 
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
+@example(texts=["ends with\n\n", "blank lines\n\n<|endoftext|>"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert encoders[1].splits_words
     assert_encodes_alike(*encoders, texts)
