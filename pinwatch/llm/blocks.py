@@ -17,9 +17,12 @@ from pyspark.sql.types import StructType
 
 from pinwatch.llm.ragged import Ragged, run_starts
 from pinwatch.llm.tasks import ship_package, small_batches, store
+from pinwatch.llm.words import distinct_hashes
 
 BLOCK_BYTES = 6 << 20
 _OWN_ROWS = -1
+_LARGE = 255
+_VALUES = "block long, bucket int, payload binary, large binary"
 
 
 class Blocks:
@@ -45,9 +48,9 @@ class Blocks:
         entries_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
         merge: np.ufunc = np.add,
     ) -> DataFrame:
-        """Merge the values of each key over all blocks, and store every block's answers.
+        """Add up each key's values over all blocks, or take their `np.minimum`, and store that.
 
-        `entries_of` gives a block's distinct 64-bit hashes in ascending order, and an integer for
+        `entries_of` gives a block's distinct 64-bit hashes in ascending order, and an int64 for
         each. Over the result, `keys` adds up to the number of keys whose merged value is not 0, and
         `total` to the sum of the merged values.
         """
@@ -63,34 +66,32 @@ class Blocks:
                         {
                             "block": pa.repeat(block, len(bounds) - 1),
                             "bucket": bucket[bounds[:-1]],
+                            **_compact(Ragged(values, bounds)),
                             "keys": Ragged(keys, bounds).to_binary(),
-                            "payload": Ragged(values.astype(np.int64), bounds).to_binary(),
                         }
                     )
 
         def answer(asked: pa.Table) -> pa.Table:
             keys = Ragged.from_binary(asked["keys"], np.uint64)
-            order = np.argsort(keys.values)
-            starts = run_starts(keys.values[order])
-            values = Ragged.from_binary(asked["payload"], np.int64).values
-            merged = merge.reduceat(values[order], starts)
-            answers = np.empty_like(values)
-            answers[order] = np.repeat(merged, np.diff(starts, append=len(order)))
+            distinct, places = distinct_hashes(keys.values)
+            values = _expand(asked)
+            merged = np.full(len(distinct), values.max() if merge is np.minimum else 0)
+            merge.at(merged, places, values)
             once = np.arange(len(asked)) == 0
             return pa.table(
                 {
                     "block": asked["block"],
                     "bucket": asked["bucket"],
-                    "payload": Ragged(answers, keys.bounds).to_binary(),
+                    **_compact(Ragged(merged[places], keys.bounds)),
                     "keys": once * np.count_nonzero(merged),
                     "total": once * merged.sum(),
                 }
             )
 
         return store(
-            self._frame.mapInArrow(ask, "block long, bucket int, keys binary, payload binary")
+            self._frame.mapInArrow(ask, f"{_VALUES}, keys binary")
             .groupBy("bucket")
-            .applyInArrow(answer, "block long, bucket int, payload binary, keys long, total long")
+            .applyInArrow(answer, f"{_VALUES}, keys long, total long")
         )
 
     def apply(
@@ -108,16 +109,13 @@ class Blocks:
 
         def finish(gathered: pa.Table) -> pa.Table:
             gathered = gathered.sort_by([("source", "ascending"), ("bucket", "ascending")])
-            sources, payloads = gathered["source"].to_numpy(), gathered["payload"]
-            values = [
-                Ragged.from_binary(payloads.filter(sources == source), np.int64).values
-                for source in range(count)
-            ]
-            return compute(_unseal(payloads[0]), values)
-
-        frames = [self._frame.withColumn("bucket", F.lit(0)), *answers]
+            sources = gathered["source"].to_numpy()
+            values = [_expand(gathered.filter(sources == source)) for source in range(count)]
+            return compute(_unseal(gathered["payload"][0]), values)
+
+        frames = [self._frame.withColumns({"bucket": F.lit(0), "large": F.lit(b"")}), *answers]
         tagged = [
-            frame.select("block", F.lit(source).alias("source"), "bucket", "payload")
+            frame.select("block", F.lit(source).alias("source"), "bucket", "payload", "large")
             for source, frame in enumerate(frames, _OWN_ROWS)
         ]
         rows = reduce(DataFrame.union, tagged)
@@ -126,6 +124,21 @@ class Blocks:
         return rows.groupBy("block").applyInArrow(finish, schema)
 
 
+def _compact(values: Ragged) -> dict[str, pa.Array]:
+    """A byte for each value, as most counts are small, and the others in full beside them."""
+    small = np.minimum(values.values.view(np.uint64), _LARGE).astype(np.uint8)
+    return {
+        "payload": Ragged(small, values.bounds).to_binary(),
+        "large": values.where(small == _LARGE).to_binary(),
+    }
+
+
+def _expand(rows: pa.Table) -> np.ndarray:
+    values = Ragged.from_binary(rows["payload"]).values.astype(np.int64)
+    values[values == _LARGE] = Ragged.from_binary(rows["large"], np.int64).values
+    return values
+
+
 def _seal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in small_batches(batches, limit=BLOCK_BYTES):

@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pinwatch.functions.aggregates import sum_or_zero
 from pinwatch.functions.columns import holds
 from pinwatch.functions.numbers import uniform_draw
 from pinwatch.llm.blocks import Blocks
 from pinwatch.llm.ragged import Ragged
 from pinwatch.llm.tasks import even_slices
-from pinwatch.llm.words import mix, ngrams, words
+from pinwatch.llm.words import distinct_hashes, mix, ngrams, words
 
 MAX_ORDER = 3
 EM_STEPS = 100
@@ -49,7 +50,7 @@ def score_documents(
     tunes = ~F.col("held_out") & (uniform_draw(["doc_id"], seed) < tuning_share)
     blocks = Blocks(rows.where(tunes), rows.where(~tunes))
     counts = [blocks.combine(partial(_training_counts, n)) for n in range(1, order + 1)]
-    vocabulary, train_tokens = (n or 0 for n in counts[0].agg(F.sum("keys"), F.sum("total")).first())
+    vocabulary, train_tokens = counts[0].agg(sum_or_zero("keys"), sum_or_zero("total")).first()
 
     def histogram(batch: pa.RecordBatch, totals: list[np.ndarray]) -> pa.Table:
         tokens = _tokens(batch)
@@ -122,7 +123,7 @@ def _ngrams_ending(tokens: Ragged, order: int) -> np.ndarray:
 
 def _training_counts(order: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     tokens = _tokens(batch)
-    distinct, which = np.unique(_ngrams_ending(tokens, order), return_inverse=True)
+    distinct, which = distinct_hashes(_ngrams_ending(tokens, order))
     trains = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), tokens.sizes)
     return distinct, np.bincount(which[trains], minlength=len(distinct))
 
@@ -133,12 +134,11 @@ def _counts_by_token(
     """For each order and token, the training count of the n-gram that ends there."""
     counts = np.empty((len(totals), len(tokens.values)), np.int64)
     for order, total in enumerate(totals, 1):
-        which = np.unique(_ngrams_ending(tokens, order), return_inverse=True)[1]
+        which = distinct_hashes(_ngrams_ending(tokens, order))[1]
         counts[order - 1] = total[which]
         if delete_own:
-            in_document = tokens.owners << 32 | which
-            _, same, own = np.unique(in_document, return_inverse=True, return_counts=True)
-            counts[order - 1] -= own[same]
+            in_document = distinct_hashes(mix(tokens.owners << 32 | which))[1]
+            counts[order - 1] -= np.bincount(in_document)[in_document]
     return counts
 
 

@@ -89,14 +89,14 @@ class Ragged:
 
     def where(self, keep: np.ndarray) -> Self:
         """The same rows with only the values that `keep` marks."""
-        return type(self)(self.values[keep], bounds_of(self.sums(keep)))
+        kept = np.flatnonzero(keep)
+        return type(self)(self.values[kept], kept.searchsorted(self.bounds))
 
     def padded(self, fill: int, before: int = 0, after: int | np.ndarray = 0) -> Self:
         """The rows with so many copies of `fill` at either end."""
-        bounds = bounds_of(self.sizes + before + after)
-        values = np.full(bounds[-1], fill, self.values.dtype)
-        values[spans(bounds[:-1] + before, self.sizes)] = self.values
-        return type(self)(values, bounds)
+        places = np.concatenate([self.bounds[:-1].repeat(before), self.bounds[1:].repeat(after)])
+        values = np.insert(self.values, places, fill)
+        return type(self)(values, bounds_of(self.sizes + before + after))
 
     def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each run of marked values. No run passes from one row to the next."""

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pinwatch.llm.ragged import Ragged, bounds_of, spans
+from pinwatch.llm.ragged import Ragged, bounds_of, run_starts, spans
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +24,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given hash among them."""
+    # Sorting values is several times faster than sorting positions, so each hash carries its
+    # position in its low bits. The few that then tie are put right by a sort that exploits runs.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    starts = run_starts(ordered)
+    places = np.empty(len(hashes), np.int32)
+    copies = np.diff(starts, append=len(order))
+    places[order] = np.arange(len(starts), dtype=np.int32).repeat(copies)
+    return ordered[starts], places
+
+
 def between(data: np.ndarray, low: str, high: str) -> np.ndarray:
     """Which bytes lie in a range of ASCII characters."""
     return data - np.uint8(ord(low)) <= ord(high) - ord(low)
@@ -70,10 +91,10 @@ def bare_words(texts: pa.Array) -> Ragged:
 
 def ngrams(tokens: Ragged, width: int) -> Ragged:
     """The hash of every `width` neighbouring tokens of a row. A shorter row has none."""
-    count = max(len(tokens.values) - width + 1, 0)
-    hashes = tokens.values[:count].copy()
+    hashes = tokens.values.copy()
     for place in range(1, width):
         hashes *= GOLDEN
-        hashes += tokens.values[place : place + count]
+        hashes[:-place] += tokens.values[place:]
     sizes = np.maximum(tokens.sizes - width + 1, 0)
-    return Ragged(hashes[spans(tokens.bounds[:-1], sizes)], bounds_of(sizes))
+    unfinished = spans(tokens.bounds[:-1] + sizes, tokens.sizes - sizes)
+    return Ragged(np.delete(hashes, unfinished), bounds_of(sizes))
