@@ -15,13 +15,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from pinwatch.llm.ragged import among, run_starts, spans
-from pinwatch.llm.tasks import ship_package, small_batches, spare_name, store
+from pinwatch.llm.tasks import from_text, store
 from pinwatch.llm.words import GOLDEN, bare_words, ngrams
 from pinwatch.operators.ranking import running_total
 
@@ -30,8 +30,8 @@ INDEX_BYTES = 16 << 20
 _ITEM_BYTES = 16
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _MATCHES = (
-    "doc_id long, item_id long, coverage double,"
-    " tiles array<struct<item_start: long, doc_start: long, length: long>>"
+    "array<struct<item_id: long, coverage: double,"
+    " tiles: array<struct<item_start: long, doc_start: long, length: long>>>>"
 )
 
 
@@ -69,44 +69,48 @@ def find_items(
     The corpus is never shuffled. A benchmark of more than `index_bytes` is taken in several parts,
     with one scan of the corpus for each. Null and empty texts match nothing, on either side.
     """
-    ship_package(docs.sparkSession)
-    texts = items.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    size = F.octet_length("text") + _ITEM_BYTES
-    placed = store(running_total(texts, ["item_id", "text"], size, "end"))
-    parts = math.ceil((placed.agg(F.max("end")).first()[0] or 1) / index_bytes)
-    corpus = docs.select(F.col("doc_id").cast("long"), "text")
-    found = []
-    for part in range(parts):
-        own = placed.where(f"(end - 1) div {index_bytes} = {part}").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_SeedIndex(own, tiling))
-        found.append(store(_scan(corpus, index)))
-        index.unpersist()
+    found = (
+        store(docs.select(F.col("doc_id").cast("long"), F.inline(_matches(docs, index))))
+        for index in _seed_indexes(items, tiling, index_bytes)
+    )
     return reduce(DataFrame.union, found)
 
 
-def flag_contamination(docs: DataFrame, items: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, items: DataFrame, tiling: Tiling = Tiling(), index_bytes: int = INDEX_BYTES
+) -> DataFrame:
     """Each row's `doc_id`, `contaminated`, and the `item_id` and `coverage` of its best match.
 
     Of items with equal coverage, the least id is named. A clean document has no item and coverage
-    0. Rows with the same id, null included, share one verdict.
+    0. Each row is judged by its own text, also where ids are null or repeated.
     """
-    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage"))
-    matches = find_items(docs, items, tiling).withColumnRenamed("doc_id", "matched_id")
-    verdicts = matches.groupBy("matched_id").agg(best.alias("best"))
-    joined = docs.select("doc_id").join(verdicts, F.expr("doc_id <=> matched_id"), "left")
-    return joined.selectExpr(
+    judged = docs.select("doc_id", "text", F.lit(None).alias("best"))
+    for part, index in enumerate(_seed_indexes(items, tiling, index_bytes)):
+        ranked = F.transform(
+            _matches(docs, index),
+            lambda match: F.struct((-match.coverage).alias("rank"), match.item_id.alias("item_id")),
+        )
+        so_far = store(judged) if part else judged
+        judged = so_far.withColumn("best", F.least("best", F.array_min(ranked)))
+    return judged.selectExpr(
         "doc_id",
         "best is not null as contaminated",
         "best.item_id",
-        "coalesce(best.coverage, 0) as coverage",
+        "coalesce(-best.rank, 0) as coverage",
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
-    """The rows that `flag_contamination` calls clean, unchanged."""
-    name = spare_name(docs, "matched_id")
-    matched = find_items(docs, items, tiling).select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(matched, F.col("doc_id").eqNullSafe(F.col(name)), "anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, tiling: Tiling = Tiling(), index_bytes: int = INDEX_BYTES
+) -> DataFrame:
+    """The rows that `flag_contamination` calls clean, unchanged and without a shuffle.
+
+    Between the parts of a large benchmark the rows are stored, so that no task holds two indexes.
+    """
+    for part, index in enumerate(_seed_indexes(items, tiling, index_bytes)):
+        so_far = store(docs) if part else docs
+        docs = so_far.where(F.size(_matches(docs, index)) == 0)
+    return docs
 
 
 def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
@@ -178,23 +182,21 @@ class _SeedIndex:
         self._occupied = np.zeros(1 << 64 - self._shift, bool)
         self._occupied[self._seeds >> self._shift] = True
 
-    def matches(self, batch: pa.RecordBatch) -> Iterator[dict]:
-        """The items in each document of a batch."""
-        texts = bare_words(batch["text"])
-        seeds = ngrams(texts, self._min_match)
+    def matches(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the id, the coverage and the tiles of the items in it."""
+        docs = bare_words(texts)
+        seeds = ngrams(docs, self._min_match)
         seeds = seeds.where(self._occupied[(seeds.values >> self._shift).view(np.int64)])
         seeds = seeds.where(among(seeds.values, self._seeds))
+        found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(seeds.sizes).tolist():
             for item in self._candidates(np.unique(seeds[row])).tolist():
-                tiles = greedy_tiles(self._words[item], texts[row], self._min_match)
+                tiles = greedy_tiles(self._words[item], docs[row], self._min_match)
                 tiled = sum(tile.length for tile in tiles)
                 if tiled >= self._needed[item]:
-                    yield {
-                        "doc_id": batch["doc_id"][row].as_py(),
-                        "item_id": self._item_ids[item].as_py(),
-                        "coverage": tiled / self._words.sizes[item],
-                        "tiles": tiles,
-                    }
+                    coverage = tiled / self._words.sizes[item]
+                    found[row].append((self._item_ids[item].as_py(), coverage, tiles))
+        return found
 
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
         """The items of which these seeds cover enough words. Tiles cannot cover more."""
@@ -207,11 +209,17 @@ class _SeedIndex:
         return items[starts][np.add.reduceat(covered, starts) >= self._needed[items[starts]]]
 
 
-def _scan(corpus: DataFrame, index: Broadcast) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
+def _seed_indexes(items: DataFrame, tiling: Tiling, index_bytes: int) -> Iterator[Broadcast]:
+    """A broadcast index for each `index_bytes` of the benchmark; an empty one if it has no text."""
+    texts = items.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
+    size = F.octet_length("text") + _ITEM_BYTES
+    placed = store(running_total(texts, ["item_id", "text"], size, "end"))
+    for part in range(math.ceil((placed.agg(F.max("end")).first()[0] or 1) / index_bytes)):
+        own = placed.where(f"(end - 1) div {index_bytes} = {part}").toArrow()
+        yield items.sparkSession.sparkContext.broadcast(_SeedIndex(own, tiling))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.RecordBatch.from_pylist(list(index.value.matches(batch)), schema)
 
-    return corpus.mapInArrow(match, _MATCHES)
+def _matches(docs: DataFrame, index: Broadcast) -> Column:
+    """The indexed items that each row's text holds."""
+    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+    return from_text(docs, lambda texts: pa.array(index.value.matches(texts), arrow_type), _MATCHES)

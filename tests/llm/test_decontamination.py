@@ -72,7 +72,7 @@ def test_reordered_and_restyled_items_are_found_and_fragments_are_not(spark, ind
 
 def test_odd_rows_on_both_sides_get_a_verdict(spark):
     leaked = [(None, " ".join(ITEM))] * 2
-    clean = [row for row in odd_rows() if row[0] is not None]
+    clean = odd_rows()
     docs = with_clashes(corpus(spark, clean + leaked), "matched_id", "item_id", "coverage")
     items = benchmark(spark, [None, "", "word", " ".join(ITEM), " ".join(ITEM)])
     expected = [(None, True, 3, 1.0)] * 2 + [(doc_id, False, None, 0.0) for doc_id, _ in clean]
@@ -81,6 +81,29 @@ def test_odd_rows_on_both_sides_get_a_verdict(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id", "text") == in_order(clean)
 
 
+@pytest.mark.parametrize("index_bytes", [300, 1 << 20], ids=["in_parts", "at_once"])
+def test_each_row_gets_its_own_best_match(spark, index_bytes):
+    items = [" ".join(ITEM), prose(40, 2), prose(40, 3)]
+    half, clean = " ".join(ITEM[:20]), prose(40, 4)
+    rows = [(1, f"{half} {items[2]}"), (2, f"{items[2]} {items[1]}"), (3, half), (3, clean)]
+    tables = corpus(spark, rows), benchmark(spark, items)
+    assert tuples(flag_contamination(*tables, index_bytes=index_bytes)) == [
+        (1, True, 2, 1.0),
+        (2, True, 1, 1.0),
+        (3, False, None, 0.0),
+        (3, True, 0, 0.5),
+    ]
+    assert tuples(drop_contaminated(*tables, index_bytes=index_bytes)) == [(3, clean)]
+
+
+@pytest.mark.parametrize("operator", [flag_contamination, drop_contaminated])
+def test_the_corpus_is_matched_once_and_never_shuffled(spark, sample_dir, capsys, operator):
+    docs, items = (queries.read(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    operator(docs, items).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+
+
 def test_empty_tables_match_nothing(spark):
     docs = corpus(spark, [(1, " ".join(ITEM))])
     assert tuples(flag_contamination(docs, benchmark(spark, []))) == [(1, False, None, 0.0)]
