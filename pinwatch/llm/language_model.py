@@ -28,8 +28,9 @@ MAX_ORDER = 3
 EM_STEPS = 100
 # A context's bucket is the number of base-4 digits of its count, up to this many values.
 CONTEXT_LEVELS = 16
-# Tuning tokens share a cell if each estimate's share of their sum is within a factor of two.
-_SHARE_LEVELS = 10
+# Tuning tokens are merged on a logarithmic grid of each estimate's share of their sum. It spans so
+# many halvings, and has so many cells for each bucket and each estimate that can be the largest.
+_SHARE_OCTAVES, _GRID_CELLS = 9, 1000
 _TOKENS_AT_ONCE = 1 << 16
 _START, _END = mix(np.arange(2))
 
@@ -171,14 +172,16 @@ def _estimates(
 def _histogram(bucket: np.ndarray, estimates: np.ndarray) -> pa.Table:
     """Merge tokens that the mixture treats nearly alike: only their estimates' ratios matter."""
     shares = estimates / estimates.sum(axis=0)
-    levels = -np.log2(np.maximum(shares, 0.5 ** (_SHARE_LEVELS - 1)))
+    # One share follows from the others. The fewer those are, the finer the grid can be.
+    steps = round(_GRID_CELLS ** (1 / (len(shares) - 1)))
+    levels = -np.log2(np.maximum(shares, 0.5**_SHARE_OCTAVES)) * ((steps - 1) / _SHARE_OCTAVES)
     cell = bucket
     for level in levels.astype(np.int64):
-        cell = cell * _SHARE_LEVELS + level
+        cell = cell * steps + level
     cells, which = np.unique(cell, return_inverse=True)
     return pa.table(
         {
-            "bucket": cells // _SHARE_LEVELS ** len(shares),
+            "bucket": cells // steps ** len(shares),
             "cell": cells,
             "tokens": np.bincount(which).astype(float),
             **{f"share_{n}": np.bincount(which, share) for n, share in enumerate(shares)},
