@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from pinwatch.llm.ragged import Ragged, run_starts
 from pinwatch.llm.tasks import ship_package, small_batches, store
-from pinwatch.llm.words import distinct_hashes
+from pinwatch.llm.words import repeated_hashes
 
 BLOCK_BYTES = 6 << 20
 _OWN_ROWS = -1
@@ -73,18 +73,18 @@ class Blocks:
 
         def answer(asked: pa.Table) -> pa.Table:
             keys = Ragged.from_binary(asked["keys"], np.uint64)
-            distinct, places = distinct_hashes(keys.values)
-            values = _expand(asked)
-            merged = np.full(len(distinct), values.max() if merge is np.minimum else 0)
-            merge.at(merged, places, values)
+            later, first = repeated_hashes(keys.values)
+            merged = _expand(asked)
+            merge.at(merged, first, merged[later])
+            merged[later] = copies = merged[first]
             once = np.arange(len(asked)) == 0
             return pa.table(
                 {
                     "block": asked["block"],
                     "bucket": asked["bucket"],
-                    **_compact(Ragged(merged[places], keys.bounds)),
-                    "keys": once * np.count_nonzero(merged),
-                    "total": once * merged.sum(),
+                    **_compact(Ragged(merged, keys.bounds)),
+                    "keys": once * (np.count_nonzero(merged) - np.count_nonzero(copies)),
+                    "total": once * (merged.sum() - copies.sum()),
                 }
             )
 

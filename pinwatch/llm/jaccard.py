@@ -22,13 +22,15 @@ from pinwatch.llm.blocks import Blocks
 from pinwatch.llm.components import connected_components
 from pinwatch.llm.ragged import Ragged, bounds_of, run_starts, spans
 from pinwatch.llm.signature_tree import link_sets, page_pairs, pair_sets
-from pinwatch.llm.tasks import spare_name, store
-from pinwatch.llm.words import mix, ngrams, words
+from pinwatch.llm.tasks import piecewise, spare_name, store
+from pinwatch.llm.words import mix, ngrams, sorted_hashes, words
 from pinwatch.operators.ranking import running_total
 
 # A page holds about this many tokens, with each set counted as `_SET_TOKENS` more than it has.
 PAGE_TOKENS = 1 << 19
 _SET_TOKENS = 256
+# The most ids of dropped documents that are broadcast. That many take about 50 MB of memory.
+BROADCAST_IDS = 1_000_000
 _LINKS = "a long, b long"
 _PAIRS = f"{_LINKS}, similarity double"
 
@@ -95,8 +97,27 @@ def drop_near_duplicates(
     Documents are chosen by id, null being one id. Of rows with the same id and text, one stays.
     """
     groups = similarity_components(docs, shingle_words, threshold)
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id <=> component_id) as stays"), F.count("*").alias("copies")
+    )
+    affected = store(ids.where("not stays or copies > 1 or doc_id is null"))
+    if affected.count() > BROADCAST_IDS:
+        return _distinct_rows(docs, ids.where("stays"))
+    # All other documents pass in the scan, so their texts are neither shuffled nor sorted.
+    listed_id = spare_name(docs, "listed_id")
+    listed = F.broadcast(affected.select(F.col("doc_id").alias(listed_id)))
+    doc_id = F.col("doc_id").cast("long")
+    untouched = docs.where(doc_id.isNotNull()).join(listed, doc_id == F.col(listed_id), "anti")
+    repeated = affected.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.union(_distinct_rows(docs, F.broadcast(repeated)))
+
+
+def _distinct_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row for each text of the documents whose `doc_id` is among `ids`."""
     kept_id, digest = spare_name(docs, "kept_id"), spare_name(docs, "digest")
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias(kept_id))
+    kept = ids.select(F.col("doc_id").alias(kept_id))
     # The join and the removal of repeated rows share one shuffle by this key.
     key = spare_name(docs, "key")
     return (
@@ -115,15 +136,30 @@ def _as_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(1_000_000)
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, Ragged]:
-    """The distinct shingles of a batch in ascending order, and each text's places among them."""
-    tokens = words(texts)
-    missing = np.where(tokens.sizes > 0, np.maximum(width - tokens.sizes, 0), 0)
-    shingles = ngrams(tokens.padded(0, after=missing), width)
-    distinct, places = np.unique(shingles.values, return_inverse=True)
-    held = np.sort(shingles.owners << 32 | places)
-    held = held[run_starts(held)]
-    return distinct, Ragged(held & 0xFFFFFFFF, held.searchsorted(np.arange(len(texts) + 1) << 32))
+def _shingle_holders(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a shingle and a text that holds it once, by shingle and then by text."""
+
+    def hash_piece(piece: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens = words(piece)
+        missing = np.where(tokens.sizes > 0, np.maximum(width - tokens.sizes, 0), 0)
+        hashed = ngrams(tokens.padded(0, after=missing) if missing.any() else tokens, width)
+        return hashed.values, hashed.sizes
+
+    hashes, sizes = piecewise(hash_piece, texts)
+    shingles, order = sorted_hashes(hashes)
+    owners = np.arange(len(texts), dtype=np.min_scalar_type(len(texts))).repeat(sizes)[order]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
+    return shingles[is_new], owners[is_new]
+
+
+def _set_digests(shingles: np.ndarray, owners: np.ndarray, count: int) -> pa.Array:
+    """Sixteen bytes for each of `count` sets, which do not depend on the order of its shingles."""
+    halves = np.zeros((2, count), np.uint64)
+    for half in halves:
+        shingles = mix(shingles)
+        np.add.at(half, owners, shingles)
+    return Ragged(halves.T.ravel(), 2 * np.arange(count + 1)).to_binary()
 
 
 def _describe(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
@@ -136,27 +172,34 @@ def _describe(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
         raise ValueError("shingle_words must be at least 1")
 
     def holders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        distinct, sets = _shingle_sets(batch["text"], width)
-        return distinct, np.bincount(sets.values)
+        shingles, _ = _shingle_holders(batch["text"], width)
+        starts = run_starts(shingles)
+        return shingles[starts], np.diff(starts, append=len(shingles))
 
     def describe(batch: pa.RecordBatch, answers: list[np.ndarray]) -> pa.Table:
         (frequencies,) = answers
-        distinct, sets = _shingle_sets(batch["text"], width)
-        is_shared = frequencies[sets.values] > 1
-        needed = -(-ratio.numerator * sets.sizes // ratio.denominator)
-        spare = sets.sums(is_shared) - np.maximum(needed, 1)
-        shared = sets.where(is_shared & (spare >= 0)[sets.owners])
-        by_rarity = shared.values[np.lexsort((frequencies[shared.values], shared.owners))]
+        shingles, owners = _shingle_holders(batch["text"], width)
+        owners = owners.astype(np.int64)
+        sizes = np.bincount(owners, minlength=len(batch))
+        bounds = np.append(run_starts(shingles), len(shingles))
+        common = np.flatnonzero(frequencies > 1)
+        copies = bounds[common + 1] - bounds[common]
+        shared, frequency = spans(bounds[common], copies), frequencies[common].repeat(copies)
+        holder = owners[shared]
+        n_shared = np.bincount(holder, minlength=len(batch))
+        spare = n_shared - np.maximum(-(-ratio.numerator * sizes // ratio.denominator), 1)
+        wanted = np.flatnonzero((spare >= 0)[holder])
+        by_text = np.sort(holder[wanted] << 32 | wanted) & 0xFFFFFFFF
+        tokens = Ragged(shingles[shared[by_text]], bounds_of(n_shared * (spare >= 0)))
+        by_rarity = np.argsort(tokens.owners << 40 | frequency[by_text], kind="stable")
         counts = np.maximum(spare + 1, 0)
-        rarest = distinct[by_rarity[spans(shared.bounds[:-1], counts)]]
-        scrambled = mix(distinct[sets.values])
-        digests = np.column_stack([sets.sums(scrambled), sets.sums(mix(scrambled))])
+        rarest = tokens.values[by_rarity[spans(tokens.bounds[:-1], counts)]]
         return pa.table(
             {
                 "doc_id": batch["doc_id"],
-                "size": sets.sizes,
-                "digest": Ragged(digests.ravel(), 2 * np.arange(len(sets) + 1)).to_binary(),
-                "tokens": Ragged(distinct[shared.values], shared.bounds).to_binary(),
+                "size": sizes,
+                "digest": _set_digests(shingles, owners, len(batch)),
+                "tokens": tokens.to_binary(),
                 "rarest": Ragged(rarest.view(np.int64), bounds_of(counts)).to_lists(),
             }
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pinwatch.llm.additive_model import AdditiveModel, fit_additive_model
 from pinwatch.llm.ragged import Ragged, run_starts
-from pinwatch.llm.tasks import bounded_sample, from_text, store
+from pinwatch.llm.tasks import bounded_sample, from_text, piecewise, store
 from pinwatch.llm.words import between, hashed_runs, is_space, ngrams, span_hashes
 
 _HASH_BITS = 44
@@ -21,16 +21,17 @@ def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
     letter = upper | between(data, "a", "z") | (data >= 0x80)
     pause = (data == ord(".")) | (data == ord(","))
     symbol = ~(space | letter | digit | pause)
-    byte_classes = {"space": space, "upper": upper, "digit": digit, "symbol": symbol}
+    byte_classes = {"upper": upper, "digit": digit, "symbol": symbol}
 
     starts, ends = text.runs(~space)
     tokens = Ragged(span_hashes(data, starts, ends), np.searchsorted(starts, text.bounds))
     echo = tokens.values == np.roll(tokens.values, 1)
     echo[tokens.bounds[:-1][tokens.sizes > 0]] = False
+    lengths = ends - starts
     by_word = {
-        "word_bytes": ends - starts,
-        "short_words": ends - starts <= 3,
-        "long_words": ends - starts >= 16,
+        "word_bytes": lengths,
+        "short_words": lengths <= 3,
+        "long_words": lengths >= 16,
         "capitalised_words": upper[starts],
         "words_without_letter_first": ~letter[starts],
         "words_ending_in_pause": pause[ends - 1],
@@ -42,6 +43,7 @@ def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
     repeated_words, commonest_word = _repetition(tokens)
     return {
         "log_words": np.log1p(tokens.sizes),
+        "space_bytes": (text.sizes - tokens.sums(lengths)) / n_bytes,
         **{
             f"{name}_bytes": np.diff(np.flatnonzero(marked).searchsorted(text.bounds)) / n_bytes
             for name, marked in byte_classes.items()
@@ -93,7 +95,7 @@ def _score(docs: DataFrame, model: AdditiveModel) -> Column:
 
 
 def _matrix(texts: pa.Array) -> np.ndarray:
-    return np.column_stack(list(text_features(texts).values()))
+    return np.column_stack(piecewise(lambda piece: list(text_features(piece).values()), texts))
 
 
 def _repetition(hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:

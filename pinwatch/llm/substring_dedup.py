@@ -15,12 +15,15 @@ from pyspark.sql.types import StructType
 from pinwatch.functions.columns import quoted
 from pinwatch.llm.blocks import Blocks
 from pinwatch.llm.ragged import Ragged, bounds_of, spans
-from pinwatch.llm.words import is_space, mix, span_hashes
+from pinwatch.llm.tasks import piecewise
+from pinwatch.llm.words import distinct_hashes, is_space, mix, octets, repeated_hashes, span_hashes
 
 WINDOW = 8
 # Every byte shifts the 16-bit hash left by two, so it forgets a byte after eight more.
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 _GEAR_SHIFT, _GEAR_REACH = 2, 8
+# The hash of two bytes, by their little-endian value.
+_GEAR_PAIRS = np.add.outer(_GEAR, _GEAR << _GEAR_SHIFT).ravel()
 _NO_ID = np.iinfo(np.int64).max
 _RESULT = "text string, removed_bytes long, removed_spans array<struct<start: long, end: long>>"
 
@@ -57,12 +60,22 @@ def remove_repeats(docs: DataFrame, min_words: int = 30, min_bytes: int = 600) -
 
 def gear_hashes(text: Ragged, positions: np.ndarray) -> np.ndarray:
     """The rolling hash `h = (h << 2) + gear[byte]` as it stands before each position of a text."""
-    floors = np.repeat(text.bounds[:-1], np.diff(np.searchsorted(positions, text.bounds)))
-    hashes = np.zeros(len(positions), np.uint16)
-    for back in range(_GEAR_REACH, 0, -1):
-        source = positions - back
-        hashes <<= _GEAR_SHIFT
-        hashes += _GEAR[text.values.take(source, mode="clip")] * (source >= floors)
+    eight_before = octets(text.values)
+
+    def rolled(places: np.ndarray) -> np.ndarray:
+        state = np.zeros(len(places), np.uint16)
+        for pair in _GEAR_PAIRS.take(eight_before[places].view("<u2")).reshape(-1, 4).T:
+            state <<= 2 * _GEAR_SHIFT
+            state += pair
+        return state
+
+    hashes = rolled(positions)
+    # Near the start of a text, what is left of the text before it is taken out again.
+    heads = text.bounds[:-1]
+    first = positions.searchsorted(heads)
+    counts = positions.searchsorted(heads + np.minimum(text.sizes, _GEAR_REACH)) - first
+    near, floors = spans(first, counts), heads.repeat(counts)
+    hashes[near] -= rolled(floors) << (_GEAR_SHIFT * (positions[near] - floors)).astype(np.uint16)
     return hashes
 
 
@@ -70,34 +83,19 @@ class Chunks:
     """The chunks of a batch of texts. They cover every byte, and none spans two texts."""
 
     def __init__(self, texts: pa.Array) -> None:
-        text = Ragged.from_binary(texts)
-        data, heads = text.values, text.bounds[:-1][text.sizes > 0]
-        space = is_space(data)
-        opens_word = data >= 0xE0
-        opens_word[1:] |= space[:-1] & ~space[1:]
-        opens_word[heads] = True
-        word_starts = np.flatnonzero(opens_word)
-
-        hashes = Ragged(gear_hashes(text, word_starts), np.searchsorted(word_starts, text.bounds))
-        is_boundary = _window_minima(hashes)
-        is_boundary[np.searchsorted(word_starts, heads)] = True
-        first_words = np.flatnonzero(is_boundary)
-
-        self.word_bounds = np.append(first_words, len(word_starts))
-        self.byte_bounds = np.append(word_starts[first_words], len(data))
-        digests = span_hashes(data, self.byte_bounds[:-1], self.byte_bounds[1:])
-        self.digests = Ragged(digests, np.searchsorted(self.byte_bounds, text.bounds))
+        digests, n_words, n_bytes, n_chunks = piecewise(_cut_chunks, texts)
+        self.word_bounds, self.byte_bounds = bounds_of(n_words), bounds_of(n_bytes)
+        self.digests = Ragged(digests, bounds_of(n_chunks))
 
     def repeats(
         self, ranks: np.ndarray, earliest: np.ndarray, min_words: int, min_bytes: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The byte spans to cut, given the earliest holder of each distinct digest."""
         digests = self.digests
-        _, which = np.unique(digests.values, return_inverse=True)
-        _, first_in_text = np.unique(digests.values ^ mix(digests.owners), return_index=True)
-        seen = np.ones(len(which), bool)
-        seen[first_in_text] = False
-        seen |= earliest[which] < ranks[digests.owners]
+        _, which = distinct_hashes(digests.values)
+        again_in_text, _ = repeated_hashes(digests.values ^ mix(digests.owners))
+        seen = earliest[which] < ranks[digests.owners]
+        seen[again_in_text] = True
         first, last = digests.runs(seen)
         starts, ends = self.byte_bounds[first], self.byte_bounds[last]
         word_counts = self.word_bounds[last] - self.word_bounds[first]
@@ -105,13 +103,37 @@ class Chunks:
         return starts[is_long], ends[is_long]
 
 
+def _cut_chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The digest, words and bytes of each chunk, and each text's number of chunks."""
+    text = Ragged.from_binary(texts)
+    data, heads = text.values, text.bounds[:-1][text.sizes > 0]
+    space = is_space(data)
+    opens_word = data >= 0xE0
+    opens_word[1:] |= space[:-1] & ~space[1:]
+    opens_word[heads] = True
+    word_starts = np.flatnonzero(opens_word)
+
+    hashes = Ragged(gear_hashes(text, word_starts), np.searchsorted(word_starts, text.bounds))
+    is_boundary = _window_minima(hashes)
+    is_boundary[np.searchsorted(word_starts, heads)] = True
+    first_words = np.flatnonzero(is_boundary)
+
+    cuts = np.append(word_starts[first_words], len(data))
+    return (
+        span_hashes(data, cuts[:-1], cuts[1:]),
+        np.diff(first_words, append=len(word_starts)),
+        np.diff(cuts),
+        np.diff(cuts.searchsorted(text.bounds)),
+    )
+
+
 def _window_minima(hashes: Ragged) -> np.ndarray:
     """Mark the first lowest hash of every `WINDOW` neighbours in a row."""
     count = len(hashes.values)
-    keyed = hashes.values.astype(np.int64) << 32 | np.arange(count)
-    lowest = keyed.copy()
-    for ahead in range(1, WINDOW):
-        np.minimum(lowest[:-ahead], keyed[ahead:], out=lowest[:-ahead])
+    lowest, covered = hashes.values.astype(np.int64) << 32 | np.arange(count), 1
+    while ahead := min(covered, WINDOW - covered):
+        lowest = np.minimum(lowest[:-ahead], lowest[ahead:])
+        covered += ahead
     windows = spans(hashes.bounds[:-1], np.maximum(hashes.sizes - WINDOW + 1, 0))
     marked = np.zeros(count, bool)
     marked[lowest[windows] & 0xFFFFFFFF] = True
@@ -120,7 +142,7 @@ def _window_minima(hashes: Ragged) -> np.ndarray:
 
 def _earliest_holders(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     digests = Chunks(batch["text"]).digests
-    distinct, which = np.unique(digests.values, return_inverse=True)
+    distinct, which = distinct_hashes(digests.values)
     earliest = np.full(len(distinct), _NO_ID)
     np.minimum.at(earliest, which, batch["rank"].to_numpy()[digests.owners])
     return distinct, earliest

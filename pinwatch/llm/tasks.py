@@ -22,6 +22,8 @@ from pinwatch.workspace import checkpoint, scratch_folder
 
 # Text that a task works on at a time. Its arrays take some twenty times as much memory.
 BATCH_BYTES = 2 << 20
+# Text whose arrays stay in the processor's cache, and take no fresh memory from the system.
+PIECE_BYTES = 1 << 18
 _ROW_BYTES = 64
 
 _shipped_to: WeakSet = WeakSet()
@@ -62,6 +64,14 @@ def _text_slices(texts: pa.Array, limit: int) -> list[slice]:
     return even_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def piecewise(
+    compute: Callable[[pa.Array], Sequence[np.ndarray]], texts: pa.Array
+) -> list[np.ndarray]:
+    """Each of the arrays that `compute` gives for a few texts at a time, laid end to end."""
+    pieces = [texts[rows] for rows in _text_slices(texts, PIECE_BYTES)] or [texts]
+    return [np.concatenate(parts) for parts in zip(*map(compute, pieces))]
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -10,22 +10,26 @@ from pinwatch.llm.ragged import Ragged, bounds_of, run_starts, spans
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-_TAIL_MASKS = np.array([2 ** (8 * (kept or 8)) - 1 for kept in range(8)], np.uint64)
+_FIRST_BYTES = np.array([2 ** (8 * kept) - 1 for kept in range(9)], np.uint64)
+# So many hashes stay in the processor's cache from one step to the next.
+_AT_ONCE = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64 bits, one to one."""
-    mixed = values.astype(np.uint64)
-    mixed += GOLDEN
-    for shift, factor in zip((30, 27), _SCRAMBLERS):
-        mixed ^= mixed >> shift
-        mixed *= factor
-    mixed ^= mixed >> 31
+    mixed = values.astype(np.uint64, order="C")
+    for start in range(0, mixed.size, _AT_ONCE):
+        some = mixed.reshape(-1)[start : start + _AT_ONCE]
+        some += GOLDEN
+        for shift, factor in zip((30, 27), _SCRAMBLERS):
+            some ^= some >> shift
+            some *= factor
+        some ^= some >> 31
     return mixed
 
 
-def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, and the place of each given hash among them."""
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the position of each. Equal ones keep their order."""
     # Sorting values is several times faster than sorting positions, so each hash carries its
     # position in its low bits. The few that then tie are put right by a sort that exploits runs.
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
@@ -38,6 +42,20 @@ def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, kind="stable")
         order, ordered = order[mended], ordered[mended]
+    return ordered, order
+
+
+def repeated_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions whose hash has occurred before, and for each where it first did."""
+    ordered, order = sorted_hashes(hashes)
+    before = np.flatnonzero(ordered[1:] == ordered[:-1])
+    starts = run_starts(ordered[before])
+    return order[before + 1], order[before[starts]].repeat(np.diff(starts, append=len(before)))
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and the place of each given hash among them."""
+    ordered, order = sorted_hashes(hashes)
     starts = run_starts(ordered)
     places = np.empty(len(hashes), np.int32)
     copies = np.diff(starts, append=len(order))
@@ -55,17 +73,34 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | between(data, "\t", "\r")
 
 
+def octets(data: np.ndarray) -> np.ndarray:
+    """The eight bytes before each position as one number, with zeros beyond the ends of `data`."""
+    margin = np.zeros(8, np.uint8)
+    return np.ndarray(len(data) + 9, "<u8", np.concatenate([margin, data, margin]), strides=(1,))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash non-empty stretches of bytes, eight bytes at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    sizes = ends - starts
-    counts = (sizes + 7) >> 3
-    places = spans(0, counts)
-    limbs = Ragged(eight_from[np.repeat(starts, counts) + 8 * places], bounds_of(counts))
-    limbs.values[limbs.bounds[1:] - 1] &= _TAIL_MASKS[sizes & 7]
-    terms = mix(limbs.values + GOLDEN * places.view(np.uint64))
-    return mix(limbs.sums(terms) + sizes.view(np.uint64))
+    eight_from = octets(data)[8:]
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _AT_ONCE):
+        some = slice(first, first + _AT_ONCE)
+        hashes[some] = _hash_limbs(eight_from, starts[some], ends[some] - starts[some])
+    return hashes
+
+
+def _hash_limbs(eight_from: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Most words fit into their first eight bytes, so only the others are taken apart."""
+    totals = mix(eight_from[starts] & _FIRST_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    last = sizes[longer] - 1
+    counts = last >> 3
+    places, tails = spans(1, counts), counts.cumsum() - 1
+    limbs = eight_from[starts[longer].repeat(counts) + 8 * places]
+    limbs[tails] &= _FIRST_BYTES[1:][last & 7]
+    running = mix(limbs + GOLDEN * places.view(np.uint64)).cumsum()
+    totals[longer] += np.diff(running[tails], prepend=np.uint64(0))
+    return mix(totals + sizes.view(np.uint64))
 
 
 def hashed_runs(text: Ragged, marked: np.ndarray) -> Ragged:

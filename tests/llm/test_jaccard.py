@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pinwatch.llm import jaccard, queries, signature_tree
 from pinwatch.llm.components import connected_components
@@ -161,6 +162,20 @@ def test_one_of_each_group_stays_and_odd_rows_link_to_nothing(spark):
     assert tuples(kept, "doc_id", "text") == in_order(set(rows) - {(3, text), (4, text)})
 
 
+def test_documents_that_stay_are_not_shuffled(spark, tmp_path):
+    rows = [(number, prose(20, number % 30)) for number in range(40)]
+    corpus(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(docs).select("doc_id", F.input_file_name())
+    assert tuples(kept) == tuples(docs.where("doc_id < 30").select("doc_id", F.input_file_name()))
+
+
+def test_the_same_documents_stay_if_too_many_are_dropped_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BROADCAST_IDS", 0)
+    rows = [*odd_rows(), (3, prose(20, 1)), (2, prose(20, 1))]
+    assert tuples(drop_near_duplicates(corpus(spark, rows))) == in_order(set(rows) - {rows[-2]})
+
+
 def test_an_empty_corpus_has_no_components(spark):
     assert similarity_components(corpus(spark, [])).collect() == []
 

@@ -1,5 +1,6 @@
 """Ragged arrays, word hashes and block-wise totals against plain Python."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pinwatch.llm.blocks import Blocks
 from pinwatch.llm.ragged import Ragged
 from pinwatch.llm.tasks import even_slices
-from pinwatch.llm.words import bare_words, ngrams, words
+from pinwatch.llm.words import bare_words, ngrams, repeated_hashes, span_hashes, words
 from tests.llm.corpus import corpus, plain_words, prose
 
 TEXTS = st.lists(st.none() | st.text("aAbé語\x00 \n\t", max_size=40), max_size=8)
@@ -36,6 +37,26 @@ def test_long_words_differ_in_any_byte_and_by_the_order_of_their_parts():
     assert len(set(words(pa.array(variants)).values)) == len(variants)
 
 
+def test_hashing_many_words_takes_little_more_memory_than_the_hashes():
+    data = np.frombuffer(b"short considerably " * 500_000, np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    tracemalloc.start()
+    hashes = span_hashes(data, starts, ends)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (hashes.reshape(-1, 2) == words(pa.array(["short considerably"])).values).all()
+    assert peak < 1.5 * (data.nbytes + hashes.nbytes)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 2**63, 2**63 + 1, 2**64 - 1])))
+def test_every_repeated_hash_leads_to_its_first_position(hashes):
+    later, first = repeated_hashes(np.array(hashes, np.uint64))
+    origins = [(place, hashes.index(value)) for place, value in enumerate(hashes)]
+    assert sorted(zip(later, first)) == [(place, at) for place, at in origins if at < place]
+
+
 def test_bare_words_ignore_case_and_punctuation_of_any_script():
     both = bare_words(pa.array(["“ÉTÉ”—it’s No. 7!", "été it s no 7"]))
     assert both[0].tolist() == both[1].tolist() and both.sizes.tolist() == [5, 5]
