@@ -38,6 +38,13 @@ def address(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it is not on a mounted file system."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, the name of a file, or nothing if the path does not exist."""
     system, location = _resolve(spark, path)

@@ -5,11 +5,17 @@ because a line means nothing without its file's header. For large exports that s
 `pinwatch.sources.feeds.read_csv_feed`, which splits files across tasks.
 """
 
+import os
+import re
+import uuid
+from collections.abc import Iterable
+from itertools import groupby
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pinwatch.filesystem import make_folder, require
+from pinwatch.filesystem import make_folder, mounted_path, require
 from pinwatch.schemas import FEEDS
 from pinwatch.session import listing_settings, unless_set
 from pinwatch.sources.feeds import watch_options
@@ -17,6 +23,12 @@ from pinwatch.sources.feeds import watch_options
 # Lets a task take up to 512 deliveries. Spark's default, made for large files, stops at 32.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
+# Files in one folder are created one at a time, so a feed's are dealt over this many.
+_LOTS = 32
+# How Spark spells a value in a folder's name.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # The feed is taken from each file's path, which also works while the folders are still empty.
 _WHOLE_FILES = {
     "format": "binaryFile",
@@ -33,7 +45,8 @@ def feed_folder(folder: str, feed: str) -> str:
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per delivered file: `file_path`, `file_id`, `feed`, `csv_text`.
 
-    Every feed needs its folder. `file_id` is null unless the file lies in a folder `file_id=<n>`.
+    Every feed needs its folder. `file_id` is null unless the file is named `part-file_id=<n>.csv`
+    or lies in a folder `file_id=<n>`.
     """
     for name in FEEDS:
         require(spark, feed_folder(folder, name), f"folder of the {name} feed")
@@ -55,7 +68,7 @@ def stream_deliveries(
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
-    """Lay archived deliveries (`file_id`, `feed`, `csv_text`) out as `feed=<name>/file_id=<n>/`.
+    """Lay archived deliveries (`file_id`, `feed`, `csv_text`) out, each as a file with its id.
 
     Deliveries that the folder holds already are left as they are, so unpacking again doubles
     nothing, not even for a stream that watches the folder. One without text becomes a blank line.
@@ -66,10 +79,36 @@ def unpack_deliveries(files: DataFrame, folder: str) -> None:
     present = _as_deliveries(_list_files(spark, folder)).select("file_id")
     # The writer ends every file with a line feed, which must not absorb a final carriage return.
     text = F.regexp_replace("csv_text", r"\r\z", "\r\r")
-    new = files.join(present, "file_id", "anti").select("feed", "file_id", text)
+    new = files.join(present, "file_id", "anti").select("feed", "file_id", text.alias("text"))
     # Creating files is slow for the bytes involved, so the rows are spread over all cores first.
     spread = new.repartition(spark.sparkContext.defaultParallelism, "file_id")
-    spread.write.partitionBy("feed", "file_id").mode("append").text(folder)
+    if mount := mounted_path(spark, folder):
+        _write_to_mount(spread, mount)
+    else:
+        spread.write.partitionBy("feed", "file_id").mode("append").text(folder)
+
+
+def _write_to_mount(files: DataFrame, folder: str) -> None:
+    """Let the tasks write their files themselves. Each appears only once it is complete.
+
+    On a mounted file system, Spark's writer starts several processes for every file to set its
+    permissions, and then moves all files into place one after another.
+    """
+
+    def write(rows: Iterable[Row]) -> None:
+        draft, made = f".{uuid.uuid4().hex}", set()
+        for (feed, file_id), copies in groupby(rows, lambda row: row[:2]):
+            name = _ESCAPED.sub(lambda sign: f"%{ord(sign[0]):02X}", feed or _NO_VALUE)
+            lot = f"{folder}/feed={name}/{(file_id or 0) % _LOTS}"
+            if lot not in made:
+                os.makedirs(lot, exist_ok=True)
+                made.add(lot)
+            with open(f"{lot}/{draft}", "wb") as file:
+                file.writelines((row.text or b"") + b"\n" for row in copies)
+            os.replace(f"{lot}/{draft}", f"{lot}/part-file_id={file_id}.csv")
+
+    encoded = files.selectExpr("feed", "bigint(file_id) as file_id", "binary(text) as text")
+    encoded.sortWithinPartitions("file_id", "feed").foreachPartition(write)
 
 
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +127,13 @@ def _without_bytes(files: DataFrame) -> DataFrame:
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
+    in_name, in_folder = (
+        f"try_cast(regexp_extract(path, '{pattern}', 1) as bigint)"
+        for pattern in ("/part-file_id=([^/]*)[.]csv$", "^.*/file_id=([^/]*)/")
+    )
     return files.selectExpr(
         "path as file_path",
-        "try_cast(regexp_extract(path, '.*/file_id=([^/]*)/', 1) as bigint) as file_id",
+        f"coalesce({in_name}, {in_folder}) as file_id",
         "regexp_extract(path, '.*/feed=([^/]*)/', 1) as feed",
         "string(content) as csv_text",
     )

@@ -162,6 +162,28 @@ def test_deliveries_unpacked_twice_read_like_the_archive(spark, tmp_path):
     assert first_files < set(Path(folder).rglob("part-*"))
 
 
+def test_unpacking_makes_one_file_for_each_delivery_and_few_folders(spark, tmp_path):
+    archive = spark.range(200).selectExpr("id file_id", "'biometric' feed", "string(id) csv_text")
+    deliveries.unpack_deliveries(archive, str(tmp_path))
+    made = list(tmp_path.rglob("*"))
+    assert len(made) < 250
+    assert sorted(int(path.read_text()) for path in made if path.is_file()) == list(range(200))
+
+
+def test_deliveries_are_unpacked_alike_on_any_file_system(spark, tmp_path, monkeypatch):
+    rows = [(-1, "biometric", "é\r"), (2, None, None), (3, "../a b", ""), (None, "enrolment", "x")]
+    archive = frame(spark, "file_id bigint, feed string, csv_text string", [*rows, rows[0]])
+
+    def unpacked(folder):
+        deliveries.unpack_deliveries(archive.where("file_id = 2"), folder)
+        deliveries.unpack_deliveries(archive, folder)
+        return tuples(deliveries.read_deliveries(spark, folder).drop("file_path"))
+
+    mounted = unpacked(f"file://{tmp_path}/mounted")
+    monkeypatch.setattr(deliveries, "mounted_path", lambda *_: None)
+    assert len(mounted) == 4 and mounted == unpacked(f"{tmp_path}/remote")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     layout = {"month": "string", "value": "bigint"}
