@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -59,6 +59,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def input_files(frame: DataFrame) -> DataFrame:
+    """The `address` of each file that a frame reads. `inputFiles` would fetch them one by one."""
+    spark = frame.sparkSession
+    scala, tasks = spark._jvm.scala, spark.sparkContext.defaultParallelism
+    addresses = scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    spread = spark._jsc.sc().parallelize(addresses, tasks, scala.reflect.ClassTag.AnyRef())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(spread, as_text), spark).toDF("address")
+
+
 def signature(spark: SparkSession, paths: Sequence[str]) -> list[int]:
     """The number of files under some paths, and a digest of each one's path, length and time."""
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)

@@ -11,11 +11,10 @@ import uuid
 from collections.abc import Iterable
 from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pinwatch.filesystem import make_folder, mounted_path, require
+from pinwatch.filesystem import input_files, make_folder, mounted_path, require
 from pinwatch.schemas import FEEDS
 from pinwatch.session import listing_settings, unless_set
 from pinwatch.sources.feeds import watch_options
@@ -118,9 +117,8 @@ def _list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _without_bytes(files: DataFrame) -> DataFrame:
     """Spark lists a file of zero bytes, but makes no row of it."""
-    addresses = pa.table({"address": pa.array(files.inputFiles(), pa.string())})
     path = F.url_decode(F.replace(F.col("address"), F.lit("+"), F.lit("%2B")))
-    listed = files.sparkSession.createDataFrame(addresses).select(
+    listed = input_files(files).select(
         F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path"), F.lit(b"").alias("content")
     )
     return listed.join(files.select("path"), "path", "anti")

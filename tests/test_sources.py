@@ -184,6 +184,15 @@ def test_deliveries_are_unpacked_alike_on_any_file_system(spark, tmp_path, monke
     assert len(mounted) == 4 and mounted == unpacked(f"{tmp_path}/remote")
 
 
+def test_empty_deliveries_are_found_without_fetching_every_name(spark, tmp_path, monkeypatch):
+    Path(tmp_path, "feed=biometric").mkdir()
+    for name, content in {"a+b é.csv": b"", "c+d é.csv": b"date"}.items():
+        Path(tmp_path, "feed=biometric", name).write_bytes(content)
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", Mock(side_effect=AssertionError))
+    empty = deliveries.empty_deliveries(spark, str(tmp_path))
+    assert tuples(empty, "file_path") == [(f"file:{tmp_path}/feed=biometric/a+b é.csv",)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     layout = {"month": "string", "value": "bigint"}
