@@ -12,6 +12,7 @@ from pinwatch.functions.columns import named
 from pinwatch.functions.dates import format_month
 from pinwatch.functions.tiers import alert
 from pinwatch.operators.feed_rows import is_usable, row_total
+from pinwatch.operators.key_filter import split_by_keys
 from pinwatch.operators.panel import daily_sums, per_month
 from pinwatch.schemas import (
     BIOMETRIC,
@@ -68,12 +69,16 @@ def affected_months(winners: DataFrame) -> DataFrame:
 def with_corrected_days(rows: DataFrame, days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give usable rows the columns of `days`, which has one row for each corrected day.
 
-    Few enough days are broadcast, and the feeds are not shuffled at all. Otherwise the rows are
-    summed per day and `by` before they are joined, so that a hot pincode cannot skew the join.
+    Few enough days are broadcast, and the feeds are not shuffled at all. Otherwise only the rows
+    that a filter cannot rule out are joined, summed per day and `by` so that a hot pincode cannot
+    skew the join.
     """
-    if days.count() <= BROADCAST_DAYS:
-        return rows.where(is_usable()).join(F.broadcast(days), DAY_KEY, "left")
-    return daily_sums(rows, by).join(days, DAY_KEY, "left")
+    usable, n_days = rows.where(is_usable()).select(*DAY_KEY, *by, *COUNTS), days.count()
+    if n_days <= BROADCAST_DAYS:
+        return usable.join(F.broadcast(days), DAY_KEY, "left")
+    candidates, uncorrected = split_by_keys(usable, days.select(*DAY_KEY), n_days)
+    joined = daily_sums(candidates, by).drop("source_rows").join(days, DAY_KEY, "left")
+    return joined.unionByName(uncorrected, allowMissingColumns=True)
 
 
 def revised_rows(rows: DataFrame, winners: DataFrame) -> DataFrame:

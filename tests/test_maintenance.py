@@ -1,6 +1,7 @@
 """Loads, backfills and corrections of a stored panel."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -170,3 +171,29 @@ def test_the_register_grows_run_by_run_and_closed_entries_stay(
     unusable = raw(None, None, 1, 1, received=datetime(2025, 12, 1))
     assert extend([ghost(3, 3), unusable]) == ["2025-12"]
     assert tuples(register.read()) == [*closed, (1, "2025-11", "2025-12", 2, "cleared")]
+
+
+@pytest.fixture
+def summed_by_day(monkeypatch):
+    """Broadcast no corrections, and tell the pincodes of the rows that were shuffled by day."""
+    daily_sums = Mock(wraps=revisions.daily_sums)
+    monkeypatch.setattr(revisions, "BROADCAST_DAYS", 0)
+    monkeypatch.setattr(revisions, "daily_sums", daily_sums)
+    return lambda: tuples(daily_sums.call_args.args[0], "pincode")
+
+
+@pytest.fixture(scope="module")
+def one_withdrawal(spark):
+    """Two critical months at each of twenty pincodes, and the withdrawal of one of them."""
+    days = ("1/3/2025", "1/4/2025")
+    reported = [raw(day, pincode, 600, 0, received=APRIL) for pincode in range(20) for day in days]
+    issued = [correction(1, 7, date(2025, 3, 1), "withdraw")]
+    return feed_rows(spark, biometric=reported), corrections_of(spark, issued)
+
+
+def test_merging_corrections_joins_only_their_days(spark, tmp_path, one_withdrawal, summed_by_day):
+    store = maintain.panel_store(spark, str(tmp_path))
+    maintain.store_panel(store, one_withdrawal[0])
+    maintain.apply_corrections(store, *one_withdrawal)
+    assert tuples(store.read().where("pincode = 7"), *SHOWN) == [(7, "2025-04", 600)]
+    assert summed_by_day() == [(7,)]
