@@ -197,3 +197,9 @@ def test_merging_corrections_joins_only_their_days(spark, tmp_path, one_withdraw
     maintain.apply_corrections(store, *one_withdrawal)
     assert tuples(store.read().where("pincode = 7"), *SHOWN) == [(7, "2025-04", 600)]
     assert summed_by_day() == [(7,)]
+
+
+def test_alert_changes_join_only_the_corrected_days(one_withdrawal, summed_by_day):
+    changes = revisions.correction_alert_changes(*one_withdrawal)
+    assert tuples(changes) == [(7, "2025-03", "critical", "none", 600, None)]
+    assert summed_by_day() == [(7,)]
