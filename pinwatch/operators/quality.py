@@ -19,6 +19,9 @@ MASTER = "master"
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# About the most rows among which one task looks for repeats.
+TASK_ROWS = 500_000
+
 
 def date_failures(rows: DataFrame) -> DataFrame:
     """For each feed, also an empty one: its rows, those without a valid date, and the verdict."""
@@ -44,7 +47,7 @@ def require_sound(frame: DataFrame, key: Sequence[str]) -> None:
 def duplicate_key_counts(rows: DataFrame) -> DataFrame:
     """`duplicate_keys` of each feed's usable rows at three grains, and of their panel.
 
-    Each grain is rolled up from the finer one before it, so the feeds are scanned once. A group
+    Each grain is rolled up from the finer one before it, so the rows are shuffled once. A group
     has `size` rows, and carries the number and the largest size of the finer groups inside it.
     """
     grains = ["pincode_day_counts", "pincode_day", "pincode_month"]
@@ -62,10 +65,12 @@ def duplicate_key_counts(rows: DataFrame) -> DataFrame:
         figures = _repetition(F.col("size"), F.col(f"{grain}_keys"), F.col(f"{grain}_largest"))
         return {"dataset": F.col("feed"), "grain": F.lit(grain), **figures}
 
-    day = ["feed", "pincode", "activity_day"]
-    reports = rows.where(is_usable()).groupBy(*day, *COUNTS).agg(F.count("*").alias("size"))
-    month = ["feed", "pincode", month_start("activity_day").alias("month")]
-    months = checkpoint(roll_up(roll_up(reports, 0, *day), 1, *month))
+    stretch = ["feed", "pincode", "stretch"]
+    stretches = roll_up(roll_up(_reports(rows), 0, *stretch, "activity_day"), 1, *stretch)
+    merged = {name: F.sum(name) for name in ("size", *(f"{grain}_keys" for grain in grains[:2]))}
+    merged |= {f"{grain}_largest": F.max(f"{grain}_largest") for grain in grains[:2]}
+    month = ["feed", "pincode", month_start("stretch").alias("month")]
+    months = checkpoint(stretches.groupBy(*month).agg(*named(**merged)))
     every_feed = rows.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("feed")
     feeds = every_feed.join(roll_up(months, 2, "feed"), "feed", "left").fillna(0)
     panel = duplicate_keys(months.select(*PANEL_KEY).distinct(), PANEL_KEY)
@@ -73,6 +78,33 @@ def duplicate_key_counts(rows: DataFrame) -> DataFrame:
     return feeds.select(as_rows(map(describe, grains))).unionByName(panel.select(*labels, "*"))
 
 
+def _reports(rows: DataFrame) -> DataFrame:
+    """The distinct usable reports, with the `size` of each, partitioned by pincode and `stretch`.
+
+    There are nearly as many as rows, so the number of tasks follows the number of rows. A stretch
+    is a month, or a single day for a pincode with too many rows for one task.
+    """
+    sizes = rows.where("pincode is not null").groupBy("pincode").agg(F.count("*").alias("size"))
+    is_busy = F.col("size") > TASK_ROWS
+    figures = sizes.agg(sum_or_zero("size"), F.collect_list(F.when(is_busy, F.col("pincode"))))
+    total, busy = figures.first()
+    tasks = max(total // TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+    report, usable = ["feed", "pincode", "activity_day", *COUNTS], rows.where(is_usable())
+    at_busy = F.col("pincode").isin(busy)
+    usual = named(size=F.lit(1), stretch=month_start("activity_day"))
+    # A much re-sent report makes its pincode busy, and its copies are combined before they move.
+    combined = usable.where(at_busy).groupBy(*report).agg(F.count("*").alias("size"))
+    return (
+        usable.where(~at_busy)
+        .select(*report, *usual)
+        .union(combined.withColumn("stretch", F.col("activity_day")))
+        .repartition(tasks, "pincode", "stretch")
+        .groupBy(*report, "stretch")
+        .agg(F.sum("size").alias("size"))
+    )
+
+
 def duplicate_keys(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: rows, distinct keys, rows beyond each key's first, and the largest group."""
     groups = frame.groupBy(*key).agg(F.count("*").alias("size"))

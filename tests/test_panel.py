@@ -73,3 +73,17 @@ def test_reconciling_notices_a_month_lost_from_the_panel(rows):
     incomplete = panel.master_panel(rows).where("month != '2025-03'")
     unbalanced = quality.reconcile_totals(rows, incomplete).where("not balanced")
     assert tuples(unbalanced, "measure") == [("bio_adult",), ("bio_child",)]
+
+
+def test_repeats_are_counted_in_tasks_of_bounded_size_even_at_a_busy_pincode(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 20)
+    busy = [raw(f"{day}/3/2025", 0, count, None) for day in range(1, 31) for count in range(3)]
+    others = [raw("1/3/2025", pincode, 1, 0) for pincode in range(1, 201)]
+    reported = feed_rows(spark, biometric=[*busy, *[busy[0]] * 50, *others, others[0]])
+    assert max(quality._reports(reported).rdd.glom().map(len).collect()) <= 2 * 20
+    assert tuples(quality.duplicate_key_counts(reported).where("row_count > 0")) == [
+        ("biometric", "pincode_day", 341, 230, 111, 53),
+        ("biometric", "pincode_day_counts", 341, 290, 51, 51),
+        ("biometric", "pincode_month", 341, 201, 140, 140),
+        ("master", "pincode_month", 201, 201, 0, 1),
+    ]
