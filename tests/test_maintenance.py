@@ -203,3 +203,11 @@ def test_alert_changes_join_only_the_corrected_days(one_withdrawal, summed_by_da
     changes = revisions.correction_alert_changes(*one_withdrawal)
     assert tuples(changes) == [(7, "2025-03", "critical", "none", 600, None)]
     assert summed_by_day() == [(7,)]
+
+
+def test_the_register_joins_only_the_corrected_days(spark, tmp_path, one_withdrawal, summed_by_day):
+    register = maintain.target_register(spark, str(tmp_path))
+    maintain.extend_register(register, *one_withdrawal)
+    closed = register.read().where("outcome != 'current'")
+    assert tuples(closed) == [(7, "2025-04", "2025-06", 2, "cleared")]
+    assert summed_by_day() == [(7,)]
