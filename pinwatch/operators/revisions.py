@@ -9,7 +9,7 @@ from pinwatch.config import DEFAULTS, AuditConfig
 from pinwatch.functions import metrics
 from pinwatch.functions.aggregates import sum_if
 from pinwatch.functions.columns import named
-from pinwatch.functions.dates import format_month
+from pinwatch.functions.dates import format_month, month_start
 from pinwatch.functions.tiers import alert
 from pinwatch.operators.feed_rows import is_usable, row_total
 from pinwatch.operators.key_filter import split_by_keys
@@ -66,6 +66,17 @@ def affected_months(winners: DataFrame) -> DataFrame:
     return winners.select("pincode", format_month("activity_day").alias("month")).distinct()
 
 
+def _in_affected_months(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """The usable rows of the pincode-months that a correction may touch, without a shuffle.
+
+    A month is kept or dropped whole, so one that gets through by chance keeps its right sums.
+    """
+    month = month_start("activity_day").alias("month")
+    usable = rows.where(is_usable()).select(*DAY_KEY, *COUNTS, month)
+    candidates, _ = split_by_keys(usable, winners.select("pincode", month), winners.count())
+    return candidates
+
+
 def with_corrected_days(rows: DataFrame, days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give usable rows the columns of `days`, which has one row for each corrected day.
 
@@ -94,8 +105,12 @@ def revised_rows(rows: DataFrame, winners: DataFrame) -> DataFrame:
 def correction_alert_changes(
     rows: DataFrame, corrections: DataFrame, config: AuditConfig = DEFAULTS
 ) -> DataFrame:
-    """The pincode-months whose alert the corrections raise, clear or move to the other tier."""
-    revised = revised_rows(rows, winning_corrections(corrections))
+    """The pincode-months whose alert the corrections raise, clear or move to the other tier.
+
+    A month without a correction keeps its alert, so its rows are dropped before they are summed.
+    """
+    winners = winning_corrections(corrections)
+    revised = revised_rows(_in_affected_months(rows, winners), winners)
     readings = {name: F.when(F.col(name), row_total()) for name in ("before", "after")}
     return (
         _alerts_by_reading(revised, readings, config)

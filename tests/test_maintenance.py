@@ -205,6 +205,29 @@ def test_alert_changes_join_only_the_corrected_days(one_withdrawal, summed_by_da
     assert summed_by_day() == [(7,)]
 
 
+@pytest.mark.parametrize("broadcast_days", [0, 1000])
+def test_alert_changes_sum_only_the_corrected_months(spark, monkeypatch, broadcast_days):
+    per_month = Mock(wraps=revisions.per_month)
+    monkeypatch.setattr(revisions, "BROADCAST_DAYS", broadcast_days)
+    monkeypatch.setattr(revisions, "per_month", per_month)
+    days = ("1/3/2025", "31/3/2025", "1/4/2025")
+    rows = feed_rows(
+        spark,
+        biometric=[raw(day, pincode, 300, 0) for pincode in range(20) for day in days],
+        demographic=[raw("9/3/2025", pincode, 5, 0) for pincode in range(20)],
+    )
+    issued = [
+        correction(1, 7, date(2025, 3, 31), "withdraw"),
+        correction(2, 8, date(2025, 5, 2), "replace", 501),
+    ]
+    assert tuples(revisions.correction_alert_changes(rows, corrections_of(spark, issued))) == [
+        (7, "2025-03", "critical", "watchlist", 605, 305),
+        (8, "2025-05", "none", "critical", None, 501),
+    ]
+    summed = per_month.call_args.args[0].selectExpr("pincode", "month(activity_day) as month")
+    assert set(tuples(summed)) == {(7, 3), (8, 5)}
+
+
 def test_the_register_joins_only_the_corrected_days(spark, tmp_path, one_withdrawal, summed_by_day):
     register = maintain.target_register(spark, str(tmp_path))
     maintain.extend_register(register, *one_withdrawal)
