@@ -38,6 +38,19 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then put their earlier values back."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """List many paths in one task per core. By default, Spark starts a task for every path."""
     tasks = spark.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pinwatch.config import DEFAULTS, AuditConfig
 from pinwatch.operators.feed_rows import stack_feeds
 from pinwatch.schemas import FEEDS, Layout
-from pinwatch.session import listing_settings, unless_set
+from pinwatch.session import listing_settings, overridden, unless_set
 from pinwatch.sources.feeds import stream_feed
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.workspace import cached
@@ -101,15 +101,31 @@ def upsert_into(
         if label == table.last_label():
             # A batch replayed after a stop is stored already, but must run to rebuild its state.
             updated.write.format("noop").mode("overwrite").save()
-        elif to_changes is None:
-            table.commit(label, updated)
-        else:
-            with cached(updated):
-                table.commit(label, to_changes(updated))
+            return
+        with overridden(updated.sparkSession, _commit_settings(table.spark)):
+            if to_changes is None:
+                table.commit(label, updated)
+            else:
+                with cached(updated):
+                    table.commit(label, to_changes(updated))
 
     return aggregates.writeStream.outputMode("update").foreachBatch(commit)
 
 
+def _commit_settings(spark: SparkSession) -> dict[str, str]:
+    """Give a commit the session's adaptive execution, which Spark turns off in a stateful query.
+
+    Without it the table's rebalancing is ignored, and every task writes a file into every
+    partition. The stateful part of a batch is planned before its commit, and so is not affected.
+    """
+    adaptive = "spark.sql.adaptive.enabled"
+    return {
+        adaptive: spark.conf.get(adaptive),
+        # Merged partitions would make the tasks of the joins larger.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def _await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait on the queries in turn, so that the failure of any is raised within seconds."""
     running = list(queries)

@@ -94,6 +94,29 @@ def test_targets_join_and_leave_the_list(session, out, deliver):
     assert deliver(job, demographic=balancing).isEmpty()
 
 
+def test_targets_add_up_repeats_and_pass_over_unusable_rows(session, out, deliver):
+    job = streaming.OffenderStream(session, out)
+    assert deliver(job).isEmpty()
+    # Made-up rows, some of them damaged on purpose.
+    days = ("1/3/2025", "1/4/2025", "1/5/2025", "31-06-2025", None)
+    halves = [raw(day, pincode, 300, None) for day in days for pincode in (1, None)]
+    assert deliver(job, biometric=halves).isEmpty()
+    targets = deliver(job, biometric=halves, demographic=[raw("1/3/2025", 1, None, None)])
+    assert tuples(targets) == [(1, 3, "2025-03", "2025-04", "2025-05")]
+    targets = deliver(job, biometric=[raw("2/3/2025", 1, -100, 0)])
+    assert tuples(targets) == [(1, 2, "2025-04", "2025-05", "2025-05")]
+
+
+def test_each_batch_writes_one_file_into_a_small_partition(session, out, landing):
+    for day in ("1/3/2025", "1/4/2025"):
+        add_file(landing, "biometric_feed", [raw(day, n, 600, 0) for n in range(100)])
+    job = streaming.OffenderStream(session, out)
+    targets = job.run(streaming.stream_rows(session, feed_paths(landing), files_per_batch=1))
+    assert tuples(targets, "pincode", "ghost_months") == [(n, 2) for n in range(100)]
+    folders = [path.parent for path in Path(job.table.path).rglob("*.parquet")]
+    assert len(folders) == len(set(folders))
+
+
 @pytest.mark.parametrize(
     "kind", [streaming.AlertStream, streaming.OffenderStream, streaming.SlidingGapStream]
 )
