stream_feed_silences: find gaps without merging spans across batches

Symptom: Tracking silences took 375 CPU seconds a GB on 0.07 GB of feeds.
Evidence: 1.5 million spans were merged twice, once in the state store (stages of 13 out of 25 JVM CPU seconds) and again by a shuffle and sort when the table was read, although overlapping spans give the same gaps.
Fix: Each batch stores its own spans without state, one window finds the gaps among them, and the table's snapshots combine them; a folder that was started with state still resumes with it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1035 -> 378 s, shuffle 0.52 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 3327 -> 1085 s, shuffle 3.08 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.48 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 984 -> 336 s, shuffle 0.50 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -1,11 +1,11 @@
 """A Parquet table that is kept current by appending changed rows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pinwatch.filesystem import SUCCESS_MARKER, matching, read_text, remove_own_folder, write_text
@@ -33,6 +33,9 @@ class KeyedTable:
     keeps that cheap. A table that is only appended to needs none. Of the snapshots that it wrote
     itself, a writer keeps the last two, so that a reader of the older one can finish. The columns
     of `partition_by` must be part of the key, and have few values.
+
+    With `combine`, an aggregate function for each column outside the key, the versions of a key are
+    aggregated instead of replacing one another. Such a table cannot delete rows.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class KeyedTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     snapshot_every: int | None = 24
+    combine: Mapping[str, Callable[[str], Column]] | None = None
     _own_snapshots: list[_Commit] = field(default_factory=list, init=False, compare=False)
 
     def labels(self) -> list[str]:
@@ -57,11 +61,12 @@ class KeyedTable:
         latest = {commit.label: self._note(commit) for commit in self._changes()}
         return {label: read_text(self.spark, path) for label, path in latest.items()}
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, merged: bool = True) -> DataFrame:
         """The current rows. Filters on key columns reach the files.
 
         With `keys`, a frame that is cheap to reread, only the rows with those keys are merged, and
-        only their partitions are scanned.
+        only their partitions are scanned. Unless `merged`, a key comes in all its versions from the
+        latest snapshot on, which takes no shuffle.
         """
         live = self._live(self._next_number())
         rows = self._scan(live)
@@ -69,9 +74,8 @@ class KeyedTable:
             for name in self.partition_by:
                 rows = rows.where(F.col(name).isin(keys.agg(F.collect_set(name)).first()[0]))
             rows = rows.join(keys.select(*self.key), list(self.key), "semi")
-        if len(live) > 1:
-            successor = F.lead("commit").over(Window.partitionBy(*self.key).orderBy("commit"))
-            rows = rows.withColumn("successor", successor).where("successor is null")
+        if merged and len(live) > 1:
+            rows = self._merge(rows)
         return rows.where("not deleted").select(*self.layout)
 
     def history(self) -> DataFrame:
@@ -91,6 +95,13 @@ class KeyedTable:
         self._write(_Commit(number, label), changes)
         write_text(self.spark, f"{self.path}/_latest", str(number))
 
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        if self.combine:
+            values = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
+            return versions.groupBy(*self.key, "deleted").agg(*values)
+        successor = F.lead("commit").over(Window.partitionBy(*self.key).orderBy("commit"))
+        return versions.withColumn("successor", successor).where("successor is null")
+
     def _take_snapshot(self, snapshot: _Commit) -> None:
         self._write(snapshot, self.read())
         self._own_snapshots.append(snapshot)

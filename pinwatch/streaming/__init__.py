@@ -3,8 +3,8 @@
 Each job owns one folder for its tables and checkpoints. `start` or `run` it on a stream, and read
 `result()` at any time. Restarted on the same folder, it resumes without losing or doubling rows.
 
-Rows may be months late and still count, so no job sets a watermark. State is kept in RocksDB, and
-is always an aggregate: a hot pincode is combined in each task before it is shuffled.
+Rows may be months late and still count, so no job sets a watermark. Any state is kept in RocksDB,
+and is always an aggregate: a hot pincode is combined in each task before it is shuffled.
 """
 
 from pinwatch.streaming.alerts import AlertStream, OffenderStream, SlidingGapStream

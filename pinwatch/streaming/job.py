@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -88,12 +89,13 @@ class StreamJob(ABC):
 
 def upsert_into(
     table: KeyedTable,
-    aggregates: DataFrame,
+    stream: DataFrame,
     to_changes: Callable[[DataFrame], DataFrame] | None = None,
+    cache: bool = True,
 ) -> DataStreamWriter:
-    """Commit to `table`, once per batch, the updated aggregates or what `to_changes` makes of them.
+    """Commit to `table`, once per batch, a stream's updates or what `to_changes` makes of them.
 
-    `to_changes` may read its batch more than once.
+    With `cache`, `to_changes` may read its batch more than once.
     """
 
     def commit(updated: DataFrame, batch_id: int) -> None:
@@ -106,10 +108,10 @@ def upsert_into(
             if to_changes is None:
                 table.commit(label, updated)
             else:
-                with cached(updated):
+                with cached(updated) if cache else nullcontext():
                     table.commit(label, to_changes(updated))
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(commit)
+    return stream.writeStream.outputMode("update").foreachBatch(commit)
 
 
 def _commit_settings(spark: SparkSession) -> dict[str, str]:

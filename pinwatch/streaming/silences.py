@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pinwatch.filesystem import exists
 from pinwatch.functions.columns import named
 from pinwatch.operators.feed_rows import is_usable, row_total
-from pinwatch.schemas import UPDATE_FEEDS
+from pinwatch.schemas import COUNTS, UPDATE_FEEDS
 from pinwatch.sources.keyed_table import KeyedTable
 from pinwatch.streaming.job import StreamJob, upsert_into
 from pinwatch.workspace import checkpoint
@@ -30,12 +31,17 @@ def activity_spans(rows: DataFrame) -> DataFrame:
 
 
 def silences(spans: DataFrame) -> DataFrame:
-    """The long gaps between spans. An open one is counted up to the latest active day anywhere."""
-    timeline = Window.partitionBy("feed", "pincode").orderBy("block")
+    """The long gaps between spans, which may overlap or repeat.
+
+    An open gap is counted up to the latest active day anywhere.
+    """
+    timeline = Window.partitionBy("pincode", "feed").orderBy("first_day")
+    begun = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gaps = spans.select(
         "feed",
         "pincode",
-        *named(last_active_day=F.col("last_day"), resumed_day=F.lead("first_day").over(timeline)),
+        F.max("last_day").over(begun).alias("last_active_day"),
+        F.lead("first_day").over(timeline).alias("resumed_day"),
     ).withColumn("silent_days", F.datediff("resumed_day", "last_active_day") - 1)
     is_long = F.col("silent_days") > QUIET_DAYS
     candidates = checkpoint(gaps.where(is_long | F.col("resumed_day").isNull()))
@@ -44,16 +50,28 @@ def silences(spans: DataFrame) -> DataFrame:
 
 
 class SilenceStream(StreamJob):
-    """Tracks silences of over four weeks, which late rows can shorten, split or remove."""
+    """Tracks silences of over four weeks, which late rows can shorten, split or remove.
+
+    Gaps are found among overlapping spans as well as merged ones. So each batch stores its own
+    spans without looking up earlier ones, and the stream needs no state.
+    """
 
     @cached_property
     def table(self) -> KeyedTable:
         """The stored activity spans."""
         key = {"feed": "string", "pincode": "bigint", "block": "bigint"}
-        return self._table("spans", {**key, "first_day": "date", "last_day": "date"}, list(key))
+        ends = {"first_day": F.min, "last_day": F.max}
+        return self._table("spans", {**key, **dict.fromkeys(ends, "date")}, list(key), combine=ends)
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"spans": upsert_into(self.table, activity_spans(stream))}
+        if exists(self.spark, f"{self.folder}/checkpoints/spans/state"):
+            # A checkpoint that was started with state can only be resumed with it.
+            return {"spans": upsert_into(self.table, activity_spans(stream))}
+        # Spark pushes no filter or choice of columns from a batch down into its stream's scan.
+        rows = stream.where(F.col("feed").isin(*UPDATE_FEEDS)).select(
+            "feed", "pincode", "activity_day", *COUNTS
+        )
+        return {"spans": upsert_into(self.table, rows, activity_spans, cache=False)}
 
     def result(self) -> DataFrame:
-        return silences(self.table.read())
+        return silences(self.table.read(merged=False))

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pinwatch import workspace
 from pinwatch.errors import DataQualityError
@@ -219,6 +220,14 @@ def test_commits_insert_replace_and_delete_across_snapshots(table):
     assert not any("step-0" in path for path in table.read().inputFiles())
 
 
+def test_versions_are_combined_on_reading_and_in_snapshots(table):
+    peaks = replace(table, combine={"value": F.max})
+    for number, value in enumerate([1, 9, 2, 3]):
+        commit(peaks, f"step-{number}", m01=value)
+    assert tuples(peaks.read()) == [("2025-01", 9)]
+    assert tuples(peaks.read(merged=False)) == [("2025-01", 3), ("2025-01", 9)]
+
+
 def test_a_writer_removes_only_its_own_superseded_snapshots(table):
     for number in range(4):
         commit(replace(table), f"earlier-{number}", m01=number)

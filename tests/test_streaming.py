@@ -10,6 +10,8 @@ from pinwatch import streaming
 from pinwatch.sources.deliveries import stream_deliveries, unpack_deliveries
 from pinwatch.sources.feeds import feed_paths
 from pinwatch.sources.keyed_table import KeyedTable
+from pinwatch.streaming.job import upsert_into
+from pinwatch.streaming.silences import activity_spans
 from tests.builders import add_file, frame, raw, tuples, write_tables
 
 
@@ -188,6 +190,67 @@ def test_silences_exceed_four_weeks_and_late_rows_remove_them(session, out, deli
     assert tuples(deliver(job, biometric=[raw("2/3/2025", 1, 1, 0)])) == [still_open]
 
 
+def test_silences_ignore_repeats_unusable_rows_and_the_order_of_arrival(session, out, deliver):
+    job = streaming.SilenceStream(session, out)
+    assert deliver(job).isEmpty()
+    # Made-up rows, damaged on purpose.
+    idle = [raw("1/4/2025", None, 1, 1), raw("31-04-2025", 1, 1, 1), raw("1/4/2025", 1, None, None)]
+    for days in (["2/3/2025", "9/3/2025"], ["5/3/2025", "2/5/2025"], ["2/3/2025", "1/5/2025"]):
+        silences = deliver(job, biometric=[raw(day, 1, 1, None) for day in days] * 2 + idle)
+    assert tuples(silences) == [("biometric", 1, date(2025, 3, 9), date(2025, 5, 1), 52)]
+    assert tuples(job.table.read(), "first_day", "last_day") == [
+        (date(2025, 3, 2), date(2025, 3, 9)),
+        (date(2025, 5, 1), date(2025, 5, 2)),
+    ]
+
+
+@pytest.mark.parametrize("written", [False, True], ids=["before_the_write", "after_the_write"])
+def test_silences_survive_a_crash_without_state(session, out, deliver, monkeypatch, written):
+    job, commit = streaming.SilenceStream(session, out), KeyedTable.commit
+    deliver(job, biometric=[raw("1/3/2025", 1, 1, 0)])
+
+    def crash(*arguments):
+        if written:
+            commit(*arguments)
+        raise OSError("stopped by the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "commit", crash)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            deliver(job, biometric=[raw("2/3/2025", 1, 1, 0)])
+    silences = deliver(job, biometric=[raw("1/5/2025", 1, 1, 0)])
+    assert tuples(silences) == [("biometric", 1, date(2025, 3, 2), date(2025, 5, 1), 59)]
+    assert job.table.labels() == ["batch-0", "batch-1", "batch-2"]
+    assert not list(Path(out).rglob("state"))
+
+
+def test_silences_resume_from_a_checkpoint_that_has_state(session, out, deliver):
+    class WithState(streaming.SilenceStream):
+        def sinks(self, stream):
+            return {"spans": upsert_into(self.table, activity_spans(stream))}
+
+    deliver(WithState(session, out), biometric=[raw("9/3/2025", 1, 1, 0)])
+    later = [raw(day, 1, 1, 0) for day in ("2/3/2025", "1/5/2025")]
+    silences = deliver(streaming.SilenceStream(session, out), biometric=later)
+    assert tuples(silences) == [("biometric", 1, date(2025, 3, 9), date(2025, 5, 1), 52)]
+
+
+def test_the_stored_spans_are_shuffled_once_for_their_gaps(
+    session, out, deliver, monkeypatch, capsys
+):
+    job = streaming.SilenceStream(session, out)
+    for day in ("1/3/2025", "1/5/2025"):
+        deliver(job, biometric=[raw(day, 1, 1, 0)])
+
+    def explain(gaps):
+        gaps.explain()
+        return gaps
+
+    monkeypatch.setattr("pinwatch.streaming.silences.checkpoint", explain)
+    job.result()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(session, out, landing):
     job, settings = streaming.AlertStream(session, out), session.conf.getAll
     [query] = job.start(streaming.stream_rows(session, feed_paths(landing)), every="0 seconds")
