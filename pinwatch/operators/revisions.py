repeat_row_impact: make the shuffled rows smaller

Symptom: Comparing the panel with and without repeats shuffled 210 MB for 84 MB of feeds.
Evidence: Neither aggregation combines much before its shuffle: 6.7 million reports took 121 MB, and 3.6 million monthly sums took 88 MB because each service stood in up to four of their six totals.
Fix: Lay the shuffled rows out to compress better: a report starts with its counts, and the monthly sums hold each service once, by feed and as first copy or repeat; the totals are added up afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 744 s, shuffle 2.34 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 872 -> 940 MB; at 6 GB of input CPU 2814 -> 2784 s, shuffle 16.60 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 738 -> 1007 MB; with hot keys, at 1 GB of input CPU 711 -> 497 s, shuffle 2.10 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 772 -> 940 MB.

@@ -8,21 +8,13 @@ from pyspark.sql import functions as F
 from pinwatch.config import DEFAULTS, AuditConfig
 from pinwatch.functions import metrics
 from pinwatch.functions.aggregates import sum_if
-from pinwatch.functions.columns import named
+from pinwatch.functions.columns import add_up, named
 from pinwatch.functions.dates import format_month, month_start
 from pinwatch.functions.tiers import alert
 from pinwatch.operators.feed_rows import is_usable, row_total
 from pinwatch.operators.key_filter import split_by_keys
 from pinwatch.operators.panel import daily_sums, per_month
-from pinwatch.schemas import (
-    BIOMETRIC,
-    COUNTS,
-    DEMOGRAPHIC,
-    ENROLMENT,
-    FEEDS,
-    PANEL_COUNTS,
-    PANEL_KEY,
-)
+from pinwatch.schemas import COUNTS, ENROLMENT, FEEDS, PANEL_COUNTS, PANEL_KEY, UPDATE_FEEDS
 from pinwatch.workspace import checkpoint
 
 DAY_KEY = ["feed", "pincode", "activity_day"]
@@ -111,7 +103,7 @@ def correction_alert_changes(
     """
     winners = winning_corrections(corrections)
     revised = revised_rows(_in_affected_months(rows, winners), winners)
-    readings = {name: F.when(F.col(name), row_total()) for name in ("before", "after")}
+    readings = {name: [F.when(F.col(name), row_total())] for name in ("before", "after")}
     return (
         _alerts_by_reading(revised, readings, config)
         .where("alert_before != alert_after")
@@ -121,8 +113,12 @@ def correction_alert_changes(
 
 def repeat_row_impact(rows: DataFrame, config: AuditConfig = DEFAULTS) -> DataFrame:
     """The pincode-months whose volume repeated rows inflate, with the alert under both readings."""
-    reports = rows.where(is_usable()).groupBy(*DAY_KEY, *COUNTS).agg(F.count("*").alias("copies"))
-    readings = {"all": row_total() * F.col("copies"), "once": row_total()}
+    # Nearly every row is shuffled, and compresses better with its small numbers first.
+    report = ["feed", *COUNTS, "pincode", "activity_day"]
+    reports = rows.where(is_usable()).groupBy(*report).agg(F.count("*").alias("copies"))
+    # The readings share the sums of the first copies. Those of the repeats are mostly zero.
+    first, repeats = row_total(), row_total() * (F.col("copies") - 1)
+    readings = {"all": [first, repeats], "once": [first]}
     return (
         _alerts_by_reading(reports, readings, config)
         .where("txn_all != txn_once")
@@ -131,23 +127,24 @@ def repeat_row_impact(rows: DataFrame, config: AuditConfig = DEFAULTS) -> DataFr
 
 
 def _alerts_by_reading(
-    rows: DataFrame, readings: Mapping[str, Column], config: AuditConfig
+    rows: DataFrame, readings: Mapping[str, Sequence[Column]], config: AuditConfig
 ) -> DataFrame:
     """`txn_<name>` and `alert_<name>` of each pincode-month, from a single aggregation.
 
-    A reading gives a row's number of services, or null if the row does not exist in that reading.
+    A reading lists the terms that add up to a row's number of services. They are null if the row
+    does not exist in that reading. Each distinct term is summed by feed, and the totals are added
+    up only after the shuffle, so that no service is carried through it twice.
     """
-    totals = {
-        name: F.struct(
-            *named(
-                bio_total=sum_if(F.col("feed") == BIOMETRIC.name, F.col(name)),
-                demo_total=sum_if(F.col("feed") == DEMOGRAPHIC.name, F.col(name)),
-                total_txn=F.sum(name),
-            )
-        )
-        for name in readings
-    }
-    months = per_month(rows.select(*DAY_KEY, *named(**readings)), named(**totals))
+    feed = F.col("feed")
+    in_no_update_feed = F.when(feed.isin(*UPDATE_FEEDS), 0).otherwise(1)
+
+    def totals(terms: Sequence[Column]) -> Column:
+        bio, demo = (add_up(sum_if(feed == name, term) for term in terms) for name in UPDATE_FEEDS)
+        # Null, and `total_txn` with it, only if the month has no row at all in this reading.
+        rest = add_up(F.sum(term * in_no_update_feed) for term in terms)
+        return F.struct(*named(bio_total=bio, demo_total=demo, total_txn=bio + demo + rest))
+
+    months = per_month(rows, [totals(terms).alias(name) for name, terms in readings.items()])
     for name in readings:
         months = (
             months.select("*", F.col(f"{name}.*"))
