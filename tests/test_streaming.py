@@ -1,5 +1,6 @@
 """The streaming jobs, stopped and restarted between deliveries."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -109,6 +110,34 @@ def test_targets_add_up_repeats_and_pass_over_unusable_rows(session, out, delive
     assert tuples(targets) == [(1, 2, "2025-04", "2025-05", "2025-05")]
 
 
+def test_only_altered_lists_of_months_are_stored(session, out, deliver):
+    job = streaming.OffenderStream(session, out)
+    deliver(job, biometric=[raw("1/3/2025", n, 600, 0) for n in (1, 2, 3)])
+    deliver(
+        job,
+        biometric=[raw("2/3/2025", 1, 1, 0), raw("1/2/2025", 2, 600, 0), raw("1/3/2025", 4, 1, 0)],
+        demographic=[raw("1/3/2025", 3, 600, 0)],
+    )
+    assert tuples(job.table.history().where("commit = 1"), "pincode", "months", "deleted") == [
+        (2, ["2025-02", "2025-03"], False),
+        (3, [], True),
+    ]
+
+
+def test_months_are_filtered_before_they_are_listed(session, out, deliver, monkeypatch, capsys):
+    job, commit = streaming.OffenderStream(session, out), KeyedTable.commit
+    deliver(job, biometric=[raw("1/3/2025", 1, 600, 0)])
+
+    def explain_and_commit(table, label, changes):
+        changes.explain()
+        commit(table, label, changes)
+
+    monkeypatch.setattr(KeyedTable, "commit", explain_and_commit)
+    deliver(job, biometric=[raw("1/4/2025", 1, 600, 0)])
+    below_lists = capsys.readouterr().out.split("partial_collect_list", 1)[1]
+    assert re.search(r"Filter .*critical#", below_lists)
+
+
 def test_each_batch_writes_one_file_into_a_small_partition(session, out, landing):
     for day in ("1/3/2025", "1/4/2025"):
         add_file(landing, "biometric_feed", [raw(day, n, 600, 0) for n in range(100)])
